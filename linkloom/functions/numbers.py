@@ -1,5 +1,7 @@
 """Arithmetic that several operators must do in the same way."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,8 @@ def zero_below(value: Column, noise: float) -> Column:
 def whole_quotient(total: Column, count: Column) -> Column:
     """Integer division that truncates toward zero; null if the count is zero."""
     return F.call_function("div", total, F.nullif(count, F.lit(0)))
+
+
+def weighted_sum(values: Iterable[Column], weights: Iterable[float], offset: float = 0.0) -> Column:
+    """A fitted linear model as a plain expression, so that tasks need no model object."""
+    return sum((value * float(weight) for value, weight in zip(values, weights, strict=True)), F.lit(offset))

@@ -50,7 +50,7 @@ def common_nodes(first: DataFrame, second: DataFrame) -> DataFrame:
     return nodes(first).join(nodes(second), "node", "left_semi")
 
 
-def subtract(edges: DataFrame, removed: DataFrame, copies_per_row: int = COPIES_PER_ROW) -> DataFrame:
+def subtract(edges: DataFrame, removed: DataFrame) -> DataFrame:
     """Multiset difference: an edge found m times, and n times in `removed`, is left m - n times.
 
     This is `exceptAll`, except that the copies of one much-repeated edge are made by many tasks.
@@ -61,8 +61,8 @@ def subtract(edges: DataFrame, removed: DataFrame, copies_per_row: int = COPIES_
         signed.groupBy("src", "dst")
         .agg(F.sum("n").alias("n"))
         .where(n > 0)
-        .withColumn("done", F.explode(F.sequence(F.lit(0), n - 1, F.lit(copies_per_row))))
+        .withColumn("done", F.explode(F.sequence(F.lit(0), n - 1, F.lit(COPIES_PER_ROW))))
         .repartition("src", "dst", "done")
-        .select("src", F.explode(F.array_repeat("dst", F.least(n - done, F.lit(copies_per_row)).cast("int"))))
+        .select("src", F.explode(F.array_repeat("dst", F.least(n - done, F.lit(COPIES_PER_ROW)).cast("int"))))
         .toDF("src", "dst")
     )

@@ -48,7 +48,8 @@ class EdgeIndex:
         if self._hubs is not None:
             every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
             values = self._with_shards(values).withColumn("_shard", every_shard).drop("_shards")
-        return self._edges.join(values, self._keys).drop("_shard")
+        # Spark infers this filter only for readers that join on; stating it lets all share one shuffle.
+        return self._edges.where("dst IS NOT NULL").join(values, self._keys).drop("_shard")
 
     def _with_shards(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._hubs), "src", "left").fillna({"_shards": 1})

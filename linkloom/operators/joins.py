@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.session import shuffle_partitions
@@ -24,7 +24,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("_own_key")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """An inner many-to-many join that is balanced by the size of its output.
 
     Adaptive execution looks at input bytes, so it misses a key whose few thousand rows a side make
@@ -35,8 +35,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE
     tasks = shuffle_partitions(left.sparkSession)
     sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
 
-    def tiles(is_left: bool):
-        return F.least(F.ceil(F.count_if(F.col("is_left") == is_left) / tile_rows), F.lit(tasks)).cast("int")
+    def tiles(is_left: bool) -> Column:
+        return F.least(F.ceil(F.count_if(F.col("is_left") == is_left) / TILE_ROWS), F.lit(tasks)).cast("int")
 
     grids = sides.groupBy(on).agg(tiles(True).alias("_rows"), tiles(False).alias("_columns"))
     grids = grids.where((F.col("_rows") > 1) | (F.col("_columns") > 1))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from linkloom.operators.graph.edges import both_ways, nodes, undirected
 from linkloom.operators.joins import skew_join
 from linkloom.operators.social.property_graph import PropertyGraph
-from linkloom.operators.summaries import counts_in_one_row, with_group_values
+from linkloom.operators.summaries import counts_in_one_row
 from linkloom.operators.vectors.search import best_matches
 from linkloom.scratch import stage
 
 MAX_AGE = 120
+RELATIONS = ("friend", "family", "colleague", "follows")
 
 
 def is_plausible(age: Column) -> Column:

@@ -1 +1,50 @@
-"""Models that fill gaps in the stored tables."""
+"""Models that fill gaps in the stored tables. Each keeps some true values aside to be measured by."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linkloom.jobs.training import complete_facts, publish_topic_model
+from linkloom.models.ages import predict_ages
+from linkloom.models.categories import predict_categories
+from linkloom.models.friendships import recommend_friends
+from linkloom.models.relations import predict_relations
+from linkloom.operators.social.people import friendships
+from linkloom.scratch import new_folder
+from linkloom.sources.tables import read_table
+
+
+def person_age_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Every person's age as estimated from their neighbours, to fill missing and implausible ages."""
+    persons, contacts = (read_table(spark, tables, name) for name in ("persons", "contacts"))
+    return predict_ages(persons, contacts, held_out=_every_fifth("person_id"))
+
+
+def contact_relation_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Every contact's likeliest relation, to label those whose relation is missing or garbled."""
+    persons, contacts = (read_table(spark, tables, name) for name in ("persons", "contacts"))
+    return predict_relations(persons, contacts, held_out=_every_fifth("src"))
+
+
+def friend_link_prediction(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten likely friends per person. Friendships whose ids add up to a multiple of ten are held out."""
+    held_out = (F.col("src") % 10 + F.col("dst") % 10) % 10 == 0
+    return recommend_friends(friendships(read_table(spark, tables, "contacts")).where(~held_out), k=10)
+
+
+def paper_category_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Every paper's likeliest main category, to label those that have none."""
+    return predict_categories(read_table(spark, tables, "papers"), held_out=_every_fifth("paper_id"))
+
+
+def topic_model_training(spark: SparkSession, tables: str) -> DataFrame:
+    """Train and export a topic model per year from the papers, and list its term weights."""
+    return publish_topic_model(read_table(spark, tables, "papers"), new_folder(spark, "model").path)
+
+
+def fact_completion_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Each entity's three likeliest missing facts, by path rules and learned vectors."""
+    return complete_facts(read_table(spark, tables, "facts"), new_folder(spark, "model").path)["proposals"]
+
+
+def _every_fifth(key: str) -> Column:
+    return F.col(key) % 5 == 0

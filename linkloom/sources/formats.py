@@ -108,6 +108,10 @@ class JsonLines(LineFormat):
     required member is absent, null or of another kind.
     """
 
+    def write(self, records: DataFrame, path: str) -> None:
+        """Write records to a new folder as files that `load` reads."""
+        records.select(*(F.col(field.name).alias(field.member or field.name) for field in self.fields)).write.json(path)
+
     def _parse(self, lines: DataFrame) -> DataFrame:
         entries = F.col("_entries")
         found = F.array(*(strict_json.member(entries, F.lit(field.member or field.name)) for field in self.fields))

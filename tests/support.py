@@ -1,8 +1,13 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from datetime import datetime, timedelta
+from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow
@@ -12,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from linkloom.sources.tables import SCHEMAS
 
+START = datetime(2020, 2, 24)
+
 
 def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -24,6 +31,32 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def archived(spark: SparkSession, table: str, lines: Iterable[str | tuple], first_id: int = 0) -> DataFrame:
+    """Rows of a table of lines, received an hour apart. A tuple holds the hour or feed and the line."""
+    rows = [
+        (number, START + timedelta(hours=number), *(line if isinstance(line, tuple) else (line,)))
+        for number, line in enumerate(lines, first_id)
+    ]
+    return frame(spark, rows, table)
+
+
+def text_file(path: Path, lines: Iterable[str]) -> str:
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def weight_line(period: str, topic_id: int, term_id: str, weight: float) -> str:
+    return json.dumps({"period": period, "termId": term_id, "topicId": topic_id, "weight": weight})
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it stood when the rows had been computed."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def connect(tables: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each stored table."""
     connection = duckdb.connect()
