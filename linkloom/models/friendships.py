@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.numbers import comparable
 from linkloom.operators.graph.structure import triangles
 from linkloom.operators.joins import skew_join
 from linkloom.operators.social.people import strangers_by_mutual_friends
@@ -28,4 +29,5 @@ def recommend_friends(friends: DataFrame, k: int = 10) -> DataFrame:
     closed, degree = F.col("triangles"), F.col("degree").cast("double")
     evidence = F.ln((closed + 0.5) / (degree * (degree - 1) / 2 - closed + 2)) - prior
     weights = circles.rows.select("node", F.greatest(evidence, F.lit(LEAST_EVIDENCE))).toDF("dst", "weight")
-    return strangers_by_mutual_friends(skew_join(friends, weights, "dst"), k)
+    best = strangers_by_mutual_friends(skew_join(friends, weights, "dst"), k)
+    return best.withColumn("score", comparable(F.col("score")))

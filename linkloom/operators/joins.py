@@ -19,9 +19,8 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     derived key restores both. A side that turns out small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    own_key = F.hash(*keys)
-    joined = left.withColumn("_own_key", own_key).join(right.withColumn("_own_key", own_key), [*keys, "_own_key"], how)
-    return joined.drop("_own_key")
+    own_key = F.hash(F.col(keys[0]).try_cast(left.schema[keys[0]].dataType)).alias("_own_key")
+    return left.select("*", own_key).join(right.select("*", own_key), [*keys, "_own_key"], how).drop("_own_key")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:

@@ -20,6 +20,14 @@ from linkloom.sources.tables import SCHEMAS
 START = datetime(2020, 2, 24)
 
 
+class Stopped(Exception):
+    """Stands for a process that dies."""
+
+
+def stop(*_) -> None:
+    raise Stopped
+
+
 def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
