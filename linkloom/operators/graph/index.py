@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.scratch import stage
 from linkloom.session import shuffle_partitions
 
-SHARD_EDGES = 50_000
+SHARD_EDGES = 20_000
 MAX_HUBS = 20_000
 
 
@@ -33,7 +33,7 @@ class EdgeIndex:
             self._keys.append("_shard")
             edges = self._with_shards(edges).withColumn("_shard", F.pmod(F.hash("dst"), "_shards")).drop("_shards")
 
-        tasks = shuffle_partitions(edges.sparkSession)
+        tasks = min(shuffle_partitions(edges.sparkSession), total // SHARD_EDGES + 1)
         self._edges = edges.repartition(tasks, *self._keys).sortWithinPartitions(*self._keys).persist()
 
     def __enter__(self) -> Self:

@@ -63,27 +63,36 @@ def _trim(edges: DataFrame) -> DataFrame:
 
 def _least_lots(edges: DataFrame, seed: int) -> DataFrame:
     """(node, behind, ahead). A reversed copy of the graph, on negative numbers, shares the one loop."""
+    looped = with_self_loops(edges)
+    doubled = stage(looped.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)"))
     node = F.col("node")
     original = F.greatest(node, F.bitwise_not(node))
-    looped = with_self_loops(edges)
-    doubled = stage(looped.union(looped.select(F.bitwise_not("dst"), F.bitwise_not("src"))))
+    upstream = F.expr("coalesce(min(nullif(src, dst)), dst) AS upstream")
     # On a single 64-bit number this hash is one-to-one, so no two nodes draw the same lot.
-    lot = F.xxhash64(F.lit(seed), original)
-    drawn = doubled.where("src = dst").select(F.col("src").alias("node"))
+    draw = {"lot": F.xxhash64(F.lit(seed), original), "is_new": F.lit(True)}
+    drawn = doubled.groupBy("dst").agg(upstream).withColumnRenamed("dst", "node").withColumns(draw)
 
     with EdgeIndex(doubled) as index:
-
-        def spread(lots: DataFrame) -> DataFrame:
-            is_own = F.col("src") == F.col("dst")
-            improved = F.min("lot") < F.min(F.when(is_own, F.col("lot")))
-            for _ in range(STEPS_PER_SAVE):
-                news = index.send(lots).where(is_own | F.col("is_new"))
-                lots = news.groupBy(F.col("dst").alias("node")).agg(F.min("lot").alias("lot"), improved.alias("is_new"))
-            return lots
-
-        state = Staged(spread(drawn.withColumns({"lot": lot, "is_new": F.lit(True)})), moving=F.count_if("is_new"))
+        state = Staged(_spread(index, drawn), moving=F.count_if("is_new"))
         while state.measured["moving"]:
-            state = state.replaced_by(spread(state.rows), moving=F.count_if("is_new"))
+            state = state.replaced_by(_spread(index, _leap(state.rows)), moving=F.count_if("is_new"))
 
     behind, ahead = (F.min(F.when(copy, F.col("lot"))) for copy in (node >= 0, node < 0))
     return stage(state.rows.groupBy(original.alias("node")).agg(behind.alias("behind"), ahead.alias("ahead")))
+
+
+def _spread(index: EdgeIndex, state: DataFrame) -> DataFrame:
+    """Pass lots along a few edges. A node tells its neighbours only a lot that is new to it."""
+    least = F.expr("min(lot) AS lot"), F.expr("min(lot) < min(if(src = dst, lot, NULL)) AS is_new")
+    lots = state.drop("upstream")
+    for _ in range(STEPS_PER_SAVE):
+        lots = index.send(lots).where("is_new OR src = dst").groupBy(F.col("dst").alias("node")).agg(*least)
+    return lots.join(state.select("node", "upstream"), "node")
+
+
+def _leap(state: DataFrame) -> DataFrame:
+    """Take the lot of one node far upstream, then look twice as far, so long chains and rings take few steps."""
+    far = state.selectExpr("node AS upstream", "lot AS far_lot", "upstream AS further")
+    return skew_join(state, far, "upstream").selectExpr(
+        "node", "further AS upstream", "least(lot, far_lot) AS lot", "is_new OR far_lot < lot AS is_new"
+    )
