@@ -4,54 +4,47 @@ Left to itself `from_json` turns the number 7 into the text "7" and ignores what
 object. Two small rewrites of the line prevent that:
 
 * Every string literal gets a mark as its first character. A value read as text is then either a
-  marked string or the JSON source of something else.
+  marked string or the JSON source of something else; `kind_of` and `typed` take it from there.
 * The line is put in an array ahead of a sentinel. The sentinel's name is unmarked, so no line can
   imitate it, and it comes second only if the line was one whole value.
+
+Where a name comes twice in a line, its last value counts.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from linkloom.functions.numbers import is_finite
 from linkloom.functions.text import strict_integer
 
 _MARK = "s"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_ENVELOPE = "values array<map<string, string>>, error string"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_MARK) + 1))
+def named_values(line: Column, names: Sequence[str]) -> Column:
+    """An array of the values under some names; null unless the line is one valid object."""
+    marked = [_MARK + name for name in names]
+    shape = StructType([StructField(name, StringType()) for name in [*marked, "end"]])
+    return _read_object(line, shape, lambda found: F.array(*(found[name] for name in marked)))
 
 
 def members(line: Column) -> Column:
-    """The top-level (key, value) entries in order; null unless the line is one valid object.
-
-    Read the entries with the other functions of this module.
-    """
-    marked = F.regexp_replace(line, _STRING_LITERAL, f'"{_MARK}$1"')
-    wrapped = F.concat(F.lit('{"values":['), marked, F.lit(',{"end":0}]}'))
-
-    def entries(envelope: Column) -> Column:
-        whole = envelope["error"].isNull() & F.map_contains_key(F.get(envelope["values"], 1), "end")
-        return F.when(whole, F.map_entries(F.get(envelope["values"], 0)))
-
-    return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STANDARD_JSON)), entries)[0]
-
+    """An array of all top-level (name, value); null unless the line is one valid object."""
 
-def member_names(entries: Column) -> Column:
-    return F.array_distinct(F.transform(entries["key"], _unmarked))
+    def named(entry: Column) -> Column:
+        return F.struct(_unmarked(entry["key"]).alias("name"), entry["value"].alias("value"))
 
+    def listed(found: Column) -> Column:
+        entries, keys = F.map_entries(found), F.map_keys(found)
+        last = F.filter(entries, lambda entry, at: F.array_position(F.reverse(keys), entry["key"]) + at == F.size(keys))
+        entries = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last)
+        return F.transform(entries, named)
 
-def member(entries: Column, name: Column) -> Column:
-    """The value under a name; the last one if the name comes twice."""
-    key = F.concat(F.lit(_MARK), name)
-    return F.try_element_at(F.filter(entries, lambda entry: entry["key"] == key), F.lit(-1))["value"]
+    return _read_object(line, MapType(StringType(), StringType()), listed)
 
 
 def kind_of(value: Column) -> Column:
@@ -80,3 +73,20 @@ def typed(value: Column, data_type: str) -> Column:
         case "array<string>":
             return F.transform(F.from_json(value, data_type), lambda element: typed(element, "string"))
     raise ValueError(f"JSON members cannot be read as {data_type}.")
+
+
+def _read_object(line: Column, shape: DataType, extract: Callable[[Column], Column]) -> Column:
+    marked = F.regexp_replace(line, _STRING_LITERAL, f'"{_MARK}$1"')
+    wrapped = F.concat(F.lit('{"values":['), marked, F.lit(',{"end":0}]}'))
+    parsed = F.from_json(wrapped, StructType().add("values", ArrayType(shape)).add("error", "string"), _STANDARD_JSON)
+
+    def if_whole(envelope: Column) -> Column:
+        found, sentinel = (F.get(envelope["values"], at) for at in (0, 1))
+        return F.when(envelope["error"].isNull() & sentinel["end"].isNotNull() & found.isNotNull(), extract(found))
+
+    # Binding the parse to a lambda's argument makes it run once, however often it is used.
+    return F.transform(F.array(parsed), if_whole)[0]
+
+
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_MARK) + 1))

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.jobs.output import Output, Results
+from linkloom.jobs.output import Output, Results, figures
 from linkloom.operators.facts.dictionary import build_dictionary, encode
 from linkloom.operators.facts.patterns import Pattern, match
 from linkloom.scratch import Staged
@@ -21,10 +21,8 @@ def answer_patterns(
     """
     out = Output(spark, output, strict)
     triples = Staged(out.load(FACTS, dump))
-    for name, patterns in questions.items():
-        out.write(f"matches/{name}", match(triples.rows, patterns))
-    out.write_values("summary", n_triples=triples.count)
-    return out.results
+    answers = {f"matches/{name}": match(triples.rows, patterns) for name, patterns in questions.items()}
+    return out.write_all({**answers, "summary": figures(spark, n_triples=triples.count)})
 
 
 def encode_facts(facts: DataFrame, output: str) -> Results:

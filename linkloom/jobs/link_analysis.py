@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import scratch
-from linkloom.jobs.output import Output, Results
+from linkloom.jobs.output import Output, Results, figures, side_by_side
 from linkloom.operators.graph.edges import distinct_edges
 from linkloom.operators.graph.hubs import hubs_and_authorities
 from linkloom.operators.graph.pagerank import PageRank, RankHistory, rank_drift
@@ -34,23 +34,27 @@ def analyze_links(
     """
     out = Output(spark, output, strict)
     edges = scratch.stage(distinct_edges(out.load(LINKS, edge_list)))
-    with PageRank(edges) as pagerank:
-        history = RankHistory(pagerank, progress or scratch.new_folder(spark, "ranks").path)
-        updates = history.settle()
-        early_ranks, late_ranks, settled = map(history.after, (early, late, updates))
-    scores = hubs_and_authorities(edges)
 
-    sections = [
-        _section(f"rank{early}", early_ranks, "rank", long_list),
-        _section(f"rank{late}", late_ranks, "rank", long_list),
-        _section("drift", rank_drift(early_ranks, late_ranks), "drift", long_list),
-        _section("last_ids", early_ranks, "rank", long_list, order=[F.desc("node")]),
-        _section("converged", settled, "rank", short_list),
-        _section("hub", scores, "hub", short_list),
-        _section("authority", scores, "authority", short_list),
-    ]
-    out.write("report", stack(sections))
-    out.write_values("summary", n_nodes=history.n_nodes, updates=updates)
+    def rank_sections() -> list[DataFrame]:
+        with PageRank(edges) as pagerank:
+            history = RankHistory(pagerank, progress or scratch.new_folder(spark, "ranks").path)
+            updates = history.settle()
+            early_ranks, late_ranks, settled = map(history.after, (early, late, updates))
+        out.write("summary", figures(spark, n_nodes=history.n_nodes, updates=updates))
+        return [
+            _section(f"rank{early}", early_ranks, "rank", long_list),
+            _section(f"rank{late}", late_ranks, "rank", long_list),
+            _section("drift", rank_drift(early_ranks, late_ranks), "drift", long_list),
+            _section("last_ids", early_ranks, "rank", long_list, order=[F.desc("node")]),
+            _section("converged", settled, "rank", short_list),
+        ]
+
+    def hub_sections() -> list[DataFrame]:
+        scores = hubs_and_authorities(edges)
+        return [_section(role, scores, role, short_list) for role in ("hub", "authority")]
+
+    by_rank, by_role = side_by_side(spark, rank_sections, hub_sections)
+    out.write("report", stack([*by_rank, *by_role]))
     return out.results
 
 

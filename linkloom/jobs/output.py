@@ -1,7 +1,12 @@
 """The output folder of one run of a report job."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from dataclasses import dataclass, field
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +14,15 @@ from linkloom.sources.formats import LineFormat
 
 Results = dict[str, DataFrame]
 
+CONCURRENT_STEPS = 4
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at once, so that one's stragglers and small stages leave no cores idle."""
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
 
 @dataclass
 class Output:
@@ -17,9 +31,7 @@ class Output:
     spark: SparkSession
     path: str
     strict: bool = False
-
-    def __post_init__(self) -> None:
-        self.results: Results = {}
+    results: Results = field(default_factory=dict)
 
     def load(self, line_format: LineFormat, path: str) -> DataFrame:
         """Read a feed, setting its malformed lines aside or, if strict, stopping at the first."""
@@ -32,7 +44,13 @@ class Output:
         self.results[name] = self.spark.read.schema(rows.schema).parquet(path)
         return self.results[name]
 
-    def write_values(self, name: str, **values: int | float | str) -> DataFrame:
-        """Write a few figures as a table of one row."""
-        row = self.spark.range(1, numPartitions=1).select(*(F.lit(value).alias(key) for key, value in values.items()))
-        return self.write(name, row)
+    def write_all(self, tables: Mapping[str, DataFrame]) -> Results:
+        """Write independent tables side by side, and return all results so far."""
+        side_by_side(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
+        return self.results
+
+
+def figures(spark: SparkSession, **values: int) -> DataFrame:
+    """A few counts as a table of one row."""
+    columns = (F.lit(value).cast("bigint").alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*columns)

@@ -3,8 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.jobs.output import Output, Results
-from linkloom.operators.social.property_graph import PropertyGraph
+from linkloom.jobs.output import Output, Results, side_by_side
+from linkloom.operators.social.property_graph import PropertyGraph, one_row_per_id
 from linkloom.scratch import stage
 from linkloom.sources.feeds import CONTACTS, PERSONS
 
@@ -26,13 +26,17 @@ def describe_social_graph(
     neighbour age).
     """
     out = Output(spark, output, strict)
-    parsed = PropertyGraph.from_rows(out.load(PERSONS, persons), out.load(CONTACTS, contacts))
-    graph = PropertyGraph(stage(parsed.vertices), stage(parsed.edges))
-    is_named = F.col("first_name") == first_name
-
-    out.write("lookup", graph.find(is_named))
-    out.write("incident", graph.incident(is_named).agg(F.count("*").alias("n_contacts")))
-    out.write("neighbors", graph.neighbors(is_named, along=F.col("rel") == rel))
-    means = graph.neighbor_statistics("age").select("person_id", F.col("mean").alias("mean_age"))
-    out.write("mean_ages", graph.vertices.join(means, "person_id"))
-    return out.results
+    vertices, edges = side_by_side(
+        spark,
+        lambda: stage(one_row_per_id(out.load(PERSONS, persons))),
+        lambda: stage(out.load(CONTACTS, contacts).distinct()),
+    )
+    graph, is_named = PropertyGraph(vertices, edges), F.col("first_name") == first_name
+    return out.write_all(
+        {
+            "lookup": graph.find(is_named),
+            "incident": graph.incident(is_named).agg(F.count("*").alias("n_contacts")),
+            "neighbors": graph.neighbors(is_named, along=F.col("rel") == rel),
+            "mean_ages": graph.with_neighbor_mean("age"),
+        }
+    )

@@ -5,11 +5,13 @@ The two jobs that read an export of JSON Lines (papers, weights and vocabulary)
 vocabulary terms) and `distribution` (of all Bhattacharyya scores).
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import comparable
-from linkloom.jobs.output import Output, Results
+from linkloom.jobs.output import Output, Results, side_by_side
 from linkloom.operators.summaries import distribution, stack
 from linkloom.operators.topics import evolution, model
 from linkloom.operators.topics.similarity import NEAR_IDENTICAL, same_id_or_period
@@ -38,12 +40,14 @@ def find_similar_topics(
     out = Output(spark, output, strict)
     vectors = _read_export(out, papers, weights, vocabulary)
     matrix = stage(score_matrix(vectors, bhattacharyya=BHATTACHARYYA, cosine=SHARED_COSINE))
-
-    out.write("mean_cosine", matrix.agg(F.avg("cosine").alias("mean_cosine")))
-    out.write("distribution", distribution(matrix.withColumnRenamed("bhattacharyya", "score"), "score"))
     similar = matrix.where(comparable(F.col("bhattacharyya")) >= threshold)
-    out.write("similar_pairs", model.flatten_pairs(similar.withColumn("same_id_or_period", same_id_or_period())))
-    return out.results
+    return out.write_all(
+        {
+            "similar_pairs": model.flatten_pairs(similar.withColumn("same_id_or_period", same_id_or_period())),
+            "mean_cosine": matrix.agg(F.avg("cosine").alias("mean_cosine")),
+            "distribution": distribution(matrix.withColumnRenamed("bhattacharyya", "score"), "score"),
+        }
+    )
 
 
 def trace_topic_lineages(
@@ -56,12 +60,18 @@ def trace_topic_lineages(
     """
     out = Output(spark, output, strict)
     vectors = _read_export(out, papers, weights, vocabulary)
-    numbers = model.number_topics(vectors)
 
-    out.write("topics", numbers.select("item.*", "topic_no"))
-    out.write("links", model.flatten_pairs(evolution.numbered_lineages(evolution.successors(vectors), numbers)))
-    out.write("cosine_links", model.flatten_pairs(evolution.successors(vectors, "cosine")))
-    out.write("distribution", distribution(score_matrix(vectors, score=BHATTACHARYYA), "score"))
+    def write_lineages() -> None:
+        numbers = model.number_topics(vectors)
+        links = evolution.numbered_lineages(evolution.successors(vectors), numbers)
+        out.write_all({"topics": numbers.select("item.*", "topic_no"), "links": model.flatten_pairs(links)})
+
+    side_by_side(
+        spark,
+        write_lineages,
+        lambda: out.write("cosine_links", model.flatten_pairs(evolution.successors(vectors, "cosine"))),
+        lambda: out.write("distribution", distribution(score_matrix(vectors, score=BHATTACHARYYA), "score")),
+    )
     return out.results
 
 
@@ -74,10 +84,9 @@ def write_catalog(weights: DataFrame, vocabulary: DataFrame, output: str) -> Dat
 def _read_export(out: Output, papers: str, weights: str, vocabulary: str) -> DataFrame:
     """Validate and describe the three feeds, and return the topic vectors."""
     paths = {PAPERS: papers, WEIGHTS: weights, VOCABULARY: vocabulary}
-    records = {feed: out.load(feed, path) for feed, path in paths.items()}
+    _, records, terms = side_by_side(out.spark, *(partial(out.load, feed, path) for feed, path in paths.items()))
+    records = stage(records)
     lines = stack(read_lines(out.spark, path).withColumn("feed", F.lit(feed.feed)) for feed, path in paths.items())
-    out.write("schemas", discover_members(lines))
-
-    parsed = stage(records[WEIGHTS])
-    out.write("labelled_weights", model.label_terms(parsed, records[VOCABULARY]))
-    return model.topic_vectors(parsed)
+    described = {"schemas": discover_members(lines), "labelled_weights": model.label_terms(records, terms)}
+    vectors, _ = side_by_side(out.spark, partial(model.topic_vectors, records), partial(out.write_all, described))
+    return vectors

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.models.texts import nearest_groups, word_vectors
+from linkloom.models.texts import group_vectors, nearest_groups, word_vectors
 from linkloom.scratch import stage
 
 
@@ -19,7 +19,8 @@ def predict_categories(papers: DataFrame, held_out: Column) -> DataFrame:
     training = labelled.where("NOT held_out AND category IS NOT NULL").select("paper_id", "category")
 
     commonest = training.groupBy("category").count().orderBy(F.desc("count"), "category").first()
-    nearest = nearest_groups(word_vectors(papers, F.col("paper_id")), training.toDF("item", "group"))
+    vectors = word_vectors(papers, F.col("paper_id"))
+    nearest = nearest_groups(vectors, group_vectors(vectors, training.toDF("item", "group")))
     predicted = F.coalesce("predicted_category", F.lit(commonest.category if commonest else None))
     joined = labelled.join(nearest.toDF("paper_id", "predicted_category"), "paper_id", "left")
     return joined.withColumn("predicted_category", predicted)

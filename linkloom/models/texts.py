@@ -25,7 +25,6 @@ def group_vectors(vectors: DataFrame, members: DataFrame) -> DataFrame:
     return skew_join(vectors, members, "item").groupBy("group", "term").sum("weight").toDF("item", "term", "weight")
 
 
-def nearest_groups(vectors: DataFrame, members: DataFrame) -> DataFrame:
-    """(item, group): the group whose direction is closest, for each item that shares a word with any."""
-    centroids = stage(COSINE.view(normalize(group_vectors(vectors, members))))
-    return best_matches(vectors, centroids).select("a", "b").toDF("item", "group")
+def nearest_groups(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+    """(item, group): the group vector whose direction is closest, for each item that shares a word with any."""
+    return best_matches(vectors, stage(COSINE.view(normalize(groups)))).select("a", "b").toDF("item", "group")

@@ -12,24 +12,28 @@ from linkloom.models.texts import group_vectors, nearest_groups, word_vectors
 from linkloom.operators.ranking import first_per_group, highest_first, top_per_group
 from linkloom.operators.summaries import with_group_values
 from linkloom.operators.topics.similarity import within
-from linkloom.scratch import Staged, stage
+from linkloom.scratch import Staged
+
+FOUNDING_WORDS = 8
 
 
 def train_topics(papers: DataFrame, papers_per_topic: int = 20, iterations: int = 3, n_words: int = 25) -> DataFrame:
     """(period, topic_id, term, weight): the `n_words` words that characterise each topic of each year.
 
-    Each topic starts from one paper. In every iteration all papers move to the closest topic of their
-    year, and a topic becomes the sum of its papers. Papers without an id or a year are left out.
+    Each topic starts from the few most telling words of one paper. In every iteration all papers go to the
+    closest topic of their year, and a topic becomes the heaviest words of its papers. Papers without an id
+    or a year are left out.
     """
     dated = papers.where(F.col("paper_id").isNotNull() & is_year(F.col("period")))
     vectors = within(word_vectors(dated, F.struct("paper_id", "period")), F.col("item.period"))
 
-    members = Staged(_founders(vectors, papers_per_topic))
-    for _ in range(iterations):
-        members = members.replaced_by(nearest_groups(vectors, members.rows))
+    def heaviest_words(members: DataFrame, count: int) -> DataFrame:
+        return top_per_group(group_vectors(vectors, members), ["item"], highest_first("weight", "term"), count)
 
-    topics = group_vectors(vectors, members.rows).select("item.period", "item.topic_id", "term.term", "weight")
-    return stage(top_per_group(topics, ["period", "topic_id"], highest_first("weight", "term"), n_words).drop("position"))
+    topics = Staged(heaviest_words(_founders(vectors, papers_per_topic), min(n_words, FOUNDING_WORDS)))
+    for _ in range(iterations):
+        topics = topics.replaced_by(heaviest_words(nearest_groups(vectors, topics.rows), n_words))
+    return topics.rows.select("item.period", "item.topic_id", "term.term", "weight")
 
 
 def _founders(vectors: DataFrame, papers_per_topic: int) -> DataFrame:

@@ -97,15 +97,12 @@ class RankHistory:
         self.n_nodes, checksum = ends.agg(F.count_distinct("node"), F.hex(F.bit_xor(edge_hash))).first()
         self._pagerank = pagerank
         self._table = CommitTable(shares.sparkSession, f"{path}/graph-{checksum}", pagerank.start().schema)
-        self._totals: dict[int, float] = {}
+        self._n_saved = self._table.next_number()
+        self._totals: dict[int, float | None] = {}
 
     def after(self, updates: int) -> DataFrame:
         """The ranks after so many updates, computing only those that are not saved yet."""
-        for number in range(self._table.next_number(), updates + 1):
-            ranks = self._pagerank.update(self._table.read()) if number else self._pagerank.start()
-            observed = Observation()
-            self._table.commit(ranks.observe(observed, F.sum("rank").alias("total")), number, snapshot=True)
-            self._totals[number] = observed.get["total"]
+        self._save_through(updates)
         return self._table.read(as_of=updates)
 
     def settle(self, tolerance: float = 1e-3, max_updates: int = 100) -> int:
@@ -115,10 +112,17 @@ class RankHistory:
             updates, previous = updates + 1, total
         return updates
 
+    def _save_through(self, updates: int) -> None:
+        while (number := self._n_saved) <= updates:
+            ranks = self._pagerank.update(self._table.read()) if number else self._pagerank.start()
+            observed = Observation()
+            self._table.commit(ranks.observe(observed, F.sum("rank").alias("total")), snapshot=True)
+            self._totals[number], self._n_saved = observed.get["total"], number + 1
+
     def _total(self, updates: int) -> float:
-        ranks = self.after(updates)
+        self._save_through(updates)
         if updates not in self._totals:
-            self._totals[updates] = ranks.agg(F.sum("rank")).first()[0]
+            self._totals[updates] = self.after(updates).agg(F.sum("rank")).first()[0]
         return self._totals[updates] or 0.0
 
 

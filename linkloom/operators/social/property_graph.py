@@ -81,3 +81,8 @@ class PropertyGraph:
             F.max("message").alias("greatest"),
             whole_quotient(F.sum("message"), F.count("message")).alias("mean"),
         )
+
+    def with_neighbor_mean(self, attribute: str) -> DataFrame:
+        """The vertices that have an edge, each with its neighbours' truncated `mean_<attribute>`."""
+        means = self.neighbor_statistics(attribute).select(self.key, F.col("mean").alias(f"mean_{attribute}"))
+        return self.vertices.join(means, self.key)

@@ -80,9 +80,7 @@ def first_name_incidence(spark: SparkSession, tables: str) -> DataFrame:
 
 def neighbor_mean_age(spark: SparkSession, tables: str) -> DataFrame:
     """Each stored person who has contacts, with the mean age at their other ends."""
-    graph = _graph(spark, tables)
-    means = graph.neighbor_statistics("age").select("person_id", F.col("mean").alias("mean_age"))
-    return graph.vertices.join(means, "person_id")
+    return _graph(spark, tables).with_neighbor_mean("age")
 
 
 def neighbor_age_by_relation(spark: SparkSession, tables: str) -> DataFrame:

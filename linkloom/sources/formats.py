@@ -113,16 +113,13 @@ class JsonLines(LineFormat):
         records.select(*(F.col(field.name).alias(field.member or field.name) for field in self.fields)).write.json(path)
 
     def _parse(self, lines: DataFrame) -> DataFrame:
-        entries = F.col("_entries")
-        found = F.array(*(strict_json.member(entries, F.lit(field.member or field.name)) for field in self.fields))
-        values = {
-            field.name: strict_json.typed(F.col("_found")[at], field.data_type) for at, field in enumerate(self.fields)
-        }
+        parts = F.col("_parts")
+        found = strict_json.named_values(F.col("line"), [field.member or field.name for field in self.fields])
+        values = {field.name: strict_json.typed(parts[at], field.data_type) for at, field in enumerate(self.fields)}
         return (
-            lines.withColumn("_entries", evaluated_once(strict_json.members(F.col("line"))))
-            .withColumn("_found", evaluated_once(found))
+            lines.withColumn("_parts", evaluated_once(found))
             .withColumns(values)
-            .withColumn("reason", F.when(entries.isNull(), "corrupt").when(self._lacks_required_field(), "bad_member"))
+            .withColumn("reason", F.when(parts.isNull(), "corrupt").when(self._lacks_required_field(), "bad_member"))
         )
 
 
@@ -137,13 +134,13 @@ def discover_members(lines: DataFrame) -> DataFrame:
     Unlike an inferred schema this keeps conflicts visible. A line that is not one JSON object
     counts under the field '' as 'corrupt'.
     """
-    entries, field = F.col("entries"), F.col("field")
-    names = F.coalesce(strict_json.member_names(entries), F.array(F.lit("")))
-    kind = F.when(entries.isNull(), "corrupt").otherwise(strict_json.kind_of(F.col("value")))
+    members, is_corrupt = F.col("members"), F.col("is_corrupt")
+    kind = F.when(is_corrupt, "corrupt").otherwise(strict_json.kind_of(F.col("value")))
     return (
-        lines.select("feed", evaluated_once(strict_json.members(F.col("line"))).alias("entries"))
-        .withColumn("field", F.explode(names))
-        .withColumn("value", strict_json.member(entries, field))
-        .groupBy("feed", "field", kind.alias("kind"))
+        lines.select("feed", evaluated_once(strict_json.members(F.col("line"))).alias("members"))
+        .withColumn("is_corrupt", members.isNull())
+        .select("feed", is_corrupt, F.inline_outer(members))
+        .where(is_corrupt | F.col("name").isNotNull())
+        .groupBy("feed", F.coalesce("name", F.lit("")).alias("field"), kind.alias("kind"))
         .agg(F.count("*").alias("n_lines"))
     )
