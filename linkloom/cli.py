@@ -10,7 +10,16 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom import scratch
-from linkloom.jobs import hit_log, knowledge_graph, link_analysis, loads, people_sql, social_graph, topic_reports, training
+from linkloom.jobs import (
+    hit_log,
+    knowledge_graph,
+    link_analysis,
+    loads,
+    people_sql,
+    social_graph,
+    topic_reports,
+    training,
+)
 from linkloom.jobs.output import Output
 from linkloom.plans.catalog import named_queries
 from linkloom.session import build_session

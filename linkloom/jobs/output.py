@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.scratch import write_and_read
 from linkloom.sources.formats import LineFormat
 
 Results = dict[str, DataFrame]
@@ -39,9 +40,7 @@ class Output:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one table. Later steps should build on the returned copy rather than recompute it."""
-        path = f"{self.path}/{name}"
-        rows.write.parquet(path)
-        self.results[name] = self.spark.read.schema(rows.schema).parquet(path)
+        self.results[name] = write_and_read(rows, f"{self.path}/{name}")
         return self.results[name]
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> Results:

@@ -43,5 +43,11 @@ def _neighbor_ages(persons: DataFrame, contacts: DataFrame, mean: float) -> Data
     ties = both_ways(contacts.where("src != dst").select("src", "dst", kind.alias("kind"))).distinct()
     labels = persons.where("label IS NOT NULL").select(F.col("person_id").alias("dst"), "label")
     offset = (F.percentile_approx("label", 0.5) - mean) * F.count("*") / (F.count("*") + 1)
-    offsets = skew_join(ties, labels, "dst").groupBy(F.col("src").alias("person_id"), "kind").agg(offset.alias("offset"))
-    return offsets.groupBy("person_id").pivot("kind", list(_KINDS)).max("offset")
+    return (
+        skew_join(ties, labels, "dst")
+        .groupBy(F.col("src").alias("person_id"), "kind")
+        .agg(offset.alias("offset"))
+        .groupBy("person_id")
+        .pivot("kind", list(_KINDS))
+        .max("offset")
+    )

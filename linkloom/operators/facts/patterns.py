@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.facts import TRIPLE
-from linkloom.operators.joins import skew_join
+from linkloom.operators.joins import many_to_many_join, skew_join
 from linkloom.operators.vectors.pairs import shared_terms
+from linkloom.scratch import stage
 
 Pattern = Sequence[str]
 
@@ -54,22 +55,37 @@ def match(
         return rows.distinct() if distinct else rows
 
     matches = rows_of(patterns[0])
-    for pattern in patterns[1:]:
-        matches = _join(matches, rows_of(pattern), "inner")
-    for pattern in without:
-        matches = _join(matches, bindings(facts, pattern), "left_anti")
-    for pattern in optional:
-        matches = _join(matches, rows_of(pattern), "left")
+    for rows in map(rows_of, patterns[1:]):
+        matches = many_to_many_join(matches, rows, _shared_variables(matches, rows))
+    for rows in (bindings(facts, pattern) for pattern in without):
+        shared = _shared_variables(matches, rows)
+        matches = skew_join(matches, rows.select(*shared).distinct(), shared, "left_anti")
+    for rows in map(rows_of, optional):
+        matches = many_to_many_join(matches, rows, _shared_variables(matches, rows), keep_unmatched=True)
     return matches
 
 
-def count_matches(facts: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
-    """The distinct matches, with `n_matches`: how often `match` would repeat each of them."""
-    matches = counted_bindings(facts, patterns[0], "n_matches")
-    for pattern in patterns[1:]:
-        matches = _join(matches, counted_bindings(facts, pattern, "_facts"), "inner")
-        matches = matches.withColumn("n_matches", F.col("n_matches") * F.col("_facts")).drop("_facts")
-    return matches
+def roll_up_paths(facts: DataFrame, first: str, second: str) -> DataFrame:
+    """The path `?start first ?middle`, `?middle second ?end`, as (end, n_paths, n_middles, n_starts).
+
+    An end's busiest middle is counted by its size alone. Only the starts of its other middles are listed,
+    so a middle with very many starts and very many ends never pairs them up.
+    """
+    arrivals = stage(counted_bindings(facts, ("?start", first, "?middle"), "n_in"))
+    middles = arrivals.groupBy("middle").agg(F.sum("n_in").alias("n_in"), F.count("*").alias("n_starts"))
+    routes = stage(skew_join(counted_bindings(facts, ("?middle", second, "?end"), "n_out"), middles, "middle"))
+    ends = routes.groupBy("end").agg(
+        F.sum(F.col("n_in") * F.col("n_out")).alias("n_paths"),
+        F.count("*").alias("n_middles"),
+        F.max(F.struct("n_starts", "middle")).alias("busiest"),
+    )
+
+    side_routes = skew_join(routes, ends, "end").where("middle != busiest.middle").select("middle", "end", "busiest")
+    others = many_to_many_join(arrivals, side_routes, "middle").select("end", "start", "busiest.middle")
+    more = others.join(arrivals, ["start", "middle"], "left_anti").groupBy("end").agg(F.count_distinct("start"))
+    return ends.join(more.toDF("end", "n_more"), "end", "left").selectExpr(
+        "end", "n_paths", "n_middles", "busiest.n_starts + coalesce(n_more, 0) AS n_starts"
+    )
 
 
 def linked_with_shared_object(facts: DataFrame, link: str, predicate: str) -> DataFrame:
@@ -84,10 +100,8 @@ def linked_with_shared_object(facts: DataFrame, link: str, predicate: str) -> Da
     return shared_terms(links, objects).select("a", "b", F.col("term").alias("shared"), n_matches.alias("n_matches"))
 
 
-def _join(matches: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+def _shared_variables(matches: DataFrame, rows: DataFrame) -> list[str]:
     shared = [name for name in rows.columns if name in matches.columns]
     if not shared:
         raise ValueError(f"The pattern over {rows.columns} shares no variable with those before it.")
-    if how == "left_anti":
-        rows = rows.select(*shared).distinct()
-    return skew_join(matches, rows, shared, how)
+    return shared

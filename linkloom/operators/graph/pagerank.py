@@ -105,12 +105,21 @@ class RankHistory:
         self._save_through(updates)
         return self._table.read(as_of=updates)
 
-    def settle(self, tolerance: float = 1e-3, max_updates: int = 100) -> int:
-        """Update until the total rank moves by at most `tolerance` per node; return how often."""
-        updates, previous = 0, 0.0
-        while updates < max_updates and abs((total := self._total(updates)) - previous) > tolerance * self.n_nodes:
-            updates, previous = updates + 1, total
-        return updates
+    def settle(self, tolerance: float = 1e-3, max_updates: int = 100, node_by_node: bool = False) -> int:
+        """Update until the ranks move by at most `tolerance` per node, and return how often.
+
+        By default it is the total rank that must stop moving, so gains and losses cancel. With
+        `node_by_node` the changes of all nodes are added up without their signs.
+        """
+        for updates in range(max_updates):
+            if node_by_node and updates:
+                signed = self.after(updates).union(self.after(updates - 1).select("node", -F.col("rank")))
+                moved = signed.groupBy("node").agg(F.sum("rank").alias("net")).agg(F.sum(F.abs("net"))).first()[0]
+            else:
+                moved = abs(self._total(updates) - (self._total(updates - 1) if updates else 0.0))
+            if (moved or 0.0) <= tolerance * self.n_nodes:
+                return updates
+        return max_updates
 
     def _save_through(self, updates: int) -> None:
         while (number := self._n_saved) <= updates:

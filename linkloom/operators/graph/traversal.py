@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph.edges import reverse, with_self_loops
 from linkloom.operators.graph.index import EdgeIndex
-from linkloom.operators.joins import skew_join
+from linkloom.operators.joins import many_to_many_join, skew_join
 from linkloom.scratch import Staged, read_together, stage
 
 
@@ -35,7 +35,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         known = read_together(levels)
         longest = levels[-1].rows.where(F.col("hops") == reach).select("src", F.col("dst").alias("via"))
         extended = (
-            skew_join(longest, known.withColumnRenamed("src", "via"), "via")
+            many_to_many_join(longest, known.withColumnRenamed("src", "via"), "via")
             .where("src != dst")
             .groupBy("src", "dst")
             .agg((F.min("hops") + reach).alias("hops"))

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from linkloom.session import shuffle_partitions
 
+Keys = str | Sequence[str]
+
 TILE_ROWS = 512
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """A join whose hot keys adaptive execution is free to split. Put the skewed side on the left.
 
     Spark splits a skewed partition only if both inputs come straight from the join's own shuffles
@@ -18,37 +20,57 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     first condition, and grouping by the key afterwards breaks the second. Adding a throwaway
     derived key restores both. A side that turns out small is still broadcast.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _listed(on)
     own_key = F.hash(F.col(keys[0]).try_cast(left.schema[keys[0]].dataType)).alias("_own_key")
     return left.select("*", own_key).join(right.select("*", own_key), [*keys, "_own_key"], how).drop("_own_key")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """An inner many-to-many join that is balanced by the size of its output.
+def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+    """An inner join that is balanced by the size of its output.
 
     Adaptive execution looks at input bytes, so it misses a key whose few thousand rows a side make
     millions of pairs. Here such a key's pairs are cut into a grid of tiles: a left row falls in one
     row of the grid and is copied across its columns, and a right row the other way about. Each pair
     meets in exactly one tile. Both inputs are read twice.
     """
-    tasks = shuffle_partitions(left.sparkSession)
-    sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
+    keys, tasks = _listed(on), shuffle_partitions(left.sparkSession)
 
-    def tiles(is_left: bool) -> Column:
-        return F.least(F.ceil(F.count_if(F.col("is_left") == is_left) / TILE_ROWS), F.lit(tasks)).cast("int")
+    def tiles(on_side: Column) -> Column:
+        return F.least(F.ceil(F.count_if(on_side) / TILE_ROWS), F.lit(tasks)).cast("int")
 
-    grids = sides.groupBy(on).agg(tiles(True).alias("_rows"), tiles(False).alias("_columns"))
-    grids = grids.where((F.col("_rows") > 1) | (F.col("_columns") > 1))
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    grids = sides.groupBy(*keys).agg(tiles(F.col("is_left")).alias("_rows"), tiles(~F.col("is_left")).alias("_columns"))
+    grids = grids.where("_rows > 1 OR _columns > 1")
 
     def placed(side: DataFrame, own: str, copied: str) -> DataFrame:
-        extent = {axis: F.greatest(F.col(f"{axis}s"), F.lit(1)) for axis in (own, copied)}
+        # A recomputed float may differ in its last bit, and must not send a retried row to another tile.
+        stable = [name for name, kind in side.dtypes if kind not in ("float", "double")] or keys
         return (
-            skew_join(side, grids, on, "left")
-            .withColumn(own, F.pmod(F.hash(*side.columns), extent[own]))
-            .withColumn(copied, F.explode(F.sequence(F.lit(0), extent[copied] - 1)))
+            skew_join(side, grids, keys, "left")
+            .withColumn(own, F.pmod(F.hash(*stable), F.expr(f"greatest({own}s, 1)")))
+            .withColumn(copied, F.expr(f"explode(sequence(0, greatest({copied}s, 1) - 1))"))
             .drop("_rows", "_columns")
-            .repartition(tasks, on, "_row", "_column")
+            .repartition(tasks, *keys, "_row", "_column")
         )
 
-    pairs = placed(left, "_row", "_column").join(placed(right, "_column", "_row"), [on, "_row", "_column"])
+    pairs = placed(left, "_row", "_column").join(placed(right, "_column", "_row"), [*keys, "_row", "_column"])
     return pairs.drop("_row", "_column")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Keys, keep_unmatched: bool = False) -> DataFrame:
+    """An inner or left join in which keys may repeat on both sides.
+
+    One count of the right side decides: it takes tiles only if some key there has many rows.
+    """
+    keys = _listed(on)
+    sizes = right.groupBy(*keys).agg(F.count("*").alias("_n"))
+    if (sizes.agg(F.max("_n")).first()[0] or 0) <= TILE_ROWS:
+        return skew_join(left, right, keys, "left" if keep_unmatched else "inner")
+    matched = tiled_join(left, right, keys)
+    if keep_unmatched:
+        return matched.unionByName(skew_join(left, sizes, keys, "left_anti"), allowMissingColumns=True)
+    return matched
+
+
+def _listed(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -1,5 +1,6 @@
 """Aggregates that describe a table or its groups."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -50,15 +51,12 @@ def distribution(rows: DataFrame, column: str, accuracy: int = 10_000) -> DataFr
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values found in at least `share` of the rows, with their exact `n_rows`.
 
-    A frequent-items sketch names at most `2 / share` suspects, and a second scan counts just those,
-    so the long tail of rare values is never shuffled. `share` is at least 0.0002.
+    A first scan counts the rows of a fixed number of hash buckets. A frequent value lies in a frequent
+    bucket, of which there are at most `1 / share`, and a second scan counts the values of just those. So
+    the long tail of rare values is hardly shuffled.
     """
-    sketch = rows.stat.freqItems([column], share / 2)
-    suspects = sketch.select(F.explode(sketch.columns[0]).alias("suspect"))
-    counts = (
-        rows.join(F.broadcast(suspects), F.col(column) == F.col("suspect"), "left")
-        .groupBy(F.col("suspect").alias(column))
-        .agg(F.count("*").alias("n_rows"))
-    )
-    counted = Staged(counts, total=F.sum("n_rows"))
-    return counted.rows.dropna().where(F.col("n_rows") >= share * (counted.measured["total"] or 0))
+    bucketed = rows.select(column, F.pmod(F.xxhash64(column), math.ceil(32 / share)).alias("_bucket"))
+    sketch = Staged(bucketed.groupBy("_bucket").agg(F.count("*").alias("n_rows")), total=F.sum("n_rows"))
+    is_frequent = F.col("n_rows") >= share * (sketch.measured["total"] or 0)
+    suspects = bucketed.join(F.broadcast(sketch.rows.where(is_frequent)), "_bucket", "left_semi")
+    return suspects.groupBy(column).agg(F.count("*").alias("n_rows")).where(is_frequent)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.periods import year_of
 from linkloom.operators.graph.traversal import path_ends
-from linkloom.operators.joins import skew_join
+from linkloom.operators.joins import many_to_many_join, skew_join
 from linkloom.operators.summaries import stack, with_group_values
 from linkloom.operators.topics.similarity import NEAR_IDENTICAL, within
 from linkloom.operators.vectors.metrics import BHATTACHARYYA, SHARED_COSINE
@@ -73,7 +73,7 @@ def term_changes(links: DataFrame, vectors: DataFrame) -> DataFrame:
 
     def terms_of(side: str) -> DataFrame:
         shares = vectors.select("item", "term", "share").toDF(side, "term_id", f"share_{side}")
-        return skew_join(shares, links.select("a", "b"), side)
+        return many_to_many_join(shares, links.select("a", "b"), side)
 
     status = F.when(F.col("share_b").isNull(), "dropped").when(F.col("share_a").isNull(), "gained").otherwise("kept")
     return terms_of("a").join(terms_of("b"), ["a", "b", "term_id"], "full").withColumn("status", status)

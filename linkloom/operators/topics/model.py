@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import is_finite
 from linkloom.functions.periods import year_of
-from linkloom.operators.joins import skew_join
+from linkloom.operators.joins import many_to_many_join, skew_join
 from linkloom.operators.ranking import highest_first, number_rows, top_per_group
 from linkloom.operators.vectors.metrics import normalize
 from linkloom.scratch import stage
@@ -62,13 +62,13 @@ def number_topics(vectors: DataFrame) -> DataFrame:
 def label_terms(weights: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """(period, topic_id, weight, term) for each weight and each vocabulary row of its term id."""
     terms = vocabulary.select(F.col("id").alias("term_id"), "term")
-    return skew_join(weights, terms, "term_id").select("period", "topic_id", "weight", "term")
+    return many_to_many_join(weights, terms, "term_id").select("period", "topic_id", "weight", "term")
 
 
 def catalog(vectors: DataFrame, vocabulary: DataFrame, n_leading: int = 10) -> DataFrame:
     """Each topic's number, size and the labels of its heaviest terms; an unknown term shows its id."""
     labels = vocabulary.groupBy("id").agg(F.min("term")).toDF("term", "label")
-    leading = top_per_group(vectors.select("item", "term", "weight"), ["item"], highest_first("weight", "term"), n_leading)
+    leading = top_per_group(vectors, ["item"], highest_first("weight", "term"), n_leading)
     in_order = F.sort_array(F.collect_list(F.struct("position", F.coalesce("label", "term").alias("label"))))
     top_terms = skew_join(leading, labels, "term", "left").groupBy("item").agg(in_order["label"].alias("top_terms"))
     listed = number_topics(vectors).join(top_terms, "item")

@@ -29,7 +29,7 @@ def category_counts(papers: DataFrame) -> DataFrame:
 
 def assign_topics(papers: DataFrame, vectors: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each paper with the topic of its period whose shares best cover the words of its titles."""
-    titles = papers.dropna(subset=_PAPER).select(F.struct(*_PAPER).alias("item"), F.explode(words("title")).alias("word"))
+    titles = papers.dropna(subset=_PAPER).select(F.struct(*_PAPER), F.explode(words("title"))).toDF("item", "word")
     spellings = vocabulary.select(F.lower("term").alias("word"), F.col("id").alias("term")).dropna().distinct()
     terms = stage(skew_join(titles, spellings, "word").select("item", "term", F.lit(1.0).alias("weight")).distinct())
 

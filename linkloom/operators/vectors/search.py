@@ -98,12 +98,13 @@ def _skippable_tails(tail_asks: DataFrame, kth_best: DataFrame, minimum: float)
         F.sum(F.col("weight_a") * F.col("peak")).alias("slack"), F.min("first").alias("first")
     )
     longest_first = Window.partitionBy("a").orderBy(F.desc("band"))
-    running = bands.withColumns({"slack": F.sum("slack").over(longest_first), "first": F.min("first").over(longest_first)})
+    so_far = {"slack": F.sum("slack").over(longest_first), "first": F.min("first").over(longest_first)}
 
     slack, score = comparable(F.col("slack")), comparable(F.col("score"))
     loses = (slack < minimum) | (slack < score) | ((slack == score) & (F.col("first") > F.col("b")))
     return (
-        running.join(kth_best, "a", "left")
+        bands.withColumns(so_far)
+        .join(kth_best, "a", "left")
         .where(loses)
         .groupBy("a")
         .agg(

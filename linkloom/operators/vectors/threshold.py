@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import TIE_SCALE, comparable
 from linkloom.operators.graph.components import connected_components, name_components
-from linkloom.operators.joins import skew_join, tiled_join
+from linkloom.operators.joins import many_to_many_join, skew_join, tiled_join
 from linkloom.operators.summaries import with_group_values
 from linkloom.operators.vectors.metrics import unit_dot
 from linkloom.operators.vectors.pairs import as_side, fingerprints, shared_terms
@@ -38,7 +38,7 @@ class CloseVectors:
         """(a, b, score) over all the vectors, in both orders and with each beside itself."""
         links = self.original_pairs().toDF("first", "second", "score")
         halves = skew_join(self.members.toDF("a", "first"), links, "first")
-        return tiled_join(halves, self.members.toDF("b", "second"), "second").select("a", "b", "score")
+        return many_to_many_join(halves, self.members.toDF("b", "second"), "second").select("a", "b", "score")
 
     def groups(self) -> DataFrame:
         """(node, component, n_nodes): every vector, with those that a chain of close pairs joins it to."""

@@ -1,5 +1,7 @@
 -- uses: delivered_facts AS t
-SELECT 'capital' AS pattern, subject AS a, NULL::VARCHAR AS b FROM t WHERE predicate = '<hasCapital>' AND object = '<Nantes>'
+SELECT 'capital' AS pattern, subject AS a, NULL::VARCHAR AS b
+FROM t
+WHERE predicate = '<hasCapital>' AND object = '<Nantes>'
 UNION ALL
 SELECT 'describe', predicate, object FROM t WHERE subject = '<Orlavia_Vexmoor>'
 UNION ALL

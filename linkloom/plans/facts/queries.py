@@ -7,7 +7,7 @@ from linkloom.functions.text import is_entity
 from linkloom.jobs.knowledge_graph import answer_patterns, encode_facts
 from linkloom.jobs.loads import merge_facts
 from linkloom.operators.facts import profiles
-from linkloom.operators.facts.patterns import bindings, count_matches, linked_with_shared_object, match
+from linkloom.operators.facts.patterns import bindings, linked_with_shared_object, match, roll_up_paths
 from linkloom.operators.graph.edges import degrees
 from linkloom.operators.graph.pagerank import PageRank
 from linkloom.operators.graph.traversal import breadth_first, transitive_closure
@@ -73,12 +73,8 @@ def leaders_by_residence(spark: SparkSession, tables: str) -> DataFrame:
 
 def players_by_location(spark: SparkSession, tables: str) -> DataFrame:
     """How many clubs and players each location has."""
-    matches = count_matches(_facts(spark, tables), [PLAYS_FOR, ("?club", "<isLocatedIn>", "?location")])
-    return matches.groupBy("location").agg(
-        F.sum("n_matches").alias("n_matches"),
-        F.count_distinct("club").alias("n_clubs"),
-        F.count_distinct("player").alias("n_players"),
-    )
+    locations = roll_up_paths(_facts(spark, tables), "<playsFor>", "<isLocatedIn>")
+    return locations.toDF("location", "n_matches", "n_clubs", "n_players")
 
 
 def couples_sharing_residence(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,8 +146,8 @@ def predicate_implications(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def frequent_objects_estimate(spark: SparkSession, tables: str) -> DataFrame:
-    """The objects of at least one fact in five hundred, found by a sketch."""
-    return frequent_values(_facts(spark, tables), "object", share=0.002)
+    """The objects of at least 0.15% of the facts, found through a sketch."""
+    return frequent_values(_facts(spark, tables), "object", share=0.0015)
 
 
 def _facts(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,10 +21,11 @@ DELIMITED_ARCHIVES = {
 
 def delimited_feed_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Every line of the delimited feeds that would stop a strict load, with the reason."""
-    return stack(
-        feed.rejects(read_table(spark, tables, table)).select(F.lit(feed.feed).alias("feed"), "line_id", "line", "reason")
+    rejects = stack(
+        feed.rejects(read_table(spark, tables, table)).withColumn("feed", F.lit(feed.feed))
         for feed, table in DELIMITED_ARCHIVES.items()
     )
+    return rejects.select("feed", "line_id", "line", "reason")
 
 
 def json_schema_discovery(spark: SparkSession, tables: str) -> DataFrame:

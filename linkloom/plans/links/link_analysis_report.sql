@@ -7,7 +7,8 @@ SELECT section,
 FROM (
     SELECT 'rank' || updates AS section, 10 AS length, node, rank AS score FROM ranks WHERE updates IN (4, 9)
     UNION ALL SELECT 'last_ids', 10, node, rank FROM ranks WHERE updates = 4
-    UNION ALL SELECT 'drift', 10, node, max(rank) - min(rank) FROM ranks WHERE updates IN (4, 9) GROUP BY node HAVING count(*) = 2
+    UNION ALL SELECT 'drift', 10, node, max(rank) - min(rank) FROM ranks WHERE updates IN (4, 9)
+        GROUP BY node HAVING count(*) = 2
     UNION ALL SELECT 'converged', 5, node, rank FROM settled_ranks
     UNION ALL SELECT 'hub', 5, node, hub FROM hub_scores WHERE scaling = 'sqrt_ratio'
     UNION ALL SELECT 'authority', 5, node, authority FROM hub_scores WHERE scaling = 'sqrt_ratio'

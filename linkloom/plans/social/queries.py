@@ -112,9 +112,10 @@ def remove_subgraph(spark: SparkSession, tables: str) -> DataFrame:
 
 def personalized_pagerank(spark: SparkSession, tables: str, first_name: str = FIRST_NAME) -> DataFrame:
     """How close everyone is to the bearers of a first name, along contacts weighted by interactions."""
-    contacts = read_table(spark, tables, "contacts").dropna(subset=["src", "dst"]).where("interactions > 0").distinct()
+    contacts = read_table(spark, tables, "contacts").dropna(subset=["src", "dst"]).where("interactions > 0")
+    ties = contacts.distinct().groupBy("src", "dst").agg(F.sum("interactions").alias("interactions"))
     seeds = people.bearers(read_table(spark, tables, "persons"), first_name)
-    with PageRank(contacts, weight="interactions") as pagerank:
+    with PageRank(ties, weight="interactions") as pagerank:
         return pagerank.personalized(seeds, updates=9).toDF("person_id", "score")
 
 

@@ -52,14 +52,12 @@ class Staged:
     """Rows written to scratch, with their `count` and any other aggregates taken on the way."""
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
-        spark = rows.sparkSession
-        self.folder = new_folder(spark, "stage")
         observed = Observation()
-        wanted = [value.alias(name) for name, value in aggregates.items()]
-        rows.observe(observed, F.count("*").alias("count"), *wanted).write.parquet(self.folder.path)
+        wanted = [value.alias(name) for name, value in {"count": F.count("*"), **aggregates}.items()]
+        self.folder = new_folder(rows.sparkSession, "stage")
+        self.rows = write_and_read(rows.observe(observed, *wanted), self.folder.path)
         self.measured: dict[str, Any] = observed.get
         self.count: int = self.measured["count"]
-        self.rows = spark.read.schema(rows.schema).parquet(self.folder.path)
 
     def replaced_by(self, rows: DataFrame, **aggregates: Column) -> "Staged":
         """Stage the next state of a loop and free this one, so a long loop needs constant space."""
@@ -70,7 +68,13 @@ class Staged:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers."""
-    return Staged(rows).rows
+    return write_and_read(rows, new_folder(rows.sparkSession, "stage").path)
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return a scan of it."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_together(parts: list[Staged]) -> DataFrame:

@@ -86,8 +86,15 @@ LINES = {
         (START, "en Home  "),
         (START, ""),
     ],
-    "fact_lines": [*map("\t".join, FACTS[::-1]), "a\tb\tc\td", "a\tb\tc\t\t", "a\tb\t\td", "a\tb\t", "\t\t\t", "a b c", ""],
-    "link_lines": ["a,b", "a,b,", "b,a,c", "b,9", "10,e", ",n", "n,,x", "s,s", '"a", b', "q,r", "r,x", "a,", "a;b", ",,", ""],
+    "fact_lines": [
+        *map("\t".join, FACTS[::-1]),
+        *("a\tb\tc\td", "a\tb\tc\t\t", "a\tb\t\td"),
+        *("a\tb\t", "\t\t\t", "a b c", ""),
+    ],
+    "link_lines": [
+        *("a,b", "a,b,", "b,a,c", "b,9", "10,e", ",n", "n,,x", "s,s", '"a", b', "q,r", "r,x"),
+        *("a,", "a;b", ",,", ""),
+    ],
     "social_lines": [
         ("persons", "1,Kendall,A,20"),
         ("persons", "+01,Kendall,A,020,extra"),

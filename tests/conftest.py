@@ -19,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.buffer.pageSize": "1m",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "2",
+            "spark.sql.crossJoin.enabled": "false",
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
         },
     )

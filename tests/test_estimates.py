@@ -49,7 +49,8 @@ def test_preview_shows_the_fourth_field_of_a_hundred_lines(spark, tables):
 
 
 def test_similarity_summary_describes_the_matrix(spark, tables):
-    scores = sorted(row[-1] for row in connect(tables).sql(equivalent_sql(topics.topic_bhattacharyya_matrix)).fetchall())
+    matrix = connect(tables).sql(equivalent_sql(topics.topic_bhattacharyya_matrix))
+    scores = sorted(score for *_, score in matrix.fetchall())
     found = topics.similarity_summary(spark, tables).first()
     exact = len(scores), fmean(scores), stdev(scores), scores[0], scores[-1]
     assert (found.n, found.mean, found.stddev, found.min_score, found.max_score) == pytest.approx(exact, rel=1e-9)

@@ -1,10 +1,14 @@
 """Triple patterns and dictionary encoding."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom.jobs.knowledge_graph import encode_facts
+from linkloom.operators import joins
 from linkloom.operators.facts.dictionary import decode
-from linkloom.operators.facts.patterns import count_matches, linked_with_shared_object, match
+from linkloom.operators.facts.patterns import linked_with_shared_object, match, roll_up_paths
 from linkloom.plans.facts.queries import triple_path_join
 from tests import awkward
 from tests.support import assert_rows, data_folder, final_plan, frame
@@ -19,7 +23,6 @@ def test_repeated_facts_multiply_matches_unless_distinct(facts):
     path = [("<bob>", "<playsFor>", "?club"), ("?club", "<isLocatedIn>", "<United_Kingdom>")]
     assert_rows(match(facts, path), [("<club>",)] * 4)
     assert_rows(match(facts, path, distinct=True), [("<club>",)])
-    assert_rows(count_matches(facts, path), [("<club>", 4)])
 
 
 def test_a_variable_used_twice_in_a_pattern_takes_one_value(facts):
@@ -36,10 +39,23 @@ def test_unconnected_patterns_are_refused(facts):
         match(facts, [("?a", "<livesIn>", "?b"), ("?c", "<playsFor>", "?d")])
 
 
-def test_the_cycle_shortcut_equals_joining_its_patterns(facts):
-    cycle = [("?a", "<marriedTo>", "?b"), ("?a", "<livesIn>", "?shared"), ("?b", "<livesIn>", "?shared")]
-    shortcut = linked_with_shared_object(facts, "<marriedTo>", "<livesIn>")
-    assert_rows(shortcut, count_matches(facts, cycle).select(*shortcut.columns))
+@pytest.fixture
+def hub_facts(spark, monkeypatch):
+    """Random facts in which one entity is a third of the subjects and a third of the objects."""
+    monkeypatch.setattr(joins, "TILE_ROWS", 4)
+    rng, entities = random.Random(1), ["hub"] * 10 + [f"e{number}" for number in range(20)]
+    return frame(spark, [(rng.choice(entities), rng.choice("pq"), rng.choice(entities)) for _ in range(300)], "facts")
+
+
+def test_the_cycle_shortcut_equals_joining_its_patterns(hub_facts):
+    cycle = match(hub_facts, [("?a", "p", "?b"), ("?a", "q", "?shared"), ("?b", "q", "?shared")])
+    assert_rows(linked_with_shared_object(hub_facts, "p", "q"), cycle.groupBy("a", "b", "shared").count())
+
+
+def test_the_path_roll_up_equals_counting_its_matches(hub_facts):
+    paths = match(hub_facts, [("?start", "p", "?middle"), ("?middle", "q", "?end")])
+    counted = paths.groupBy("end").agg(F.count("*"), F.count_distinct("middle"), F.count_distinct("start"))
+    assert_rows(roll_up_paths(hub_facts, "p", "q"), counted)
 
 
 def test_constants_reach_the_scan(spark, configure):

@@ -8,7 +8,7 @@ import pytest
 
 from linkloom.sources.feeds import CONTACTS, FACTS, HITS, LINKS, PAPERS, WEIGHTS
 from linkloom.sources.formats import MalformedLine, discover_members
-from tests.support import assert_rows, frame, text_file
+from tests.support import archived, assert_rows, frame, text_file
 
 JSON_KINDS = {str: "string", int: "integer", float: "float", bool: "boolean", list: "array", dict: "object"}
 
@@ -32,7 +32,7 @@ def test_numbers_are_signed_ascii_digits_in_range(spark):
 
 
 def test_lines_of_other_feeds_are_neither_records_nor_rejects(spark):
-    lines = frame(spark, [("persons", "1,2,x,3"), ("persons", "x"), ("contacts", "1,2,x,4")], "feed string, line string")
+    lines = archived(spark, "social_lines", [("persons", "1,2,x,3"), ("persons", "x"), ("contacts", "1,2,x,4")])
     assert_rows(CONTACTS.records(lines), [(1, 2, "x", 4)])
     assert CONTACTS.rejects(lines).isEmpty()
 

@@ -10,7 +10,7 @@ from linkloom.operators.graph import edges as edge_tables
 from linkloom.operators.graph import index
 from linkloom.operators.graph.components import connected_components
 from linkloom.operators.graph.hubs import hubs_and_authorities
-from linkloom.operators.graph.pagerank import PageRank
+from linkloom.operators.graph.pagerank import PageRank, RankHistory
 from linkloom.operators.graph.strong import strongly_connected
 from linkloom.operators.graph.structure import adjacency_pages
 from linkloom.operators.graph.traversal import breadth_first, path_ends, transitive_closure
@@ -67,6 +67,16 @@ def test_settling_looks_at_the_total_only(spark, tmp_path):
     assert_rows(settle_ranks(graph(spark, SMALL), str(tmp_path)), expected)
 
 
+def test_settling_node_by_node_sees_gains_and_losses(spark, tmp_path):
+    def moved(updates: int) -> float:
+        before, after = naive.pagerank(SMALL, updates - 1), naive.pagerank(SMALL, updates)
+        return sum(abs(after.get(node, 0) - before.get(node, 0)) for node in "abcde")
+
+    with PageRank(graph(spark, SMALL)) as pagerank:
+        updates = RankHistory(pagerank, str(tmp_path)).settle(tolerance=0.2, node_by_node=True)
+    assert updates > 1 and updates == next(count for count in range(1, 100) if moved(count) <= 0.2 * 5)
+
+
 def test_settling_resumes_for_the_same_graph_only(spark, tmp_path, monkeypatch):
     edges = [(1, 2), (2, 1), (2, 3), (1, 3)]
     settle_ranks(graph(spark, edges), str(tmp_path), max_updates=3)
@@ -110,7 +120,8 @@ def test_strong_components(spark, seed):
 
 def test_shortest_paths_between_all_nodes(spark):
     edges = tangle(5)
-    expected = [(src, dst, hops) for src, others in naive.distances(edges).items() for dst, hops in others.items() if hops]
+    reached = naive.distances(edges)
+    expected = [(src, dst, hops) for src, others in reached.items() for dst, hops in others.items() if hops]
     assert_rows(transitive_closure(graph(spark, edges * 2)), expected)
 
 

@@ -63,7 +63,8 @@ def test_a_job_does_not_overwrite_its_output(spark, tmp_path, output):
 
 
 def test_sql_over_a_list_of_people(spark):
-    adults = query_people(spark, [("a", 10), ("b", 20), ("c", None)], "SELECT * FROM pupils WHERE age > 18", view="pupils")
+    rows = [("a", 10), ("b", 20), ("c", None)]
+    adults = query_people(spark, rows, "SELECT * FROM pupils WHERE age > 18", view="pupils")
     assert_rows(adults, [("b", 20)])
     assert not spark.catalog.tableExists("pupils")
 
@@ -87,7 +88,8 @@ def test_link_report_tells_its_nodes_and_updates(spark, tmp_path, output):
 def test_social_report_for_another_name_and_relation(spark, tmp_path, output):
     persons = text_file(tmp_path / "persons", ["1,Kim,A,20", "2,Lee,B,31", "3,Kim,C,40", "4,Max,D,25", "5,Noa,E,50"])
     lines = ["1,2,friend,3", "1,2,friend,3", "1,3,friend,1", "4,1,colleague,2", "2,3,friend,5", "4,4,family,1"]
-    results = describe_social_graph(spark, persons, text_file(tmp_path / "contacts", lines), output, "Kim", rel="colleague")
+    contacts = text_file(tmp_path / "contacts", lines)
+    results = describe_social_graph(spark, persons, contacts, output, "Kim", rel="colleague")
     assert_rows(results["lookup"], [(1, "Kim", "A", 20)])
     assert_rows(results["incident"], [(4,)])
     assert_rows(results["neighbors"], [(4, "Max", "D", 25)])

@@ -37,7 +37,8 @@ def test_ages(spark, tables):
     labelled = [row for row in rows if row.age in range(121)]
     guess = median(row.age for row in labelled if not row.held_out)
     tested = [row for row in labelled if row.held_out]
-    assert fmean(abs(row.age - row.predicted_age) for row in tested) < 0.5 * fmean(abs(row.age - guess) for row in tested)
+    error = fmean(abs(row.age - row.predicted_age) for row in tested)
+    assert error < 0.5 * fmean(abs(row.age - guess) for row in tested)
 
     held_out = F.col("person_id") % 5 == 0
     altered = read_table(spark, tables, "persons").withColumn("age", F.when(held_out, 1).otherwise(F.col("age")))
@@ -57,7 +58,8 @@ def test_relations(spark, tables):
     assert lead_over_commonest([row for row in rows if row[0] in RELATIONS]) > 0.15
 
     held_out = F.col("src") % 5 == 0
-    altered = read_table(spark, tables, "contacts").withColumn("rel", F.when(held_out, "follows").otherwise(F.col("rel")))
+    rel = F.when(held_out, "follows").otherwise(F.col("rel"))
+    altered = read_table(spark, tables, "contacts").withColumn("rel", rel)
     again = predict_relations(read_table(spark, tables, "persons"), altered, held_out)
     assert_rows(again.drop("rel").distinct(), result.drop("rel").distinct())
 

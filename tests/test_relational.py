@@ -12,7 +12,8 @@ from tests.support import assert_rows, final_plan, frame
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the key 0."""
-    return spark.range(30_000, numPartitions=10).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    ids = spark.range(30_000, numPartitions=10)
+    return ids.selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(skewed, configure):
@@ -53,6 +54,14 @@ def test_tiled_join_spreads_the_pairs_of_a_hot_key(spark, configure, monkeypatch
     assert max(per_task) < sum(per_task) / 4
 
 
+@pytest.mark.parametrize("tile_rows", [2, 100])
+def test_many_to_many_join_keeps_unmatched_rows_once(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(joins, "TILE_ROWS", tile_rows)
+    left = frame(spark, [(key, x) for key in (0, 1, None) for x in range(5)], "key int, x int")
+    right = frame(spark, [(key, y) for key in (0, 2, None) for y in range(5)], "key int, y int")
+    assert_rows(joins.many_to_many_join(left, right, "key", keep_unmatched=True), left.join(right, "key", "left"))
+
+
 def test_top_per_group_trims_groups_before_the_shuffle(skewed):
     top = top_per_group(skewed, ["key"], [F.desc("id")], 2)
     assert "WindowGroupLimit" in final_plan(top).partition("Exchange")[2]
@@ -60,7 +69,8 @@ def test_top_per_group_trims_groups_before_the_shuffle(skewed):
 
 
 def test_scores_equal_at_nine_decimals_tie(spark):
-    rows = frame(spark, [(0, "b", 0.1 + 0.2), (0, "a", 0.3), (0, "c", 0.300000002)], "key int, name string, score double")
+    scores = [(0, "b", 0.1 + 0.2), (0, "a", 0.3), (0, "c", 0.300000002)]
+    rows = frame(spark, scores, "key int, name string, score double")
     top = top_per_group(rows, ["key"], highest_first("score", "name"), 3)
     assert_rows(top.select("position", "name"), [(1, "c"), (2, "a"), (3, "b")])
 

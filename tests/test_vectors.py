@@ -38,7 +38,8 @@ def sample(seed: int, weights=(0.5, 1.0, 2.0, 7.0), count: int = 90) -> dict[int
     """Vectors with a few very common terms, many ties, and a large group of copies."""
     rng = random.Random(seed)
     terms, odds = [f"t{rank}" for rank in range(60)], [1 / (rank + 1) for rank in range(60)]
-    drawn = [{term: rng.choice(weights) for term in rng.choices(terms, odds, k=rng.randint(1, 8))} for _ in range(count)]
+    term_sets = (rng.choices(terms, odds, k=rng.randint(1, 8)) for _ in range(count))
+    drawn = [{term: rng.choice(weights) for term in held} for held in term_sets]
     return {item: drawn[0] if rng.random() < 0.25 else vector for item, vector in enumerate(drawn)}
 
 
@@ -54,7 +55,8 @@ def test_the_matrix_is_mirrored_rightly(spark):
     vectors = sample(1)
     matrix = score_matrix(normalize(long_form(spark, vectors)), cosine=COSINE, divergence=KULLBACK_LEIBLER)
     units = {item: naive.unit(vector) for item, vector in vectors.items()}
-    assert_rows(matrix, [(a, b, cosine, divergence(vectors[a], vectors[b])) for a, b, cosine in naive.matrix(units, units)])
+    cosines = naive.matrix(units, units)
+    assert_rows(matrix, [(a, b, cosine, divergence(vectors[a], vectors[b])) for a, b, cosine in cosines])
 
 
 @pytest.mark.parametrize(("seed", "k"), [(2, 1), (3, 3), (4, 6)])
