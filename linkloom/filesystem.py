@@ -37,3 +37,8 @@ class OwnFolder:
     def remove(self) -> None:
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
+
+    def remove_at_exit(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)

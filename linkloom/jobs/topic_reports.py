@@ -51,12 +51,20 @@ def find_similar_topics(
 
 
 def trace_topic_lineages(
-    spark: SparkSession, papers: str, weights: str, vocabulary: str, output: str, *, strict: bool = False
+    spark: SparkSession,
+    papers: str,
+    weights: str,
+    vocabulary: str,
+    output: str,
+    *,
+    skip_distribution: bool = False,
+    strict: bool = False,
 ) -> Results:
     """Link each topic to its closest topic of the next year and group the links into lineages.
 
     Writes `topics` (numbered), `links` (by Bhattacharyya coefficient, with their lineages) and
-    `cosine_links` (the successors by cosine over shared terms).
+    `cosine_links` (the successors by cosine over shared terms). Only the distribution needs the whole
+    matrix, so a model too large for that can still be traced with `skip_distribution`.
     """
     out = Output(spark, output, strict)
     vectors = _read_export(out, papers, weights, vocabulary)
@@ -66,12 +74,14 @@ def trace_topic_lineages(
         links = evolution.numbered_lineages(evolution.successors(vectors), numbers)
         out.write_all({"topics": numbers.select("item.*", "topic_no"), "links": model.flatten_pairs(links)})
 
-    side_by_side(
-        spark,
-        write_lineages,
-        lambda: out.write("cosine_links", model.flatten_pairs(evolution.successors(vectors, "cosine"))),
-        lambda: out.write("distribution", distribution(score_matrix(vectors, score=BHATTACHARYYA), "score")),
-    )
+    def write_cosine_links() -> None:
+        out.write("cosine_links", model.flatten_pairs(evolution.successors(vectors, "cosine")))
+
+    def write_distribution() -> None:
+        if not skip_distribution:
+            out.write("distribution", distribution(score_matrix(vectors, score=BHATTACHARYYA), "score"))
+
+    side_by_side(spark, write_lineages, write_cosine_links, write_distribution)
     return out.results
 
 

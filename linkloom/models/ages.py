@@ -33,7 +33,7 @@ def predict_ages(persons: DataFrame, contacts: DataFrame, held_out: Column) -> D
     examples = described.where("label IS NOT NULL").withColumn("features", array_to_vector(F.array(*_KINDS)))
     model = LinearRegression(solver="normal", regParam=0.01).fit(examples)
     estimate = weighted_sum(map(F.col, _KINDS), model.coefficients, model.intercept)
-    predicted = F.least(F.greatest(estimate, F.lit(0)), F.lit(MAX_AGE))
+    predicted = F.least(F.greatest(F.round(estimate, 2), F.lit(0)), F.lit(MAX_AGE))
     return described.select("person_id", "age", "held_out", predicted.alias("predicted_age"))
 
 

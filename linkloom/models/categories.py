@@ -19,8 +19,9 @@ def predict_categories(papers: DataFrame, held_out: Column) -> DataFrame:
     training = labelled.where("NOT held_out AND category IS NOT NULL").select("paper_id", "category")
 
     commonest = training.groupBy("category").count().orderBy(F.desc("count"), "category").first()
-    vectors = word_vectors(papers, F.col("paper_id"))
-    nearest = nearest_groups(vectors, group_vectors(vectors, training.toDF("item", "group")))
+    members = training.toDF("item", "group")
+    vectors = word_vectors(papers, F.col("paper_id"), training=members)
+    nearest = nearest_groups(vectors, group_vectors(vectors, members))
     predicted = F.coalesce("predicted_category", F.lit(commonest.category if commonest else None))
     joined = labelled.join(nearest.toDF("paper_id", "predicted_category"), "paper_id", "left")
     return joined.withColumn("predicted_category", predicted)

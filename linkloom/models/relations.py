@@ -10,6 +10,7 @@ from linkloom.operators.joins import skew_join
 from linkloom.operators.social.people import RELATIONS, is_plausible
 from linkloom.operators.social.property_graph import PropertyGraph, one_row_per_id
 from linkloom.scratch import Staged, stage
+from linkloom.session import shuffle_partitions
 
 _UNKNOWN = -1.0
 _FEATURES = (
@@ -42,7 +43,9 @@ def predict_relations(persons: DataFrame, contacts: DataFrame, held_out: Column)
     rows = examples.rows.withColumn("features", array_to_vector("values"))
     if examples.measured["labelled"]:
         tree = DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=10, seed=0)
-        rows = tree.fit(rows.where("label IS NOT NULL")).transform(rows)
+        # The tree samples rows to place its thresholds; a fixed layout makes that repeatable.
+        training = rows.where("label IS NOT NULL").repartition(shuffle_partitions(rows.sparkSession), *contacts.columns)
+        rows = tree.fit(training.sortWithinPartitions(*contacts.columns)).transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(0))
     predicted = F.get(F.lit(list(RELATIONS)), F.col("prediction").cast("int"))

@@ -5,19 +5,23 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import words
 from linkloom.operators.joins import skew_join
-from linkloom.operators.summaries import with_group_values
 from linkloom.operators.vectors.metrics import COSINE, normalize
 from linkloom.operators.vectors.search import best_matches
 from linkloom.scratch import stage
 
 
-def word_vectors(papers: DataFrame, item: Column) -> DataFrame:
-    """Staged TF-IDF vectors of length 1 over all the distinct titles and abstracts of each item."""
+def word_vectors(papers: DataFrame, item: Column, training: DataFrame | None = None) -> DataFrame:
+    """Staged TF-IDF vectors of length 1 over all the distinct titles and abstracts of each item.
+
+    The words, and how rare they are, come from the items in `training`, or else from all.
+    """
     texts = papers.select(item.alias("item"), F.explode(F.array("title", "abstract")).alias("text")).distinct()
     counts = stage(texts.select("item", F.explode(words("text")).alias("term")).groupBy("item", "term").count())
-    n_items = counts.select("item").distinct().count()
-    rated = with_group_values(counts, ["term"], rarity=F.ln((n_items + 1) / F.count("*")))
-    return stage(COSINE.view(normalize(rated.withColumn("weight", (1 + F.ln("count")) * F.col("rarity")))))
+    known = counts if training is None else skew_join(counts, training, "item", "left_semi")
+    n_known = known.select("item").distinct().count()
+    rarities = known.groupBy("term").agg(F.ln((n_known + 1) / F.count("*")).alias("rarity"))
+    weighted = skew_join(counts, rarities, "term").withColumn("weight", (1 + F.ln("count")) * F.col("rarity"))
+    return stage(COSINE.view(normalize(weighted)))
 
 
 def group_vectors(vectors: DataFrame, members: DataFrame) -> DataFrame:

@@ -8,33 +8,34 @@ from pyspark.sql import functions as F
 from linkloom.scratch import stage
 from linkloom.session import shuffle_partitions
 
-SHARD_EDGES = 20_000
-MAX_HUBS = 20_000
+LEAST_EDGES_PER_TASK = 20_000
+HUBS_PER_TASK = 4
+SHARDS_PER_TASK = 32
 
 
 class EdgeIndex:
     """Edges cached by source, so that each step of a loop shuffles node values but never edges.
 
-    A hub, a source with more edges than a shard holds, is salted over as many shards as it needs and
-    its value is copied to each. A shard holds at least 1 / `MAX_HUBS` of all edges, which bounds the
-    broadcast list of hubs. Use the index in a `with` block, and stage results before leaving it.
-    Pass edges that are cheap to read again: a lost executor's share is rebuilt from them.
+    A source is a hub if its edges would fill 1 / `HUBS_PER_TASK` of a task, which bounds the broadcast
+    list of hubs. A hub's edges are salted into small shards, and its value is copied to each.
+
+    Use the index in a `with` block, and stage results before leaving it. Pass edges that are cheap to
+    read again: a lost executor's share is rebuilt from them.
     """
 
     def __init__(self, edges: DataFrame):
         sizes = edges.groupBy("src").agg(F.count("*").alias("n"))
         total, largest = sizes.agg(F.sum("n"), F.max("n")).fillna(0).first()
-        shard_edges = max(SHARD_EDGES, total // MAX_HUBS)
+        tasks = min(shuffle_partitions(edges.sparkSession), total // LEAST_EDGES_PER_TASK + 1)
+        load = max(total / tasks, LEAST_EDGES_PER_TASK)
 
         self._hubs, self._keys = None, ["src"]
-        if largest > shard_edges:
-            shards = F.ceil(F.col("n") / shard_edges).cast("int").alias("_shards")
-            self._hubs = stage(sizes.where(F.col("n") > shard_edges).select("src", shards))
+        if largest > load / HUBS_PER_TASK:
+            shards = F.ceil(F.col("n") / load * SHARDS_PER_TASK).cast("int").alias("_shards")
+            self._hubs = stage(sizes.where(F.col("n") > load / HUBS_PER_TASK).select("src", shards))
             self._keys.append("_shard")
-            edges = self._with_shards(edges).withColumn("_shard", F.pmod(F.hash("dst"), "_shards")).drop("_shards")
-
-        tasks = min(shuffle_partitions(edges.sparkSession), total // SHARD_EDGES + 1)
-        self._edges = edges.repartition(tasks, *self._keys).sortWithinPartitions(*self._keys).persist()
+            edges = self._with_shards(edges).withColumn("_shard", F.pmod(F.xxhash64("dst"), "_shards").cast("int"))
+        self._edges = edges.drop("_shards").repartition(tasks, *self._keys).sortWithinPartitions(*self._keys).persist()
 
     def __enter__(self) -> Self:
         return self

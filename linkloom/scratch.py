@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared folder, `spark.checkpoint.dir`.
 
 A written table cuts a plan's lineage, outlives any executor, and gives the optimizer a true size
-where a chain of joins would leave it an ever-growing guess.
+where a chain of joins would leave it an ever-growing guess. Scratch lasts until the `scope` in which
+it was made ends, or else until the application does.
 """
 
 import tempfile
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from linkloom.filesystem import OwnFolder
 
 _made: ContextVar[list[OwnFolder]] = ContextVar("scratch folders of the innermost scope")
+_application_folders: dict[str, OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,8 +31,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """Reserve a fresh folder inside the shared one."""
-    folder = OwnFolder(spark, shared_folder(spark), f"linkloom-{label}")
+    """Reserve a fresh folder inside this application's part of the shared one."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        made = OwnFolder(spark, shared_folder(spark), "linkloom")
+        _application_folders.setdefault(application, made).remove_at_exit()
+    folder = OwnFolder(spark, _application_folders[application].path, label)
     _made.get([]).append(folder)
     return folder
 

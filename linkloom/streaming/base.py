@@ -91,7 +91,10 @@ class LineStream(ABC):
 
     def _apply(self, updates: DataFrame, batch_id: int) -> None:
         table, number = self.table, batch_id + 1
-        if number < table.next_number():
+        last = table.next_number() - 1
+        if number < last:
+            raise RuntimeError(f"The checkpoint under {self.home} is older than its result table.")
+        if number == last:
             # The table has this batch, but the state store must still see it.
             updates.write.format("noop").mode("append").save()
             return

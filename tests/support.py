@@ -62,7 +62,7 @@ def final_plan(result: DataFrame) -> str:
     result.collect()
     with redirect_stdout(StringIO()) as printed:
         result.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return printed.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
 def connect(tables: str) -> duckdb.DuckDBPyConnection:

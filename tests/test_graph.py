@@ -1,6 +1,7 @@
-"""Graph operators against brute force. Shards are tiny here, so that hubs are really split."""
+"""Graph operators against brute force. Tasks are tiny here, so that hubs are really split."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,14 +16,14 @@ from linkloom.operators.graph.strong import strongly_connected
 from linkloom.operators.graph.structure import adjacency_pages
 from linkloom.operators.graph.traversal import breadth_first, path_ends, transitive_closure
 from tests import naive
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, final_plan, frame, rows_of
 
 SMALL = [tuple(edge) for edge in ("ab", "ac", "bc", "ca", "ce", "dc")]
 
 
 @pytest.fixture(autouse=True)
-def tiny_shards(monkeypatch):
-    monkeypatch.setattr(index, "SHARD_EDGES", 4)
+def tiny_tasks(monkeypatch):
+    monkeypatch.setattr(index, "LEAST_EDGES_PER_TASK", 16)
 
 
 def tangle(seed: int) -> list[tuple[int, int]]:
@@ -46,6 +47,14 @@ def test_a_hub_is_spread_over_tasks(spark, configure):
     assert sum(per_task) == 400 and max(per_task) < 100
 
 
+def test_an_update_shuffles_once_and_never_the_edges(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with PageRank(graph(spark, [(node, (node + 1) % 100) for node in range(100)])) as pagerank:
+        plans = [final_plan(pagerank.update(pagerank.start(), times=times)) for times in (1, 2)]
+    shuffles = [set(re.findall(r"ENSURE_REQUIREMENTS, \[plan_id=(\d+)", plan)) for plan in plans]
+    assert [len(found) for found in shuffles] == [2, 3]
+
+
 def test_fixed_updates_and_a_warm_start(spark):
     edges = tangle(1)
     with PageRank(graph(spark, edges)) as pagerank:

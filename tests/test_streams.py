@@ -58,6 +58,13 @@ def test_site_totals_count_each_line_once(spark, tmp_path, feeder, crash):
     assert_rows(spark.read.parquet(str(tmp_path / "home" / "rejected")).select("line"), [("broken",), ("fr a x",)])
 
 
+def test_a_result_table_ahead_of_its_checkpoint_stops_the_stream(spark, tmp_path):
+    stream = SiteTotals(spark, str(tmp_path / "inbox"), str(tmp_path / "home"))
+    stream.table.commit(stream.result(), number=5)
+    with pytest.raises(StreamingQueryException, match="older than its result table"):
+        stream.replay([archived(spark, "hit_lines", [(START, "en a 1")])])
+
+
 def test_a_late_line_corrects_its_hour(feeder):
     deliver = feeder(HourlyHits, "hit_lines")
     assert_rows(deliver((START, "en a 1"), (None, "en a 7")), [(date(2020, 2, 24), 0, "en", 1, 1, 0)])
