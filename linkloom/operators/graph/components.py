@@ -47,6 +47,8 @@ def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     def order(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("id"))
 
-    first = both_ways(edges).groupBy(F.col("src").alias("node")).agg(F.min(order("dst"))["id"].alias("near"))
+    # Spark would infer this filter for one side of the self-join only, and then aggregate twice.
+    around = both_ways(edges).where("src IS NOT NULL")
+    first = around.groupBy(F.col("src").alias("node")).agg(F.min(order("dst"))["id"].alias("near"))
     two_steps = skew_join(first, first.toDF("near", "far"), "near")
     return two_steps.select("node", F.least(order("near"), order("far"))["id"].alias("label"))

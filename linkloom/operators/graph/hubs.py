@@ -1,14 +1,14 @@
 """Hubs and authorities (Kleinberg, 1999)."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph.edges import reverse
 from linkloom.operators.graph.index import EdgeIndex
 from linkloom.scratch import Staged, stage
 
-# A node's score is its sum x, shaped as below, over the Euclidean length of all the sums.
-SCALINGS = {"sqrt_ratio": F.sqrt, "l2": F.positive}
+# A node's score is this function of its sum x, over the Euclidean length of all the sums.
+SCALINGS = {"sqrt_ratio": "sqrt(x)", "l2": "x"}
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10, scaling: str = "sqrt_ratio") -> DataFrame:
@@ -19,33 +19,20 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10, scaling: str =
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
-    shape = SCALINGS[scaling]
-    lengths = {role: F.sqrt(F.sum(F.col(role) * F.col(role))) for role in ("hub", "authority")}
-    edges = stage(edges)
-
-    with EdgeIndex(edges) as forward, EdgeIndex(reverse(edges)) as backward:
+    shaped, length = F.expr(SCALINGS[scaling]), F.expr("sqrt(sum(x * x))")
 
-        def gather(index: EdgeIndex, scores: DataFrame, score: Column, name: str) -> DataFrame:
-            sent = index.send(scores.select("node", score.alias("score")).where(F.col("score").isNotNull()))
-            return sent.groupBy(F.col("dst").alias("node")).agg(F.sum("score").alias(name))
+    def sums(index: EdgeIndex, scores: DataFrame) -> DataFrame:
+        return index.send(scores).groupBy(F.expr("dst AS node")).agg(F.expr("sum(score) AS x"))
 
-        def sums(scores: DataFrame, hub: Column) -> DataFrame:
-            # Scaling the authorities would scale all hub sums alike, so `_scores` can do it later
-            # and one job serves both halves of the iteration.
-            authorities = gather(forward, scores, hub, "authority")
-            hubs = gather(backward, authorities, shape("authority"), "hub")
-            return hubs.unionByName(authorities, allowMissingColumns=True)
+    def scaled(state: Staged, name: str = "score") -> DataFrame:
+        return state.rows.select("node", (shaped / state.measured["length"]).alias(name))
 
-        state = Staged(sums(edges.select(F.col("src").alias("node")).distinct(), F.lit(1.0)), **lengths)
+    edges = stage(edges)
+    start = edges.selectExpr("src AS node", "1D AS score").distinct()
+    with EdgeIndex(edges) as forward, EdgeIndex(reverse(edges)) as backward:
+        authorities = Staged(sums(forward, start), length=length)
+        hubs = Staged(sums(backward, scaled(authorities)), length=length)
         for _ in range(iterations - 1):
-            hub, _ = _scores(state, shape)
-            state = state.replaced_by(sums(state.rows, hub), **lengths)
-
-    hub, authority = _scores(state, shape)
-    return state.rows.groupBy("node").agg(F.max(hub).alias("hub"), F.max(authority).alias("authority"))
-
-
-def _scores(sums: Staged, shape) -> tuple[Column, Column]:
-    authority_length = sums.measured["authority"] or 1.0
-    hub_length = (sums.measured["hub"] or 1.0) / authority_length
-    return shape(F.col("hub") / authority_length) / hub_length, shape("authority") / authority_length
+            authorities = authorities.replaced_by(sums(forward, scaled(hubs)), length=length)
+            hubs = hubs.replaced_by(sums(backward, scaled(authorities)), length=length)
+    return scaled(hubs, "hub").join(scaled(authorities, "authority"), "node", "full")

@@ -18,6 +18,7 @@ class EdgeIndex:
 
     A source is a hub if its edges would fill 1 / `HUBS_PER_TASK` of a task, which bounds the broadcast
     list of hubs. A hub's edges are salted into small shards, and its value is copied to each.
+    A graph too small to keep the session's tasks busy is not cached; Spark plans its joins afresh.
 
     Use the index in a `with` block, and stage results before leaving it. Pass edges that are cheap to
     read again: a lost executor's share is rebuilt from them.
@@ -26,7 +27,7 @@ class EdgeIndex:
     def __init__(self, edges: DataFrame):
         sizes = edges.groupBy("src").agg(F.count("*").alias("n"))
         total, largest = sizes.agg(F.sum("n"), F.max("n")).fillna(0).first()
-        tasks = min(shuffle_partitions(edges.sparkSession), total // LEAST_EDGES_PER_TASK + 1)
+        tasks = shuffle_partitions(edges.sparkSession)
         load = max(total / tasks, LEAST_EDGES_PER_TASK)
 
         self._hubs, self._keys = None, ["src"]
@@ -34,8 +35,11 @@ class EdgeIndex:
             shards = F.ceil(F.col("n") / load * SHARDS_PER_TASK).cast("int").alias("_shards")
             self._hubs = stage(sizes.where(F.col("n") > load / HUBS_PER_TASK).select("src", shards))
             self._keys.append("_shard")
-            edges = self._with_shards(edges).withColumn("_shard", F.pmod(F.xxhash64("dst"), "_shards").cast("int"))
-        self._edges = edges.drop("_shards").repartition(tasks, *self._keys).sortWithinPartitions(*self._keys).persist()
+            shard = F.pmod(F.xxhash64("dst"), "_shards").cast("int")
+            edges = self._with_shards(edges).withColumn("_shard", shard).drop("_shards")
+        if load > LEAST_EDGES_PER_TASK:
+            edges = edges.repartition(tasks, *self._keys).sortWithinPartitions(*self._keys).persist()
+        self._edges = edges
 
     def __enter__(self) -> Self:
         return self
@@ -49,8 +53,7 @@ class EdgeIndex:
         if self._hubs is not None:
             every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
             values = self._with_shards(values).withColumn("_shard", every_shard).drop("_shards")
-        # Spark infers this filter only for readers that join on; stating it lets all share one shuffle.
-        return self._edges.where("dst IS NOT NULL").join(values, self._keys).drop("_shard")
+        return self._edges.join(values, self._keys).drop("_shard")
 
     def _with_shards(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._hubs), "src", "left").fillna({"_shards": 1})

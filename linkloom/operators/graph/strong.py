@@ -1,5 +1,7 @@
 """Strongly connected components, by splitting the graph on what reaches and is reached."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from linkloom.operators.summaries import stack
 from linkloom.scratch import Staged, stage
 
 STEPS_PER_SAVE = 4
+WORTHWHILE_TRIM = 0.1
 
 
 def strongly_connected(edges: DataFrame) -> DataFrame:
@@ -19,7 +22,7 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
     edges = stage(edges.select("src", "dst"))
     numbers = number_rows(nodes(edges), ["node"], "number")
     labels = numbers.select("node", F.col("number").alias("label"))
-    if found := _cycle_members(stage(relabel(edges.where(F.col("src") != F.col("dst")), numbers))):
+    if found := _cycle_members(relabel(edges.where("src != dst"), numbers)):
         labels = numbers.join(stack(found).toDF("number", "label"), "number", "left")
         labels = labels.select("node", F.coalesce("label", "number").alias("label"))
     components = stage(name_components(stage(labels)))
@@ -38,7 +41,7 @@ def _cycle_members(edges: DataFrame) -> list[DataFrame]:
     on no cycle, so what remains for the next draw falls into many small parts.
     """
     found = []
-    graph = Staged(_trim(edges))
+    graph = _trimmed(Staged(edges))
     while graph.count:
         lots = _least_lots(graph.rows, seed=len(found))
         is_settled = F.col("behind") == F.col("ahead")
@@ -48,17 +51,20 @@ def _cycle_members(edges: DataFrame) -> list[DataFrame]:
         sides = lots.where(~is_settled).select("node", F.struct("behind", "ahead"))
         inside = skew_join(graph.rows, sides.toDF("src", "src_side"), "src")
         inside = skew_join(inside, sides.toDF("dst", "dst_side"), "dst").where(F.col("src_side") == F.col("dst_side"))
-        graph = graph.replaced_by(inside.select("src", "dst"))
-        graph = graph.replaced_by(_trim(graph.rows))
+        graph = _trimmed(graph.replaced_by(inside.select("src", "dst")))
     return found
 
 
-def _trim(edges: DataFrame) -> DataFrame:
-    """Drop the edges of nodes that lack a way in or a way out."""
-    passable = degrees(edges).where("in_degree > 0 AND out_degree > 0").select("node")
-    for end in ("src", "dst"):
-        edges = skew_join(edges, passable.toDF(end), end, "left_semi")
-    return edges
+def _trimmed(graph: Staged) -> Staged:
+    """Drop the edges of nodes that lack a way in or a way out, for as long as that shrinks the graph well."""
+    before = math.inf
+    while 0 < graph.count < (1 - WORTHWHILE_TRIM) * before:
+        edges, before = graph.rows, graph.count
+        passable = degrees(edges).where("in_degree > 0 AND out_degree > 0").select("node")
+        for end in ("src", "dst"):
+            edges = skew_join(edges, passable.toDF(end), end, "left_semi")
+        graph = graph.replaced_by(edges)
+    return graph
 
 
 def _least_lots(edges: DataFrame, seed: int) -> DataFrame:

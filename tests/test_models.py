@@ -116,7 +116,7 @@ def test_vectors_place_a_held_out_home_nearer_than_a_foreign_one(spark):
     known = [(name, "worksAt", f"firm{town}-{firm}") for name, town, firm in people]
     known += [(name, "livesIn", f"town{town}") for name, town, _ in people[48:]]
     tried = [(name, "livesIn", f"town{(town + shift) % 8}") for name, town, _ in people[:48] for shift in (0, 1)]
-    distances = Embeddings.fit(frame(spark, known, "facts")).distances(frame(spark, tried, "facts"))
+    distances = Embeddings(frame(spark, known, "facts")).distances(frame(spark, tried, "facts"))
     distance = {row[:3]: row[3] for row in rows_of(distances)}
     assert fmean(distance[home] < distance[other] for home, other in zip(tried[::2], tried[1::2], strict=True)) > 0.9
 
