@@ -56,13 +56,13 @@ def subtract(edges: DataFrame, removed: DataFrame) -> DataFrame:
     This is `exceptAll`, except that the copies of one much-repeated edge are made by many tasks.
     """
     signed = edges.select("src", "dst", F.lit(1).alias("n")).union(removed.select("src", "dst", F.lit(-1)))
-    n, done = F.col("n"), F.col("done")
+    n = F.col("n")
+    copies = F.least(n - F.col("offset"), F.lit(COPIES_PER_ROW)).cast("int")
     return (
         signed.groupBy("src", "dst")
         .agg(F.sum("n").alias("n"))
         .where(n > 0)
-        .withColumn("done", F.explode(F.sequence(F.lit(0), n - 1, F.lit(COPIES_PER_ROW))))
-        .repartition("src", "dst", "done")
-        .select("src", F.explode(F.array_repeat("dst", F.least(n - done, F.lit(COPIES_PER_ROW)).cast("int"))))
-        .toDF("src", "dst")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), n - 1, F.lit(COPIES_PER_ROW))))
+        .repartition("src", "dst", "offset")
+        .select("src", F.explode(F.array_repeat("dst", copies)).alias("dst"))
     )

@@ -3,14 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.joins import skew_join, tiled_join
-from linkloom.operators.ranking import first_per_group
-from linkloom.operators.summaries import with_group_values
 from linkloom.operators.vectors.metrics import BHATTACHARYYA
-from linkloom.operators.vectors.pairs import as_side
 from linkloom.operators.vectors.search import best_matches
 from linkloom.operators.vectors.threshold import CloseVectors
-from linkloom.scratch import stage
 
 NEAR_IDENTICAL = 0.9
 
@@ -49,54 +44,3 @@ def align_runs(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     topics = delivered.select(F.col("item").alias("a")).distinct()
     matched = topics.join(best_matches(queries, candidates), "a", "left")
     return matched.select("a.period", "a.topic_id", F.col("b.topic_id").alias("stored_topic_id"), "score")
-
-
-def period_overlap(vectors: DataFrame) -> DataFrame:
-    """Per ordered pair of periods: its topic pairs, those that share a term, and their mean cosine.
-
-    The cosine is over shared terms only. The result has a row for every two periods, so their list
-    is short enough to pair up inside one row.
-    """
-    sizes = vectors.groupBy("item.period").agg(F.count_distinct("item").alias("n"))
-    listed = sizes.agg(F.collect_list(F.struct("period", "n")).alias("periods"))
-    period_pairs = listed.withColumn("a", F.explode("periods")).withColumn("b", F.explode("periods"))
-    period_pairs = period_pairs.selectExpr("a.period AS period_a", "b.period AS period_b", "a.n * b.n AS n_pairs")
-    return period_pairs.join(_scored_by_period(vectors), ["period_a", "period_b"], "left").fillna({"n_scored": 0})
-
-
-def _scored_by_period(vectors: DataFrame) -> DataFrame:
-    """(period_a, period_b, n_scored, mean_cosine), without listing the pairs of a ubiquitous term.
-
-    Call a topic's commonest term its anchor. Two topics that share only their anchor have cosine 1, so
-    the pairs of one anchor are counted by multiplication, and listed only if they share something else.
-    """
-    counted = with_group_values(vectors, ["term"], n=F.count("*"))
-    anchors = first_per_group(counted, ["item"], [F.desc("n"), "term"])
-    anchors = anchors.select("item", F.col("term").alias("anchor"), F.col("unit").alias("anchor_unit"))
-    postings = stage(skew_join(vectors.select("item", "term", "unit"), anchors, "item"))
-
-    flocks = postings.where("term = anchor").groupBy("term", "item.period").count()
-    multiplied = skew_join(as_side(flocks, "a"), as_side(flocks, "b"), "term")
-    multiplied = multiplied.selectExpr("period_a", "period_b", "count_a * count_b AS n", "0D AS shortfall")
-
-    def over_shared(first: str, second: str) -> Column:
-        at_anchor = F.when(F.col("same_anchor"), F.max(F.expr(f"anchor_unit_{first} * anchor_unit_{second}")))
-        return F.sum(F.expr(f"unit_{first} * unit_{second}")) + at_anchor.otherwise(0.0)
-
-    plain, anchored = (postings.where(f"term {operator} anchor") for operator in ("!=", "="))
-    aligned = tiled_join(as_side(plain, "a"), as_side(postings, "b"), "term")
-    aligned = aligned.unionByName(tiled_join(as_side(anchored, "a"), as_side(plain, "b"), "term"))
-    cosine = F.try_divide(over_shared("a", "b"), F.sqrt(over_shared("a", "a") * over_shared("b", "b")))
-    orders = "slice(array(array(a.period, b.period), array(b.period, a.period)), 1, if(a = b, 1, 2))"
-    listed = (
-        aligned.where("a <= b")
-        .groupBy("a", "b", (F.col("anchor_a") == F.col("anchor_b")).alias("same_anchor"))
-        .agg((1 - cosine).alias("shortfall"))
-        .withColumn("periods", F.explode(F.expr(orders)))
-        .selectExpr("periods[0]", "periods[1]", "if(same_anchor, 0, 1)", "shortfall")
-    )
-    return (
-        multiplied.union(listed)
-        .groupBy("period_a", "period_b")
-        .agg(F.sum("n").alias("n_scored"), (1 - F.sum("shortfall") / F.sum("n")).alias("mean_cosine"))
-    )

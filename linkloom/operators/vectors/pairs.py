@@ -26,18 +26,24 @@ def score_matrix(vectors: DataFrame, **metrics: Metric) -> DataFrame:
         at = coordinates.index(metric.coordinate)
         return metric.score(F.col(f"x{at}_{first}"), F.col(f"x{at}_{second}"))
 
-    mirror = {name: name if metric.symmetric else f"{name}_mirrored" for name, metric in metrics.items()}
+    directed = {name: f"{name}_backwards" for name, metric in metrics.items() if not metric.symmetric}
     scores = [score(metric, "a", "b").alias(name) for name, metric in metrics.items()]
-    scores += [score(metric, "b", "a").alias(mirror[name]) for name, metric in metrics.items() if not metric.symmetric]
+    scores += [score(metrics[name], "b", "a").alias(backwards) for name, backwards in directed.items()]
     aligned = tiled_join(as_side(postings, "a"), as_side(postings, "b"), "term")
-    half = aligned.where("a <= b").groupBy("a", "b").agg(*scores)
+    return mirrored(aligned.where("a <= b").groupBy("a", "b").agg(*scores), **directed).select("a", "b", *metrics)
 
+
+def mirrored(pairs: DataFrame, **backwards: str) -> DataFrame:
+    """Each pair (a, b, ...) and, if its items differ, also (b, a, ...), in one pass.
+
+    A column whose value depends on the order takes, in the second row, that of its `backwards` column.
+    """
     flips = F.when(F.col("a") == F.col("b"), F.lit([False])).otherwise(F.lit([False, True]))
-    columns = (
-        F.when(F.col("flipped"), F.col(mirrored)).otherwise(F.col(name)).alias(name)
-        for name, mirrored in {"a": "b", "b": "a", **mirror}.items()
-    )
-    return half.withColumn("flipped", F.explode(flips)).select(*columns)
+    swapped = {
+        name: F.when(F.col("_flipped"), F.col(other)).otherwise(F.col(name))
+        for name, other in {"a": "b", "b": "a", **backwards}.items()
+    }
+    return pairs.withColumn("_flipped", F.explode(flips)).withColumns(swapped).drop("_flipped")
 
 
 def shared_terms(pairs: DataFrame, vectors: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from linkloom.operators.graph.components import connected_components, name_compo
 from linkloom.operators.joins import many_to_many_join, skew_join, tiled_join
 from linkloom.operators.summaries import with_group_values
 from linkloom.operators.vectors.metrics import unit_dot
-from linkloom.operators.vectors.pairs import as_side, fingerprints, shared_terms
+from linkloom.operators.vectors.pairs import as_side, fingerprints, mirrored, shared_terms
 from linkloom.scratch import stage
 
 BUCKETS_PER_BAND = 16
@@ -31,8 +31,7 @@ class CloseVectors:
 
     def original_pairs(self) -> DataFrame:
         """(a, b, score) over the originals, in both orders and with each beside itself."""
-        mirrored = self.links.select("b", "a", "score")
-        return self.links.union(mirrored).union(self._originals.select("item", "item", F.lit(1.0)))
+        return mirrored(self.links).union(self._originals.select("item", "item", F.lit(1.0)))
 
     def pairs(self) -> DataFrame:
         """(a, b, score) over all the vectors, in both orders and with each beside itself."""

@@ -9,6 +9,7 @@ from linkloom.jobs.topic_reports import find_similar_topics, trace_topic_lineage
 from linkloom.operators.summaries import distribution
 from linkloom.operators.topics import evolution, model, papers, similarity
 from linkloom.operators.topics.model import flatten_pairs
+from linkloom.operators.topics.overlap import period_overlap
 from linkloom.operators.vectors.metrics import BHATTACHARYYA, COSINE, KULLBACK_LEIBLER, SHARED_COSINE, SHARED_TERMS
 from linkloom.operators.vectors.pairs import score_matrix
 from linkloom.operators.vectors.threshold import CloseVectors
@@ -89,13 +90,13 @@ def similarity_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def period_similarity_means(spark: SparkSession, tables: str) -> DataFrame:
     """For every two periods, how many of their topic pairs overlap and the mean cosine of those."""
-    return similarity.period_overlap(_vectors(spark, tables))
+    return period_overlap(_vectors(spark, tables))
 
 
 def similarity_mean(spark: SparkSession, tables: str) -> DataFrame:
     """The mean cosine, over shared terms, of all topic pairs that share one."""
     mean = F.try_divide(F.sum(F.col("mean_cosine") * F.col("n_scored")), F.sum("n_scored"))
-    return similarity.period_overlap(_vectors(spark, tables)).agg(mean.alias("mean_cosine"))
+    return period_overlap(_vectors(spark, tables)).agg(mean.alias("mean_cosine"))
 
 
 def topic_nearest_neighbors(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from linkloom.filesystem import OwnFolder
 
 _made: ContextVar[list[OwnFolder]] = ContextVar("scratch folders of the innermost scope")
-_application_folders: dict[str, OwnFolder] = {}
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,11 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     """Reserve a fresh folder inside this application's part of the shared one."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        made = OwnFolder(spark, shared_folder(spark), "linkloom")
-        _application_folders.setdefault(application, made).remove_at_exit()
-    folder = OwnFolder(spark, _application_folders[application].path, label)
+    shared = shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
+    if key not in _application_folders:
+        _application_folders.setdefault(key, OwnFolder(spark, shared, "linkloom")).remove_at_exit()
+    folder = OwnFolder(spark, _application_folders[key].path, label)
     _made.get([]).append(folder)
     return folder
 
