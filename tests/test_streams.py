@@ -58,6 +58,20 @@ def test_site_totals_count_each_line_once(spark, tmp_path, feeder, crash):
     assert_rows(spark.read.parquet(str(tmp_path / "home" / "rejected")).select("line"), [("broken",), ("fr a x",)])
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    stream = SiteTotals(spark, str(tmp_path / "inbox"), str(tmp_path / "home"))
+    queries = stream.start(every="200 milliseconds")
+    try:
+        for n_lines in (1, 2):
+            archived(spark, "hit_lines", [(START, "en a 5")], n_lines).write.mode("append").parquet(stream.inbox)
+            for query in queries:
+                query.processAllAvailable()
+            assert_rows(stream.result(), [("en", "en", n_lines, 5 * n_lines)])
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_a_result_table_ahead_of_its_checkpoint_stops_the_stream(spark, tmp_path):
     stream = SiteTotals(spark, str(tmp_path / "inbox"), str(tmp_path / "home"))
     stream.table.commit(stream.result(), number=5)
