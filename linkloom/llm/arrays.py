@@ -1,0 +1,97 @@
+"""Numpy helpers for ragged data: many sequences laid end to end, delimited by an array of bounds."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+# The increment and the two multipliers of the SplitMix64 generator.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values, one to one."""
+    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
+    values ^= values >> 27
+    values *= _MULTIPLIERS[1]
+    values ^= values >> 31
+    return values
+
+
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """Where sequences of these lengths begin, followed by where the last one ends."""
+    bounds = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=bounds[1:])
+    return bounds
+
+
+def owners(bounds: np.ndarray) -> np.ndarray:
+    """The sequence that each element belongs to."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The integers of several ranges, one range after another."""
+    bounds = bounds_of(lengths)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
+def sums(values: np.ndarray, bounds: np.ndarray, dtype: type | None = None) -> np.ndarray:
+    """The sum of each sequence; 0 for an empty one."""
+    totals = np.zeros(len(bounds) - 1, dtype or values.dtype)
+    filled = bounds[:-1] < bounds[1:]
+    totals[filled] = np.add.reduceat(values, bounds[:-1][filled], dtype=totals.dtype)
+    return totals
+
+
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of rows that are equal in every column."""
+    changes = np.zeros(len(columns[0]) + 1, bool)
+    changes[[0, -1]] = True
+    for column in columns:
+        changes[1:-1] |= column[1:] != column[:-1]
+    return np.flatnonzero(changes)
+
+
+def portions(bounds: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive sequences that hold at most `size` elements together, or one that is longer."""
+    first = 0
+    while first < len(bounds) - 1:
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
+        yield slice(first, last)
+        first = last
+
+
+def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The index of each value in a sorted array, or -1."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return np.where(ordered[at] == values, at, -1)
+
+
+def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    """The sequences as an Arrow column."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def binaries(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Sequences of bytes as an Arrow column."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def records_of(record: np.dtype, *fields: np.ndarray) -> np.ndarray:
+    """A structured array made from one array for each field."""
+    records = np.empty(len(fields[0]), record)
+    for name, values in zip(record.names, fields, strict=True):
+        records[name] = values
+    return records
+
+
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of two arrays of non-negative 31-bit integers, sorted."""
+    pairs = np.sort((first.astype(np.int64) << 32 | second).ravel())
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
