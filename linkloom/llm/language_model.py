@@ -25,6 +25,10 @@ from linkloom.scratch import stage
 # Each feature starts as if it had been updated so often, which keeps a rare one from leaping.
 _PRIOR_UPDATES = 64
 
+# So many of the commonest words decide where cells are cut; the masses of the cells count all words.
+_CELL_WORDS = 1 << 16
+_LONGEST_COMMON_WORD = 64
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -54,7 +58,7 @@ def train_language_model(
     docs = docs.select("text")
     vocabulary = _count_tokens(docs)
     n_distinct, n_tokens = vocabulary.agg(F.count("*"), F.nvl(F.sum("count"), F.lit(0))).first()
-    common = _commonest(vocabulary, common_words)
+    common = _commonest(vocabulary, max(common_words, _CELL_WORDS))
     edges = cut_into_cells(Texts.of(common["token"].combine_chunks()), common["count"].to_numpy())
     weights = np.zeros((CLASSES + CELLS_PER_CLASS, 1 << feature_bits), np.float32)
 
@@ -64,7 +68,7 @@ def train_language_model(
             texts = docs.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == part)
             texts = texts.coalesce(math.ceil(n_tokens / merges / task_tokens))
             context = _descend(texts, context, rate / (part + 1))
-    return LanguageModel(vocabulary, n_tokens, n_distinct, common, context)
+    return LanguageModel(vocabulary, n_tokens, n_distinct, common[:common_words], context)
 
 
 @distilled
@@ -120,13 +124,14 @@ def _count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def _commonest(vocabulary: DataFrame, most: int) -> pa.Table:
-    """At most `most` rows: those whose counts are in the highest powers of two that fit."""
+    """At most `most` rows: the short words whose counts are in the highest powers of two that fit."""
+    vocabulary = vocabulary.where(F.length("token") <= _LONGEST_COMMON_WORD)
     octave = F.floor(F.log2("count")).alias("octave")
     lowest, taken = 64, 0
     for own, size in sorted(vocabulary.groupBy(octave).agg(F.count("*")).collect(), reverse=True):
         if (taken := taken + size) <= most:
             lowest = own
-    return vocabulary.where(octave >= lowest).toArrow()
+    return vocabulary.where(octave >= lowest).toArrow().sort_by([("count", "descending")])
 
 
 def _cell_masses(vocabulary: DataFrame, edges: np.ndarray) -> np.ndarray:
