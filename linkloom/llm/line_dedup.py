@@ -67,7 +67,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, bucket_rows: int = 1 <<
 
     def rewritten(found: Column) -> dict[str, Column]:
         n_lines = F.nvl(F.size(_lines()), F.lit(0)).cast("long")
-        return {"text": _kept_text(found), "n_lines": n_lines, "n_removed": n_lines - F.size(_kept(found))}
+        n_removed = F.greatest(n_lines - F.size(_kept(found)), F.lit(0))
+        return {"text": _kept_text(found), "n_lines": n_lines, "n_removed": n_removed}
 
     return attach(docs, _kept_lines(docs, threshold, bucket_rows), rewritten)
 
