@@ -16,7 +16,7 @@ _FRAME = frozenset("html head body".split())
 _BREAKS = frozenset("br hr".split())
 _UNSEEN = "iframe noembed noframes noscript script style textarea title".split()
 _CONTROLS = frozenset("audio button canvas label object select svg template video".split())
-_FURNITURE = _CONTROLS | frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE = _CONTROLS | frozenset("aside dialog footer form menu nav".split())
 
 # The open elements that a start tag ends, their own end tags being optional.
 _ENDED_BY = {
@@ -60,7 +60,7 @@ class TagPath:
     def child(self, tag: str, attributes: str) -> "TagPath":
         """The path one element further. `furniture` counts the steps marked as menus, adverts and the like."""
         classes, marked = _describe(attributes) if attributes else ("", False)
-        marked = marked or tag in _FURNITURE
+        marked = marked or tag in _FURNITURE or (tag == "header" and not self.article)
         step = tag, classes, marked
         if step not in self.children:
             path = self.children[step] = TagPath(tag, self, self.depth + 1, self.furniture + marked, self.article)

@@ -23,9 +23,11 @@ _PUNCTUATION = re.compile("[.,;:!?،؟।。，、；：！？]")
 # Gaussian weights of the blocks so many places away.
 _KERNEL = {offset: math.exp(-((offset / 3) ** 2) / 2) for offset in (-4, -3, -2, -1, 1, 2, 3, 4)}
 
-# What is left of a score for each step of a path that is marked as furniture, and for each container left.
-_FURNITURE_DISCOUNT = 1e-4
-_CONTAINER_DISCOUNT = 0.1
+# What is left of a score for each step of a path that is marked as furniture, and away from the best path.
+_FURNITURE_DISCOUNT = 1e-6
+_DISTANCE_DISCOUNT = 0.3
+
+_DEEPEST_KIN = 16
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.2) -> DataFrame:
@@ -53,39 +55,40 @@ def main_text(html: str, threshold: float) -> str:
     if best is None or not scores[best] or (best.furniture and not best.article and len(on_path[best]) < 3):
         return ""
     eligible = [block for block in blocks if scores[block.path] and block.path.furniture <= best.furniture]
-    smoothed = _smooth([block.path for block in eligible], scores)
+    smoothed = _smooth([block.path for block in eligible], scores, best)
     return "\n".join(block.text for block in eligible if smoothed[block.path] >= threshold * scores[best])
 
 
 def _fused_ratios(blocks: list[Block]) -> float:
-    """The geometric mean of a path's text and punctuation per block and its whole text; 0 if mostly links."""
+    """The root of the product of a path's text per block, marks per block and whole text; 0 if mostly links."""
     linked = sum(block.linked for block in blocks)
     plain = sum(len(block.text) for block in blocks) - linked
     if 2 * plain < linked:
         return 0.0
     marks = sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
-    return math.cbrt(plain / len(blocks) * (1 + marks / len(blocks)) * plain)
+    return math.sqrt(plain / len(blocks) * (1 + marks / len(blocks)) * plain)
+
 
+def _smooth(paths: list[TagPath], scores: dict[TagPath, float], best: TagPath) -> dict[TagPath, float]:
+    """Lower the paths away from the best, then raise each to the most that a nearby block of its kin lends it.
 
-def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Raise each path to the most that a nearby block lends it, which brings in headings, lists and tables."""
-    smoothed = dict(scores)
+    That brings in an article's headings, lists and tables, whose own ratios are low.
+    """
+    own = {path: scores[path] * (1 if _is_kin(best, path) else _DISTANCE_DISCOUNT) for path in set(paths)}
+    smoothed = dict(own)
     for at, path in enumerate(paths):
         for offset, weight in _KERNEL.items():
-            if 0 <= at + offset < len(paths) and weight * scores[lender := paths[at + offset]] > smoothed[path]:
-                smoothed[path] = max(smoothed[path], weight * scores[lender] * _kinship(lender, path))
+            lender = paths[at + offset] if 0 <= at + offset < len(paths) else path
+            if weight * own[lender] > smoothed[path] and _is_kin(lender, path):
+                smoothed[path] = weight * own[lender]
     return smoothed
 
 
-def _kinship(lender: TagPath, path: TagPath) -> float:
-    """1 for a path in the lender's article or container, a discount for one just outside it, else 0."""
+def _is_kin(lender: TagPath, path: TagPath) -> bool:
+    """Whether a path lies in the lender's article, or a few steps below the element that holds the lender."""
     if lender.article and lender.article is path.article:
-        return 1.0
+        return True
     container = lender.parent or lender
-    for kinship in (1.0, _CONTAINER_DISCOUNT):
-        while path.depth > container.depth:
-            path = path.parent
-        if path is container:
-            return kinship
-        container = container.parent
-    return 0.0
+    for _ in range(min(path.depth - container.depth, _DEEPEST_KIN)):
+        path = path.parent
+    return path is container
