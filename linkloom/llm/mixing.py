@@ -69,7 +69,7 @@ def plan_mixture(
 
     `weights` are the relative shares of the domains, equal by default; a domain that they omit has share 0,
     and one that the classifier lacks raises ValueError. `tokens` is the size of the mixture, by default that of
-    the corpus. Tokens are runs of anything but white space. Repeated rows are one document.
+    the corpus. Tokens are runs of letters and digits. Repeated rows are one document.
 
     Rates lie from 0 to `most_repeats`, so a target out of reach is approached, not met. The fit ends when a step
     moves no domain by more than `tolerance` of the tokens, or after `most_steps`. `copies` is the rate rounded
@@ -148,8 +148,8 @@ def _dot(values: Column, constants: Sequence[float]) -> Column:
 
 
 def _words() -> Column:
-    return F.array_remove(F.split("text", r"\s+"), "")
+    return F.array_remove(F.split("text", r"[^\p{L}\p{N}]+"), "")
 
 
 def _bucket() -> Column:
-    return F.when(F.col("word").isNotNull(), F.pmod(F.hash("word"), F.lit(WORD_BUCKETS))).alias("bucket")
+    return F.when(F.col("word").isNotNull(), F.pmod(F.hash(F.lower("word")), F.lit(WORD_BUCKETS))).alias("bucket")
