@@ -1,4 +1,4 @@
-"""Column expressions that the operators share, and safe names for their working columns."""
+"""Identifying documents, and adding results to them without disturbing their own columns."""
 
 from collections.abc import Callable
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 ADDRESS = ["doc", "version"]
 
+_SIEVE_WORDS = 1 << 20
+
 Derivation = Callable[[Column], dict[str, Column]]
 
 
@@ -44,6 +46,18 @@ def pick(docs: DataFrame, chosen: DataFrame, columns: Derivation = lambda _: {})
     return joined.dropDuplicates(keys).withColumns(columns(F.col(found))).drop(*keys, found)
 
 
+def sieve(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The addressed texts that may be `wanted`, so that a join shuffles few others.
+
+    This is a Bloom filter, broadcast as at most `_SIEVE_WORDS` rows. If it fills up, it lets all texts through.
+    """
+    slot = F.xxhash64(*ADDRESS)
+    word = F.pmod(F.shiftright(slot, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return docs.join(F.broadcast(words), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def _join(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, list[str], str]:
     found = spare_name(docs)
     keys = [found + name for name in ADDRESS]

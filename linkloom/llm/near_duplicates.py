@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import GOLDEN, bounds_of, distinct_pairs, lists, mix, owners, ranges, run_bounds, sums
 from linkloom.llm.batches import Batches, map_groups, text_results, text_slices
-from linkloom.llm.columns import ADDRESS, address, pick
+from linkloom.llm.columns import ADDRESS, address, pick, sieve
 from linkloom.llm.staging import distilled
 from linkloom.llm.texts import NON_BLANK, Texts, shingle_hashes
 from linkloom.operators.graph.components import connected_components
@@ -95,7 +95,8 @@ def jaccard_classes(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     copies = members.groupBy("digest").agg(F.count("*").alias("copies"))
     originals = stage(first_per_group(sketches, ["digest"], ADDRESS).join(copies, "digest"))
 
-    placed = stage(_place_in_tiles(originals, banding)).join(docs.select(*address(), "text"), ADDRESS)
+    placed = stage(_place_in_tiles(originals, banding))
+    placed = placed.join(sieve(docs.select(*address(), "text"), placed), ADDRESS)
     placed = placed.dropDuplicates(ADDRESS).select(*ADDRESS, "copies", "bands", "text", F.inline("places"))
     schema = "src struct<doc: long, version: int>, dst struct<doc: long, version: int>, n_links long"
     links = stage(map_groups(placed, "tile", lambda tiles: _verify_tiles(tiles, banding), schema))
@@ -141,7 +142,7 @@ def _place_in_tiles(originals: DataFrame, banding: Banding) -> DataFrame:
         "band",
         F.signum(own - other).cast("byte").alias("side"),
     )
-    places = skew_join(banded, buckets, ["bucket", "band"]).withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+    places = skew_join(banded, buckets, ["bucket", "band"]).selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
     places = places.groupBy(*ADDRESS).agg(F.collect_list(place).alias("places"))
     return places.join(originals.select(*ADDRESS, "copies", "bands"), ADDRESS)
 
