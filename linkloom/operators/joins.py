@@ -25,52 +25,93 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     return left.select("*", own_key).join(right.select("*", own_key), [*keys, "_own_key"], how).drop("_own_key")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: Keys, repeats: bool = False) -> DataFrame:
     """An inner join that is balanced by the size of its output.
 
     Adaptive execution looks at input bytes, so it misses a key whose few thousand rows a side make
     millions of pairs. Here such a key's pairs are cut into a grid of tiles: a left row falls in one
     row of the grid and is copied across its columns, and a right row the other way about. Each pair
     meets in exactly one tile. Both inputs are read twice.
+
+    A row is placed by a hash of its values. If whole rows may be alike, say so with `repeats`: they are
+    then counted, dealt round the grid, and made again in their tiles.
     """
     keys, tasks = _listed(on), shuffle_partitions(left.sparkSession)
 
-    def tiles(on_side: Column) -> Column:
-        return F.least(F.ceil(F.count_if(on_side) / TILE_ROWS), F.lit(tasks)).cast("int")
+    def tiles(own: str, other: str) -> Column:
+        """A narrow grid may be the longer, since tiles fall evenly on the tasks only if there are many of them."""
+        return _tiles(F.col(own), F.greatest(F.lit(tasks), 16 * tasks / _tiles(F.col(other) + 1, tasks)))
 
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    grids = sides.groupBy(*keys).agg(tiles(F.col("is_left")).alias("_rows"), tiles(~F.col("is_left")).alias("_columns"))
-    grids = grids.where("_rows > 1 OR _columns > 1")
+    extents = {"_rows": tiles("_left", "_right"), "_columns": tiles("_right", "_left")}
+    grids = _sizes(left, right, keys).withColumns(extents).where("_rows > 1 OR _columns > 1").drop("_left", "_right")
 
     def placed(side: DataFrame, own: str, copied: str) -> DataFrame:
         # A recomputed float may differ in its last bit, and must not send a retried row to another tile.
-        stable = [name for name, kind in side.dtypes if kind not in ("float", "double")] or keys
-        return (
-            skew_join(side, grids, keys, "left")
-            .withColumn(own, F.pmod(F.hash(*stable), F.expr(f"greatest({own}s, 1)")))
+        stable = [name for name, kind in side.dtypes if "float" not in kind and "double" not in kind] or keys
+        extent, draw = f"greatest({own}s, 1)", F.hash(*stable).cast("long")
+        if repeats:
+            side = side.groupBy(*side.columns).agg(F.count("*").alias("_n"))
+        side = skew_join(side, grids, keys, "left")
+        if repeats:
+            side = side.withColumn("_turn", F.expr(f"explode(sequence(0, least(_n, {extent}) - 1))"))
+            side, draw = side.withColumn("_n", F.expr(f"(_n - _turn - 1) div {extent} + 1")), draw + F.col("_turn")
+        side = (
+            side.withColumn(own, F.pmod(draw, F.expr(extent)).cast("int"))
             .withColumn(copied, F.expr(f"explode(sequence(0, greatest({copied}s, 1) - 1))"))
-            .drop("_rows", "_columns")
+            .drop("_rows", "_columns", "_turn")
             .repartition(tasks, *keys, "_row", "_column")
         )
+        return side.withColumn("_n", F.expr("explode(array_repeat(true, int(_n)))")).drop("_n") if repeats else side
 
     pairs = placed(left, "_row", "_column").join(placed(right, "_column", "_row"), [*keys, "_row", "_column"])
     return pairs.drop("_row", "_column")
 
 
+def tiled_self_join(rows: DataFrame, key: str, identity: str) -> DataFrame:
+    """(key, first, second): each unordered pair of rows with one key, as structs, and each row with itself.
+
+    Only the tiles on and above the diagonal are made. Which row comes first depends on nothing but the two
+    values of `identity`, which must not repeat under a key.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    grids = rows.groupBy(key).agg(_tiles(F.count("*"), tasks).alias("extent")).where("extent > 1")
+    draw = F.pmod(F.xxhash64(identity), F.lit(1 << 32)).alias("draw")
+    placed = skew_join(rows.select(key, F.struct(*rows.drop(key).columns).alias("row"), draw), grids, key, "left")
+    placed = placed.fillna({"extent": 1}).withColumn("block", F.expr("int(shiftright(draw * extent, 32))"))
+
+    def side(name: str, *tile: str) -> DataFrame:
+        return placed.selectExpr(key, f"row AS {name}", f"draw AS {name}_draw", *tile).repartition(tasks, key, "i", "j")
+
+    first = side("first", "block AS i", "explode(sequence(block, extent - 1)) AS j")
+    second = side("second", "explode(sequence(0, block)) AS i", "block AS j")
+    in_order = f"first_draw < second_draw OR first_draw = second_draw AND first.{identity} <= second.{identity}"
+    return first.join(second, [key, "i", "j"]).where(in_order).select(key, "first", "second")
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Keys, keep_unmatched: bool = False) -> DataFrame:
-    """An inner or left join in which keys may repeat on both sides.
+    """An inner or left join in which keys, and whole rows, may repeat on both sides.
 
-    One count of the right side decides: it takes tiles only if some key there has many rows.
+    One count decides: it takes tiles only if some key multiplies its left rows into more than a tile of pairs.
     """
     keys = _listed(on)
-    sizes = right.groupBy(*keys).agg(F.count("*").alias("_n"))
-    if (sizes.agg(F.max("_n")).first()[0] or 0) <= TILE_ROWS:
+    most = _sizes(left, right, keys).where("_right > 1").agg(F.expr("max(double(_left) * _right)")).first()[0]
+    if (most or 0) <= TILE_ROWS**2:
         return skew_join(left, right, keys, "left" if keep_unmatched else "inner")
-    matched = tiled_join(left, right, keys)
+    matched = tiled_join(left, right, keys, repeats=True)
     if keep_unmatched:
-        return matched.unionByName(skew_join(left, sizes, keys, "left_anti"), allowMissingColumns=True)
+        unmatched = skew_join(left, right.select(*keys).distinct(), keys, "left_anti")
+        return matched.unionByName(unmatched, allowMissingColumns=True)
     return matched
 
 
+def _sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    return sides.groupBy(*keys).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
+
+
+def _tiles(count: Column, most: Column | int) -> Column:
+    return F.least(F.ceil(count / TILE_ROWS), F.lit(most)).cast("int")
+
+
 def _listed(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.joins import skew_join, tiled_join
+from linkloom.operators.joins import skew_join, tiled_self_join
 from linkloom.operators.vectors.metrics import Metric
 
 
@@ -29,8 +29,17 @@ def score_matrix(vectors: DataFrame, **metrics: Metric) -> DataFrame:
     directed = {name: f"{name}_backwards" for name, metric in metrics.items() if not metric.symmetric}
     scores = [score(metric, "a", "b").alias(name) for name, metric in metrics.items()]
     scores += [score(metrics[name], "b", "a").alias(backwards) for name, backwards in directed.items()]
-    aligned = tiled_join(as_side(postings, "a"), as_side(postings, "b"), "term")
-    return mirrored(aligned.where("a <= b").groupBy("a", "b").agg(*scores), **directed).select("a", "b", *metrics)
+    return mirrored(aligned(postings).groupBy("a", "b").agg(*scores), **directed).select("a", "b", *metrics)
+
+
+def aligned(postings: DataFrame) -> DataFrame:
+    """A row for each term and each two items that hold it, in one order only, with the columns of `as_side`."""
+    columns = [
+        F.col(row)[name].alias(side if name == "item" else f"{name}_{side}")
+        for row, side in (("first", "a"), ("second", "b"))
+        for name in postings.drop("term").columns
+    ]
+    return tiled_self_join(postings, "term", "item").select("term", *columns)
 
 
 def mirrored(pairs: DataFrame, **backwards: str) -> DataFrame:

@@ -62,6 +62,28 @@ def test_many_to_many_join_keeps_unmatched_rows_once(spark, monkeypatch, tile_ro
     assert_rows(joins.many_to_many_join(left, right, "key", keep_unmatched=True), left.join(right, "key", "left"))
 
 
+@pytest.mark.parametrize(("n_left", "n_right", "value"), [(3000, 3000, "0L"), (100_000, 512, "id")])
+def test_many_to_many_join_spreads_repeats_and_lopsided_keys(spark, configure, n_left, n_right, value):
+    configure({"spark.sql.shuffle.partitions": "8", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    left = spark.range(n_left).selectExpr("id div 1000000 AS key", f"{value} AS x")
+    right = spark.range(n_right).selectExpr("id div 1000000 AS key", f"{value} AS y")
+    checksum = F.sum(F.hash("x", "y"))
+    pairs = joins.many_to_many_join(left, right, "key")
+    _, counts, sums = zip(*pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), checksum).collect(), strict=True)
+    assert (sum(counts), sum(sums)) == tuple(left.join(right, "key").agg(F.count("*"), checksum).first())
+    assert max(counts) < sum(counts) / 3
+
+
+def test_a_tiled_self_join_forms_each_pair_once_and_always_the_same_way_round(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 8)
+    configure({"spark.sql.shuffle.partitions": "4"})
+    rows = frame(spark, [(key, x) for key, size in enumerate((40, 12, 3)) for x in range(size)], "key int, x int")
+    pairs = joins.tiled_self_join(rows, "key", "x").selectExpr("key", "first.x AS a", "second.x AS b")
+    expected = [(key, a, b) for key, size in enumerate((40, 12, 3)) for b in range(size) for a in range(b + 1)]
+    assert_rows(pairs.selectExpr("key", "least(a, b)", "greatest(a, b)"), expected)
+    assert pairs.select("a", "b").distinct().count() == 40 * 41 / 2
+
+
 def test_top_per_group_trims_groups_before_the_shuffle(skewed):
     top = top_per_group(skewed, ["key"], [F.desc("id")], 2)
     assert "WindowGroupLimit" in final_plan(top).partition("Exchange")[2]
