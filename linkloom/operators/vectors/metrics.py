@@ -8,23 +8,53 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.summaries import with_group_values
 
+# Powers of two, which scale a float exactly, to keep squares clear of overflow and underflow (Blue, 1978).
+_EXTREME, _RESCUE = 2.0**400, 2.0**600
+
+# A coordinate of a unit vector times this can be squared, however small it is beside the others.
+LIFT = 2.0**500
+
 
 def normalize(vectors: DataFrame) -> DataFrame:
-    """Add each weight's `share` of its vector's total, and its `unit` value at Euclidean length 1."""
+    """Add each weight's `share` of its vector's total, and its `unit` value at Euclidean length 1.
+
+    Both are right for any finite weights: the sums are taken at three scales, and the greatest weight picks one.
+    """
     weight = F.col("weight")
-    sized = with_group_values(vectors, ["item"], total=F.sum(weight), length=F.sqrt(F.sum(weight * weight)))
-    share, unit = weight / F.col("total"), F.try_divide(weight, F.col("length"))
-    return sized.select("item", "term", "weight", share.alias("share"), unit.alias("unit"))
+
+    def sums(scale: float) -> Column:
+        x = weight * scale
+        return F.struct(F.lit(scale).alias("scale"), F.sum(x).alias("total"), F.sqrt(F.sum(x * x)).alias("length"))
+
+    fitting = F.when(F.max(weight) > _EXTREME, sums(1 / _RESCUE)).when(F.max(weight) < 1 / _EXTREME, sums(_RESCUE))
+    return with_group_values(vectors, ["item"], sums=fitting.otherwise(sums(1.0))).selectExpr(
+        "item",
+        "term",
+        "weight",
+        "weight * sums.scale / sums.total AS share",
+        "weight * sums.scale / sums.length AS unit",
+    )
+
+
+def at_most_one(score: Column) -> Column:
+    """A score kept from creeping above 1. Unlike `least`, this leaves a null as it is."""
+    return F.when(score > 1, 1.0).otherwise(score)
 
 
 def unit_dot(x: Column, y: Column) -> Column:
-    """The dot product of vectors of length 1, kept from creeping above 1."""
-    return F.least(F.sum(x * y), F.lit(1.0))
+    """The dot product of vectors of length 1."""
+    return at_most_one(F.sum(x * y))
+
+
+def cosine(xy: Column, xx: Column, yy: Column) -> Column:
+    """The cosine, from the three sums of products of two vectors."""
+    return at_most_one(F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)))
 
 
 def shared_cosine(x: Column, y: Column) -> Column:
-    """Cosine with both lengths taken over the shared terms only, so one shared term gives 1."""
-    return F.least(F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x) * F.sum(y * y))), F.lit(1.0))
+    """Cosine of unit vectors with both lengths taken over the shared terms only, so one shared term gives 1."""
+    x, y = x * LIFT, y * LIFT
+    return cosine(F.sum(x * y), F.sum(x * x), F.sum(y * y))
 
 
 class Metric(NamedTuple):
