@@ -7,7 +7,7 @@ from linkloom.operators.graph.edges import both_ways, nodes, undirected
 from linkloom.operators.joins import skew_join
 from linkloom.operators.social.property_graph import PropertyGraph
 from linkloom.operators.summaries import counts_in_one_row
-from linkloom.operators.vectors.search import best_matches
+from linkloom.operators.vectors.sets import best_overlaps
 from linkloom.scratch import stage
 
 MAX_AGE = 120
@@ -88,15 +88,10 @@ def strangers_by_mutual_friends(friends: DataFrame, k: int, minimum: float = 0.0
 
     `friends` has rows (src, dst, weight) in both directions, and a mutual friend counts for the weight
     of the row that leads to them. The result is exact, yet the friends of a celebrity are not all
-    paired with one another: see `best_matches`.
+    paired with one another: see `best_overlaps`.
     """
     friends = stage(friends)
     themselves = friends.select("src", F.col("src").alias("dst")).distinct()
-    best = best_matches(
-        friends.select("src", "dst", "weight").toDF("item", "term", "weight"),
-        friends.select("src", "dst", F.lit(1.0)).toDF("item", "term", "weight"),
-        k,
-        minimum=minimum,
-        excluded=friends.select("src", "dst").union(themselves).toDF("a", "b"),
-    )
+    excluded = friends.select("src", "dst").union(themselves).toDF("a", "b")
+    best = best_overlaps(friends.select("src", "dst", "weight").toDF("item", "term", "weight"), k, minimum, excluded)
     return best.select(F.col("a").alias("person_id"), "position", F.col("b").alias("candidate_id"), "score")

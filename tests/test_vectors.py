@@ -3,15 +3,18 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from linkloom.operators import joins
-from linkloom.operators.vectors import search
-from linkloom.operators.vectors.metrics import COSINE, KULLBACK_LEIBLER, normalize
+from linkloom.operators.social.people import strangers_by_mutual_friends
+from linkloom.operators.vectors import search, sets
+from linkloom.operators.vectors.metrics import COSINE, KULLBACK_LEIBLER, SHARED_COSINE, normalize
 from linkloom.operators.vectors.pairs import score_matrix
 from linkloom.operators.vectors.threshold import CloseVectors
 from tests import naive
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
+from tests.work import measured
 
 
 @pytest.fixture(autouse=True)
@@ -98,3 +101,48 @@ def test_close_vectors_are_exact(spark, threshold):
     close = CloseVectors(long_form(spark, units), threshold)
     assert_rows(close.pairs(), expected)
     assert_rows(close.groups(), naive.components([row[:2] for row in expected]))
+
+
+def test_the_scale_of_a_vector_changes_no_cosine(spark):
+    scales = [1e-300, 1e-170, 1.0, 1e160, 1e307]
+    vectors = {item: {"x": 9 * scale, "y": scale} for item, scale in enumerate(scales)}
+    vectors |= {item + 5: {"x": scale, "y": 9 * scale} for item, scale in enumerate(scales)}
+    expected = [(a, b, 1.0 if a // 5 == b // 5 else 18 / 82) for a in vectors for b in vectors]
+    units = normalize(long_form(spark, vectors))
+    assert_rows(score_matrix(units, full=COSINE, shared=SHARED_COSINE), [(*row, row[2]) for row in expected])
+    assert_rows(CloseVectors(COSINE.view(units), 0.9).pairs(), [row for row in expected if row[2] == 1])
+
+
+def test_shared_terms_may_be_tiny_beside_the_others(spark):
+    vectors = {0: {"x": 9.0, "y": 1.0, "p": 1e250}, 1: {"x": 1.0, "y": 9.0, "q": 1e250}}
+    matrix = score_matrix(normalize(long_form(spark, vectors)), shared=SHARED_COSINE)
+    assert_rows(matrix.where("a < b"), [(0, 1, 18 / 82)])
+
+
+def test_best_overlaps_are_exact_with_hubs_and_busy_items(spark, monkeypatch):
+    monkeypatch.setattr(sets, "HUB_HOLDERS", 6)
+    monkeypatch.setattr(sets, "MOST_COMBINED_HUBS", 3)
+    vectors = sample(11)
+    excluded = {(a, b) for a in vectors for b in range(a % 9)}
+    found = sets.best_overlaps(long_form(spark, vectors), 3, 1.0, frame(spark, excluded, "a bigint, b bigint"))
+    overlaps = naive.matrix(vectors, {item: dict.fromkeys(vector, 1) for item, vector in vectors.items()})
+    assert_rows(found, naive.best([row for row in overlaps if row[:2] not in excluded and row[2] >= 1], 3))
+
+
+def test_twenty_hubs_of_like_size_do_not_pair_up_their_friends(spark, monkeypatch):
+    monkeypatch.undo()
+
+    def shuffled(people: int) -> int:
+        rng, linked = random.Random(people), np.zeros((people, people), np.float32)
+        for person in range(20, people):
+            linked[person, rng.sample(range(20), 6)] = 1
+        linked += linked.T
+        friends = frame(spark, np.argwhere(linked).tolist(), "src int, dst int").selectExpr("*", "1D AS weight")
+        with measured(spark) as work:
+            found = rows_of(strangers_by_mutual_friends(friends, k=5, minimum=3))
+        mutual = linked @ linked * (1 - linked - np.eye(people))
+        best = enumerate(np.argsort(-mutual, kind="stable")[:, :5].tolist())
+        assert_rows(found, [(a, at, b, float(mutual[a, b])) for a, own in best for at, b in enumerate(own, 1)])
+        return work.shuffled
+
+    assert shuffled(1200) < 2.5 * shuffled(600)
