@@ -31,8 +31,8 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return skew_join(rows, per_group, keys)
 
 
-def distribution(rows: DataFrame, column: str, accuracy: int = 10_000) -> DataFrame:
-    """One row: a column's exact count, mean, deviation and extremes, and its quartiles.
+def distribution(rows: DataFrame, column: str, accuracy: int = 10_000, **more: Column) -> DataFrame:
+    """One row: a column's exact count, mean, deviation and extremes, its quartiles, and any `more` aggregates.
 
     Each quartile is a value of the column whose rank is off by at most `n / accuracy`.
     """
@@ -43,9 +43,10 @@ def distribution(rows: DataFrame, column: str, accuracy: int = 10_000) -> DataFr
         F.min(column).alias(f"min_{column}"),
         F.percentile_approx(column, [0.25, 0.5, 0.75], accuracy).alias("quartiles"),
         F.max(column).alias(f"max_{column}"),
+        *(value.alias(name) for name, value in more.items()),
     )
     quartiles = (F.get("quartiles", at).alias(name) for at, name in enumerate(["p25", "p50", "p75"]))
-    return described.select("n", "mean", "stddev", f"min_{column}", *quartiles, f"max_{column}")
+    return described.select("n", "mean", "stddev", f"min_{column}", *quartiles, f"max_{column}", *more)
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:

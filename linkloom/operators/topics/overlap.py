@@ -1,67 +1,23 @@
-"""How much whole periods overlap, without listing the pairs of a term that nearly all topics hold.
+"""How much whole periods overlap."""
 
-Call a topic's commonest term its anchor. Two topics that share nothing but their anchor have a cosine of 1
-over shared terms. So the pairs of one anchor are counted by multiplication, and a pair is listed only if it
-shares something else. Cosines are added up as their `shortfall` from 1.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.joins import skew_join, tiled_join
-from linkloom.operators.ranking import first_per_group
-from linkloom.operators.summaries import with_group_values
-from linkloom.operators.vectors.pairs import as_side, mirrored
+from linkloom.operators.joins import tiled_join
+from linkloom.operators.vectors.pairs import as_side
+from linkloom.operators.vectors.totals import PairTotals
 from linkloom.scratch import stage
 
 
 def period_overlap(vectors: DataFrame) -> DataFrame:
     """Per ordered pair of periods: its topic pairs, those that share a term, and their mean cosine."""
-    postings = stage(_with_anchors(vectors))
-    scored = (
-        _counted_pairs(postings)
-        .unionByName(_listed_pairs(postings))
-        .groupBy("period_a", "period_b")
-        .agg(F.sum("n").alias("n_scored"), (1 - F.sum("shortfall") / F.sum("n")).alias("mean_cosine"))
-    )
+    scored = PairTotals(vectors).cosines(lambda topic: topic["period"])
+    scored = scored.toDF("period_a", "period_b", "n_scored", "mean_cosine")
     return _period_pairs(vectors).join(scored, ["period_a", "period_b"], "left").fillna({"n_scored": 0})
 
 
 def _period_pairs(vectors: DataFrame) -> DataFrame:
-    """The result has a row for every two periods, so their list is short enough to pair up in one row."""
-    sizes = vectors.groupBy("item.period").agg(F.count_distinct("item").alias("n"))
-    return (
-        sizes.agg(F.collect_list(F.struct("period", "n")).alias("periods"))
-        .withColumn("a", F.explode("periods"))
-        .withColumn("b", F.explode("periods"))
-        .selectExpr("a.period AS period_a", "b.period AS period_b", "a.n * b.n AS n_pairs")
-    )
-
-
-def _with_anchors(vectors: DataFrame) -> DataFrame:
-    counted = with_group_values(vectors, ["term"], n=F.count("*"))
-    anchors = first_per_group(counted, ["item"], [F.desc("n"), "term"]).select("item", "term", "unit")
-    return skew_join(vectors.select("item", "term", "unit"), anchors.toDF("item", "anchor", "anchor_unit"), "item")
-
-
-def _counted_pairs(postings: DataFrame) -> DataFrame:
-    holders = postings.where("term = anchor").groupBy("term", "item.period").count()
-    products = skew_join(as_side(holders, "a"), as_side(holders, "b"), "term")
-    return products.selectExpr("period_a", "period_b", "count_a * count_b AS n", "0D AS shortfall")
-
-
-def _listed_pairs(postings: DataFrame) -> DataFrame:
-    """The pairs that share a term other than a common anchor. Those with a common anchor are already counted."""
-    plain, anchored = postings.where("term != anchor"), postings.where("term = anchor")
-    aligned = tiled_join(as_side(plain, "a"), as_side(postings, "b"), "term").unionByName(
-        tiled_join(as_side(anchored, "a"), as_side(plain, "b"), "term")
-    )
-
-    def dot(first: str, second: str) -> Column:
-        at_anchor = f"max(if(anchor_a = anchor_b, anchor_unit_{first} * anchor_unit_{second}, 0))"
-        return F.expr(f"sum(unit_{first} * unit_{second}) + {at_anchor}")
-
-    cosine = F.try_divide(dot("a", "b"), F.sqrt(dot("a", "a") * dot("b", "b")))
-    uncounted = F.expr("max(int(anchor_a != anchor_b))")
-    half = aligned.where("a <= b").groupBy("a", "b").agg(uncounted.alias("n"), (1 - cosine).alias("shortfall"))
-    return mirrored(half).selectExpr("a.period AS period_a", "b.period AS period_b", "n", "shortfall")
+    """The result has a row for every two periods. However many they are, tiles spread those rows over tasks."""
+    sizes = stage(vectors.groupBy("item.period").agg(F.count_distinct("item").alias("n"), F.lit(0).alias("term")))
+    pairs = tiled_join(as_side(sizes, "a"), as_side(sizes, "b"), "term")
+    return pairs.selectExpr("period_a", "period_b", "n_a * n_b AS n_pairs")
