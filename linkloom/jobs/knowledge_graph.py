@@ -1,13 +1,13 @@
 """Jobs on triples: answering patterns over a dump, and encoding facts as integers."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.jobs.output import Output, Results, figures
+from linkloom.jobs.output import Output, Results, side_by_side
 from linkloom.operators.facts.dictionary import build_dictionary, encode
 from linkloom.operators.facts.patterns import Pattern, match
-from linkloom.scratch import Staged
 from linkloom.sources.feeds import FACTS
 
 
@@ -20,9 +20,14 @@ def answer_patterns(
     dump is parsed once, into a columnar copy that each pattern then filters.
     """
     out = Output(spark, output, strict)
-    triples = Staged(out.load(FACTS, dump))
-    answers = {f"matches/{name}": match(triples.rows, patterns) for name, patterns in questions.items()}
-    return out.write_all({**answers, "summary": figures(spark, n_triples=triples.count)})
+    triples = out.load(FACTS, dump)
+
+    def answer(name: str) -> None:
+        out.write(f"matches/{name}", match(triples, questions[name]))
+
+    summarize = partial(out.write, "summary", triples.selectExpr("count(*) AS n_triples"))
+    side_by_side(spark, *(partial(answer, name) for name in questions), summarize)
+    return out.results
 
 
 def encode_facts(facts: DataFrame, output: str) -> Results:

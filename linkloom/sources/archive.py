@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from linkloom import scratch
 from linkloom.sources.formats import LineFormat
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def restore_text(lines: DataFrame, feed: LineFormat) -> str:
     """Write the lines of a feed, unchanged, as text files in scratch, and return their folder."""
     path = scratch.new_folder(lines.sparkSession, feed.feed).path
-    feed.own_lines(lines).select("line").write.text(path)
+    # Readers drop one byte order mark at the start of a file, so a first line that has its own gets another.
+    line, is_first = F.col("line"), F.monotonically_increasing_id() % (1 << 33) == 0
+    marked = F.when(is_first & line.startswith(BYTE_ORDER_MARK), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    feed.own_lines(lines).select(marked).write.text(path)
     return path
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import strict_json
 from linkloom.functions.text import evaluated_once, split_fields, strict_integer
+from linkloom.scratch import stage
 
 
 class MalformedLine(ValueError):
@@ -52,18 +53,19 @@ class LineFormat(ABC):
         return self.parse(lines).where(F.col("reason").isNotNull()).drop(*self.names)
 
     def load(self, spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
-        """Read headerless text files as records.
+        """Read headerless text files as records. They are parsed once, into a columnar copy in scratch.
 
         Malformed lines are written to the new folder `quarantine`. Without one the load is strict
         and raises `MalformedLine` before any record is used.
         """
-        lines = read_lines(spark, path)
-        rejects = self.rejects(lines)
+        is_rejected = F.col("reason").isNotNull()
+        parsed = stage(self.parse(read_lines(spark, path)).withColumn("line", F.when(is_rejected, F.col("line"))))
+        rejects = parsed.where(is_rejected).drop(*self.names)
         if quarantine is not None:
             rejects.write.parquet(quarantine)
         elif (reject := rejects.first()) is not None:
             raise MalformedLine(f"Feed {self.feed} in {path}: {reject.reason}: {reject.line!r}")
-        return self.records(lines)
+        return parsed.where(~is_rejected).select(*self.names)
 
     @abstractmethod
     def _parse(self, lines: DataFrame) -> DataFrame:
