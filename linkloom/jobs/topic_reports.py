@@ -5,18 +5,21 @@ The two jobs that read an export of JSON Lines (papers, weights and vocabulary)
 vocabulary terms) and `distribution` (of all Bhattacharyya scores).
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.numbers import comparable
 from linkloom.jobs.output import Output, Results, side_by_side
-from linkloom.operators.summaries import distribution, stack
+from linkloom.operators.summaries import stack
 from linkloom.operators.topics import evolution, model
+from linkloom.operators.topics.coherence import topic_coherence
 from linkloom.operators.topics.similarity import NEAR_IDENTICAL, same_id_or_period
 from linkloom.operators.vectors.metrics import BHATTACHARYYA, SHARED_COSINE
-from linkloom.operators.vectors.pairs import score_matrix
+from linkloom.operators.vectors.pairs import shared_terms
+from linkloom.operators.vectors.threshold import CloseVectors
+from linkloom.operators.vectors.totals import PairTotals
 from linkloom.scratch import stage
 from linkloom.sources.feeds import PAPERS, VOCABULARY, WEIGHTS
 from linkloom.sources.formats import discover_members, read_lines
@@ -34,20 +37,24 @@ def find_similar_topics(
 ) -> Results:
     """Score all topic pairs that share a term and keep the near-identical ones.
 
-    Writes `similar_pairs` and `mean_cosine`. The report describes the whole matrix, so it is built
-    once, with both scores, and every table is read from it.
+    Writes `similar_pairs` and `mean_cosine`. The matrix is never built: a threshold search finds the
+    pairs, and one pass of totals describes the rest.
     """
     out = Output(spark, output, strict)
-    vectors = _read_export(out, papers, weights, vocabulary)
-    matrix = stage(score_matrix(vectors, bhattacharyya=BHATTACHARYYA, cosine=SHARED_COSINE))
-    similar = matrix.where(comparable(F.col("bhattacharyya")) >= threshold)
-    return out.write_all(
-        {
-            "similar_pairs": model.flatten_pairs(similar.withColumn("same_id_or_period", same_id_or_period())),
-            "mean_cosine": matrix.agg(F.avg("cosine").alias("mean_cosine")),
-            "distribution": distribution(matrix.withColumnRenamed("bhattacharyya", "score"), "score"),
-        }
-    )
+    vectors, describe_export = _read_export(out, papers, weights, vocabulary)
+
+    def write_pairs() -> None:
+        close = CloseVectors(BHATTACHARYYA.view(vectors), threshold).pairs().toDF("a", "b", "bhattacharyya")
+        cosine = SHARED_COSINE.score(F.col("weight_a"), F.col("weight_b")).alias("cosine")
+        similar = shared_terms(close, SHARED_COSINE.view(vectors)).groupBy(*close.columns).agg(cosine)
+        out.write("similar_pairs", model.flatten_pairs(similar.withColumn("same_id_or_period", same_id_or_period())))
+
+    def write_summaries() -> None:
+        summary = stage(PairTotals(vectors).summary())
+        out.write_all({"mean_cosine": summary.select("mean_cosine"), "distribution": summary.drop("mean_cosine")})
+
+    side_by_side(spark, write_pairs, write_summaries, describe_export)
+    return out.results
 
 
 def trace_topic_lineages(
@@ -57,17 +64,15 @@ def trace_topic_lineages(
     vocabulary: str,
     output: str,
     *,
-    skip_distribution: bool = False,
     strict: bool = False,
 ) -> Results:
     """Link each topic to its closest topic of the next year and group the links into lineages.
 
     Writes `topics` (numbered), `links` (by Bhattacharyya coefficient, with their lineages) and
-    `cosine_links` (the successors by cosine over shared terms). Only the distribution needs the whole
-    matrix, so a model too large for that can still be traced with `skip_distribution`.
+    `cosine_links` (the successors by cosine over shared terms).
     """
     out = Output(spark, output, strict)
-    vectors = _read_export(out, papers, weights, vocabulary)
+    vectors, describe_export = _read_export(out, papers, weights, vocabulary)
 
     def write_lineages() -> None:
         numbers = model.number_topics(vectors)
@@ -78,10 +83,9 @@ def trace_topic_lineages(
         out.write("cosine_links", model.flatten_pairs(evolution.successors(vectors, "cosine")))
 
     def write_distribution() -> None:
-        if not skip_distribution:
-            out.write("distribution", distribution(score_matrix(vectors, score=BHATTACHARYYA), "score"))
+        out.write("distribution", PairTotals(vectors).summary().drop("mean_cosine"))
 
-    side_by_side(spark, write_lineages, write_cosine_links, write_distribution)
+    side_by_side(spark, write_lineages, write_cosine_links, write_distribution, describe_export)
     return out.results
 
 
@@ -91,12 +95,22 @@ def write_catalog(weights: DataFrame, vocabulary: DataFrame, output: str) -> Dat
     return Output(weights.sparkSession, output).write("catalog", listed.orderBy("topic_id", "period"))
 
 
-def _read_export(out: Output, papers: str, weights: str, vocabulary: str) -> DataFrame:
-    """Validate and describe the three feeds, and return the topic vectors."""
+def report_coherence(
+    weights: DataFrame, vocabulary: DataFrame, papers: DataFrame, output: str, *, n_leading: int = 10
+) -> DataFrame:
+    """Write and return each topic's `coherence`: how much its leading words occur together in the papers."""
+    scores = topic_coherence(model.weights_as_vectors(weights), vocabulary, papers, n_leading)
+    return Output(weights.sparkSession, output).write("coherence", scores)
+
+
+def _read_export(out: Output, papers: str, weights: str, vocabulary: str) -> tuple[DataFrame, Callable[[], None]]:
+    """Validate the three feeds. Returns the topic vectors, and the step that describes the export."""
     paths = {PAPERS: papers, WEIGHTS: weights, VOCABULARY: vocabulary}
     _, records, terms = side_by_side(out.spark, *(partial(out.load, feed, path) for feed, path in paths.items()))
-    records = stage(records)
-    lines = stack(read_lines(out.spark, path).withColumn("feed", F.lit(feed.feed)) for feed, path in paths.items())
-    described = {"schemas": discover_members(lines), "labelled_weights": model.label_terms(records, terms)}
-    vectors, _ = side_by_side(out.spark, partial(model.topic_vectors, records), partial(out.write_all, described))
-    return vectors
+
+    def describe() -> None:
+        lines = stack(read_lines(out.spark, path).withColumn("feed", F.lit(feed.feed)) for feed, path in paths.items())
+        out.write("schemas", discover_members(lines))
+        out.write("labelled_weights", model.label_terms(records, terms))
+
+    return model.topic_vectors(records), describe

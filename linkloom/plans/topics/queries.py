@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import zero_below
 from linkloom.jobs.loads import replace_periods
-from linkloom.jobs.topic_reports import find_similar_topics, trace_topic_lineages, write_catalog
-from linkloom.operators.summaries import distribution
+from linkloom.jobs.topic_reports import find_similar_topics, report_coherence, trace_topic_lineages, write_catalog
 from linkloom.operators.topics import evolution, model, papers, similarity
 from linkloom.operators.topics.model import flatten_pairs
 from linkloom.operators.topics.overlap import period_overlap
 from linkloom.operators.vectors.metrics import BHATTACHARYYA, COSINE, KULLBACK_LEIBLER, SHARED_COSINE, SHARED_TERMS
 from linkloom.operators.vectors.pairs import score_matrix
 from linkloom.operators.vectors.threshold import CloseVectors
+from linkloom.operators.vectors.totals import PairTotals
 from linkloom.scratch import new_folder
 from linkloom.sources.archive import restore_text
 from linkloom.sources.feeds import PAPERS, VOCABULARY, WEIGHTS
@@ -56,6 +56,12 @@ def topic_catalog(spark: SparkSession, tables: str) -> DataFrame:
     return write_catalog(*_weights_and_vocabulary(spark, tables), new_folder(spark, "report").path)
 
 
+def topic_coherence_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge the model against the papers: how much each topic's ten leading words occur together."""
+    inputs = *_weights_and_vocabulary(spark, tables), read_table(spark, tables, "papers")
+    return report_coherence(*inputs, new_folder(spark, "report").path)
+
+
 def topic_id_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Each topic id across periods, to see whether it keeps its terms over time."""
     return model.id_histories(read_table(spark, tables, "topic_weights"))
@@ -85,7 +91,7 @@ def topic_kl_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def similarity_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The distribution of all similarities, to help choose a threshold."""
-    return distribution(score_matrix(_vectors(spark, tables), score=BHATTACHARYYA), "score")
+    return PairTotals(_vectors(spark, tables)).summary().drop("mean_cosine")
 
 
 def period_similarity_means(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,8 +101,8 @@ def period_similarity_means(spark: SparkSession, tables: str) -> DataFrame:
 
 def similarity_mean(spark: SparkSession, tables: str) -> DataFrame:
     """The mean cosine, over shared terms, of all topic pairs that share one."""
-    mean = F.try_divide(F.sum(F.col("mean_cosine") * F.col("n_scored")), F.sum("n_scored"))
-    return period_overlap(_vectors(spark, tables)).agg(mean.alias("mean_cosine"))
+    as_one_group = PairTotals(_vectors(spark, tables)).cosines(lambda _: F.lit(True))
+    return as_one_group.agg(F.max("mean_cosine").alias("mean_cosine"))
 
 
 def topic_nearest_neighbors(spark: SparkSession, tables: str) -> DataFrame:
