@@ -5,8 +5,11 @@ marker file. Nothing is overwritten, renamed or deleted, so a run that stops hal
 table as it was, and writing a number again changes nothing. A table has one writer at a time.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from posixpath import basename, dirname
 from typing import NamedTuple
 
@@ -17,31 +20,52 @@ from pyspark.sql.types import StringType, StructField, StructType
 from linkloom import filesystem
 from linkloom.operators.joins import skew_join
 
+FOLD_AFTER = 16
+PUSHED_KEYS = 500
+
 _MARKER = "_COMMITTED"
 
 
 class Commit(NamedTuple):
+    """A commit that stands for all those from `since` to its own `number`."""
+
     number: int
-    is_snapshot: bool
+    since: int
     path: str
 
 
 class CommitTable:
-    """A table whose commits add rows. A snapshot commit stands for everything before it."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition: str | None = None):
+    """A table whose commits add rows. A snapshot commit stands for everything before it.
+
+    With `sorted_by`, files are ordered so that a `lookup` of a few keys reads a few pages. With `fold_after` = k,
+    every k-th commit takes in the last k, every k*k-th the last k*k, and so on: a read opens logarithmically
+    many commits, a row is rewritten logarithmically often, and commit 0 never is.
+    An object lists the commits once, and from then on sees only those and its own.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition: str | None = None,
+        sorted_by: Sequence[str] = (),
+        fold_after: int | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition = partition
+        self.sorted_by = list(sorted_by)
+        self.fold_after = fold_after
+        self._commits: list[Commit] | None = None
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        found = []
-        for marker in filesystem.glob(self.spark, f"{self.path}/commit=*/{_MARKER}"):
-            number, kind, _ = basename(dirname(marker)).removeprefix("commit=").split("-")
-            found.append(Commit(int(number), kind == "snapshot", dirname(marker)))
-        return found
+        if self._commits is None:
+            markers = filesystem.glob(self.spark, f"{self.path}/commit=*/{_MARKER}")
+            self._commits = [_commit_at(dirname(marker)) for marker in markers]
+        return self._commits
 
     def next_number(self) -> int:
         commits = self.commits()
@@ -53,20 +77,53 @@ class CommitTable:
         number = expected if number is None else number
         if number < expected:
             return False
-        path = f"{self.path}/commit={number:010d}-{'snapshot' if snapshot else 'change'}-{uuid.uuid4().hex}"
-        columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        rows.select(*columns).write.parquet(path, partitionBy=self.partition)
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        kind, span = "snapshot" if snapshot else "change", 1
+        while self.fold_after and number and not snapshot and number % (span * self.fold_after) == 0:
+            span *= self.fold_after
+        if folded := [commit for commit in self._live() if commit.since > number - span]:
+            # As text, "new" sorts after the name of any commit.
+            versions = self._scan([commit.path for commit in folded]).union(rows.withColumn("commit", F.lit("new")))
+            rows, kind = self._merged(versions), f"since{folded[0].since}"
+        if self.sorted_by:
+            rows = rows.orderBy(*self.sorted_by) if folded or not number else rows.sortWithinPartitions(*self.sorted_by)
+
+        path = f"{self.path}/commit={number:010d}-{kind}-{uuid.uuid4().hex}"
+        rows.write.parquet(path, partitionBy=self.partition)
         filesystem.touch(self.spark, f"{path}/{_MARKER}")
+        self.commits().append(_commit_at(path))
         return True
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows now, or just after the commit numbered `as_of`."""
-        return self._scan([commit.path for commit in self._live(as_of)]).drop("commit")
+        paths = [commit.path for commit in self._live(as_of)]
+        versions = self._scan(paths)
+        return self._merged(versions) if len(paths) > 1 else versions.drop("commit")
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with some row of `keys` on all its columns. Others are not merged.
+
+        Up to `PUSHED_KEYS` keys also become a filter on the scan, by which Parquet skips pages and files.
+        """
+        versions, keys = self._scan([commit.path for commit in self._live()]), keys.distinct()
+        if self.sorted_by and self.commits() and len(few := keys.take(PUSHED_KEYS + 1)) <= PUSHED_KEYS:
+            for name in keys.columns:
+                values = list({row[name] for row in few})
+                # Of a longer list, Parquet would use only the least and the greatest value.
+                lists = (F.col(name).isin(values[at : at + 10]) for at in range(0, len(values), 10))
+                versions = versions.where(reduce(or_, lists, F.lit(False)))
+        return self._merged(skew_join(versions, keys, keys.columns, "left_semi"))
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        return versions.select(*self.schema.names)
 
     def _live(self, as_of: int | None = None) -> list[Commit]:
-        commits = [commit for commit in self.commits() if as_of is None or commit.number <= as_of]
-        start = max((at for at, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return commits[start:]
+        live, limit = [], math.inf if as_of is None else as_of + 1
+        for commit in reversed(self.commits()):
+            if commit.number < limit:
+                live.append(commit)
+                limit = commit.since
+        return live[::-1]
 
     def _scan(self, paths: list[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("commit", StringType())])
@@ -79,31 +136,19 @@ class CommitTable:
 class KeyedTable(CommitTable):
     """A table with one row per key, in which the latest commit wins."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], fold_after: int = 16):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        sorted_by: Sequence[str] = (),
+        fold_after: int = FOLD_AFTER,
+    ):
+        super().__init__(spark, path, schema, sorted_by=sorted_by, fold_after=fold_after)
         self.key = list(key)
-        self.fold_after = fold_after
 
-    def commit(self, rows: DataFrame, number: int | None = None, snapshot: bool = False) -> bool:
-        """Commit changed rows. Every `fold_after` commits become one snapshot, to keep reads short."""
-        if snapshot or len(self._live()) < self.fold_after:
-            return super().commit(rows, number, snapshot)
-        versions = self.read().withColumn("commit", F.lit(0))
-        versions = versions.unionByName(rows.select(*self.schema.names, F.lit(1).alias("commit")))
-        return super().commit(self._latest(versions), number, snapshot=True)
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        paths = [commit.path for commit in self._live(as_of)]
-        versions = self._scan(paths)
-        return self._latest(versions) if len(paths) > 1 else versions.drop("commit")
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with `keys` on the key columns it has. Others are not merged."""
-        given = [name for name in self.key if name in keys.columns]
-        versions = self._scan([commit.path for commit in self._live()])
-        return self._latest(skew_join(versions, keys.select(*given), given, "left_semi"))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _merged(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]
         latest = versions.groupBy(*self.key).agg(*(F.max_by(name, "commit").alias(name) for name in values))
         return latest.select(*self.schema.names)
@@ -119,3 +164,9 @@ class PartitionTable(CommitTable):
             for path in filesystem.glob(self.spark, f"{commit.path}/{self.partition}=*")
         }
         return self._scan(list(newest.values())).drop("commit")
+
+
+def _commit_at(path: str) -> Commit:
+    number, kind, _ = basename(path).removeprefix("commit=").split("-")
+    since = {"snapshot": "0", "change": number}.get(kind, kind.removeprefix("since"))
+    return Commit(int(number), int(since), path)

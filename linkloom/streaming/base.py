@@ -2,13 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom import filesystem, scratch
-from linkloom.sources.commits import CommitTable, KeyedTable
+from linkloom.sources.commits import FOLD_AFTER, CommitTable, KeyedTable
 from linkloom.sources.formats import LineFormat
 
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -20,6 +21,7 @@ class LineStream(ABC):
 
     Batch n becomes commit n + 1 of the result table, so a batch that is repeated after a stop counts
     once. With a `result_key` a batch replaces the rows of its keys; without one it adds rows.
+    A stream that looks rows up in its result names the columns for that in `result_order`.
     Malformed lines go to `home/rejected` and never stop the stream.
     """
 
@@ -27,16 +29,18 @@ class LineStream(ABC):
     line_format: LineFormat
     result_schema: str
     result_key: tuple[str, ...] = ()
+    result_order: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, inbox: str, home: str):
         self.spark = spark
         self.inbox = inbox
         self.home = home
 
-    @property
+    @cached_property
     def table(self) -> CommitTable:
         location = self.spark, f"{self.home}/result", self.result_schema
-        return KeyedTable(*location, self.result_key) if self.result_key else CommitTable(*location)
+        layout = {"sorted_by": self.result_order, "fold_after": FOLD_AFTER}
+        return KeyedTable(*location, self.result_key, **layout) if self.result_key else CommitTable(*location, **layout)
 
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""

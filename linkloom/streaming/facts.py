@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.operators.facts import TRIPLE
 from linkloom.operators.facts.patterns import Pattern, bindings
-from linkloom.operators.joins import skew_join
+from linkloom.sources.commits import CommitTable
 from linkloom.sources.feeds import FACTS
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.base import LineStream
@@ -14,25 +15,30 @@ from linkloom.streaming.base import LineStream
 class NewFacts(LineStream):
     """Pass on each arriving triple once, and only if the stored facts lack it.
 
-    The result table is itself the memory of what was passed on, so there is no other state.
+    The stored facts are copied and sorted when the stream first starts, and the result table is itself the
+    memory of what was passed on. A batch looks its triples up in both.
     """
 
     line_schema = SCHEMAS["fact_lines"]
     line_format = FACTS
     result_schema = SCHEMAS["facts"]
+    result_order = TRIPLE
 
     def __init__(self, spark: SparkSession, inbox: str, home: str, stored: DataFrame):
         super().__init__(spark, inbox, home)
-        self.stored = stored.select(*TRIPLE)
+        self.stored = stored
+        self.known = CommitTable(spark, f"{home}/stored", self.result_schema, sorted_by=TRIPLE)
+
+    def start(self, every: str | None = None) -> list[StreamingQuery]:
+        self.known.commit(self.stored.select(*TRIPLE).distinct(), number=0)
+        return super().start(every)
 
     def _updates(self, lines: DataFrame) -> DataFrame:
         return FACTS.records(lines)
 
     def _changes(self, updates: DataFrame, number: int) -> DataFrame:
         arrived = self._settle(updates.distinct())
-        # Probing the store with the batch lets Spark broadcast a small batch and leave the store unshuffled.
-        known = skew_join(self.stored.union(self.table.read()), arrived, TRIPLE, "left_semi").distinct()
-        return arrived.join(known, [*TRIPLE], "left_anti")
+        return arrived.join(self.known.lookup(arrived).union(self.table.lookup(arrived)), [*TRIPLE], "left_anti")
 
 
 class PatternMatches(LineStream):

@@ -8,6 +8,7 @@ from linkloom import scratch
 from linkloom.operators.graph.components import connected_components, relabel
 from linkloom.operators.graph.edges import degrees, distinct_edges, nodes
 from linkloom.operators.joins import skew_join
+from linkloom.sources.commits import KeyedTable
 from linkloom.sources.feeds import LINKS
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.base import LineStream, first_sightings
@@ -29,22 +30,25 @@ class LinkComponents(LineStream):
     """Keep the connected components of a stored graph current as links arrive.
 
     A batch is solved on the graph of the components it joins, which is no larger than the batch. Only
-    new nodes and the members of absorbed components are written.
+    new nodes and the members of absorbed components are read and written: a second copy of the result, sorted
+    by component, finds those members.
     """
 
     line_schema = SCHEMAS["link_lines"]
     line_format = LINKS
     result_schema = "node string, component string"
-    result_key = ("node",)
+    result_key = result_order = ("node",)
 
     def __init__(self, spark: SparkSession, inbox: str, home: str, stored: DataFrame):
         super().__init__(spark, inbox, home)
         self.stored = stored
+        self.members = KeyedTable(spark, f"{home}/members", self.result_schema, ["node"], ["component", "node"])
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         if not self.table.commits():
             with scratch.scope():
                 self.table.commit(connected_components(distinct_edges(self.stored)), number=0)
+        self.members.commit(self.table.read(), number=0)
         return super().start(every)
 
     def _updates(self, lines: DataFrame) -> DataFrame:
@@ -59,5 +63,8 @@ class LinkComponents(LineStream):
         absorbed = touched.select(F.col("component").alias("node")).distinct()
         added = merged.join(absorbed, "node", "left_anti")
         renamed = merged.where("node != component").toDF("component", "new_component")
-        moved = skew_join(self.table.read(), renamed, "component").select("node", "new_component")
-        return added.union(moved)
+        # An absorbed name never comes back, so no superseded row bears a current one.
+        moved = skew_join(self.members.lookup(renamed.select("component")), renamed, "component")
+        changes = scratch.stage(added.union(moved.select("node", "new_component")))
+        self.members.commit(changes, number)
+        return changes

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.numbers import whole_quotient
+from linkloom.operators.graph.edges import nodes
 from linkloom.operators.social.property_graph import PropertyGraph, one_row_per_id
 from linkloom.scratch import stage
 from linkloom.sources.commits import CommitTable
@@ -22,12 +23,12 @@ class NeighborMeanAge(LineStream):
     line_schema = SCHEMAS["social_lines"]
     line_format = CONTACTS
     result_schema = "person_id bigint, n_ages bigint, age_sum bigint, mean_age bigint"
-    result_key = ("person_id",)
+    result_key = result_order = ("person_id",)
 
     def __init__(self, spark: SparkSession, inbox: str, home: str, persons: DataFrame):
         super().__init__(spark, inbox, home)
         self.persons = persons
-        self.ages = CommitTable(spark, f"{home}/ages", "person_id bigint, age int")
+        self.ages = CommitTable(spark, f"{home}/ages", "person_id bigint, age int", sorted_by=["person_id"])
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         self.ages.commit(one_row_per_id(self.persons), number=0)
@@ -37,10 +38,11 @@ class NeighborMeanAge(LineStream):
         return first_sightings(lines, CONTACTS)
 
     def _changes(self, updates: DataFrame, number: int) -> DataFrame:
-        heard = PropertyGraph(self.ages.read(), self._settle(updates)).neighbor_statistics("age")
+        contacts = self._settle(updates)
+        heard = PropertyGraph(self.ages.lookup(nodes(contacts).toDF("person_id")), contacts).neighbor_statistics("age")
         added = stage(heard.where("n > 0").selectExpr("person_id", "n AS n_ages", "total AS age_sum"))
         return (
-            added.union(self.table.lookup(added).select(*added.columns))
+            added.union(self.table.lookup(added.select("person_id")).select(*added.columns))
             .groupBy("person_id")
             .agg(F.sum("n_ages").alias("n_ages"), F.sum("age_sum").alias("age_sum"))
             .withColumn("mean_age", whole_quotient(F.col("age_sum"), F.col("n_ages")))

@@ -1,11 +1,12 @@
 """A topic model that arrives in pieces."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.periods import is_year, year_of
-from linkloom.operators.joins import skew_join
-from linkloom.operators.topics import evolution, model
+from linkloom.operators.topics import model
+from linkloom.operators.vectors.metrics import BHATTACHARYYA
+from linkloom.operators.vectors.search import best_matches
 from linkloom.scratch import stage
 from linkloom.sources.commits import KeyedTable
 from linkloom.sources.feeds import WEIGHTS
@@ -18,6 +19,7 @@ class TopicSuccessors(LineStream):
 
     A batch revises the topics that it changes, and those of the year before that share a term with
     one of them. A topic that loses its successor keeps a row of nulls, which the result hides.
+    The model is kept twice, sorted by topic and by term, so that a batch looks up only what it touches.
     """
 
     line_schema = SCHEMAS["model_lines"]
@@ -27,7 +29,9 @@ class TopicSuccessors(LineStream):
 
     def __init__(self, spark: SparkSession, inbox: str, home: str):
         super().__init__(spark, inbox, home)
-        self.sums = KeyedTable(spark, f"{home}/weights", SCHEMAS["topic_weights"], model.WEIGHT_KEY)
+        schema, key = SCHEMAS["topic_weights"], model.WEIGHT_KEY
+        self.sums = KeyedTable(spark, f"{home}/weights", schema, key, sorted_by=key)
+        self.roots = KeyedTable(spark, f"{home}/roots", schema, key, sorted_by=["period", "term_id", "topic_id"])
 
     def result(self) -> DataFrame:
         return super().result().where(F.col("topic_b").isNotNull())
@@ -39,17 +43,25 @@ class TopicSuccessors(LineStream):
         changed = self._settle(updates)
         self.sums.commit(changed, number)
 
-        year = year_of(F.col("period")).alias("year")
-        years = changed.select(F.explode(F.sequence(year - 1, year + 1)).alias("year")).distinct()
-        periods = years.select(F.lpad("year", 4, "0").alias("period"))
-        nearby = stage(self.sums.lookup(periods).withColumn("year", year))
-
         # A changed total moves all of a topic's shares, and a term whose sum has fallen to zero may
         # have been its only tie to an earlier topic, so every term that it ever held counts here.
-        terms = skew_join(nearby, changed.select("period", "topic_id").distinct(), ["period", "topic_id"], "left_semi")
-        reached = terms.select((F.col("year") - 1).alias("year"), "term_id").distinct()
-        earlier = skew_join(nearby, reached, ["year", "term_id"], "left_semi")
-        affected = stage(terms.unionByName(earlier).select(model.topic_key().alias("item")).distinct())
+        held = stage(self.sums.lookup(changed.select("period", "topic_id")))
+        roots = BHATTACHARYYA.view(model.weights_as_vectors(held)).selectExpr("item.*", "term AS term_id", "weight")
+        self.roots.commit(held.drop("weight").join(roots, [*model.WEIGHT_KEY], "left"), number)
+
+        earlier = self.roots.lookup(held.select(*_term_after(years=-1)))
+        affected = stage(held.unionByName(earlier).select("period", "topic_id").distinct())
+        asking = BHATTACHARYYA.view(model.topic_vectors(self.sums.lookup(affected)))
+        asking = asking.selectExpr("item.*", "term AS term_id", "weight")
+        offering = stage(self.roots.lookup(asking.select(*_term_after(years=1))).where("weight IS NOT NULL"))
+        links = best_matches(_as_vectors(asking, years=1), _as_vectors(offering, years=0))
+        return model.flatten_pairs(affected.select(model.topic_key().alias("a")).join(links, "a", "left"))
+
+
+def _term_after(years: int) -> list[Column]:
+    """A row's term, in the period so many years later."""
+    return [F.format_string("%04d", year_of(F.col("period")) + years).alias("period"), F.col("term_id")]
+
 
-        links = evolution.successors(model.topic_vectors(nearby), of=affected)
-        return model.flatten_pairs(affected.toDF("a").join(links, "a", "left"))
+def _as_vectors(weights: DataFrame, years: int) -> DataFrame:
+    return weights.select(model.topic_key(), F.struct(*_term_after(years)), "weight").toDF("item", "term", "weight")

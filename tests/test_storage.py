@@ -60,17 +60,27 @@ def test_an_unfinished_commit_is_invisible(spark, tmp_path, monkeypatch):
     assert_rows(table.read(), [("kept", 1)])
 
 
-def test_the_latest_row_of_a_key_wins_across_snapshots(spark, tmp_path):
+def test_the_latest_row_of_a_key_wins_across_folds(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fold_after=2)
     expected = {}
     for changes in ({"a": 1, "b": 1}, {"a": None}, {"c": 3, "b": 3}, {"c": 4}, {}):
         table.commit(frame(spark, changes.items(), SCHEMA))
         expected |= changes
         assert_rows(table.read(), expected.items())
-    assert [commit.is_snapshot for commit in table.commits()] == [False, False, True, False, True]
+    reopened = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    assert [commit.since for commit in reopened.commits()] == [0, 1, 1, 3, 1]
+    assert_rows(reopened.read(as_of=3), [("a", None), ("b", 3), ("c", 4)])
     assert_rows(table.lookup(frame(spark, [("c",), ("z",)], "key string")), [("c", 4)])
 
 
+def test_folding_keeps_every_added_row_and_few_commits_to_read(spark, tmp_path):
+    table = CommitTable(spark, str(tmp_path), SCHEMA, sorted_by=["key"], fold_after=2)
+    for number in range(1, 6):
+        table.commit(frame(spark, [("a", 0), (str(number), number)], SCHEMA), number)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert_rows(table.lookup(frame(spark, [("a",), ("3",), (None,)], "key string")), [("a", 0)] * 5 + [("3", 3)])
+
+
 def test_a_commit_replaces_only_its_own_partitions(spark, tmp_path):
     table = PartitionTable(spark, str(tmp_path / "a table"), SCHEMA, partition="key")
     table.commit(frame(spark, [("01", 1), ("01", 2), ("1", 3)], SCHEMA))

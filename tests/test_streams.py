@@ -13,6 +13,7 @@ from linkloom.streaming.links import LinkComponents, LinkDegrees
 from linkloom.streaming.social import NeighborMeanAge
 from linkloom.streaming.topics import TopicSuccessors
 from tests.support import START, archived, assert_rows, frame, stop, weight_line
+from tests.work import measured
 
 
 @pytest.fixture
@@ -127,3 +128,36 @@ def test_successors_are_revised_and_withdrawn(feeder):
     assert_rows(first, [(0, 1, 1.0)])
     assert_rows(successors(("2018", 1, "unshared", 99)), [(0, 2, 0.5)])
     assert successors(("2018", 1, "x", -1), ("2018", 2, "x", -2)).isEmpty()
+
+
+STORE_ROWS = 20_000
+
+
+def large_store(spark, kind):
+    """The archive, the further arguments and the first delivery that give a stream a large store; and one more line."""
+    ids = spark.range(STORE_ROWS)
+    if kind is NewFacts:
+        stored = ids.selectExpr("string(id) AS subject", "'p' AS predicate", "'old' AS object")
+        return "fact_lines", [stored], [f"{at}\tp\tnew" for at in range(STORE_ROWS)], "7\tp\tnewer"
+    if kind is LinkComponents:
+        return "link_lines", [ids.selectExpr("string(id) AS src", "string(id - id % 2) AS dst")], ["0,1"], "7,9001"
+    if kind is NeighborMeanAge:
+        contacts = [("contacts", f"{at},{at + 1},friend,1") for at in range(STORE_ROWS)]
+        return "social_lines", [ids.selectExpr("id AS person_id", "30 AS age")], contacts, ("contacts", "7,9001,x,1")
+    weights = [("weights", weight_line(str(2017 + at % 2), at // 8, str(at // 2), 1)) for at in range(STORE_ROWS)]
+    return "model_lines", [], weights, ("weights", weight_line("2018", 7, "new", 1))
+
+
+@pytest.mark.parametrize("kind", [NewFacts, LinkComponents, NeighborMeanAge, TopicSuccessors])
+def test_a_batch_of_one_line_reads_little_of_a_large_store(spark, feeder, kind):
+    archive, arguments, lines, one_more = large_store(spark, kind)
+    deliver = feeder(kind, archive, *arguments)
+    # Pages as small beside this store as ordinary ones are beside a large one.
+    spark.conf.set("parquet.page.row.count.limit", 100)
+    try:
+        deliver(*lines)
+        with measured(spark) as work:
+            deliver(one_more)
+    finally:
+        spark.conf.unset("parquet.page.row.count.limit")
+    assert 0 < work.read < STORE_ROWS / 5
