@@ -1,7 +1,7 @@
 """Train a topic model for every year at once by spherical k-means (Dhillon and Modha, 2001).
 
-Topics stay sparse tables throughout, so their number and the vocabulary can both grow with the papers.
-LDA would hold a dense topic-by-word matrix per year in one process.
+Topics stay sparse tables throughout, so the vocabulary can grow with the papers. LDA would hold a dense
+topic-by-word matrix per year in one process.
 """
 
 from pyspark.sql import DataFrame
@@ -9,36 +9,41 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.periods import is_year
 from linkloom.models.texts import group_vectors, nearest_groups, word_vectors
-from linkloom.operators.ranking import first_per_group, highest_first, top_per_group
-from linkloom.operators.summaries import with_group_values
+from linkloom.operators.joins import skew_join
+from linkloom.operators.ranking import first_per_group
 from linkloom.operators.topics.similarity import within
 from linkloom.scratch import Staged
 
-FOUNDING_WORDS = 8
+# How much more its founder counts in a new topic than all its other papers together.
+FOUNDER_WEIGHT = 10.0
 
 
-def train_topics(papers: DataFrame, papers_per_topic: int = 20, iterations: int = 3, n_words: int = 25) -> DataFrame:
-    """(period, topic_id, term, weight): the `n_words` words that characterise each topic of each year.
+class TopicClusters:
+    """Up to `topics_per_year` topics for each year. Papers without an id, a year or a word are left out.
 
-    Each topic starts from the few most telling words of one paper. In every iteration all papers go to the
-    closest topic of their year, and a topic becomes the heaviest words of its papers. Papers without an id
-    or a year are left out.
+    The papers of a year are dealt by hash to its topics, each of which starts out close to one of its papers.
+    In every iteration all papers go to the closest topic of their year, and a topic becomes the sum of its papers.
+    A topic keeps all its words, so a paper always shares one with some topic. The work is the words of all
+    papers times the number of topics. `members` holds (item, group): each paper and its topic.
     """
-    dated = papers.where(F.col("paper_id").isNotNull() & is_year(F.col("period")))
-    vectors = within(word_vectors(dated, F.struct("paper_id", "period")), F.col("item.period"))
 
-    def heaviest_words(members: DataFrame, count: int) -> DataFrame:
-        return top_per_group(group_vectors(vectors, members), ["item"], highest_first("weight", "term"), count)
-
-    topics = Staged(heaviest_words(_founders(vectors, papers_per_topic), min(n_words, FOUNDING_WORDS)))
-    for _ in range(iterations):
-        topics = topics.replaced_by(heaviest_words(nearest_groups(vectors, topics.rows), n_words))
-    return topics.rows.select("item.period", "item.topic_id", "term.term", "weight")
-
-
-def _founders(vectors: DataFrame, papers_per_topic: int) -> DataFrame:
-    """(item, group): a year's papers are dealt by hash to its topics, and each topic takes one."""
-    papers = vectors.select("item", "item.period").distinct()
-    sized = with_group_values(papers, ["period"], n_topics=F.ceil(F.count("*") / papers_per_topic))
-    topic = F.struct(F.pmod(F.xxhash64("item"), "n_topics").alias("topic_id"), "period")
-    return first_per_group(sized.select("item", topic.alias("group")), ["group"], [F.hash("item"), "item"])
+    def __init__(self, papers: DataFrame, topics_per_year: int = 24, iterations: int = 3):
+        dated = papers.where(F.col("paper_id").isNotNull() & is_year(F.col("period")))
+        self._vectors = within(word_vectors(dated, F.struct("paper_id", "period")), F.col("item.period"))
+
+        topic = F.struct(F.pmod(F.xxhash64("item"), F.lit(topics_per_year)).alias("topic_id"), "item.period")
+        members = Staged(self._vectors.select("item", topic.alias("group")).distinct())
+        for iteration in range(iterations):
+            vectors = self._vectors if iteration else self._favouring_founders(members.rows)
+            members = members.replaced_by(nearest_groups(self._vectors, group_vectors(vectors, members.rows)))
+        self.members = members.rows
+
+    def weights(self) -> DataFrame:
+        """(period, topic_id, term, weight) for every word of every topic."""
+        return group_vectors(self._vectors, self.members).select("item.period", "item.topic_id", "term.term", "weight")
+
+    def _favouring_founders(self, members: DataFrame) -> DataFrame:
+        founders = first_per_group(members, ["group"], [F.hash("item"), "item"])
+        founders = founders.join(members.groupBy("group").count(), "group").select("item", "count")
+        weight = F.col("weight") * F.nvl(F.col("count") * FOUNDER_WEIGHT, F.lit(1.0))
+        return skew_join(self._vectors, founders, "item", "left").select("item", "term", weight.alias("weight"))

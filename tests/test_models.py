@@ -7,16 +7,22 @@ from statistics import fmean, median
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.functions.text import is_entity
 from linkloom.jobs.topic_reports import trace_topic_lineages
 from linkloom.jobs.training import complete_facts, publish_topic_model
 from linkloom.models.ages import predict_ages
 from linkloom.models.categories import predict_categories
+from linkloom.models.completion import suggested_by_rules, suggested_by_vectors
 from linkloom.models.embeddings import Embeddings
 from linkloom.models.relations import predict_relations
+from linkloom.models.topics import TopicClusters
+from linkloom.operators.ranking import highest_first, top_per_group
 from linkloom.operators.social.people import RELATIONS, friendships
 from linkloom.plans.models import queries
+from linkloom.scratch import stage
 from linkloom.sources.tables import read_table
 from tests.support import assert_rows, data_folder, frame, rows_of
+from tests.work import measured
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +103,7 @@ def test_trained_topics_find_planted_themes_and_feed_the_evolution_job(spark, tm
         (number, year, "the of", " ".join(f"{theme}{rng.randrange(12)}" for _ in range(20)), None)
         for number, (year, theme) in enumerate((year, theme) for year in ("2017", "2018") for theme in themes * 30)
     ]
-    model = publish_topic_model(frame(spark, papers, "papers"), str(tmp_path / "model"), papers_per_topic=9)
+    model = publish_topic_model(frame(spark, papers, "papers"), str(tmp_path / "model"), topics_per_year=10)
 
     masses = defaultdict(Counter)
     for row in model.collect():
@@ -111,6 +117,24 @@ def test_trained_topics_find_planted_themes_and_feed_the_evolution_job(spark, tm
     assert links and all(theme_of[link[:2]] == theme_of[link[2:4]] for link in links)
 
 
+@pytest.mark.parametrize("iterations", [1, 3])
+def test_every_paper_has_a_topic_and_topics_follow_the_categories(spark, tables, iterations):
+    papers = read_table(spark, tables, "papers").where(r"paper_id IS NOT NULL AND period RLIKE '^\\d{4}$'")
+    worded = papers.where(r"concat_ws(' ', title, abstract) RLIKE '\\w'").collect()
+    category = {(row.paper_id, row.period): (row.categories or [None])[0] for row in worded}
+    members = TopicClusters(papers, topics_per_year=8, iterations=iterations).members.collect()
+    assert sorted(row.item for row in members) == sorted(category)
+
+    def purity(topics: list) -> float:
+        counts = defaultdict(Counter)
+        for row, topic in zip(members, topics, strict=True):
+            counts[row.item.period, topic][category[row.item]] += 1
+        return sum(max(own.values()) for own in counts.values()) / len(members)
+
+    topics = [row.group.topic_id for row in members]
+    assert purity(topics) > purity(random.Random(0).sample(topics, len(topics))) + 0.03
+
+
 def test_vectors_place_a_held_out_home_nearer_than_a_foreign_one(spark):
     people = [(f"person{number}", number % 8, number % 3) for number in range(240)]
     known = [(name, "worksAt", f"firm{town}-{firm}") for name, town, firm in people]
@@ -125,8 +149,28 @@ def test_the_best_proposals_recover_held_out_facts(spark, tables, tmp_path):
     facts = read_table(spark, tables, "facts")
     held_out = F.crc32(F.concat_ws("|", *facts.columns)) % 10 == 0
     known, missing = (set(rows_of(facts.where(condition))) for condition in (~held_out, held_out))
-    proposals = complete_facts(facts.where(~held_out), str(tmp_path))["proposals"]
-    ranked = rows_of(proposals.orderBy(F.desc("score")).select(*facts.columns))
+    results = complete_facts(facts.where(~held_out), str(tmp_path))
+    ranked = rows_of(results["proposals"].orderBy(F.desc("score")).select(*facts.columns))
     assert not known & set(ranked)
     best, worst = (fmean(fact in missing for fact in part) for part in (ranked[:500], ranked[-500:]))
     assert best > 0.2 and best > 4 * worst
+
+    learned = stage(facts.where(~held_out & is_entity(facts.subject) & is_entity(facts.object)).dropna().distinct())
+    by_rules = suggested_by_rules(learned).join(learned, facts.columns, "left_anti")
+    by_rules = top_per_group(by_rules, ["subject"], highest_first("confidence", "predicate", "object"), 3)
+    assert len(missing & set(ranked)) > 1.2 * len(missing & set(rows_of(by_rules.select(*facts.columns))))
+
+    entities = learned.select(F.explode(F.array("subject", "object"))).distinct()
+    assert_rows(results["entity_vectors"].select("entity"), entities)
+    assert_rows(results["predicate_vectors"].select("predicate"), learned.select("predicate").distinct())
+
+
+def test_suggestions_stay_linear_when_one_entity_holds_a_third_of_the_facts(spark):
+    def shuffled(count: int) -> int:
+        ends = "if(id % 6 = 0, 'hub', string(id div 4)) AS subject", "if(id % 6 = 1, 'hub', string(id div 5)) AS object"
+        facts = stage(spark.range(count).selectExpr(*ends, "string(id % 4) AS predicate").distinct())
+        with measured(spark) as work:
+            suggested_by_rules(facts).union(suggested_by_vectors(facts, Embeddings(facts, sweeps=1), 6)).count()
+        return work.shuffled
+
+    assert shuffled(12_000) < 2.4 * shuffled(6000)
