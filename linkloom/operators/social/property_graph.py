@@ -1,6 +1,6 @@
 """A directed multigraph with attributes on its vertices and edges."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -46,8 +46,15 @@ class PropertyGraph:
         return self.vertices.where(condition).orderBy(self.key).limit(1)
 
     def incident(self, condition: Column) -> DataFrame:
-        """The triplets with an end that meets a condition; `src_matches` and `dst_matches` tell which."""
-        return self.triplets(matches=condition).where(F.col("src_matches") | F.col("dst_matches"))
+        """The triplets with an end that meets a condition; `src_matches` and `dst_matches` tell which.
+
+        The edges are cut down to those of the matching ids before any attribute is joined to them.
+        """
+        ids = self.vertices.where(condition).select(self.key)
+        leaving = skew_join(self.edges, ids.toDF("src"), "src", "left_semi")
+        arriving = skew_join(self.edges, ids.toDF("dst"), "dst", "left_semi")
+        touching = leaving.unionByName(skew_join(arriving, ids.toDF("src"), "src", "left_anti"))
+        return replace(self, edges=touching).triplets(matches=condition)
 
     def neighbors(self, condition: Column, along: Column) -> DataFrame:
         """Per incident edge that meets `along`, the vertex at its other end; `dst` if both ends match."""

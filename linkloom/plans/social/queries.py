@@ -1,5 +1,7 @@
 """Persons, their contacts and their friendships."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ FEW_INTERACTIONS = 10
 def adults_sql_report(spark: SparkSession, tables: str) -> DataFrame:
     """The persons older than 18, asked for in SQL."""
     persons = read_table(spark, tables, "persons").select(F.col("first_name").alias("name"), "age")
-    return query_people(spark, persons, "SELECT name, age FROM people WHERE age > 18")
+    view = f"people_{uuid.uuid4().hex}"
+    return query_people(spark, persons, f"SELECT name, age FROM {view} WHERE age > 18", view=view)
 
 
 def social_graph_report(spark: SparkSession, tables: str, first_name: str = FIRST_NAME) -> DataFrame:
