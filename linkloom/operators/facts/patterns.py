@@ -4,7 +4,8 @@ A pattern is a tuple of three terms, such as `("?player", "<playsFor>", "?club")
 with `?` is a variable. Constants become filters on the scan, and shared variables become join keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,11 @@ def counted_bindings(facts: DataFrame, pattern: Pattern, name: str) -> DataFrame
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
+def join_bindings(tables: Iterable[DataFrame]) -> DataFrame:
+    """The bindings that agree with a row of every table. Each must share a variable with one before it."""
+    return reduce(lambda matches, rows: many_to_many_join(matches, rows, _shared_variables(matches, rows)), tables)
+
+
 def match(
     facts: DataFrame,
     patterns: Sequence[Pattern],
@@ -54,9 +60,7 @@ def match(
         rows = bindings(facts, pattern)
         return rows.distinct() if distinct else rows
 
-    matches = rows_of(patterns[0])
-    for rows in map(rows_of, patterns[1:]):
-        matches = many_to_many_join(matches, rows, _shared_variables(matches, rows))
+    matches = join_bindings(map(rows_of, patterns))
     for rows in (bindings(facts, pattern) for pattern in without):
         shared = _shared_variables(matches, rows)
         matches = skew_join(matches, rows.select(*shared).distinct(), shared, "left_anti")

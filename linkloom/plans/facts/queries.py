@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import is_entity
+from linkloom.jobs.fact_quality import check_constraints, clean_facts, infer_facts
 from linkloom.jobs.knowledge_graph import answer_patterns, encode_facts
 from linkloom.jobs.loads import merge_facts
 from linkloom.operators.facts import profiles
@@ -26,6 +27,18 @@ QUESTIONS = {
     "leaders": [("?a", "<livesIn>", "<Paris>"), ("?a", "<isLeaderOf>", "?b")],
     "players": [("?b", "<playsFor>", "?a"), ("?a", "<isLocatedIn>", COUNTRY)],
 }
+CONSTRAINTS = {
+    "single_value": ["<bornIn>", "<bornOn>"],
+    "symmetric": ["<marriedTo>"],
+    "object_located": ["<livesIn>", "<playsFor>"],
+    "acyclic": ["<isLocatedIn>", "<parentOf>"],
+}
+RULES = [
+    ([("?a", "<marriedTo>", "?b")], ("?b", "<marriedTo>", "?a")),
+    ([("?a", "<playsFor>", "?b")], ("?a", "<memberOf>", "?b")),
+    ([("?a", "<hasCapital>", "?b")], ("?b", "<isLocatedIn>", "?a")),
+    ([("?a", "<livesIn>", "?b"), ("?b", "<isLocatedIn>", "?c")], ("?a", "<livesIn>", "?c")),
+]
 
 
 def fact_pattern_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -41,6 +54,21 @@ def fact_store_merge(spark: SparkSession, tables: str) -> DataFrame:
     return merge_facts(stored, lines, new_folder(spark, "store").path)
 
 
+def fact_store_cleanup(spark: SparkSession, tables: str) -> DataFrame:
+    """The facts with each term in its commonest spelling, and how many rows became each."""
+    return clean_facts(read_table(spark, tables, "facts"), new_folder(spark, "store").path)["facts"]
+
+
+def fact_constraint_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Second births, one-sided marriages, homes and clubs that lie nowhere, and cycles of places or parents."""
+    return check_constraints(read_table(spark, tables, "facts"), new_folder(spark, "report").path, **CONSTRAINTS)
+
+
+def fact_rule_inference(spark: SparkSession, tables: str) -> DataFrame:
+    """The marriages, memberships, locations and homes that follow from the stored facts."""
+    return infer_facts(read_table(spark, tables, "facts"), new_folder(spark, "report").path, RULES)
+
+
 def fact_dictionary_encoding(spark: SparkSession, tables: str) -> DataFrame:
     """Store the facts as integer codes that keep the order of their terms, and list the dictionary."""
     return encode_facts(read_table(spark, tables, "facts"), new_folder(spark, "store").path)["dictionary"]
