@@ -1,9 +1,11 @@
-"""Total a count log by site and by site prefix."""
+"""Reports on a count log: its totals, and its sudden peaks."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.jobs.output import Output, Results
 from linkloom.operators import hits
+from linkloom.scratch import stage
 from linkloom.sources.feeds import HITS
 
 
@@ -16,3 +18,20 @@ def roll_up_hits(spark: SparkSession, log: str, output: str, *, strict: bool = F
     sites = out.write("sites", hits.site_totals(out.load(HITS, log)))
     out.write("prefixes", hits.prefix_totals(sites))
     return out.results
+
+
+def report_spikes(
+    lines: DataFrame, output: str, *, days: int = 7, least_total: int = 100, factor: float = 5.0
+) -> Results:
+    """Find the pages whose hits on one day jump far above their mean of the `days` before.
+
+    Reads archived lines with their `logged_hour`. Writes the `daily` totals of all pages, the `spikes`, and
+    the malformed and undated lines as `rejected`.
+    """
+    out = Output(lines.sparkSession, output)
+    reason = F.coalesce("reason", F.when(F.col("logged_hour").isNull(), "undated"))
+    parsed = stage(HITS.parse(lines).withColumns({"reason": reason, "line": F.when(reason.isNotNull(), F.col("line"))}))
+    rejected, records = parsed.where("reason IS NOT NULL").drop(*HITS.names), parsed.where("reason IS NULL")
+    out.write_all({"rejected": rejected, "daily": hits.daily_page_totals(records)})
+    out.write("spikes", hits.spikes(out.results["daily"], days, least_total, factor))
+    return out.results

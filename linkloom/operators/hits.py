@@ -4,10 +4,13 @@ All of them combine rows before the shuffle, so a site or prefix that holds most
 more than any other.
 """
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import prefix_of
+from linkloom.operators.joins import skew_join
 from linkloom.operators.ranking import top_per_group
 
 
@@ -33,6 +36,28 @@ def hourly_totals(records: DataFrame, late_hours: int = 3) -> DataFrame:
     )
 
 
+def daily_page_totals(records: DataFrame) -> DataFrame:
+    """(day, site, page, total) by the date of `logged_hour`."""
+    return records.groupBy(F.to_date("logged_hour").alias("day"), "site", "page").agg(F.sum("hits").alias("total"))
+
+
+def spikes(daily: DataFrame, days: int, least_total: int, factor: float) -> DataFrame:
+    """The daily totals that reach `least_total` and `factor` times their `baseline`, compared exactly.
+
+    The baseline is the page's mean over those of the `days` before on which anything was logged. A day without
+    such a day has no spikes. The windows hold one row for each day.
+    """
+    before = Window.orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    logged = daily.select("day").distinct().withColumn("n_days", F.count("*").over(before)).where("n_days > 0")
+    earlier = F.nvl(F.sum("total").over(before.partitionBy("site", "page")), F.lit(0))
+    compared = skew_join(daily.withColumn("earlier", earlier).where(F.col("total") >= least_total), logged, "day")
+
+    total, earlier = (F.col(name).cast("decimal(19, 0)") for name in ("total", "earlier"))
+    times, per = Fraction(str(factor)).as_integer_ratio()
+    jumps = compared.where(total * F.col("n_days") * per >= earlier * times)
+    return jumps.selectExpr("day", "site", "page", "total", "earlier / n_days AS baseline")
+
+
 def top_pages(records: DataFrame, k: int = 10) -> DataFrame:
     """Each prefix's `k` pages with the most hits, next to the hits of the whole prefix."""
     pages = records.groupBy(prefix_of("site").alias("prefix"), "page").agg(F.sum("hits").alias("total"))

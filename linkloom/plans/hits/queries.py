@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import field_at
-from linkloom.jobs.hit_log import roll_up_hits
+from linkloom.jobs.hit_log import report_spikes, roll_up_hits
 from linkloom.jobs.loads import load_hits
 from linkloom.operators import hits
 from linkloom.operators.summaries import stack
@@ -24,6 +24,11 @@ def hit_log_rollup(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def page_spike_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The pages with at least 100 hits on a day, and five times their mean of the week before."""
+    return report_spikes(read_table(spark, tables, "hit_lines"), new_folder(spark, "report").path)["spikes"]
+
+
 def hit_records_load(spark: SparkSession, tables: str) -> DataFrame:
     """Load the log into a typed table kept by day, and read it back."""
     return load_hits(read_table(spark, tables, "hit_lines"), new_folder(spark, "store").path)
