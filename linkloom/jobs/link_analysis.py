@@ -37,16 +37,17 @@ def analyze_links(
 
     def rank_sections() -> list[DataFrame]:
         with PageRank(edges) as pagerank:
-            history = RankHistory(pagerank, progress or scratch.new_folder(spark, "ranks").path)
-            updates = history.settle()
-            early_ranks, late_ranks, settled = map(history.after, (early, late, updates))
+            history = RankHistory(pagerank, progress, keep=(early, late))
+            updates = history.settle(min_updates=1)
+            settled = scratch.stage(_section("converged", history.after(updates), "rank", short_list))
+            early_ranks, late_ranks = map(history.after, (early, late))
         out.write("summary", figures(spark, n_nodes=history.n_nodes, updates=updates))
         return [
             _section(f"rank{early}", early_ranks, "rank", long_list),
             _section(f"rank{late}", late_ranks, "rank", long_list),
             _section("drift", rank_drift(early_ranks, late_ranks), "drift", long_list),
             _section("last_ids", early_ranks, "rank", long_list, order=[F.desc("node")]),
-            _section("converged", settled, "rank", short_list),
+            settled,
         ]
 
     def hub_sections() -> list[DataFrame]:

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph.edges import reverse
+from linkloom.operators.graph.components import relabel
+from linkloom.operators.graph.edges import nodes, reverse
 from linkloom.operators.graph.index import EdgeIndex
 from linkloom.scratch import Staged, stage
 
-# A node's score is this function of its sum x, over the Euclidean length of all the sums.
-SCALINGS = {"sqrt_ratio": "sqrt(x)", "l2": "x"}
+# A node's score is its sum x to this power, over the Euclidean length of all the sums.
+SCALINGS = {"sqrt_ratio": 0.5, "l2": 1.0}
+
+HALF_STEPS_PER_SAVE = 5
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10, scaling: str = "sqrt_ratio") -> DataFrame:
@@ -16,23 +19,39 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10, scaling: str =
 
     'l2' is the usual `x / sqrt(sum(x^2))`. 'sqrt_ratio' is `sqrt(x / sum(x^2))`, which narrows the
     lead of the densest community and can change the order.
+
+    Scaling multiplies all scores by one factor, so several half-steps run unscaled between two writes. The
+    sums of squares that decide the factor travel along the edges, and are added up with the write.
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
-    shaped, length = F.expr(SCALINGS[scaling]), F.expr("sqrt(sum(x * x))")
-
-    def sums(index: EdgeIndex, scores: DataFrame) -> DataFrame:
-        return index.send(scores).groupBy(F.expr("dst AS node")).agg(F.expr("sum(score) AS x"))
-
-    def scaled(state: Staged, name: str = "score") -> DataFrame:
-        return state.rows.select("node", (shaped / state.measured["length"]).alias(name))
-
+    power = SCALINGS[scaling]
     edges = stage(edges)
-    start = edges.selectExpr("src AS node", "1D AS score").distinct()
+    numbers = stage(nodes(edges).withColumn("number", F.monotonically_increasing_id()))
+    edges = stage(relabel(edges, numbers))
+
+    def advance(scores: DataFrame, indexes: list[EdgeIndex]) -> tuple[DataFrame, Staged]:
+        squares: list[str] = []
+        for index in indexes:
+            # A node has as many edges to send along as it has just heard from.
+            passed_on = [f"sum({name}) / count(*) AS {name}" for name in squares]
+            squares.append(f"squares{len(squares)}")
+            own = f"pow(sum(score), {power}D) AS score", f"pow(sum(score), 2) / count(*) AS {squares[-1]}"
+            heard = index.send(scores).groupBy(F.expr("dst AS node"))
+            scores = heard.agg(*map(F.expr, [*own, *passed_on, "count(*) AS degree"]))
+        saved, factor = Staged(scores, **{name: F.expr(f"sum({name} * degree)") for name in squares}), 1.0
+        for name in squares:
+            factor = factor ** (power - 1) / (saved.measured[name] or 1.0) ** 0.5
+        return saved.rows.select("node", (F.col("score") * factor).alias("score")), saved
+
+    authorities, earlier = edges.selectExpr("src AS node", "1D AS score").distinct(), None
     with EdgeIndex(edges) as forward, EdgeIndex(reverse(edges)) as backward:
-        authorities = Staged(sums(forward, start), length=length)
-        hubs = Staged(sums(backward, scaled(authorities)), length=length)
-        for _ in range(iterations - 1):
-            authorities = authorities.replaced_by(sums(forward, scaled(hubs)), length=length)
-            hubs = hubs.replaced_by(sums(backward, scaled(authorities)), length=length)
-    return scaled(hubs, "hub").join(scaled(authorities, "authority"), "node", "full")
+        steps = ([forward, backward] * iterations)[:-1]
+        for done in range(0, len(steps), HALF_STEPS_PER_SAVE):
+            authorities, saved = advance(authorities, steps[done : done + HALF_STEPS_PER_SAVE])
+            if earlier:
+                earlier.folder.remove()
+            earlier = saved
+        hubs, _ = advance(authorities, [backward])
+    scored = numbers.join(hubs.toDF("number", "hub"), "number", "left")
+    return scored.join(authorities.toDF("number", "authority"), "number", "left").drop("number")

@@ -1,5 +1,7 @@
 """PageRank (Brin and Page, 1998). Ranks are not normalised, and rank that reaches a dead end is lost."""
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -88,30 +90,34 @@ class RankHistory:
     """The ranks after each update, saved under `path` so that a stopped run goes on where it was.
 
     Histories are filed by a checksum of the graph: a changed graph never resumes an old one's ranks.
+    Without a path, scratch holds only the last two updates and those to `keep`.
     """
 
-    def __init__(self, pagerank: PageRank, path: str):
+    def __init__(self, pagerank: PageRank, path: str | None = None, keep: Container[int] = ()):
         shares = pagerank.shares
         edge_hash = F.xxhash64("src", "dst", "share", F.lit(pagerank.damping), "end")
         ends = shares.select("*", F.posexplode(F.array("src", "dst")).alias("end", "node"))
         self.n_nodes, checksum = ends.agg(F.count_distinct("node"), F.hex(F.bit_xor(edge_hash))).first()
-        self._pagerank = pagerank
-        self._table = CommitTable(shares.sparkSession, f"{path}/graph-{checksum}", pagerank.start().schema)
-        self._n_saved = self._table.next_number()
+        self._pagerank, self._keep = pagerank, keep
+        self._table = path and CommitTable(shares.sparkSession, f"{path}/graph-{checksum}", pagerank.start().schema)
+        self._n_saved = self._table.next_number() if self._table else 0
+        self._staged: dict[int, Staged] = {}
         self._totals: dict[int, float | None] = {}
 
     def after(self, updates: int) -> DataFrame:
         """The ranks after so many updates, computing only those that are not saved yet."""
         self._save_through(updates)
-        return self._table.read(as_of=updates)
+        return self._table.read(as_of=updates) if self._table else self._staged[updates].rows
 
-    def settle(self, tolerance: float = 1e-3, max_updates: int = 100, node_by_node: bool = False) -> int:
+    def settle(
+        self, tolerance: float = 1e-3, max_updates: int = 100, node_by_node: bool = False, min_updates: int = 0
+    ) -> int:
         """Update until the ranks move by at most `tolerance` per node, and return how often.
 
         By default it is the total rank that must stop moving, so gains and losses cancel. With
         `node_by_node` the changes of all nodes are added up without their signs.
         """
-        for updates in range(max_updates):
+        for updates in range(min_updates, max_updates):
             if node_by_node and updates:
                 signed = self.after(updates).union(self.after(updates - 1).select("node", -F.col("rank")))
                 moved = signed.groupBy("node").agg(F.sum("rank").alias("net")).agg(F.sum(F.abs("net"))).first()[0]
@@ -123,9 +129,14 @@ class RankHistory:
 
     def _save_through(self, updates: int) -> None:
         while (number := self._n_saved) <= updates:
-            ranks = self._pagerank.update(self._table.read()) if number else self._pagerank.start()
-            observed = Observation()
-            self._table.commit(ranks.observe(observed, F.sum("rank").alias("total")), snapshot=True)
+            ranks = self._pagerank.update(self.after(number - 1)) if number else self._pagerank.start()
+            ranks = ranks.observe(observed := Observation(), F.sum("rank").alias("total"))
+            if self._table:
+                self._table.commit(ranks, snapshot=True)
+            else:
+                self._staged[number] = Staged(ranks)
+                if number >= 2 and number - 2 not in self._keep:
+                    self._staged.pop(number - 2).folder.remove()
             self._totals[number], self._n_saved = observed.get["total"], number + 1
 
     def _total(self, updates: int) -> float:

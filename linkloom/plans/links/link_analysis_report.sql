@@ -1,4 +1,4 @@
--- uses: delivered_edges AS edges, ranks, settled_ranks, hub_scores
+-- uses: delivered_edges AS edges, ranks, one_update AS required, settled_ranks, hub_scores
 SELECT section,
        (row_number() OVER (
            PARTITION BY section ORDER BY if(section = 'last_ids', node, '') DESC, round(score, 9) DESC, node

@@ -1,2 +1,2 @@
--- uses: stored_edges AS edges, ranks, settled_ranks
+-- uses: stored_edges AS edges, ranks, no_update AS required, settled_ranks
 SELECT * FROM settled_ranks

@@ -1,0 +1 @@
+SELECT 0 AS updates

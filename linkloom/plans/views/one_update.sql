@@ -1,0 +1 @@
+SELECT 1 AS updates

@@ -7,4 +7,7 @@ moves AS (SELECT updates, abs(total - lag(total, 1, 0) OVER (ORDER BY updates))
 nodes AS (SELECT src FROM edges UNION SELECT dst FROM edges)
 SELECT node, rank, updates
 FROM ranks
-WHERE updates = (SELECT coalesce(min(updates), 100) FROM moves WHERE moved <= 0.001 * (SELECT count(*) FROM nodes))
+WHERE updates = (
+    SELECT coalesce(min(updates), 100) FROM moves
+    WHERE moved <= 0.001 * (SELECT count(*) FROM nodes) AND updates >= (SELECT updates FROM required)
+)

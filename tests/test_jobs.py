@@ -11,6 +11,9 @@ from linkloom.jobs.link_analysis import analyze_links
 from linkloom.jobs.people_sql import query_people
 from linkloom.jobs.social_graph import describe_social_graph
 from linkloom.jobs.topic_reports import find_similar_topics, trace_topic_lineages, write_catalog
+from linkloom.plans.social.queries import adults_sql_report
+from linkloom.sources.archive import restore_text
+from linkloom.sources.feeds import HITS
 from linkloom.sources.formats import MalformedLine
 from linkloom.sources.tables import read_table
 from tests.support import archived, assert_rows, data_folder, rows_of, text_file, weight_line
@@ -85,6 +88,25 @@ def test_link_report_tells_its_nodes_and_updates(spark, tmp_path, output):
     assert_rows(results["report"].drop("position"), expected, tolerance=1e-6)
 
 
+def test_link_report_makes_an_update_even_if_the_start_is_near_zero(spark, tmp_path, output):
+    results = analyze_links(spark, text_file(tmp_path / "edges", [f"a,{at}" for at in range(1500)]), output)
+    assert_rows(results["summary"], [(1501, 3)])
+
+
+def test_the_sql_query_leaves_a_view_of_the_caller_alone(spark):
+    spark.range(1).createTempView("people")
+    try:
+        assert not adults_sql_report(spark, data_folder("sf0.001")).isEmpty()
+        assert spark.table("people").columns == ["id"]
+    finally:
+        spark.catalog.dropTempView("people")
+
+
+def test_a_byte_order_mark_in_an_archived_line_is_data(spark, output):
+    log = restore_text(archived(spark, "hit_lines", [(None, "\ufeffen a 1")] * 5), HITS)
+    assert_rows(roll_up_hits(spark, log, output)["sites"].select("site", "total"), [("\ufeffen", 5)])
+
+
 def test_social_report_for_another_name_and_relation(spark, tmp_path, output):
     persons = text_file(tmp_path / "persons", ["1,Kim,A,20", "2,Lee,B,31", "3,Kim,C,40", "4,Max,D,25", "5,Noa,E,50"])
     lines = ["1,2,friend,3", "1,2,friend,3", "1,3,friend,1", "4,1,colleague,2", "2,3,friend,5", "4,4,family,1"]
