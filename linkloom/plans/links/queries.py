@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from linkloom.functions.numbers import zero_below
 from linkloom.jobs.link_analysis import analyze_links, refresh_ranks, settle_ranks
 from linkloom.operators.graph import structure
+from linkloom.operators.graph.betweenness import estimate_betweenness
 from linkloom.operators.graph.components import connected_components
+from linkloom.operators.graph.cores import core_numbers
 from linkloom.operators.graph.edges import distinct_edges, nodes
 from linkloom.operators.graph.hubs import hubs_and_authorities
 from linkloom.operators.graph.pagerank import PageRank, rank_drift
@@ -112,5 +114,15 @@ def three_hop_reach_estimate(spark: SparkSession, tables: str) -> DataFrame:
     return estimate_reach(_edges(spark, tables), hops=3)
 
 
+def link_core_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """Every node's core number, which tells the dense middle of the graph from its fringe."""
+    return core_numbers(read_table(spark, tables, "links"))
+
+
+def link_betweenness_estimate(spark: SparkSession, tables: str) -> DataFrame:
+    """About what share of all shortest paths runs through each node, to find the graph's brokers."""
+    return estimate_betweenness(_edges(spark, tables))
+
+
 def _edges(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_edges(read_table(spark, tables, "links"))

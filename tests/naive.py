@@ -4,6 +4,8 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 
+import numpy as np
+
 Vector = dict[str, float]
 
 
@@ -69,3 +71,38 @@ def best(scored: Iterable[tuple], k: int) -> list[tuple]:
         if taken[a] <= k:
             kept.append((a, b, score, taken[a]))
     return kept
+
+
+def core_numbers(edges: Iterable[tuple]) -> list[tuple]:
+    """(node, degree, core), by peeling off a node of least degree at a time."""
+    around = defaultdict(set)
+    for src, dst in edges:
+        if src != dst:
+            around[src].add(dst)
+            around[dst].add(src)
+    left, core, found = set(around), 0, []
+    while left:
+        node = min(left, key=lambda node: len(around[node] & left))
+        core = max(core, len(around[node] & left))
+        found.append((node, len(around[node]), core))
+        left.remove(node)
+    return found
+
+
+def betweenness(edges: list[tuple]) -> dict:
+    """By the definition, from the matrices of the distances and the numbers of shortest paths."""
+    names, ends = np.unique(edges, return_inverse=True)
+    n = len(names)
+    linked, paths, newest = np.zeros((n, n)), np.eye(n), np.eye(n)
+    linked[tuple(ends.T)] = 1
+    hops = np.where(paths, 0, np.nan).astype(np.float32)
+    while (newest := newest @ linked * (paths == 0)).any():
+        paths += newest
+        hops[newest > 0] = np.nanmax(hops) + 1
+    np.fill_diagonal(hops, np.nan)
+
+    def share(middle: int) -> float:
+        start, end = np.nonzero(hops[:, [middle]] + hops[middle] == hops)
+        return float(np.sum(paths[start, middle] * paths[middle, end] / paths[start, end])) / (n - 1) / (n - 2)
+
+    return dict(zip(names.tolist(), map(share, range(n)), strict=True))

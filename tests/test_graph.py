@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from linkloom.jobs.link_analysis import settle_ranks
 from linkloom.operators.graph import edges as edge_tables
-from linkloom.operators.graph import index
+from linkloom.operators.graph import cores, index
+from linkloom.operators.graph.betweenness import estimate_betweenness
 from linkloom.operators.graph.components import connected_components
 from linkloom.operators.graph.hubs import hubs_and_authorities
 from linkloom.operators.graph.pagerank import PageRank, RankHistory
@@ -161,3 +162,19 @@ def test_subtracting_a_much_repeated_edge(spark, monkeypatch):
     edges = graph(spark, [(1, 2)] * 11 + [(2, 1)] * 8 + [(3, 3)])
     removed = graph(spark, [(1, 2), (3, 3), (3, 3), (4, 5)])
     assert_rows(edge_tables.subtract(edges, removed), edges.exceptAll(removed))
+
+
+def test_core_numbers_take_few_steps_on_a_long_chain(spark, monkeypatch):
+    steps, step = [], cores._h_indexes
+    monkeypatch.setattr(cores, "STEPS_PER_COLLAPSE", 4)
+    monkeypatch.setattr(cores, "_h_indexes", lambda *arguments: steps.append(1) or step(*arguments))
+    edges = tangle(6) + [(node, node + 1) for node in range(1000, 1300)] + [(a, b) for a in range(6) for b in range(6)]
+    assert_rows(cores.core_numbers(graph(spark, edges)), naive.core_numbers(edges))
+    assert len(steps) < 12
+
+
+def test_betweenness_is_exact_from_all_sources(spark):
+    rng = random.Random(7)
+    edges = sorted({(rng.randrange(40), rng.randrange(44)) for _ in range(200)})
+    exact = naive.betweenness(edges)
+    assert_rows(estimate_betweenness(graph(spark, edges)), exact.items())
