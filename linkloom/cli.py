@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom import scratch
 from linkloom.jobs import (
+    fact_quality,
     hit_log,
     knowledge_graph,
     link_analysis,
@@ -37,9 +38,13 @@ def run_query(spark: SparkSession, name: str, tables: str, output: str) -> DataF
 JOBS = {
     "query": run_query,
     "roll-up-hits": hit_log.roll_up_hits,
+    "report-spikes": hit_log.report_spikes,
     "query-people": people_sql.query_people,
     "answer-patterns": knowledge_graph.answer_patterns,
     "encode-facts": knowledge_graph.encode_facts,
+    "check-constraints": fact_quality.check_constraints,
+    "infer-facts": fact_quality.infer_facts,
+    "clean-facts": fact_quality.clean_facts,
     "analyze-links": link_analysis.analyze_links,
     "settle-ranks": link_analysis.settle_ranks,
     "refresh-ranks": link_analysis.refresh_ranks,
@@ -47,6 +52,7 @@ JOBS = {
     "find-similar-topics": topic_reports.find_similar_topics,
     "trace-topic-lineages": topic_reports.trace_topic_lineages,
     "write-catalog": topic_reports.write_catalog,
+    "report-coherence": topic_reports.report_coherence,
     "load-hits": loads.load_hits,
     "merge-facts": loads.merge_facts,
     "upsert-persons": loads.upsert_persons,
