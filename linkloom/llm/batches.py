@@ -20,6 +20,7 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 1 << 19
 
 _BLOCK_ENTRIES = 1 << 13
+_FAN_IN = 256
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
@@ -58,7 +59,8 @@ def text_results(column: str, function: Callable[[Texts], list[pa.Array]], schem
 def sum_over_tasks(rows: DataFrame, function: Callable[[Batches], np.ndarray], size: int, dtype: type) -> np.ndarray:
     """The sum of the arrays, all of one fixed `size`, that `function` makes from each partition.
 
-    Executors add them up block by block, so the caller receives one array however many tasks there are.
+    Executors add them up block by block, in two levels on a large cluster, so the caller receives one array
+    however many tasks there are.
     """
     schema = "block int, entries binary"
 
@@ -83,8 +85,11 @@ def sum_over_tasks(rows: DataFrame, function: Callable[[Batches], np.ndarray], s
         yield from encoded(totals)
 
     total = np.zeros(size, dtype)
-    added = rows.mapInArrow(cut, schema).repartition("block").mapInArrow(add, schema)
-    for start, block in decoded(added.toArrow().to_batches()):
+    parts = rows.mapInArrow(cut, schema)
+    if (groups := shuffle_partitions(rows.sparkSession) // _FAN_IN) > 1:
+        parts = parts.withColumn("group", F.spark_partition_id() % groups)
+        parts = parts.repartition("block", "group").mapInArrow(add, schema)
+    for start, block in decoded(parts.repartition("block").mapInArrow(add, schema).toArrow().to_batches()):
         total[start : start + len(block)] = block
     return total
 
