@@ -32,9 +32,10 @@ _ENDED_BY = {
 
 # Words by which class names, ids and ARIA roles commonly mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply respond share sidebar signup social sponsor "
+    "sponsored subscribe widget".split()
 )
 # Class names that begin like this describe a layout or a subject, not the element that carries them.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
@@ -59,8 +60,10 @@ class TagPath:
 
     def child(self, tag: str, attributes: str) -> "TagPath":
         """The path one element further. `furniture` counts the steps marked as menus, adverts and the like."""
-        classes, marked = _describe(attributes) if attributes else ("", False)
-        marked = marked or tag in _FURNITURE or (tag == "header" and not self.article)
+        classes, words, hidden = _describe(attributes) if attributes else ("", (), False)
+        # An article's own header holds its title, and an article inside another is a comment on it.
+        misplaced = tag == "article" if self.article else "header" in (tag, *words)
+        marked = hidden or misplaced or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
         step = tag, classes, marked
         if step not in self.children:
             path = self.children[step] = TagPath(tag, self, self.depth + 1, self.furniture + marked, self.article)
@@ -129,10 +132,10 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield text + html[position:], False, "", ""
 
 
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's classes without their numbers, and whether it is hidden or named as page furniture."""
+def _describe(attributes: str) -> tuple[str, list[str], bool]:
+    """An element's classes without their numbers, the words that name it, and whether it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
     words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(_DESCRIPTIVE)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return re.sub(r"\d+", "", values.get("class", "")), hidden or not _FURNITURE_WORDS.isdisjoint(words)
+    return re.sub(r"\d+", "", values.get("class", "")), words, hidden

@@ -27,6 +27,9 @@ _KERNEL = {offset: math.exp(-((offset / 3) ** 2) / 2) for offset in (-4, -3, -2,
 _FURNITURE_DISCOUNT = 1e-6
 _DISTANCE_DISCOUNT = 0.3
 
+# The factor for a path in an `article` element or beside the page's first top-level heading.
+_ARTICLE_FAVOUR = 10
+
 _DEEPEST_KIN = 16
 
 
@@ -48,7 +51,8 @@ def main_text(html: str, threshold: float) -> str:
     on_path = defaultdict(list)
     for block in blocks:
         on_path[block.path].append(block)
-    scores = {path: _fused_ratios(own) * _FURNITURE_DISCOUNT**path.furniture for path, own in on_path.items()}
+    title = next((path for path in on_path if path.tag == "h1" and not path.furniture), None)
+    scores = {path: _fused_ratios(own) * _prior(path, title) for path, own in on_path.items()}
 
     best = max(scores, key=scores.get, default=None)
     # Some pages wrap everything in a form or in a class that names the sidebar. Lone furniture is no article.
@@ -69,6 +73,12 @@ def _fused_ratios(blocks: list[Block]) -> float:
     return math.sqrt(plain / len(blocks) * (1 + marks / len(blocks)) * plain)
 
 
+def _prior(path: TagPath, title: TagPath | None) -> float:
+    """What the names on a path say, since a notice or a comment can be longer than a short article."""
+    is_favoured = path.article or (title and _is_kin(title, path))
+    return _FURNITURE_DISCOUNT**path.furniture * (_ARTICLE_FAVOUR if is_favoured else 1)
+
+
 def _smooth(paths: list[TagPath], scores: dict[TagPath, float], best: TagPath) -> dict[TagPath, float]:
     """Lower the paths away from the best, then raise each to the most that a nearby block of its kin lends it.
 

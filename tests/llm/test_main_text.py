@@ -27,8 +27,10 @@ MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All the news, views, and
         f"<form><table><tr><td class=l>{MENU}<td class=r title='a > b'>Flood<br>{FIRST}<br><br>{SECOND}</table></form>",
         f"""<header><h1>Gazette</h1></header><article><header><h1>Flood</h1></header>
         <div><p>{FIRST}</p><div class="cookie-notice">{OTHER}</div><p>{SECOND}</p></div></article>""",
+        f"""<div class=a><h1>Flood</h1><p>{FIRST}<p>{SECOND}</div>
+        <div class=b>{f"<div class=c><p>{FIRST} {OTHER}</p></div>" * 5}</div>""",
     ],
-    ids=["semantic", "meaningless classes", "long comments", "table in a form", "heading in a header"],
+    ids=["semantic", "meaningless classes", "long comments", "table in a form", "own header", "unnamed comments"],
 )
 def test_only_the_article_is_kept(page):
     assert main_text(page, 0.2) == f"Flood\n{FIRST}\n{SECOND}"
