@@ -5,10 +5,12 @@ import zlib
 from hashlib import sha256
 from html import unescape
 
+import duckdb
 import pytest
 
 import corpus_pipeline
 from linkloom.llm import queries
+from linkloom.plans.catalog import equivalent_sql
 from linkloom.scratch import stage
 from tests.llm import brute_force
 from tests.llm.corpora import assert_untouched, documents, odd_documents
@@ -52,7 +54,13 @@ def test_benchmark_contamination(spark, folder, table, rows):
         (doc_id, n_words, len(hit), len(items), sha256(",".join(items).encode()).hexdigest(), verdict)
         for doc_id, n_words, hit, items, verdict in brute_force.contamination(rows, rows_of(table("benchmark")))
     ]
-    assert_rows(queries.benchmark_contamination(spark, folder), expected)
+    result = rows_of(queries.benchmark_contamination(spark, folder))
+    assert_rows(result, expected)
+
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        assert_rows(result, connection.sql(equivalent_sql(queries.benchmark_contamination)).fetchall())
 
 
 def test_mixture_rates(spark, folder, table):
