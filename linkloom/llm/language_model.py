@@ -53,7 +53,8 @@ def train_language_model(
 
     The pass is cut into `merges` parts. In each, every task descends on its own texts from the shared weights,
     and the changes are averaged by tokens (McDonald, Hall and Mann, 2010). Small tasks are combined until they
-    have about `task_tokens`. Without documents, every token is unknown and has probability 1.
+    have about `task_tokens`, or down to an eighth of that if cores would idle.
+    Without documents, every token is unknown and has probability 1.
     """
     docs = docs.select("text")
     vocabulary = _count_tokens(docs)
@@ -61,13 +62,14 @@ def train_language_model(
     common = _commonest(vocabulary, max(common_words, _CELL_WORDS))
     edges = cut_into_cells(Texts.of(common["token"].combine_chunks()), common["count"].to_numpy())
     weights = np.zeros((CLASSES + CELLS_PER_CLASS, 1 << feature_bits), np.float32)
+    full_tasks = n_tokens / merges / task_tokens
+    tasks = math.ceil(max(full_tasks, min(8 * full_tasks, docs.sparkSession.sparkContext.defaultParallelism)))
 
     with workspace(docs.sparkSession):
         context = MaxEnt(edges, _cell_masses(vocabulary, edges), weights)
         for part in range(merges if n_tokens else 0):
             texts = docs.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == part)
-            texts = texts.coalesce(math.ceil(n_tokens / merges / task_tokens))
-            context = _descend(texts, context, rate / (part + 1))
+            context = _descend(texts.coalesce(tasks), context, rate / (part + 1))
     return LanguageModel(vocabulary, n_tokens, n_distinct, common[:common_words], context)
 
 
@@ -152,7 +154,8 @@ def _descend(texts: DataFrame, start: MaxEnt, rate: float) -> MaxEnt:
 
     def change(batches: Batches) -> np.ndarray:
         """The change of the weights times the number of tokens, followed by that number."""
-        own, n_tokens = replace(shared.value, weights=shared.value.weights.copy()), 0
+        # A plain copy would keep the unpickled dtype object, with which `np.add.at` is ten times slower.
+        own, n_tokens = replace(shared.value, weights=shared.value.weights.astype(np.float32)), 0
         seen = np.full((2, own.weights.shape[1]), _PRIOR_UPDATES, np.float32)
         for _, some in text_slices(batches):
             tokens = tokens_of(some)
