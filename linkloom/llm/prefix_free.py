@@ -8,6 +8,7 @@ and once for each phrase of the parse; the order of all suffixes is a sort of in
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -16,8 +17,7 @@ from linkloom.llm.arrays import bounds_of, owners, ranges, run_bounds
 from linkloom.llm.texts import Texts, rolling_hashes
 
 
-@dataclass(frozen=True)
-class Phrases:
+class Phrases(NamedTuple):
     """Phrases of a batch: the `texts` that they are in, and the places of their closing `triggers`.
 
     `data[starts[k]:ends[k]]` is the context of one: the bytes of all the suffixes, cut to the depth of the

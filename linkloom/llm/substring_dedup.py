@@ -1,8 +1,10 @@
 """Removing long strings that an earlier document has too (Lee et al., 2022), by a distributed suffix sort.
 
-The corpus is parsed as `prefix_free` describes. A trigger that only one document has cannot lie in a repeat, so
-a first shuffle of trigger hashes sets most phrases aside. The others are grouped by trigger, and the suffixes
-of each group are sorted. In a run of suffixes that tie, those outside the run's first document are repeats.
+The corpus is parsed as `prefix_free` describes, and a first shuffle of hashes builds the dictionary. Each
+different phrase, with the bytes that follow it, is entered for its first document; later copies tie with it in
+every suffix. An entry whose trigger no other document has entered ties with nothing. The contested entries
+that remain are fetched and grouped by trigger, and the suffixes of each group are sorted. In a run of suffixes
+that tie, those outside the run's first document are repeats.
 """
 
 import math
@@ -14,31 +16,39 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import binaries, bounds_of, lists, mix, portions, ranges, records_of, run_bounds
+from linkloom.llm.arrays import binaries, bounds_of, lists, mix, ranges, records_of, run_bounds, sums
 from linkloom.llm.batches import SLICE_BYTES, Batches, map_buckets, map_groups, text_slices
-from linkloom.llm.columns import ADDRESS, address, attach, once
+from linkloom.llm.columns import ADDRESS, address, attach, once, sieve
 from linkloom.llm.prefix_free import Parsing
 from linkloom.llm.staging import distilled
-from linkloom.llm.texts import Texts, hash_spans
+from linkloom.llm.texts import Texts, hash_spans, leading_bytes
 from linkloom.operators.joins import skew_join
-from linkloom.scratch import Staged, stage
+from linkloom.operators.summaries import stack
+from linkloom.scratch import Staged, read_together, stage
+
+# A phrase of the parse: 48 bits of its trigger's hash (`key` and `check`), its context's hash, and its place.
+_SIGHTING = np.dtype(
+    [("key", "u4"), ("check", "u2"), ("context", "u8"), ("state", "u1")]
+    + [("doc", "i8"), ("version", "i4"), ("start", "i4"), ("length", "i4")]
+)
+_ALONE, _CONTESTED, _COPY = range(3)
 
-_SIGHTING = np.dtype([("key", "u4"), ("check", "u2"), ("is_shared", "?"), ("doc", "i8"), ("place", "i4")])
 _SPAN = np.dtype([("doc", "i8"), ("version", "i4"), ("start", "i4"), ("end", "i4")])
 
 # A phrase with its context, grouped by `key`; or, without a context, a span to remove.
 _PHRASE = "doc long, version int, start int, end int, key long, lead int, context binary"
 
-_BUCKET_RECORDS = 1 << 19
+_BUCKET_RECORDS = 1 << 17
 
 
-def dedup_substrings(docs: DataFrame, length: int = 50, group_rows: int = 10_000) -> DataFrame:
+def dedup_substrings(docs: DataFrame, length: int = 50, group_rows: int = 10_000, waves: int = 2) -> DataFrame:
     """Remove each byte covered by a string of `length` bytes that is also in a document of smaller id.
 
     Adds `removed`, the maximal runs of such bytes as (start, end), and `kept`, the other bytes of the UTF-8 text.
     That is binary, because a run may end inside a character. Strings are judged on the input, not on what is
     left. Repeats inside one document stay, and rows with the same id do not affect each other.
-    A trigger with more than `group_rows` phrases is sorted in parts.
+    A trigger with more than `group_rows` phrases is sorted in parts. The dictionary is built in `waves`, each
+    of which scans the corpus and needs that much less disk.
     """
 
     def cut(found: Column) -> dict[str, Column]:
@@ -51,12 +61,17 @@ def dedup_substrings(docs: DataFrame, length: int = 50, group_rows: int = 10_000
 
         return {"removed": removed, "kept": F.array_join(once(F.col("text").cast("binary"), gaps), "").cast("binary")}
 
-    return attach(docs, _repeated_spans(docs.select(*address(), "text"), Parsing(length), group_rows), cut)
+    return attach(docs, _repeated_spans(docs.select(*address(), "text"), Parsing(length), group_rows, waves), cut)
 
 
 @distilled
-def _repeated_spans(docs: DataFrame, parsing: Parsing, group_rows: int) -> DataFrame:
-    phrases = Staged(_shared_phrases(docs, parsing))
+def _repeated_spans(docs: DataFrame, parsing: Parsing, group_rows: int, waves: int) -> DataFrame:
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    buckets = math.ceil(size * 4 / parsing.depth / waves / _BUCKET_RECORDS)
+    entered = [Staged(_enter_phrases(docs, parsing, buckets, wave, waves)) for wave in range(waves)]
+    copies, contested = (read_together(entered).where(F.col("state") == state) for state in (_COPY, _CONTESTED))
+
+    phrases = Staged(_fetch_phrases(docs, contested, parsing))
     crowded = phrases.rows.groupBy("key").agg(F.ceil(F.count("*") / group_rows).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("doc", "start"), "parts")
     grouped = skew_join(phrases.rows, stage(crowded), "key", "left").withColumn("key", F.xxhash64("key", part))
@@ -68,78 +83,77 @@ def _repeated_spans(docs: DataFrame, parsing: Parsing, group_rows: int) -> DataF
     # What a part finds to be a repeat is one. The suffixes that come first in their parts meet in a second sort.
     first = phrases.replaced_by(sort(grouped, F.col("parts").isNotNull()))
     second = stage(sort(first.rows.where("context IS NOT NULL").distinct(), F.lit(False)))
-    return _merge_spans(first.rows.where("context IS NULL").union(second), first.count)
+    spans = stack([copies, first.rows.where("context IS NULL"), second])
+    return _merge_spans(spans, sum(staged.count for staged in (*entered, first)))
 
 
-def _shared_phrases(docs: DataFrame, parsing: Parsing) -> DataFrame:
-    """The phrases whose triggers may be in another document too."""
-
-    def extract(batches: Batches) -> Batches:
-        for rows, texts in text_slices(batches):
-            phrases = parsing.phrases(texts)
-            firsts = np.searchsorted(phrases.texts, np.arange(len(texts) + 1))
-            text = np.repeat(np.arange(len(texts)), rows["spans"].value_lengths().to_numpy())
-            # Another text under the same id may have more phrases.
-            low, high = (np.minimum(firsts[text] + ends.to_numpy(), firsts[text + 1]) for ends in rows["spans"].flatten().flatten())
-            wanted = ranges(low, high - low)
-            triggers, starts = phrases.triggers[wanted], phrases.starts[wanted]
-            keys = hash_spans(texts.data, triggers, triggers + parsing.width)
-            holders, origins = rows.select(ADDRESS).take(phrases.texts[wanted]), texts.bounds[phrases.texts[wanted]]
-            contexts = _cut_out(texts.data, starts, phrases.ends[wanted] - starts)
-            yield _rows(holders, starts - origins, phrases.ends[wanted] - origins, keys, triggers - starts, contexts)
-
-    return docs.join(_shared_triggers(docs, parsing).drop("version"), "doc").mapInArrow(extract, _PHRASE)
-
-
-@distilled
-def _shared_triggers(docs: DataFrame, parsing: Parsing) -> DataFrame:
-    """By document: `spans` of the serial numbers of those phrases. A collision of hashes only adds one."""
+def _enter_phrases(docs: DataFrame, parsing: Parsing, buckets: int, wave: int, waves: int) -> DataFrame:
+    """(doc, version, start, end, state) of the copies and the contested entries, for one wave of the triggers."""
 
     def sight(batches: Batches) -> Iterator[np.ndarray]:
-        for rows, texts in text_slices(batches, 16 * SLICE_BYTES):
-            ids, parts = rows["doc"].to_numpy(), portions(texts.bounds, SLICE_BYTES)
-            sightings = np.concatenate([_sightings(ids[part], texts[part], parsing) for part in parts])
-            yield _spread_shared(sightings)
+        for rows, _ in text_slices(batches, 16 * SLICE_BYTES):
+            sightings = np.concatenate([_sightings(*part, parsing, wave, waves) for part in text_slices([rows])])
+            # What a batch settles by itself may go to any bucket, so no trigger is hot. One witness carries the news.
+            witnesses = _judge(sightings)
+            is_settled = sightings["state"] != _ALONE
+            is_settled[witnesses] = False
+            sightings["key"][is_settled] = mix(sightings["doc"][is_settled].view(np.uint64))
+            yield sightings
 
     def report(sightings: np.ndarray) -> pa.Table:
-        shared = sightings[_mark_shared(sightings)[0]]
-        places = shared["place"].copy()
-        return pa.table([shared["doc"].copy(), np.zeros_like(places), places, places + 1], _SPAN.names)
+        _judge(sightings)
+        found = sightings[sightings["state"] != _ALONE]
+        columns = {name: found[name].copy() for name in (*ADDRESS, "start")}
+        return pa.table(columns | {"end": found["start"] + found["length"], "state": found["state"].astype(np.int8)})
 
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    buckets = math.ceil(size * 4 / parsing.depth / _BUCKET_RECORDS)
-    schema = "doc long, version int, start int, end int"
-    shared = Staged(map_buckets(docs.drop("version"), sight, _SIGHTING, buckets, report, schema))
-    return _merge_spans(shared.rows, shared.count)
+    schema = "doc long, version int, start int, end int, state byte"
+    return map_buckets(docs, sight, _SIGHTING, buckets, report, schema)
 
 
-def _sightings(ids: np.ndarray, texts: Texts, parsing: Parsing) -> np.ndarray:
+def _sightings(rows: pa.RecordBatch, texts: Texts, parsing: Parsing, wave: int, waves: int) -> np.ndarray:
     phrases = parsing.phrases(texts)
-    hashes = hash_spans(texts.data, phrases.triggers, phrases.triggers + parsing.width)
-    serials = ranges(0, np.bincount(phrases.texts))
-    return records_of(_SIGHTING, hashes, hashes >> 32, False, ids[phrases.texts], serials)
+    is_due = mix(leading_bytes(texts.data, phrases.triggers, phrases.triggers + parsing.width)) % waves == wave
+    holders, triggers, starts, ends = (field[is_due] for field in phrases)
+    keys, contexts = hash_spans(texts.data, triggers, triggers + parsing.width), hash_spans(texts.data, starts, ends)
+    place = *(rows[name].to_numpy()[holders] for name in ADDRESS), starts - texts.bounds[holders], ends - starts
+    return records_of(_SIGHTING, keys, keys >> 32, contexts, _ALONE, *place)
 
 
-def _mark_shared(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which sightings are of a trigger that two documents have, and the index of one sighting of each trigger."""
+def _judge(sightings: np.ndarray) -> np.ndarray:
+    """Set the states that these sightings prove, and return the index of an entry of each repeated trigger."""
     keys = sightings["key"].astype(np.uint64) << 16 | sightings["check"]
     order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
-    ids, counts = sightings["doc"][order], np.diff(bounds)
-    evidence = sightings["is_shared"][order] | (ids != np.repeat(ids[bounds[:-1]], counts))
-    shared = np.empty(len(sightings), bool)
-    shared[order] = np.repeat(np.diff(bounds_of(evidence)[bounds]) > 0, counts)
-    return shared, order[bounds[:-1]]
+    sizes = np.diff(run_bounds(keys[order]))
+    order = order[np.repeat(sizes > 1, sizes)]
+    order = order[np.lexsort([sightings["context"][order], keys[order]])]
+    ids, states = sightings["doc"][order], sightings["state"][order]
+
+    def is_later(bounds: np.ndarray) -> np.ndarray:
+        return ids > np.repeat(np.minimum.reduceat(ids, bounds[:-1]), np.diff(bounds))
+
+    triggers = run_bounds(keys[order])
+    is_copy = (states == _COPY) | is_later(run_bounds(keys[order], sightings["context"][order]))
+    rivals = sums((states == _CONTESTED) | (is_later(triggers) & ~is_copy), triggers, np.int64)
+    sightings["state"][order] = np.select([is_copy, np.repeat(rivals, np.diff(triggers)) > 0], [_COPY, _CONTESTED])
+    entries = order[~is_copy]
+    return entries[run_bounds(keys[entries])[:-1]]
+
 
+def _fetch_phrases(docs: DataFrame, wanted: DataFrame, parsing: Parsing) -> DataFrame:
+    """The contexts of the phrases at (doc, version, start)."""
+
+    def extract(batches: Batches) -> Batches:
+        for rows, texts in text_slices(batches):
+            phrases = parsing.phrases(texts)
+            origins = np.repeat(texts.bounds[:-1], rows["starts"].value_lengths().to_numpy())
+            chosen = np.searchsorted(phrases.starts, origins + rows["starts"].flatten().to_numpy())
+            holders, triggers, starts, ends = (field[chosen] for field in phrases)
+            keys = hash_spans(texts.data, triggers, triggers + parsing.width)
+            place = rows.select(ADDRESS).take(holders), starts - origins, ends - origins
+            yield _rows(*place, keys, triggers - starts, _cut_out(texts.data, starts, ends - starts))
 
-def _spread_shared(sightings: np.ndarray) -> np.ndarray:
-    """Of a trigger that a batch shows to be shared, one sighting carries the news. The rest may go anywhere."""
-    shared, witnesses = _mark_shared(sightings)
-    sightings["is_shared"] = shared
-    shared[witnesses] = False
-    sightings["key"][shared] = mix(sightings["doc"][shared].view(np.uint64))
-    sightings["check"][shared] = 0
-    return sightings
+    wanted = stage(wanted.groupBy(*ADDRESS).agg(F.collect_set("start").alias("starts")))
+    return sieve(docs, wanted).join(wanted, ADDRESS).mapInArrow(extract, _PHRASE)
 
 
 def _sort_groups(phrases: pa.RecordBatch, parsing: Parsing) -> Batches:
@@ -172,7 +186,8 @@ def _sort_groups(phrases: pa.RecordBatch, parsing: Parsing) -> Batches:
     at, begins = contexts.bounds[context[phrase]] + offset, starts[phrase] + offset
     keys = hash_spans(contexts.data, at, at + parsing.depth)
     strings = _cut_out(contexts.data, at, np.full(len(at), parsing.depth))
-    yield _rows(phrases.select(ADDRESS).take(phrase), begins, begins + parsing.depth, keys, leads[phrase] - offset, strings)
+    place = phrases.select(ADDRESS).take(phrase), begins, begins + parsing.depth
+    yield _rows(*place, keys, leads[phrase] - offset, strings)
 
 
 def _cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
