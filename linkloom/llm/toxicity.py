@@ -96,6 +96,7 @@ def learn_toxicity(
     negative, so harmless words never excuse a sentence, and each costs `penalty` in log-likelihood, which
     keeps most at 0. Without a toxic example, nothing is toxic.
     """
+    labels = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = _sample(docs, labels, sample_rows, sample_bytes).toArrow()
     bags = [(Sentences.of(texts), rows["toxic"].to_numpy() == 1) for rows, texts in text_slices(sample.to_batches())]
 
@@ -109,11 +110,16 @@ def learn_toxicity(
         return ToxicityModel(vocabulary, np.zeros(0), -np.inf)
     bags = [(sentences.indexed_by(vocabulary), toxic) for sentences, toxic in bags]
 
+    # The rarer label is sampled more densely. Weighing the clean examples undoes that.
+    n_clean, n_toxic = labels.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
+    toxic_examples = sum(toxic.sum() for _, toxic in bags)
+    clean_weight = n_clean / max(len(sample) - toxic_examples, 1) * toxic_examples / n_toxic
+
     # Adam with a falling rate. The 1 in its divisor lets well-attested features move first.
     parameters, momentum, variance = np.zeros((3, len(vocabulary) + 1))
-    parameters[-1] = np.log(sum(toxic.sum() for _, toxic in bags) / sum(len(found.starts) for found, _ in bags))
+    parameters[-1] = np.log(toxic_examples / sum(len(found.starts) for found, _ in bags))
     for step in range(steps):
-        gradient = sum(_gradient(sentences, toxic, parameters[:-1], parameters[-1]) for sentences, toxic in bags)
+        gradient = sum(_gradient(sentences, toxic, parameters, clean_weight) for sentences, toxic in bags)
         gradient[:-1] -= penalty
         momentum += 0.2 * (gradient - momentum)
         variance += 0.05 * (gradient**2 - variance)
@@ -157,17 +163,17 @@ def _judgement(spark: SparkSession, model: ToxicityModel) -> Column:
     return text_results("text", judge, schema)
 
 
-def _gradient(sentences: Sentences, toxic: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+def _gradient(sentences: Sentences, toxic: np.ndarray, parameters: np.ndarray, clean_weight: float) -> np.ndarray:
     """The gradient of the log-likelihood of the document labels, by the weights and then the bias."""
+    weights, bias = parameters[:-1], parameters[-1]
     hazards = sentences.hazards(weights, bias)
-    by_document = np.where(toxic, 1 / np.expm1(sums(hazards, sentences.bounds).clip(1e-12, 50)), -1)
+    by_document = np.where(toxic, 1 / np.expm1(sums(hazards, sentences.bounds).clip(1e-12, 50)), -clean_weight)
     by_sentence = -np.expm1(-hazards) * np.repeat(by_document, np.diff(sentences.bounds))
     return np.append(np.bincount(sentences.features, by_sentence[sentences.holders], len(weights)), by_sentence.sum())
 
 
 def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> DataFrame:
     """(text, toxic). Ids are drawn first and lengths next, so only the chosen texts leave their scan."""
-    labels = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     draw = F.xxhash64("doc_id")
     ids = stack(labels.where(F.col("toxic") == label).orderBy(draw).limit(rows) for label in (0, 1))
 
