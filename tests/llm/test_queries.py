@@ -114,6 +114,11 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind(spark, folder, table):
     assert_untouched(corpus_pipeline.mix_domains(spark, docs, folder))
 
 
+def test_every_stage_takes_an_empty_table(spark, folder, table):
+    for _, function in corpus_pipeline.STAGES:
+        assert function(spark, stage(table("documents").limit(0)), folder).isEmpty()
+
+
 def test_the_pipeline_ends_in_an_even_mixture(spark, folder):
     mixture = corpus_pipeline.run(spark, folder).selectExpr("lang", r"regexp_count(text, '\\S+') AS n_tokens")
     totals = [total for _, total in mixture.groupBy("lang").sum().collect()]
