@@ -2,8 +2,16 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of corpus tables that
 `linkloom.llm.queries` describes. Models are always learned from that folder's labelled documents.
+
+Every stage passes other columns on and turns an empty table into an empty one. Null and empty texts count as
+clean, and as copies of each other; having no tokens, they are never drawn into the mixture. Repeated rows
+stay until near duplicates are removed, and documents without an id give way to those with one.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +23,7 @@ from linkloom.llm.near_duplicates import drop_near_duplicates
 from linkloom.llm.queries import domain_classifier, read_corpus_table, toxicity_model
 from linkloom.llm.staging import workspace
 from linkloom.llm.toxicity import drop_toxic
+from linkloom.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mixture")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
