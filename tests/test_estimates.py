@@ -78,3 +78,10 @@ def test_every_solved_rank_is_within_a_thousandth(spark, tables, edges):
     everyone = {node for edge in edges for node in edge}
     exact = naive.pagerank(edges, 200, dict.fromkeys(everyone, 1.0), restart=everyone)
     assert dict(rows_of(links.pagerank_all_nodes(spark, tables))) == pytest.approx(exact, rel=1e-3)
+
+
+def test_betweenness(spark, tables, edges):
+    exact, found = naive.betweenness(edges), dict(rows_of(links.link_betweenness_estimate(spark, tables)))
+    assert found.keys() == exact.keys()
+    assert all(abs(found[node] - true) <= (0.01 + 0.2 * true if true else 0) for node, true in exact.items())
+    assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.1)

@@ -12,6 +12,7 @@ from linkloom.jobs.people_sql import query_people
 from linkloom.jobs.social_graph import describe_social_graph
 from linkloom.jobs.topic_reports import find_similar_topics, trace_topic_lineages, write_catalog
 from linkloom.plans.social.queries import adults_sql_report
+from linkloom.scratch import stage
 from linkloom.sources.archive import restore_text
 from linkloom.sources.feeds import HITS
 from linkloom.sources.formats import MalformedLine
@@ -103,7 +104,7 @@ def test_the_sql_query_leaves_a_view_of_the_caller_alone(spark):
 
 
 def test_a_byte_order_mark_in_an_archived_line_is_data(spark, output):
-    log = restore_text(archived(spark, "hit_lines", [(None, "\ufeffen a 1")] * 5), HITS)
+    log = restore_text(stage(archived(spark, "hit_lines", [(None, "\ufeffen a 1")] * 5)), HITS)
     assert_rows(roll_up_hits(spark, log, output)["sites"].select("site", "total"), [("\ufeffen", 5)])
 
 
