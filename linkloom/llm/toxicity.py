@@ -10,7 +10,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import bounds_of, distinct_pairs, find, lists, mix, owners, sums
@@ -180,6 +181,8 @@ def _sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> DataFra
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest")).where("text <> ''")
     lengths = docs.join(F.broadcast(ids), "doc_id").groupBy("toxic", "digest")
     lengths = lengths.agg(F.min("doc_id").alias("doc_id"), F.max(F.octet_length("text")).alias("length"))
-    so_far = F.sum("length").over(Window.partitionBy("toxic").orderBy("digest"))
-    chosen = lengths.where(F.col("length") <= size).withColumn("so_far", so_far).where(F.col("so_far") <= size)
-    return docs.join(F.broadcast(chosen), ["doc_id", "digest"]).select("text", "toxic").distinct()
+    lengths = lengths.where(F.col("length") <= size).toArrow().sort_by("digest")
+    classes = (lengths.filter(pc.field("toxic") == label) for label in (0, 1))
+    chosen = pa.concat_tables(own.filter(np.cumsum(own["length"].to_numpy()) <= size) for own in classes)
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(chosen))
+    return docs.join(chosen, ["doc_id", "digest"]).select("text", "toxic").distinct()
