@@ -33,7 +33,7 @@ from linkloom.llm.arrays import (
     sums,
 )
 from linkloom.llm.batches import Batches, broadcast, map_buckets, sum_over_tasks, text_slices
-from linkloom.llm.columns import ADDRESS, address, attach, once, spare_name
+from linkloom.llm.columns import ADDRESS, address, attach, once, sieve, spare_name
 from linkloom.llm.staging import distilled
 from linkloom.llm.texts import ALPHANUMERIC, Texts
 from linkloom.operators.joins import many_to_many_join, skew_join
@@ -46,6 +46,7 @@ _EARLIER = [f"earlier_{name}" for name in _LINE]
 
 _COUNT_BITS = 22
 _FIRST_CANDIDATES = 2
+_MOST_CROWDED_WORDS = 1 << 20
 _PAIRS_AT_ONCE = 1 << 18
 _SLACK = 1e-7
 
@@ -186,7 +187,8 @@ def _summarise(words: np.ndarray, is_unique: np.ndarray, bounds: np.ndarray, pla
 def _first_candidates(lines: DataFrame, postings: int, threshold: float, bucket_rows: int) -> DataFrame:
     """Some candidate pairs of each line. An `earlier_line` of -1 says that the line may have more."""
     # The lines of a crowded word are dealt into several groups, and are not searched exhaustively here.
-    crowded = frequent_values(lines.select(F.explode("prefix").alias("token")), "token", max(bucket_rows / postings, 1e-6))
+    share = max(bucket_rows / postings, 1 / _MOST_CROWDED_WORDS)
+    crowded = frequent_values(lines.select(F.explode("prefix").alias("token")), "token", share)
     crowded = np.array(sorted(crowded.collect()), np.int64).reshape(-1, 2)
     shared = broadcast(lines.sparkSession, (crowded[:, 0].copy(), -(-crowded[:, 1] // bucket_rows)))
 
@@ -255,7 +257,8 @@ def _all_candidates(probes: DataFrame, lines: DataFrame, threshold: float) -> Da
     def postings(rows: DataFrame, name: str) -> DataFrame:
         rows = rows.select("*", F.posexplode("prefix").alias("at", "token"))
         rest = (F.col("size") - F.col("skipped") - F.col("at")).alias("rest")
-        return rows.select("token", F.struct(F.struct(*_LINE).alias("id"), "size", rest, "low_bits", "high_bits").alias(name))
+        posting = F.struct(F.struct(*_LINE).alias("id"), "size", rest, "low_bits", "high_bits")
+        return rows.select("token", posting.alias(name))
 
     later = postings(probes, "a")
     earlier = stage(skew_join(postings(lines, "b"), stage(later.select("token").distinct()), "token", "left_semi"))
@@ -272,8 +275,8 @@ def _verify(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     wanted = pairs.select(*_LINE).union(pairs.select(*_EARLIER))
     wanted = stage(wanted.groupBy(*ADDRESS).agg(F.collect_set("line").alias("wanted")))
     texts = once(_lines(), lambda lines: F.transform("wanted", lambda at: F.struct(at, lines[at])))
-    texts = docs.join(wanted, ADDRESS).dropDuplicates(ADDRESS).select(*ADDRESS, F.inline(texts).alias("line", "text"))
-    texts = stage(texts)
+    holders = sieve(docs, wanted).join(wanted, ADDRESS).dropDuplicates(ADDRESS)
+    texts = stage(holders.select(*ADDRESS, F.inline(texts).alias("line", "text")))
 
     @F.arrow_udf("boolean")
     def similar(first: pa.Array, second: pa.Array) -> pa.Array:
