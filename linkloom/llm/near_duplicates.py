@@ -1,84 +1,29 @@
 """An n-gram Jaccard self-join by MinHash banding (Broder, 1997; Leskovec, Rajaraman and Ullman, chapter 3).
 
-Copies are folded into one representative first. Representatives that agree on a band of their signatures
-meet in a bucket, where their full sets of shingles are compared. A large bucket is cut into tiles of bounded
-size. Pairs never leave a tile: it returns each member's number of links and a spanning forest.
+Copies are folded into one original first. Originals that agree on a band of their signatures meet in a bucket,
+where their full sets of shingles are compared. A large bucket is cut into tiles of bounded size. Pairs never
+leave a tile: it returns each member's number of links and a spanning forest.
 
-A shingle is a run of words, which are runs of anything but white space with A to Z in lower case.
+A big group of near copies fills a bucket in every band. Those buckets are merged into one crowd, whose members
+are first compared with the most typical of them, the pivot. The core of those close to it is provably linked
+throughout, so its links are counted by multiplication and only the pairs with an outsider go to tiles.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import GOLDEN, bounds_of, distinct_pairs, lists, mix, owners, ranges, run_bounds, sums
-from linkloom.llm.batches import Batches, map_groups, text_results, text_slices
+from linkloom.llm.batches import map_groups, text_results
 from linkloom.llm.columns import ADDRESS, address, pick, sieve
+from linkloom.llm.minhash import Banding, verify_tiles
 from linkloom.llm.staging import distilled
-from linkloom.llm.texts import NON_BLANK, Texts, shingle_hashes
 from linkloom.operators.graph.components import connected_components
 from linkloom.operators.joins import skew_join
 from linkloom.operators.ranking import first_per_group
-from linkloom.scratch import stage
-
-_MATRIX_ENTRIES = 1 << 22
-
-
-@dataclass(frozen=True)
-class Banding:
-    """What counts as a link, and how links are looked for.
-
-    Two texts are linked if their sets of `shingle_words`-grams have a Jaccard similarity of at least
-    `threshold`. A pair right at the threshold is found with probability `recall`, and closer pairs more
-    surely. A side of a tile holds about `tile_rows` texts or `tile_bytes`, whichever is less.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.9999
-    most_hashes: int = 192
-    tile_rows: int = 1024
-    tile_bytes: int = 4 << 20
-
-    @property
-    def shape(self) -> tuple[int, int]:
-        """The bands and rows that reach the recall with the most rows, and so the fewest false candidates."""
-        for rows in range(self.most_hashes, 0, -1):
-            bands = math.ceil(math.log1p(-self.recall) / math.log1p(-min(self.threshold**rows + 1e-300, self.recall)))
-            if bands * rows <= self.most_hashes:
-                return bands, rows
-        raise ValueError(f"{self.most_hashes} hashes cannot reach a recall of {self.recall}.")
-
-    def shingles(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The hashed shingles and their bounds. A text with too few words, or none, is one shingle."""
-        words = texts.words(NON_BLANK)
-        widths = np.minimum(np.diff(words.bounds), self.shingle_words)
-        counts = np.diff(words.bounds) - widths + 1
-        starts = ranges(words.bounds[:-1], counts)
-        return shingle_hashes(words.hashes(), starts, np.repeat(widths, counts)), bounds_of(counts)
-
-    def sketch(self, texts: Texts) -> list[pa.Array]:
-        """The size of each text, a 128-bit digest of its shingles, and the hashes of its bands."""
-        shingles, bounds = self.shingles(texts)
-        digests = np.column_stack([sums(shingles, bounds), sums(mix(shingles + GOLDEN), bounds)])
-        bands, rows = self.shape
-        short, permuted = (shingles >> 32).astype(np.uint32) | 1, np.empty(len(shingles), np.uint32)
-        multipliers = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        hashes = np.repeat(mix(np.arange(1, bands + 1, dtype=np.uint64))[:, None], len(texts), axis=1)
-        for row in multipliers.reshape(rows, bands):
-            least = [np.minimum.reduceat(np.multiply(short, factor, out=permuted), bounds[:-1]) for factor in row]
-            hashes = mix(hashes + np.array(least))
-        return [
-            pa.array(np.diff(texts.bounds)),
-            pa.array(map(bytes, digests), pa.binary()),
-            lists(hashes.T.ravel().view(np.int64), bands * np.arange(len(texts) + 1)),
-        ]
+from linkloom.operators.summaries import stack, with_group_values
+from linkloom.scratch import Staged, stage
+from linkloom.session import shuffle_partitions
 
 
 @distilled
@@ -95,12 +40,7 @@ def jaccard_classes(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
     copies = members.groupBy("digest").agg(F.count("*").alias("copies"))
     originals = stage(first_per_group(sketches, ["digest"], ADDRESS).join(copies, "digest"))
 
-    placed = stage(_place_in_tiles(originals, banding))
-    placed = placed.join(sieve(docs.select(*address(), "text"), placed), ADDRESS)
-    placed = placed.dropDuplicates(ADDRESS).select(*ADDRESS, "copies", "bands", "text", F.inline("places"))
-    schema = "src struct<doc: long, version: int>, dst struct<doc: long, version: int>, n_links long"
-    links = stage(map_groups(placed, "tile", lambda tiles: _verify_tiles(tiles, banding), schema))
-
+    links = _find_links(originals, docs.select(*address(), "text"), banding)
     counts = links.groupBy(F.col("src").alias("node")).agg(F.sum("n_links").alias("n_links"))
     linked = counts.join(connected_components(links.where("src <> dst").select("src", "dst").distinct()), "node")
     classes = originals.withColumn("node", F.struct(*ADDRESS)).join(linked, "node", "left")
@@ -121,90 +61,76 @@ def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataF
     return pick(docs, jaccard_classes(docs, banding).where("is_first").select(*ADDRESS))
 
 
-def _place_in_tiles(originals: DataFrame, banding: Banding) -> DataFrame:
-    """The originals that share a bucket, each with its `places`: the tile, its band, and the side taken in it."""
+def _find_links(originals: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
+    """Rows (src, dst, n_links) that connect what the links connect, and add up to each original's links."""
     banded = originals.select(*ADDRESS, "size", F.posexplode("bands").alias("band", "bucket"))
-    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    banded = stage(skew_join(banded, shared, "bucket"))
+    banded = stage(skew_join(banded, banded.groupBy("bucket").count().where("count > 1"), "bucket"))
+    is_large = F.col("count") > banding.crowd_rows
+    crowds = _find_crowds(banded.where(is_large), texts, banding)
+
+    # A crowd counts as a bucket of one more band, ahead of the others.
+    banded = stack([banded.where(~is_large), banded.where(is_large).join(crowds, ADDRESS, "left_anti")])
+    banded = banded.selectExpr(*ADDRESS, "size", "band + 1 AS band", "bucket", "false AS is_core")
+    places = _place_in_tiles(banded.union(crowds.selectExpr(*ADDRESS, "size", "0", "crowd", "is_core")), banding)
+    bands = F.array_prepend("bands", F.nvl("crowd", F.xxhash64(*ADDRESS))).alias("bands")
+    places = places.join(originals, ADDRESS).join(crowds, ADDRESS, "left").select(*ADDRESS, "places", "copies", bands)
+
+    placed = _with_texts(stage(places), texts).select(*ADDRESS, "copies", "bands", "text", F.inline("places"))
+    schema = "src struct<doc: long, version: int>, dst struct<doc: long, version: int>, n_links long"
+    verified = stage(map_groups(placed, "tile", lambda tiles: verify_tiles(tiles, banding), schema))
+
+    cores = with_group_values(crowds.where("is_core").join(originals, ADDRESS), ["crowd"], total=F.sum("copies"))
+    return verified.union(stage(cores.selectExpr("struct(doc, version) AS src", "pivot", "total - copies AS n_links")))
+
+
+def _find_crowds(large: DataFrame, texts: DataFrame, banding: Banding) -> DataFrame:
+    """(doc, version, size, crowd, pivot, is_core). Overlapping buckets merge only if that leaves fewer pairs."""
+    totals = F.min("bucket").alias("node"), F.max("size").alias("size"), F.sum("count").alias("partners")
+    members = Staged(large.groupBy(*ADDRESS).agg(*totals))
+    if not members.count:
+        return members.rows.selectExpr("*", "node AS crowd", "struct(doc, version) AS pivot", "false AS is_core")
+
+    overlaps = large.join(members.rows, ADDRESS).selectExpr("bucket AS src", "node AS dst").distinct()
+    crowds = skew_join(members.rows, connected_components(overlaps).withColumnRenamed("component", "crowd"), "node")
+    pivot = F.max(F.struct("partners", *ADDRESS)).dropFields("partners")
+    crowds = with_group_values(crowds, ["crowd"], pivot=pivot, is_cheaper=F.count("*") <= F.avg("partners"))
+    crowds = stage(_with_texts(stage(crowds.where("is_cheaper")), texts))
+
+    pivots = crowds.where(F.struct(*ADDRESS) == F.col("pivot")).selectExpr("crowd", "text AS pivot_text")
+    is_core = F.arrow_udf(banding.is_core, "boolean")("text", "pivot_text").alias("is_core")
+    return stage(skew_join(crowds, pivots, "crowd").select(*ADDRESS, "size", "crowd", "pivot", is_core))
+
+
+def _place_in_tiles(banded: DataFrame, banding: Banding) -> DataFrame:
+    """Each member of a bucket with its `places`: the tile, its band, and the side taken in it."""
+    is_core, busy = F.col("is_core"), math.sqrt(8 * shuffle_partitions(banded.sparkSession))
+
+    def blocks(chosen: Column) -> Column:
+        """Enough for a tile to fit a task and, in a large bucket, for the tiles to keep all tasks busy."""
+        count, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("size")))
+        spread = F.least(count / banding.crowd_rows, F.lit(busy))
+        return F.least(count, F.ceil(F.greatest(count / banding.tile_rows, size / banding.tile_bytes, spread)))
 
-    blocks = F.ceil(F.greatest(F.count("*") / banding.tile_rows, F.sum("size") / banding.tile_bytes))
     buckets = banded.groupBy("bucket", "band").agg(
-        F.least(blocks, F.count("*")).alias("blocks"),
+        blocks(~is_core).alias("loose"),
+        blocks(is_core).alias("core"),
         F.min("doc").alias("least"),
         F.bit_xor(F.xxhash64(*ADDRESS)).alias("checksum"),
     )
     # Close texts meet in many bands. A bucket with the same members as an earlier one holds no new pair.
-    buckets = first_per_group(buckets, ["least", "checksum"], ["band"])
+    buckets = first_per_group(buckets.where("loose > 0"), ["least", "checksum"], ["band"])
 
-    own, other = F.pmod(F.xxhash64(*ADDRESS), "blocks"), F.col("other")
+    draw, other = F.xxhash64(*ADDRESS), F.col("other")
+    own = F.when(is_core, F.col("loose") + F.pmod(draw, "core")).otherwise(F.pmod(draw, "loose"))
     place = F.struct(
         F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
         "band",
         F.signum(own - other).cast("byte").alias("side"),
     )
-    places = skew_join(banded, buckets, ["bucket", "band"]).selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
-    places = places.groupBy(*ADDRESS).agg(F.collect_list(place).alias("places"))
-    return places.join(originals.select(*ADDRESS, "copies", "bands"), ADDRESS)
-
-
-def _verify_tiles(tiles: pa.RecordBatch, banding: Banding) -> Batches:
-    """For each text with links in a tile: itself, the root of its tree there, and the documents that they reach."""
-    parts = [banding.shingles(texts) for _, texts in text_slices([tiles])]
-    shingles = np.concatenate([hashes for hashes, _ in parts])
-    bounds = bounds_of(np.concatenate([np.diff(own) for _, own in parts]))
-    bands = tiles["bands"].flatten().to_numpy().reshape(len(tiles), -1)
-    band, sides, copies = (tiles[name].to_numpy() for name in ("band", "side", "copies"))
-
-    roots, n_links = np.zeros((2, len(tiles)), np.int64)
-    for start, end in pairwise(run_bounds(tiles["tile"].to_numpy()).tolist()):
-        linked = _new_pairs(bands[start:end, : band[start]], sides[start:end])
-        if not len(active := np.flatnonzero(linked.any(axis=0))):
-            continue
-        rows = start + active
-        counts = bounds[rows + 1] - bounds[rows]
-        linked = linked[active][:, active]
-        linked &= _similar(shingles[ranges(bounds[rows], counts)], bounds_of(counts), banding.threshold)
-        n_links[rows] = np.einsum("ij,j->i", linked, copies[rows])
-        for tree in _trees(linked):
-            roots[rows[tree]] = rows[tree[0]]
-
-    found = np.flatnonzero(n_links)
-    nodes = tiles.select(ADDRESS).to_struct_array().cast(pa.struct({"doc": pa.int64(), "version": pa.int32()}))
-    yield pa.record_batch({"src": nodes.take(found), "dst": nodes.take(roots[found]), "n_links": n_links[found]})
-
-
-def _new_pairs(earlier_bands: np.ndarray, sides: np.ndarray) -> np.ndarray:
-    """The pairs that are this tile's to judge: from opposite sides (0 is its own), and in no earlier bucket."""
-    new = sides[:, None] == -sides
-    np.fill_diagonal(new, False)
-    for band in np.ascontiguousarray(earlier_bands.T):
-        new &= band[:, None] != band
-    return new
-
-
-def _similar(shingles: np.ndarray, bounds: np.ndarray, threshold: float) -> np.ndarray:
-    """Which sets reach the threshold with each other. Overlaps are products of a set-by-shingle matrix."""
-    count = len(bounds) - 1
-    shingle, holder = distinct_pairs(pa.array(shingles).dictionary_encode().indices.to_numpy(), owners(bounds))
-    sizes, holders = np.bincount(holder), np.bincount(shingle)
-    holder, columns = holder[holders[shingle] > 1], bounds_of(holders[holders > 1])
-
-    overlaps = np.zeros((count, count), np.int32)
-    for first in range(0, len(columns) - 1, width := _MATRIX_ENTRIES // count):
-        own = columns[first : first + width + 1]
-        matrix = np.zeros((len(own) - 1, count), np.float32)
-        matrix[owners(own), holder[own[0] : own[-1]]] = 1
-        np.add(overlaps, matrix.T @ matrix, out=overlaps, casting="unsafe")
-    needed = threshold / (1 + threshold) * sizes
-    return np.array([row >= own + needed - 1e-7 for row, own in zip(overlaps, needed, strict=True)])
-
-
-def _trees(linked: np.ndarray) -> Iterator[np.ndarray]:
-    """The nodes of each component with a link, by breadth-first search of an adjacency matrix."""
-    waiting = linked.any(axis=0)
-    while waiting.any():
-        levels = [waiting.argmax(keepdims=True)]
-        while len(levels[-1]):
-            waiting[levels[-1]] = False
-            levels.append(np.flatnonzero(linked[levels[-1]].any(axis=0) & waiting))
-        yield np.concatenate(levels)
+    others = F.expr("explode(sequence(0, loose + if(is_core, 0, core) - 1))")
+    places = skew_join(banded, buckets, ["bucket", "band"]).withColumn("other", others)
+    return places.groupBy(*ADDRESS).agg(F.collect_list(place).alias("places"))
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    return rows.join(sieve(texts, rows), ADDRESS).dropDuplicates(ADDRESS)

@@ -4,11 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from linkloom.llm.near_duplicates import Banding, drop_near_duplicates, jaccard_classes
+from linkloom.llm.minhash import Banding
+from linkloom.llm.near_duplicates import drop_near_duplicates, jaccard_classes
 from linkloom.llm.texts import Texts
 from tests.llm import brute_force
 from tests.llm.corpora import assert_untouched, documents, odd_documents, prose, reworded
 from tests.support import assert_rows
+from tests.work import measured
 
 
 def test_bands_collide_as_often_as_the_recall_assumes():
@@ -24,8 +26,8 @@ def test_bands_collide_as_often_as_the_recall_assumes():
     assert collisions.any(axis=1).all()
 
 
-@pytest.mark.parametrize("banding", [Banding(), Banding(tile_rows=7, tile_bytes=4000)])
-def test_equals_brute_force_whether_or_not_buckets_are_tiled(spark, banding):
+@pytest.mark.parametrize("banding", [Banding(), Banding(tile_rows=7, tile_bytes=4000), Banding(crowd_rows=4)])
+def test_equals_brute_force_whether_or_not_buckets_are_tiled_or_merged(spark, banding):
     generator = random.Random(3)
     original = drifting = prose(generator, 120)
     rows = [(at, reworded(generator, original, at % 4)) for at in range(70)]
@@ -35,6 +37,15 @@ def test_equals_brute_force_whether_or_not_buckets_are_tiled(spark, banding):
     assert_rows(result.select("doc_id", "class_id", "n_links"), brute_force.jaccard_classes(rows))
 
 
+def test_a_crowd_of_close_copies_is_counted_without_pairing_it_up(spark):
+    words = prose(random.Random(4), 150).split()
+    rows = [(at, " ".join([*words[: at % 150], f"own{at}", *words[at % 150 :]])) for at in range(1500)]
+    with measured(spark) as work:
+        result = jaccard_classes(documents(spark, rows), Banding(tile_rows=2))
+    assert_rows(result.select("class_id", "n_links").distinct(), [(0, 1499)])
+    assert work.shuffled < 200 * len(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     words = [f"w{at}" for at in range(10)]
     rows = [(5, " ".join(words[:9])), (2, " ".join(words[:8])), (2, " ".join(words[:8])), (7, " ".join(words[:7]))]
