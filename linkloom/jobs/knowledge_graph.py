@@ -5,9 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.jobs.output import Output, Results, side_by_side
+from linkloom.jobs.output import Output, Results
 from linkloom.operators.facts.dictionary import build_dictionary, encode
 from linkloom.operators.facts.patterns import Pattern, match
+from linkloom.session import side_by_side
 from linkloom.sources.feeds import FACTS
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom import scratch
-from linkloom.jobs.output import Output, Results, figures, side_by_side
+from linkloom.jobs.output import Output, Results, figures
 from linkloom.operators.graph.edges import distinct_edges
 from linkloom.operators.graph.hubs import hubs_and_authorities
 from linkloom.operators.graph.pagerank import PageRank, RankHistory, rank_drift
 from linkloom.operators.ranking import Order, highest_first, top_rows
 from linkloom.operators.summaries import stack
+from linkloom.session import side_by_side
 from linkloom.sources.feeds import LINKS
 
 

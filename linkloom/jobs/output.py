@@ -1,29 +1,18 @@
 """The output folder of one run of a report job."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.scratch import write_and_read
+from linkloom.session import side_by_side
 from linkloom.sources.formats import LineFormat
 
 Results = dict[str, DataFrame]
 
-CONCURRENT_STEPS = 4
-
-
-def side_by_side(spark: SparkSession, *steps: Callable) -> list:
-    """Run independent steps at once, so that one's stragglers and small stages leave no cores idle."""
-    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
-        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in started]
-
 
 @dataclass
 class Output:

@@ -3,9 +3,10 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.jobs.output import Output, Results, side_by_side
+from linkloom.jobs.output import Output, Results
 from linkloom.operators.social.property_graph import PropertyGraph, one_row_per_id
 from linkloom.scratch import stage
+from linkloom.session import side_by_side
 from linkloom.sources.feeds import CONTACTS, PERSONS
 
 

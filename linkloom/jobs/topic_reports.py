@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.jobs.output import Output, Results, side_by_side
+from linkloom.jobs.output import Output, Results
 from linkloom.operators.summaries import stack
 from linkloom.operators.topics import evolution, model
 from linkloom.operators.topics.coherence import topic_coherence
@@ -21,6 +21,7 @@ from linkloom.operators.vectors.pairs import shared_terms
 from linkloom.operators.vectors.threshold import CloseVectors
 from linkloom.operators.vectors.totals import PairTotals
 from linkloom.scratch import stage
+from linkloom.session import side_by_side
 from linkloom.sources.feeds import PAPERS, VOCABULARY, WEIGHTS
 from linkloom.sources.formats import discover_members, read_lines
 

@@ -1,5 +1,7 @@
 """How topics carry on from one year to the next. A missing year is never bridged."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from linkloom.operators.vectors.metrics import BHATTACHARYYA, SHARED_COSINE
 from linkloom.operators.vectors.search import best_by_shared_cosine, best_matches
 from linkloom.operators.vectors.threshold import CloseVectors
 from linkloom.scratch import stage
+from linkloom.session import side_by_side
 
 _SEARCHES = {"bhattacharyya": (BHATTACHARYYA, best_matches), "cosine": (SHARED_COSINE, best_by_shared_cosine)}
 
@@ -30,7 +33,11 @@ def successors(vectors: DataFrame, metric: str = "bhattacharyya", of: DataFrame
 
 def compare_successors(vectors: DataFrame) -> DataFrame:
     """(metric, a, b, score, agree): the successors by each metric, and whether all choose the same."""
-    chosen = stack(successors(vectors, metric).select(F.lit(metric).alias("metric"), "*") for metric in _SEARCHES)
+
+    def choose(metric: str) -> DataFrame:
+        return successors(vectors, metric).select(F.lit(metric).alias("metric"), "*")
+
+    chosen = stack(side_by_side(vectors.sparkSession, *(partial(choose, metric) for metric in _SEARCHES)))
     choice, topic = F.col("b.topic_id"), Window.partitionBy("a")
     return chosen.withColumn("agree", F.min(choice).over(topic) == F.max(choice).over(topic))
 

@@ -28,8 +28,8 @@ def best_matches(
     and is not among the distinct `excluded` pairs (a, b).
     """
     asks = as_side(queries, "a")
-    if not _tails_dominate(queries, candidates):
-        scores = _sum_scores(_products(asks, as_side(candidates, "b")), excluded)
+    if (pairs := _whole_lists(asks, as_side(candidates, "b"))) is not None:
+        scores = _sum_scores(pairs.selectExpr("a", "b", "weight_a * weight_b AS score"), excluded)
     else:
         if excluded is None:
             candidates = _first_copies(candidates, k)
@@ -45,24 +45,23 @@ def best_by_shared_cosine(queries: DataFrame, candidates: DataFrame) -> DataFram
     """
     asks = as_side(queries, "a")
 
-    def scores(asks: DataFrame, offers: DataFrame) -> DataFrame:
-        cosine = shared_cosine(F.col("weight_a"), F.col("weight_b"))
-        return tiled_join(asks, offers, "term").groupBy("a", "b").agg(cosine.alias("score"))
+    def scores(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("a", "b").agg(shared_cosine(F.col("weight_a"), F.col("weight_b")).alias("score"))
 
     def best(scored: DataFrame) -> DataFrame:
         return first_per_group(scored.select("a", "b", "score"), ["a"], highest_first("score", "b"))
 
-    if not _tails_dominate(queries, candidates):
-        return best(scores(asks, as_side(candidates, "b")))
+    if (pairs := _whole_lists(asks, as_side(candidates, "b"))) is not None:
+        return best(scores(pairs))
 
     offers = as_side(_first_copies(candidates, 1), "b")
     heads, tails = _cut_lists(offers, ["b"])
     tail_starts = skew_join(asks, tails.groupBy("term").agg(F.min("b").alias("b")), "term")
     horizons = tail_starts.groupBy("a").agg(F.min("b").alias("horizon"))
     unbeatable = (F.col("b") < F.col("horizon")) & (comparable(F.col("score")) == 1)
-    early = skew_join(scores(asks, heads), horizons, "a", "left")
+    early = skew_join(scores(tiled_join(asks, heads, "term")), horizons, "a", "left")
     done = stage(best(early.where(F.col("horizon").isNull() | unbeatable)))
-    return done.union(best(scores(stage(skew_join(asks, done, "a", "left_anti")), offers)))
+    return done.union(best(scores(tiled_join(stage(skew_join(asks, done, "a", "left_anti")), offers, "term"))))
 
 
 def _contending_scores(
@@ -115,12 +114,17 @@ def _skippable_tails(tail_asks: DataFrame, kth_best: DataFrame, minimum: float)
     )
 
 
-def _tails_dominate(queries: DataFrame, candidates: DataFrame) -> bool:
-    """Whether reading the lists whole would make over twice the pairs that their heads make."""
-    sides = queries.selectExpr("term", "1D AS asks", "0D AS offers").union(candidates.selectExpr("term", "0D", "1D"))
+def _whole_lists(asks: DataFrame, offers: DataFrame) -> DataFrame | None:
+    """The asks joined to whole lists, unless that would make over twice the pairs that their heads make.
+
+    The same count shows whether any term has pairs enough to need tiles.
+    """
+    sides = asks.selectExpr("term", "1D AS asks", "0D AS offers").union(offers.selectExpr("term", "0D", "1D"))
     lists = sides.groupBy("term").agg(F.sum("asks").alias("asks"), F.sum("offers").alias("offers"))
-    asks, offers = F.col("asks"), F.col("offers")
-    return bool(lists.agg(F.sum(asks * offers) > 2 * F.sum(asks * F.least(offers, F.lit(HEAD_LENGTH)))).first()[0])
+    tails_dominate, is_crowded = lists.selectExpr(
+        f"sum(asks * offers) > 2 * sum(asks * least(offers, {HEAD_LENGTH}))", f"max(asks * offers) > {HEAD_LENGTH**2}"
+    ).first()
+    return None if tails_dominate else (tiled_join if is_crowded else skew_join)(asks, offers, "term")
 
 
 def _first_copies(vectors: DataFrame, k: int) -> DataFrame:

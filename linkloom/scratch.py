@@ -61,7 +61,7 @@ class Staged:
         observed = Observation()
         wanted = [value.alias(name) for name, value in {"count": F.count("*"), **aggregates}.items()]
         self.folder = new_folder(rows.sparkSession, "stage")
-        self.rows = write_and_read(rows.observe(observed, *wanted), self.folder.path)
+        self.rows = write_and_read(rows.observe(observed, *wanted), self.folder.path, marked=False)
         self.measured: dict[str, Any] = observed.get
         self.count: int = self.measured["count"]
 
@@ -74,12 +74,12 @@ class Staged:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers."""
-    return write_and_read(rows, new_folder(rows.sparkSession, "stage").path)
+    return write_and_read(rows, new_folder(rows.sparkSession, "stage").path, marked=False)
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new Parquet folder and return a scan of it."""
-    rows.write.parquet(path)
+def write_and_read(rows: DataFrame, path: str, marked: bool = True) -> DataFrame:
+    """Write rows to a new Parquet folder, `marked` as complete for other readers, and return a scan of it."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

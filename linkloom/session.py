@@ -3,10 +3,15 @@
 Every operator works in any session that has adaptive execution on, as it is by default.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+CONCURRENT_STEPS = 4
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -18,6 +23,10 @@ SETTINGS = {
     # Loops run the same stages again and again; let them reuse the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # One class loader for all sessions, so that compiling generated code does not ask for classes over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan to its listeners after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -31,3 +40,10 @@ def build_session(name: str = "linkloom", settings: Mapping[str, str] | None = N
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants behind a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at once, so that one's stragglers and small stages leave no cores idle."""
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
