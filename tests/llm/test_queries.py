@@ -51,8 +51,8 @@ def test_page_texts(spark, folder, table):
 
 def test_benchmark_contamination(spark, folder, table, rows):
     expected = [
-        (doc_id, n_words, len(hit), len(items), sha256(",".join(items).encode()).hexdigest(), verdict)
-        for doc_id, n_words, hit, items, verdict in brute_force.contamination(rows, rows_of(table("benchmark")))
+        (doc_id, n_words, len(hit), len(items), sha256(",".join(items).encode()).hexdigest(), flagged)
+        for doc_id, n_words, hit, items, flagged in brute_force.contamination(rows, rows_of(table("benchmark")))
     ]
     result = rows_of(queries.benchmark_contamination(spark, folder))
     assert_rows(result, expected)
