@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import binaries, bounds_of, lists, mix, ranges, records_of, run_bounds, sums
 from linkloom.llm.batches import SLICE_BYTES, Batches, map_buckets, map_groups, text_slices
-from linkloom.llm.columns import ADDRESS, address, attach, once, sieve
+from linkloom.llm.columns import ADDRESS, address, attach, once
 from linkloom.llm.prefix_free import Parsing
 from linkloom.llm.staging import distilled
 from linkloom.llm.texts import Texts, hash_spans, leading_bytes
 from linkloom.operators.joins import skew_join
 from linkloom.operators.summaries import stack
 from linkloom.scratch import Staged, read_together, stage
+from linkloom.session import shuffle_partitions
 
 # A phrase of the parse: 48 bits of its trigger's hash (`key` and `check`), its context's hash, and its place.
 _SIGHTING = np.dtype(
@@ -39,6 +40,7 @@ _SPAN = np.dtype([("doc", "i8"), ("version", "i4"), ("start", "i4"), ("end", "i4
 _PHRASE = "doc long, version int, start int, end int, key long, lead int, context binary"
 
 _BUCKET_RECORDS = 1 << 17
+_SMALL_GROUP = 64
 
 
 def dedup_substrings(docs: DataFrame, length: int = 50, group_rows: int = 10_000, waves: int = 2) -> DataFrame:
@@ -47,8 +49,10 @@ def dedup_substrings(docs: DataFrame, length: int = 50, group_rows: int = 10_000
     Adds `removed`, the maximal runs of such bytes as (start, end), and `kept`, the other bytes of the UTF-8 text.
     That is binary, because a run may end inside a character. Strings are judged on the input, not on what is
     left. Repeats inside one document stay, and rows with the same id do not affect each other.
-    A trigger with more than `group_rows` phrases is sorted in parts. The dictionary is built in `waves`, each
-    of which scans the corpus and needs that much less disk.
+
+    A trigger with more than `group_rows` phrases, or half a task's share of them, is sorted in parts. The
+    dictionary is built in `waves`, each of which scans the corpus and needs that much less disk. Pass a stored
+    or staged table, so that a repeated task reads the same batches.
     """
 
     def cut(found: Column) -> dict[str, Column]:
@@ -72,6 +76,7 @@ def _repeated_spans(docs: DataFrame, parsing: Parsing, group_rows: int, waves: i
     copies, contested = (read_together(entered).where(F.col("state") == state) for state in (_COPY, _CONTESTED))
 
     phrases = Staged(_fetch_phrases(docs, contested, parsing))
+    group_rows = min(group_rows, phrases.count // shuffle_partitions(docs.sparkSession) // 2 + _SMALL_GROUP)
     crowded = phrases.rows.groupBy("key").agg(F.ceil(F.count("*") / group_rows).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("doc", "start"), "parts")
     grouped = skew_join(phrases.rows, stage(crowded), "key", "left").withColumn("key", F.xxhash64("key", part))
@@ -153,7 +158,7 @@ def _fetch_phrases(docs: DataFrame, wanted: DataFrame, parsing: Parsing) -> Data
             yield _rows(*place, keys, triggers - starts, _cut_out(texts.data, starts, ends - starts))
 
     wanted = stage(wanted.groupBy(*ADDRESS).agg(F.collect_set("start").alias("starts")))
-    return sieve(docs, wanted).join(wanted, ADDRESS).mapInArrow(extract, _PHRASE)
+    return docs.join(wanted, ADDRESS).mapInArrow(extract, _PHRASE)
 
 
 def _sort_groups(phrases: pa.RecordBatch, parsing: Parsing) -> Batches:
