@@ -50,7 +50,8 @@ _MOST_CROWDED_WORDS = 1 << 20
 _PAIRS_AT_ONCE = 1 << 18
 _SLACK = 1e-7
 
-# One prefix word of one line. `place` is its position in the prefix.
+# One prefix word of one line. `place` is its position in the prefix. The `size` of the line's set is negated
+# if the word is crowded, in which case the posting meets only some of the others.
 _POSTING = np.dtype(
     [("token", "i4"), ("place", "i4"), ("doc", "i8"), ("version", "i4"), ("line", "i4"), ("size", "i4")]
     + [("low_bits", "i8"), ("high_bits", "i8")]
