@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 
 # Working arrays are tens of times larger than the text they describe, so batches are cut to this size.
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = 15 * SLICE_BYTES
 
 _BLOCK_ENTRIES = 1 << 13
 _FAN_IN = 256
@@ -33,6 +35,19 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(ByValue())
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep its Arrow batches small: a task holds several copies off the heap."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
+def bundles(batches: Batches, count: int) -> Iterator[pa.Table]:
+    """So many batches at a time, for work that gains from seeing more rows together."""
+    while some := list(islice(batches, count)):
+        yield pa.Table.from_batches(some)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Rows and their `text`, in slices of about `size` bytes. A longer text is a slice by itself."""
     for batch in batches:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import bounds_of, sums
-from linkloom.llm.batches import Batches, broadcast, text_results, text_slices
+from linkloom.llm.batches import Batches, broadcast, bundles, text_results, text_slices
 from linkloom.llm.columns import with_fields
 from linkloom.llm.texts import Texts
 
@@ -79,10 +79,10 @@ def learn_languages(
     languages = [language for language, _ in sizes]
 
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            for language in pc.unique(batch["lang"]):
+        for rows in bundles(batches, 4):
+            for language in pc.unique(rows["lang"]):
                 counts = np.zeros(buckets, np.int64)
-                for _, texts in text_slices([batch.filter(pc.equal(batch["lang"], language))]):
+                for _, texts in text_slices(rows.filter(pc.equal(rows["lang"], language)).to_batches()):
                     for found, _ in grams.of(texts):
                         np.add.at(counts, found, 1)
                 seen = np.flatnonzero(counts[1:]) + 1

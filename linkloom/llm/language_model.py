@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import bounds_of, lists, portions, sums
-from linkloom.llm.batches import SLICE_BYTES, Batches, broadcast, sum_over_tasks, text_slices
+from linkloom.llm.batches import SLICE_BYTES, Batches, broadcast, bundles, sum_over_tasks, text_slices
 from linkloom.llm.maxent import CELLS, CELLS_PER_CLASS, CLASSES, MaxEnt, cut_into_cells, sort_keys, tokens_of
 from linkloom.llm.staging import distilled, workspace
 from linkloom.llm.texts import Texts
@@ -118,8 +118,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 @distilled
 def _count_tokens(docs: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Batches:
-        for batch in batches:
-            spellings = [tokens_of(texts).spellings() for _, texts in text_slices([batch])]
+        for rows in bundles(batches, 4):
+            spellings = [tokens_of(texts).spellings() for _, texts in text_slices(rows.to_batches())]
             yield pa.record_batch(pc.value_counts(pa.chunked_array(spellings)).flatten(), ["token", "count"])
 
     return docs.mapInArrow(count, "token binary, count long").groupBy("token").agg(F.sum("count").alias("count"))

@@ -7,6 +7,7 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.llm.batches import limit_batches
 from linkloom.llm.columns import ADDRESS, in_fold
 from linkloom.llm.decontamination import find_contamination
 from linkloom.llm.language_id import identify_languages, learn_languages
@@ -25,6 +26,8 @@ LANGUAGE_FOLD = 2, 4
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Its rows may be long, so this also limits the session's Arrow batches."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -9,7 +9,6 @@ that tie, those outside the run's first document are repeats.
 
 import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import binaries, bounds_of, lists, mix, ranges, records_of, run_bounds, sums
-from linkloom.llm.batches import SLICE_BYTES, Batches, map_buckets, map_groups, text_slices
+from linkloom.llm.batches import SLICE_BYTES, Batches, bundles, map_buckets, map_groups, text_slices
 from linkloom.llm.columns import ADDRESS, address, attach, once
 from linkloom.llm.prefix_free import Parsing
 from linkloom.llm.staging import distilled
@@ -224,8 +223,7 @@ def _merge_spans(spans: DataFrame, count: int) -> DataFrame:
     """From about `count` rows (doc, version, start, end), each text's sorted, maximal `spans`."""
 
     def gather(batches: Batches) -> Iterator[np.ndarray]:
-        while some := list(islice(batches, 32)):
-            table = pa.Table.from_batches(some)
+        for table in bundles(batches, 32):
             yield records_of(_SPAN, *(table[name].to_numpy() for name in _SPAN.names))
 
     def merge(records: np.ndarray) -> pa.Table:

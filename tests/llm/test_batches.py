@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from linkloom.llm.batches import map_groups, sum_over_tasks
+from linkloom.llm.batches import BATCH_BYTES, limit_batches, map_groups, sum_over_tasks
 from linkloom.llm.texts import ALPHANUMERIC, Texts
 from tests.support import assert_rows
 
@@ -29,6 +29,16 @@ def test_arrays_are_added_in_one_level_or_two(spark, configure, partitions):
     assert np.array_equal(total, 5 * np.arange(20_000))
 
 
+def test_batches_are_limited_unless_the_session_has_chosen(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, "1g")
+    limit_batches(spark)
+    chosen = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    limit_batches(spark)
+    assert (chosen, spark.conf.get(setting)) == ("1g", str(BATCH_BYTES))
+
+
 def test_a_group_is_never_cut_by_the_end_of_a_batch(spark, configure):
     def sizes(batch: pa.RecordBatch):
         yield pa.record_batch(list(np.unique(batch["key"], return_counts=True)), ["key", "n"])
