@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import bounds_of, lists, portions, sums
 from linkloom.llm.batches import SLICE_BYTES, Batches, broadcast, bundles, sum_over_tasks, text_slices
-from linkloom.llm.maxent import CELLS, CELLS_PER_CLASS, CLASSES, MaxEnt, cut_into_cells, sort_keys, tokens_of
+from linkloom.llm.maxent import CELLS, FAN_OUT, MaxEnt, cut_into_cells, sort_keys, tokens_of
 from linkloom.llm.staging import distilled, workspace
 from linkloom.llm.texts import Texts
 from linkloom.operators.joins import skew_join
@@ -61,7 +61,7 @@ def train_language_model(
     n_distinct, n_tokens = vocabulary.agg(F.count("*"), F.nvl(F.sum("count"), F.lit(0))).first()
     common = _commonest(vocabulary, max(common_words, _CELL_WORDS))
     edges = cut_into_cells(Texts.of(common["token"].combine_chunks()), common["count"].to_numpy())
-    weights = np.zeros((CLASSES + CELLS_PER_CLASS, 1 << feature_bits), np.float32)
+    weights = np.zeros((2, 1 << feature_bits, FAN_OUT), np.float32)
     full_tasks = n_tokens / merges / task_tokens
     tasks = math.ceil(max(full_tasks, min(8 * full_tasks, docs.sparkSession.sparkContext.defaultParallelism)))
 
@@ -156,7 +156,7 @@ def _descend(texts: DataFrame, start: MaxEnt, rate: float) -> MaxEnt:
         """The change of the weights times the number of tokens, followed by that number."""
         # A plain copy would keep the unpickled dtype object, with which `np.add.at` is ten times slower.
         own, n_tokens = replace(shared.value, weights=shared.value.weights.astype(np.float32)), 0
-        seen = np.full((2, own.weights.shape[1]), _PRIOR_UPDATES, np.float32)
+        seen = np.full(own.weights.shape[:2], _PRIOR_UPDATES, np.float32)
         for _, some in text_slices(batches):
             tokens = tokens_of(some)
             own.descend(tokens, seen, rate)

@@ -16,9 +16,9 @@ import numpy as np
 from linkloom.llm.arrays import mix, ranges
 from linkloom.llm.texts import NON_BLANK, Texts, Words, leading_bytes
 
-CLASSES = 16
-CELLS_PER_CLASS = 16
-CELLS = CLASSES * CELLS_PER_CLASS
+# The number of classes, and of cells in each. A feature's weights for one softmax then fill one cache line.
+FAN_OUT = 16
+CELLS = FAN_OUT * FAN_OUT
 
 _BATCH_TOKENS = 4096
 
@@ -64,7 +64,7 @@ class Events:
         def back(values: np.ndarray, steps: int) -> np.ndarray:
             return np.roll(values, steps) * (places >= steps)
 
-        cell, kind = cells.view(np.uint64) + 1, cells.view(np.uint64) // CELLS_PER_CLASS + 1
+        cell, kind = cells.view(np.uint64) + 1, cells.view(np.uint64) // FAN_OUT + 1
         ending = leading_bytes(tokens.data, np.maximum(tokens.ends - 1, tokens.starts), tokens.ends)
         trigram = back(ending << 16 | kind << 8, 1) | back(kind, 2)
         templates = [back(tokens.hashes(), 1), trigram, back(cell, 2), back(cell, 3)]
@@ -79,11 +79,11 @@ class Events:
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """The `edges` and smoothed token counts (`masses`) of the cells, and `weights[outcome, feature bucket]`.
+    """The `edges` and smoothed token counts (`masses`) of the cells, and `weights[softmax, bucket, outcome]`.
 
-    The outcomes are the classes and then the places within a class. The logarithm of an outcome's mass is its
-    bias, so with zero weights this is a unigram model. The n-gram features are the last word, and its last byte
-    with the classes of the last two words. The skip features are the cells of the words two and three back.
+    An outcome is a class, or a place within one. The logarithm of its mass is its bias, so with zero weights
+    this is a unigram model. The n-gram features are the last word, and its last byte with the classes of the
+    last two words. The skip features are the cells of the words two and three back.
     """
 
     edges: np.ndarray
@@ -108,25 +108,34 @@ class MaxEnt:
         for batch in events.batches(np.random.default_rng(0).permutation(len(events.cells))):
             for (weights, buckets, errors, truth), counts in zip(self._predict(batch), seen, strict=True):
                 errors[truth, np.arange(len(truth))] -= 1
-                flat = buckets.ravel()
                 before = counts[buckets]
-                np.add.at(counts, flat, np.float32(1))
+                np.add.at(counts, buckets.ravel(), np.float32(1))
                 after = counts[buckets]
                 # A feature that fills much of a batch takes the mean of its gradients rather than their sum.
                 steps = -np.minimum(rate / np.sqrt(after), 2 / np.maximum(after - before, 1))
-                for row, error in zip(weights, errors, strict=True):
-                    np.add.at(row, flat, (steps * error).ravel())
+                _add_rows(weights, buckets, steps, errors)
 
     def _predict(self, events: Events) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For each softmax: its weights, the active buckets, `chances[outcome, token]` and the true outcomes."""
-        classes, places = np.divmod(events.cells, CELLS_PER_CLASS)
-        masses = self.masses.reshape(CLASSES, CELLS_PER_CLASS).astype(np.float32) + np.float32(1e-6)
+        classes, places = np.divmod(events.cells, FAN_OUT)
+        masses = self.masses.reshape(FAN_OUT, FAN_OUT).astype(np.float32) + np.float32(1e-6)
         softmaxes = (
-            (self.weights[:CLASSES], events.features, np.log(masses.sum(axis=1))[:, None], classes),
-            (self.weights[CLASSES:], events.features + classes, np.log(masses.T).take(classes, axis=1), places),
+            (events.features, np.log(masses.sum(axis=1))[:, None], classes),
+            (events.features + classes, np.log(masses.T).take(classes, axis=1), places),
         )
-        for weights, features, bias, truth in softmaxes:
-            buckets = features.astype(np.intp) & (weights.shape[1] - 1)
-            scores = np.array([row.take(buckets, mode="wrap").sum(axis=0) for row in weights]) + bias
-            odds = np.exp((scores - scores.max(axis=0)).clip(min=-60))
-            yield weights, buckets, odds / odds.sum(axis=0), truth
+        for weights, (features, bias, truth) in zip(self.weights, softmaxes, strict=True):
+            buckets = features.astype(np.intp) & (len(weights) - 1)
+            odds = np.add(weights.take(buckets, axis=0).sum(axis=0).T, bias, order="C")
+            odds -= odds.max(axis=0)
+            np.exp(odds.clip(min=-60, out=odds), out=odds)
+            odds /= odds.sum(axis=0)
+            yield weights, buckets, odds, truth
+
+
+def _add_rows(weights: np.ndarray, buckets: np.ndarray, steps: np.ndarray, errors: np.ndarray) -> None:
+    """Add each token's errors, times a step, to its buckets' rows; two outcomes at a time, as complex numbers."""
+    pairs, firsts = weights.view(np.complex64).ravel(), buckets.ravel() * (FAN_OUT // 2)
+    steps, error = steps.astype(np.complex64), np.empty(errors.shape[1], np.complex64)
+    for at in range(FAN_OUT // 2):
+        error.real, error.imag = errors[2 * at : 2 * at + 2]
+        np.add.at(pairs[at:], firsts, (steps * error).ravel())
