@@ -16,7 +16,8 @@ _FRAME = frozenset("html head body".split())
 _BREAKS = frozenset("br hr".split())
 _UNSEEN = "iframe noembed noframes noscript script style textarea title".split()
 _CONTROLS = frozenset("audio button canvas label object select svg template video".split())
-_FURNITURE = _CONTROLS | frozenset("aside dialog footer form menu nav".split())
+_FURNITURE = frozenset("aside dialog footer form menu nav".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that a start tag ends, their own end tags being optional.
 _ENDED_BY = {
@@ -32,13 +33,17 @@ _ENDED_BY = {
 
 # Words by which class names, ids and ARIA roles commonly mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply respond share sidebar signup social sponsor "
-    "sponsored subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer "
+    "gdpr masthead menu menubar modal nav navbar navigation newsletter notice pagination popup promo recommended "
+    "related replies reply respond share sharing sidebar signup social sponsor sponsored subnav subscribe toolbar "
+    "topnav widget".split()
 )
-# Class names that begin like this describe a layout or a subject, not the element that carries them.
-_DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
+# Words that make a header the article's own, as in `entry-header`.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
+# Class names like these describe a layout, a subject or a state, not the element that carries them.
+_DESCRIPTIVE = re.compile(r"^(?:category|has|layout|no|tag|with)-|-(?:closed|disabled|enabled|open)$", re.I)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _MARKUP = re.compile(
     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|<!--.*?(?:-->|\Z)|<[!?][^>]*+>?""", re.S
@@ -56,21 +61,29 @@ class TagPath:
     depth: int = 0
     furniture: int = 0
     article: "TagPath | None" = None
+    in_main: bool = False
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
     def child(self, tag: str, attributes: str) -> "TagPath":
         """The path one element further. `furniture` counts the steps marked as menus, adverts and the like."""
-        classes, words, hidden = _describe(attributes) if attributes else ("", (), False)
-        # An article's own header holds its title, and an article inside another is a comment on it.
-        misplaced = tag == "article" if self.article else "header" in (tag, *words)
-        marked = hidden or misplaced or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
+        classes, words, hidden = _describe(tag, attributes)
+        marked = hidden or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words) or self._is_misplaced(tag, words)
         step = tag, classes, marked
         if step not in self.children:
-            path = self.children[step] = TagPath(tag, self, self.depth + 1, self.furniture + marked, self.article)
+            # Whatever holds the `main` element is a layout, however it is named.
+            furniture = int(hidden) if tag == "main" else self.furniture + marked
+            path = TagPath(tag, self, self.depth + 1, furniture, self.article, self.in_main or tag == "main")
             if tag == "article":
                 path.article = path
+            self.children[step] = path
         return self.children[step]
 
+    def _is_misplaced(self, tag: str, words: list[str]) -> bool:
+        """An article inside another is a comment on it, and a header outside any is the site's."""
+        if self.article:
+            return tag == "article"
+        return "header" in (tag, *words) and not self.in_main and _ARTICLE_WORDS.isdisjoint(words)
+
 
 @dataclass(frozen=True)
 class Block:
@@ -82,38 +95,73 @@ class Block:
 
 
 def text_blocks(html: str) -> Iterator[Block]:
-    """The non-empty blocks of a page, in order. Scripts, styles, comments and the title are not text."""
-    path, open_tags = TagPath(), Counter()
+    """The non-empty blocks of a page, in order. Scripts, styles, comments, controls and the title are not text."""
+    elements = _OpenElements()
     pieces, linked, in_link = [], 0, False
-
-    def leave() -> str:
-        nonlocal path
-        left, path = path.tag, path.parent
-        open_tags[left] -= 1
-        return left
-
     for text, is_end, tag, attributes in _tokens(html):
-        if text:
+        path = elements.path
+        if text and not elements.muted:
             pieces.append(unescape(text))
             linked += len(pieces[-1].strip()) if in_link else 0
-        if tag == "a":
+        if tag == "a" or is_end and tag in ("p", "li", "td", "nav"):
             in_link = not is_end and "href" in attributes.lower()
-        if tag in _INLINE or tag in _VOID or tag in _FRAME:
-            continue
 
-        if collapsed := " ".join("".join(pieces).split()):
-            yield Block(path, collapsed, min(linked, len(collapsed)))
-        pieces, linked = [], 0
-
-        if is_end:
-            while open_tags[tag] and leave() != tag:
-                pass
-            in_link = in_link and tag not in ("p", "li", "td", "nav")
-        elif tag and tag not in _BREAKS and not attributes.endswith("/"):
-            while path.tag in _ENDED_BY.get(tag, ()) or (path.tag == "p" and tag not in _CONTROLS):
-                leave()
-            path = path.child(tag, attributes)
-            open_tags[tag] += 1
+        if not tag or (elements.end(tag) if is_end else elements.start(tag, attributes)):
+            if collapsed := " ".join("".join(pieces).split()):
+                yield Block(path, collapsed, min(linked, len(collapsed)))
+            pieces, linked = [], 0
+
+
+class _OpenElements:
+    """The `path` of the open blocks, and below it the `muted` elements, whose text is left out.
+
+    A control, or an inline element that is hidden or named as furniture, is muted without cutting the sentence
+    around it in two. Both methods say whether their tag ends a block of text.
+    """
+
+    def __init__(self):
+        self.path = TagPath()
+        self.muted: list[str] = []
+        self._counts = Counter()
+
+    def start(self, tag: str, attributes: str) -> bool:
+        if tag in _VOID or tag in _FRAME:
+            return False
+        is_inline = tag in _INLINE or tag in _CONTROLS
+        if tag in _BREAKS or _closes_itself(attributes):
+            return not is_inline and not self.muted
+        if not is_inline and not (self.muted and any(self._counts[control] for control in _CONTROLS)):
+            while self.path.tag == "p" or self.path.tag in _ENDED_BY.get(tag, ()):
+                self._leave()
+
+        if self.muted or tag in _CONTROLS or is_inline and self._is_aside(tag, attributes):
+            self.muted.append(tag)
+        elif is_inline:
+            return False
+        else:
+            self.path = self.path.child(tag, attributes)
+        self._counts[tag] += 1
+        return not self.muted
+
+    def end(self, tag: str) -> bool:
+        before = self.path
+        while self._counts[tag] and self._leave() != tag:
+            pass
+        # Browsers ignore an end tag that closes nothing, except for these two.
+        return self.path is not before or tag in ("p", "br") and not self.muted
+
+    def _is_aside(self, tag: str, attributes: str) -> bool:
+        """In a listing, a class such as `comment` only colours the code."""
+        _, words, hidden = _describe(tag, attributes)
+        return hidden or not self._counts["pre"] and not _FURNITURE_WORDS.isdisjoint(words)
+
+    def _leave(self) -> str:
+        if self.muted:
+            left = self.muted.pop()
+        else:
+            left, self.path = self.path.tag, self.path.parent
+        self._counts[left] -= 1
+        return left
 
 
 def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -127,15 +175,26 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
             if tag not in _END_OF:
                 yield text, bool(found[1]), tag, found[3]
                 text = ""
-            elif not found[1] and not found[3].endswith("/"):
+            elif not found[1] and not _closes_itself(found[3]):
                 position = _END_OF[tag].search(html, position).end()
     yield text + html[position:], False, "", ""
 
 
-def _describe(attributes: str) -> tuple[str, list[str], bool]:
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends with a slash that is not the end of an unquoted value, as it is in `href=/shop/`."""
+    return attributes.endswith("/") and not attributes[-2:-1].strip().strip("\"'")
+
+
+def _describe(tag: str, attributes: str) -> tuple[str, list[str], bool]:
     """An element's classes without their numbers, the words that name it, and whether it is hidden."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
-    words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(_DESCRIPTIVE)))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return re.sub(r"\d+", "", values.get("class", "")), words, hidden
+    if not attributes:
+        return "", [], False
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    # The id of a heading or of a phrase is an anchor made from its text.
+    naming = ("class", "role") if tag in HEADINGS or tag in _INLINE else ("class", "id", "role")
+    names = " ".join(values.get(attribute, "") for attribute in naming).split()
+    words = [word.lower() for name in names if not _DESCRIPTIVE.search(name) for word in _NAME_WORD.findall(name)]
+    style = values.get("style", "").lower().replace(" ", "")
+    invisible = "display:none" in style or "visibility:hidden" in style
+    hidden = invisible or "hidden" in values or values.get("aria-hidden") == "true"
+    return re.sub(r"\d+", "", values.get("class", "").lower()), words, hidden

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from linkloom.llm.batches import text_results
 from linkloom.llm.columns import with_fields
-from linkloom.llm.html_blocks import Block, TagPath, text_blocks
+from linkloom.llm.html_blocks import HEADINGS, Block, TagPath, text_blocks
 from linkloom.llm.texts import Texts
 
 # Marks that end a clause or a sentence in Latin, Arabic, Devanagari and East Asian scripts.
@@ -27,9 +27,12 @@ _KERNEL = {offset: math.exp(-((offset / 3) ** 2) / 2) for offset in (-4, -3, -2,
 _FURNITURE_DISCOUNT = 1e-6
 _DISTANCE_DISCOUNT = 0.3
 
-# The factor for a path in an `article` element or beside the page's first top-level heading.
+# The factor for a path in an `article` element, and again for one beside the page's title.
 _ARTICLE_FAVOUR = 10
 
+# So many blocks, such as a date and a byline, may stand between a title and its article.
+_BYLINE_BLOCKS = 3
+
 _DEEPEST_KIN = 16
 
 
@@ -51,7 +54,7 @@ def main_text(html: str, threshold: float) -> str:
     on_path = defaultdict(list)
     for block in blocks:
         on_path[block.path].append(block)
-    title = next((path for path in on_path if path.tag == "h1" and not path.furniture), None)
+    title = _title(blocks)
     scores = {path: _fused_ratios(own) * _prior(path, title) for path, own in on_path.items()}
 
     best = max(scores, key=scores.get, default=None)
@@ -60,7 +63,25 @@ def main_text(html: str, threshold: float) -> str:
         return ""
     eligible = [block for block in blocks if scores[block.path] and block.path.furniture <= best.furniture]
     smoothed = _smooth([block.path for block in eligible], scores, best)
-    return "\n".join(block.text for block in eligible if smoothed[block.path] >= threshold * scores[best])
+    content = {path for path, score in smoothed.items() if score >= threshold * scores[best]}
+    kept = [at for at, block in enumerate(blocks) if block.path in content]
+    headline = [title.text] if title and kept and _introduces(title, blocks, kept[0], best) else []
+    return "\n".join(headline + [blocks[at].text for at in kept])
+
+
+def _title(blocks: list[Block]) -> Block | None:
+    """The first top-level heading in an article, else in the main part, else one that is no link to a home page."""
+    headings = (block for block in blocks if block.path.tag == "h1" and not block.path.furniture)
+    own = [block for block in headings if block.path.article or block.path.in_main or not block.linked]
+    return min(own, key=lambda block: (not block.path.article, not block.path.in_main), default=None)
+
+
+def _introduces(title: Block, blocks: list[Block], first: int, best: TagPath) -> bool:
+    """Whether the title stands just above content without a heading, in the element around the content's own."""
+    if blocks[first].path.tag in HEADINGS and not best.article:
+        return False
+    is_near = _is_kin(best, title.path) or best.depth > 2 and _is_kin(best.parent, title.path)
+    return is_near and title in blocks[max(first - 1 - _BYLINE_BLOCKS, 0) : first]
 
 
 def _fused_ratios(blocks: list[Block]) -> float:
@@ -73,10 +94,10 @@ def _fused_ratios(blocks: list[Block]) -> float:
     return math.sqrt(plain / len(blocks) * (1 + marks / len(blocks)) * plain)
 
 
-def _prior(path: TagPath, title: TagPath | None) -> float:
+def _prior(path: TagPath, title: Block | None) -> float:
     """What the names on a path say, since a notice or a comment can be longer than a short article."""
-    is_favoured = path.article or (title and _is_kin(title, path))
-    return _FURNITURE_DISCOUNT**path.furniture * (_ARTICLE_FAVOUR if is_favoured else 1)
+    favours = bool(path.article) + bool(title and _is_kin(title.path, path))
+    return _FURNITURE_DISCOUNT**path.furniture * _ARTICLE_FAVOUR**favours
 
 
 def _smooth(paths: list[TagPath], scores: dict[TagPath, float], best: TagPath) -> dict[TagPath, float]:

@@ -11,6 +11,7 @@ FIRST = "The river rose overnight, and by dawn the lower fields, the mill and bo
 SECOND = "Nobody was hurt. The ferry, which had been idle for years, carried the children to school."
 OTHER = "Read more offers, deals and prizes here, today only."
 SOUP = [*"<>/\"'= &;x", "<p", "</p>", "<a href", "<li>", "<!--", "<script>", "</div>", "<nav>"]
+SOUP += ["<h1>", "<main>", "<article>", "<svg>", "<b hidden>", "</b>"]
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">All the news, views, and more.</a></ul>'
 
 
@@ -36,6 +37,63 @@ def test_only_the_article_is_kept(page):
     assert main_text(page, 0.2) == f"Flood\n{FIRST}\n{SECOND}"
 
 
+BODY = f"<p>{FIRST}<p>{SECOND}</p>"
+STORY = f"<h1>Flood</h1>{BODY}"
+TEASER = f"<article class=t><h3><a href=x>More</a></h3><p>{OTHER} {OTHER}</article>"
+LAYOUTS = {
+    "title in its own box": f"{MENU}<div class=w><div class=h><h1>Flood</h1></div><div class=b>{BODY}</div></div>",
+    "title above the body": f"<div class=w><h1>Flood</h1><div class=b>{BODY}</div></div><div class=z>{OTHER}</div>",
+    "entry header": f"<div class=post><div class=entry-header><h1>Flood</h1></div><div class=b>{BODY}</div></div>",
+    "header of the main part": f"<header>{OTHER}</header><main><header><h1>Flood</h1></header>{BODY}</main>",
+    "linked title": f"<article><h1><a href=/flood>Flood</a></h1>{BODY}</article>",
+    "linked site name": f"<div class=a><h1><a href='/'>Gazette</a></h1><p>{OTHER}</div><div><h2>Flood</h2>{BODY}</div>",
+    "site name first": f"<div class=a><h1>Gazette</h1><p>{OTHER}</div><main>{STORY}</main>",
+    "anchor of a heading": f"<article><h1 id=social-notice><span id=comments>Flood</span></h1>{BODY}</article>",
+    "wrapper named for its sidebar": f"<div class=content-sidebar><main>{STORY}</main></div><div class=z>{OTHER}</div>",
+    "class that names a state": f"<div class=z>{OTHER}</div><article class='post comments-open'>{STORY}</article>",
+    "teasers": f"<article>{STORY}</article><div class=more>{TEASER * 6}</div>",
+    "coloured code": f"<article><h1>Flood</h1><p>{FIRST}<pre><span class=comment>{SECOND}</span></pre></article>",
+    "unclosed inline advert": f"<article><h1>Flood</h1><p>{FIRST}<span class=ad>{OTHER}<p>{SECOND}</article>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_article_and_its_title_are_found_in_any_layout(layout):
+    assert main_text(LAYOUTS[layout], 0.2) == f"Flood\n{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        "div class=adSlot",
+        "div id=userComments",
+        "ins class=adsbygoogle",
+        "div role=dialog",
+        "div aria-hidden=true",
+        "div style='Visibility: hidden'",
+        "div class=ad data-to=/shop/",
+    ],
+)
+def test_furniture_between_paragraphs_goes(start):
+    page = f"<div><p>{FIRST}</p><{start}>{OTHER}</{start.split()[0]}><p>{SECOND}</div>"
+    assert main_text(page, 0.2) == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "insert",
+    [
+        "<button><div>Share</div></button>",
+        '<svg><g><path d="m0 0"/><text>icon</text></g></svg>',
+        "<select><option>one<option>two</select>",
+        f"<span hidden><span>{OTHER}</span><br>{OTHER}</span>",
+        f"<a class=sponsored href=x>{OTHER}</a>",
+        "</section>",
+    ],
+)
+def test_what_is_not_text_leaves_the_sentence_around_it_whole(insert):
+    assert main_text(f"<p>{FIRST[:9]}{insert}{FIRST[9:]}<p>{SECOND}", 0.2) == f"{FIRST}\n{SECOND}"
+
+
 def test_short_blocks_inside_an_article_stay():
     items = [f"item {at}" for at in range(15)]
     page = f"{MENU}<div><p>{FIRST}</p><ul><li>{'<li>'.join(items)}</ul><p>Yes</p><p><a href=x>More</a></p></div>"
@@ -61,6 +119,7 @@ def test_odd_pages(spark):
         (f"<nav>{MENU}</nav><footer>{OTHER}</footer>", ""),
         (f'<div class="ad">{OTHER}</div><article><p>Hi</article><footer>{FIRST}', "Hi"),
         ("<div>" * 50_000 + FIRST, FIRST),
+        (FIRST + "<b hidden>" * 50_000 + OTHER, FIRST),
         (f"<p>{FIRST}" * 8000, "\n".join([FIRST] * 8000)),
     ]
     schema = "page_id long, html string, text string"
