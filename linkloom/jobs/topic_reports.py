@@ -45,9 +45,11 @@ def find_similar_topics(
     vectors, describe_export = _read_export(out, papers, weights, vocabulary)
 
     def write_pairs() -> None:
-        close = CloseVectors(BHATTACHARYYA.view(vectors), threshold).pairs().toDF("a", "b", "bhattacharyya")
+        close = CloseVectors(BHATTACHARYYA.view(vectors), threshold)
+        links = close.links.toDF("a", "b", "bhattacharyya")
         cosine = SHARED_COSINE.score(F.col("weight_a"), F.col("weight_b")).alias("cosine")
-        similar = shared_terms(close, SHARED_COSINE.view(vectors)).groupBy(*close.columns).agg(cosine)
+        scored = shared_terms(links, SHARED_COSINE.view(vectors)).groupBy(*links.columns).agg(cosine)
+        similar = close.pairs(stage(scored))
         out.write("similar_pairs", model.flatten_pairs(similar.withColumn("same_id_or_period", same_id_or_period())))
 
     def write_summaries() -> None:

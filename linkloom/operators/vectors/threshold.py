@@ -31,13 +31,18 @@ class CloseVectors:
 
     def original_pairs(self) -> DataFrame:
         """(a, b, score) over the originals, in both orders and with each beside itself."""
-        return mirrored(self.links).union(self._originals.select("item", "item", F.lit(1.0)))
+        return self._completed(self.links)
 
-    def pairs(self) -> DataFrame:
-        """(a, b, score) over all the vectors, in both orders and with each beside itself."""
-        links = self.original_pairs().toDF("first", "second", "score")
-        halves = skew_join(self.members.toDF("a", "first"), links, "first")
-        return many_to_many_join(halves, self.members.toDF("b", "second"), "second").select("a", "b", "score")
+    def pairs(self, scored_links: DataFrame | None = None) -> DataFrame:
+        """(a, b, score) over all the vectors, in both orders and with each beside itself.
+
+        For other symmetric scores in which a vector has 1 with itself, pass `links` with those as `scored_links`.
+        Copies take the scores of their originals, so the many pairs among them are never scored.
+        """
+        links = self.links if scored_links is None else scored_links
+        originals = self._completed(links).withColumnsRenamed({"a": "first", "b": "second"})
+        halves = skew_join(self.members.toDF("a", "first"), originals, "first")
+        return many_to_many_join(halves, self.members.toDF("b", "second"), "second").select(*links.columns)
 
     def groups(self) -> DataFrame:
         """(node, component, n_nodes): every vector, with those that a chain of close pairs joins it to."""
@@ -45,6 +50,10 @@ class CloseVectors:
         labelled = skew_join(self.members, chained.withColumnRenamed("node", "original"), "original", "left")
         return name_components(labelled.select("item", F.coalesce("component", "original")).toDF("node", "label"))
 
+    def _completed(self, links: DataFrame) -> DataFrame:
+        perfect = (F.lit(1.0) for _ in links.drop("a", "b").columns)
+        return mirrored(links).union(self._originals.select("item", "item", *perfect))
+
 
 def _close_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     """Prefix filtering (Bayardo, Ma and Srikant, 2007), then an exact score for each pair left.
