@@ -9,10 +9,11 @@ from linkloom.operators.joins import many_to_many_join, skew_join
 from linkloom.scratch import Staged, read_together, stage
 
 
-def breadth_first(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def breadth_first(edges: DataFrame, sources: DataFrame, symmetric: bool = False) -> DataFrame:
     """(node, hops, origin) for all that the source nodes reach; `origin` is the least nearest source.
 
-    Only the newest level sends, and each level is written once.
+    Only the newest level sends, and each level is written once. Say that the edges are `symmetric` if each is
+    also there reversed: no edge then leads back by more than a level, and older levels are not read again.
     """
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")).distinct()
     levels = [Staged(start)]
@@ -20,7 +21,8 @@ def breadth_first(edges: DataFrame, sources: DataFrame) -> DataFrame:
         while levels[-1].count:
             arrived = index.send(levels[-1].rows).groupBy(F.col("dst").alias("node"))
             arrived = arrived.agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
-            levels.append(Staged(arrived.join(read_together(levels), "node", "left_anti")))
+            visited = read_together(levels[-2:] if symmetric else levels)
+            levels.append(Staged(arrived.join(visited, "node", "left_anti")))
     return read_together(levels)
 
 

@@ -125,7 +125,7 @@ def personalized_pagerank(spark: SparkSession, tables: str, first_name: str = FI
 def hops_from_named_persons(spark: SparkSession, tables: str, first_name: str = FIRST_NAME) -> DataFrame:
     """How many friendships lie between each person and the nearest bearer of a first name."""
     seeds = people.bearers(read_table(spark, tables, "persons"), first_name)
-    return breadth_first(_friendships(spark, tables), seeds).toDF("person_id", "hops", "nearest_seed")
+    return breadth_first(_friendships(spark, tables), seeds, symmetric=True).toDF("person_id", "hops", "nearest_seed")
 
 
 def friend_communities(spark: SparkSession, tables: str) -> DataFrame:

@@ -143,6 +143,13 @@ def test_breadth_first_finds_the_least_nearest_source(spark):
     assert_rows(breadth_first(graph(spark, edges), frame(spark, zip(sources * 2), "node bigint")), expected)
 
 
+def test_breadth_first_on_symmetric_edges_never_turns_back(spark):
+    edges = sorted({edge for src, dst in tangle(6) for edge in ((src, dst), (dst, src))})
+    expected = [(node, hops, at) for at in (0, 103) for node, hops in naive.distances(edges)[at].items()]
+    sources = frame(spark, [(0,), (103,)], "node bigint")
+    assert_rows(breadth_first(graph(spark, edges), sources, symmetric=True), expected)
+
+
 def test_paths_are_followed_to_their_ends(spark):
     edges = [(node, node + 1) for node in range(20)] + [(50, 7), (60, 61)]
     assert_rows(path_ends(graph(spark, edges)), [(src, 61 if src == 60 else 20) for src, _ in edges])
