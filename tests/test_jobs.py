@@ -129,6 +129,17 @@ def test_similarity_report_describes_the_export_and_its_matrix(spark, export, ou
     assert_rows(spark.read.parquet(f"{output}/rejected/weights"), [('{"period":', "corrupt")])
 
 
+def test_copies_of_a_topic_share_its_scores(spark, export, tmp_path, output):
+    topics = {0: (9, 1), 1: (9, 1), 2: (18, 2), 3: (4, 1)}
+    lines = [weight_line("2017", at, *term) for at, own in topics.items() for term in zip("xy", own, strict=True)]
+    papers, _, vocabulary = export
+    results = find_similar_topics(spark, papers, text_file(tmp_path / "copies", lines), vocabulary, output)
+
+    apart = (0.9 * 0.8) ** 0.5 + (0.1 * 0.2) ** 0.5, 37 / (82 * 17) ** 0.5
+    expected = [(a, b, *((1.0, 1.0) if (a == 3) == (b == 3) else apart)) for a in topics for b in topics]
+    assert_rows(results["similar_pairs"].select("topic_a", "topic_b", "bhattacharyya", "cosine"), expected)
+
+
 def test_lineage_report_gives_the_successors_of_both_metrics(spark, export, output):
     results = trace_topic_lineages(spark, *export, output)
     ordered = sorted((topic_id, period) for period, topic_id in TOPICS)
