@@ -19,7 +19,7 @@ from linkloom.llm.texts import Texts, hash_spans, rolling_hashes
 WINDOW = 7
 
 # The block size aims at up to so many pieces. It is halved while there are under a quarter as many, and
-# once there are twice as many, the last piece takes in all the rest of the text.
+# doubled while there are over twice as many.
 PIECES = 128
 
 # The Base64 alphabet.
@@ -55,6 +55,9 @@ def fingerprints(texts: Texts) -> list[str]:
         block = 1 << (max(len(own) - 1, 0) // PIECES).bit_length()
         while len(fine := _piece_bounds(own, block)) <= PIECES // 4 and block > 1:
             block //= 2
+        while len(fine) - 1 > 2 * PIECES:
+            block *= 2
+            fine = _piece_bounds(own, block)
         blocks.append(block)
         edges += [start + fine, start + _piece_bounds(own, 2 * block)]
 
@@ -66,9 +69,18 @@ def fingerprints(texts: Texts) -> list[str]:
 
 
 def _piece_bounds(contexts: np.ndarray, block: int) -> np.ndarray:
-    """A piece ends with a byte whose context hashes into the lowest `1 / block` of the range."""
-    cuts = np.flatnonzero(contexts[:-1] <= 0xFFFFFFFF // block)[: 2 * PIECES - 1] + 1
-    return np.concatenate([[0], cuts, [len(contexts)]]) if len(contexts) else np.zeros(1, np.int64)
+    """A piece ends with a byte whose context hashes into the lowest `1 / block` of the range.
+
+    A repeated word or line would end a piece every time, so a run of such pieces is merged until it is a block
+    long. The run then has letters in proportion to its bytes, and does not crowd out the rest of the text.
+    """
+    triggers = np.flatnonzero(contexts[:-1] <= 0xFFFFFFFF // block)
+    bounds, latest = [0], {}
+    for cut, context in zip((triggers + 1).tolist(), contexts[triggers].tolist(), strict=True):
+        if cut - latest.get(context, -block) >= block:
+            latest[context] = cut
+            bounds.append(cut)
+    return np.array([*bounds, len(contexts)] if len(contexts) else bounds, np.int64)
 
 
 def compare(first: str, second: str) -> float:

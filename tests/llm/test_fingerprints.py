@@ -42,6 +42,24 @@ def test_a_repetitive_text_has_a_short_fingerprint_that_covers_its_end():
     assert max(map(len, found)) < 4 * PIECES + 10
 
 
+def test_the_text_after_a_long_repeated_opening_counts():
+    # Made-up openings, so many that some of them fire the trigger at every repeat.
+    generator = random.Random(3)
+    body, other = prose(generator, 2000)[:6000], prose(generator, 2000)[:6000]
+    for number in range(200):
+        opening = f"w{number:03} " * 600
+        whole = alone(opening + body)
+        assert 0.4 < compare(whole, alone(opening + body[:-2250] + other[:2250])) < 0.9
+        assert compare(whole, alone(opening + other)) < 0.6
+
+
+def test_the_block_size_grows_until_a_signature_is_short():
+    # A made-up line, repeated so that whatever cuts it has are multiplied.
+    for seed in range(100):
+        text = (prose(random.Random(seed), 12) + "\n") * 200
+        assert all(len(signature) <= 2 * PIECES for signature in alone(text).split(":"))
+
+
 def test_a_fingerprint_does_not_depend_on_its_batch(spark):
     rows = odd_documents()
     docs = documents(spark, rows).withColumn("own", fingerprint("text"))
