@@ -165,6 +165,32 @@ def test_the_best_proposals_recover_held_out_facts(spark, tables, tmp_path):
     assert_rows(results["predicate_vectors"].select("predicate"), learned.select("predicate").distinct())
 
 
+@pytest.mark.parametrize("count", [4, 40])
+def test_a_bucket_suggests_every_fact_that_a_member_lacks(spark, count):
+    names = [f"person{number}" for number in range(count)]
+    known = [(name, "likes", f"hub{number}") for name in names for number in range(7)]
+    facts = frame(spark, known + [(name, "owns", f"house of {name}") for name in names], "facts")
+    embeddings = Embeddings(facts, dimensions=2, sweeps=0)
+    embeddings.entities = frame(spark, [(name, [1.0, 0.0]) for name in names], "entity string, vector array<float>")
+    expected = [(name, "owns", f"house of {other}") for name in names for other in names if other != name]
+    assert_rows(suggested_by_vectors(facts, embeddings, 3).drop("votes"), expected)
+
+
+def test_crowded_buckets_are_split_and_lose_no_entity(spark):
+    facts = frame(spark, [(f"person{number}", "owns", f"house{number}") for number in range(100)], "facts")
+    members = rows_of(Embeddings(facts, sweeps=0).buckets(tables=2, bits=1, crowd=8).drop("unsplit"))
+    assert Counter(Counter(entity for entity, _ in members).values()) == {2: 200}
+    assert 1 < max(Counter(bucket for _, bucket in members).values()) <= 8
+
+
+def test_an_entity_that_a_split_leaves_alone_draws_on_its_unsplit_bucket(spark, monkeypatch):
+    facts = frame(spark, [(f"person{number}", "owns", f"house{number}") for number in range(9)], "facts")
+    members = frame(spark, [(f"person{n}", min(n, 1), 2) for n in range(9)], "entity string, bucket long, unsplit long")
+    monkeypatch.setattr(Embeddings, "buckets", lambda *_: members)
+    suggested = suggested_by_vectors(facts, Embeddings(facts, sweeps=0), 3)
+    assert_rows(suggested.groupBy("subject").count(), [(f"person{n}", 7 if n else 8) for n in range(9)])
+
+
 def test_suggestions_stay_linear_when_one_entity_holds_a_third_of_the_facts(spark):
     def shuffled(count: int) -> int:
         ends = "if(id % 6 = 0, 'hub', string(id div 4)) AS subject", "if(id % 6 = 1, 'hub', string(id div 5)) AS object"
