@@ -8,6 +8,7 @@ stays with its article.
 import math
 import re
 from collections import defaultdict
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -103,7 +104,8 @@ def _prior(path: TagPath, title: Block | None) -> float:
 def _smooth(paths: list[TagPath], scores: dict[TagPath, float], best: TagPath) -> dict[TagPath, float]:
     """Lower the paths away from the best, then raise each to the most that a nearby block of its kin lends it.
 
-    That brings in an article's headings, lists and tables, whose own ratios are low.
+    That brings in an article's headings, lists and tables, whose own ratios are low. Within the best path's own
+    article, support passes on from block to block, however many short ones follow each other.
     """
     own = {path: scores[path] * (1 if _is_kin(best, path) else _DISTANCE_DISCOUNT) for path in set(paths)}
     smoothed = dict(own)
@@ -112,9 +114,18 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float], best: TagPath) -
             lender = paths[at + offset] if 0 <= at + offset < len(paths) else path
             if weight * own[lender] > smoothed[path] and _is_kin(lender, path):
                 smoothed[path] = weight * own[lender]
+    inside = {path for path in own if _is_in_article(path, best)}
+    for _, run in groupby(paths, inside.__contains__):
+        if best in (joined := inside.intersection(run)):
+            smoothed |= {path: max(smoothed[path], _KERNEL[1] * own[best]) for path in joined}
     return smoothed
 
 
+def _is_in_article(path: TagPath, best: TagPath) -> bool:
+    """Whether a path lies in the best path's article or, for want of one, in an element that holds its blocks."""
+    return path.article is best.article if best.article else best.depth > 1 and _is_kin(best, path)
+
+
 def _is_kin(lender: TagPath, path: TagPath) -> bool:
     """Whether a path lies in the lender's article, or a few steps below the element that holds the lender."""
     if lender.article and lender.article is path.article:

@@ -100,6 +100,15 @@ def test_short_blocks_inside_an_article_stay():
     assert main_text(page, 0.2).split("\n") == [FIRST, *items, "Yes", "More"]
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize("count", [5, 60])
+def test_short_blocks_stay_however_far_from_the_paragraphs(box, count):
+    items = [f"item {at}" for at in range(count)]
+    rest = f"<ul><li>{'<li>'.join(items)}</ul><aside>{OTHER}</aside><h2>Levels</h2><table><tr><td>Mill<td>3 m</table>"
+    page = f"{MENU}<{box}>{STORY}{rest}</{box}><div class=z>{OTHER}</div>"
+    assert main_text(page, 0.2).split("\n") == ["Flood", FIRST, SECOND, *items, "Levels", "Mill", "3 m"]
+
+
 def test_references_are_decoded_once_and_white_space_is_collapsed():
     page = "<p> caf&eacute;\n\t&amp;lt; <i>in</i>line 1 < 2 &#x41;&lt;b&gt; </p>"
     assert main_text(page, 0.2) == "café &lt; inline 1 < 2 A<b>"
