@@ -60,7 +60,7 @@ def plan_mixture(
     classifier: DomainClassifier,
     weights: Mapping[str, float] | None = None,
     tokens: int | None = None,
-    most_repeats: float = 16.0,
+    most_repeats: float = math.inf,
     tolerance: float = 1e-4,
     most_steps: int = 500,
     seed: int = 0,
@@ -71,10 +71,10 @@ def plan_mixture(
     and one that the classifier lacks raises ValueError. `tokens` is the size of the mixture, by default that of
     the corpus. Tokens are runs of letters and digits. Repeated rows are one document.
 
-    Rates lie from 0 to `most_repeats`, so a target out of reach is approached, not met. The fit ends when a step
-    moves no domain by more than `tolerance` of the tokens, or after `most_steps`. `copies` is the rate rounded
-    up or down at random, repeatably for a `seed`. A text without tokens has rate 0. A classifier without
-    domains gives all other texts the same rate.
+    Rates are non-negative. They have no upper bound unless `most_repeats` sets one, and a target beyond that is
+    approached, not met. The fit ends when a step moves no domain by more than `tolerance` of the tokens, or after
+    `most_steps`. `copies` is the rate rounded up or down at random, repeatably for a `seed`. A text without tokens
+    has rate 0. A classifier without domains gives all other texts the same rate.
     """
     domains = classifier.domains
     weights = dict.fromkeys(domains, 1.0) if weights is None else weights

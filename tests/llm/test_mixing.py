@@ -48,6 +48,12 @@ def test_rates_meet_the_targets_and_the_draw_follows_them(spark, classifier, row
     assert_untouched(drawn)
 
 
+def test_a_rare_domain_is_repeated_until_it_meets_its_target(spark, classifier):
+    kinds = ["news"] * 150 + ["code"] * 149 + ["poems"]
+    plan = plan_mixture(documents(spark, [(at, f"{kind}1 " * 100) for at, kind in enumerate(kinds)]), classifier)
+    assert expected_tokens(plan, "rate") == pytest.approx([10_000] * 3, rel=0.002)
+
+
 def test_rates_stop_at_their_bounds_when_a_target_is_out_of_reach(spark, classifier, rows):
     plan = plan_mixture(documents(spark, rows), classifier, {"poems": 1}, most_repeats=2)
     assert_rows(plan.where("posteriors.poems > 0.9").selectExpr("min(rate)", "max(rate)"), [(2.0, 2.0)])
