@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkloom.llm.arrays import binaries, mix, portions, run_bounds
+from linkloom.arrays import binaries, mix, portions, run_bounds
 from linkloom.llm.texts import Texts
 from linkloom.session import shuffle_partitions
 

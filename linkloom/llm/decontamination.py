@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import bounds_of, distinct_pairs, find, lists, owners, portions, ranges, sums
+from linkloom.arrays import bounds_of, distinct_pairs, find, lists, owners, portions, ranges, sums
 from linkloom.llm.batches import Batches, broadcast, sum_over_tasks, text_results, text_slices
 from linkloom.llm.columns import ADDRESS, address, attach, spare_name
 from linkloom.llm.texts import ALPHANUMERIC, Texts, Words, shingle_hashes

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import bounds_of, mix
+from linkloom.arrays import bounds_of, mix
 from linkloom.llm.batches import text_results
 from linkloom.llm.texts import Texts, hash_spans, rolling_hashes
 

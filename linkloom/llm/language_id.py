@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import bounds_of, sums
+from linkloom.arrays import bounds_of, sums
 from linkloom.llm.batches import Batches, broadcast, bundles, text_results, text_slices
 from linkloom.llm.columns import with_fields
 from linkloom.llm.texts import Texts

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import bounds_of, lists, portions, sums
+from linkloom.arrays import bounds_of, lists, portions, sums
 from linkloom.llm.batches import SLICE_BYTES, Batches, broadcast, bundles, sum_over_tasks, text_slices
 from linkloom.llm.maxent import CELLS, FAN_OUT, MaxEnt, cut_into_cells, sort_keys, tokens_of
 from linkloom.llm.staging import distilled, workspace

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import (
+from linkloom.arrays import (
     binaries,
     bounds_of,
     distinct_pairs,

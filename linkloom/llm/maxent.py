@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from linkloom.llm.arrays import mix, ranges
+from linkloom.arrays import mix, ranges
 from linkloom.llm.texts import NON_BLANK, Texts, Words, leading_bytes
 
 # The number of classes, and of cells in each. A feature's weights for one softmax then fill one cache line.

@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from linkloom.llm.arrays import GOLDEN, bounds_of, distinct_pairs, lists, mix, owners, ranges, run_bounds, sums
+from linkloom.arrays import GOLDEN, bounds_of, distinct_pairs, lists, mix, owners, ranges, run_bounds, sums
 from linkloom.llm.batches import text_slices
 from linkloom.llm.columns import ADDRESS
 from linkloom.llm.texts import NON_BLANK, Texts, shingle_hashes

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from linkloom.llm.arrays import bounds_of, owners, ranges, run_bounds
+from linkloom.arrays import bounds_of, owners, ranges, run_bounds
 from linkloom.llm.texts import Texts, rolling_hashes
 
 

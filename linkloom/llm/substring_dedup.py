@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import binaries, bounds_of, lists, mix, ranges, records_of, run_bounds, sums
+from linkloom.arrays import binaries, bounds_of, lists, mix, ranges, records_of, run_bounds, sums
 from linkloom.llm.batches import SLICE_BYTES, Batches, bundles, map_buckets, map_groups, text_slices
 from linkloom.llm.columns import ADDRESS, address, attach, once
 from linkloom.llm.prefix_free import Parsing

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from linkloom.llm.arrays import GOLDEN, binaries, bounds_of, mix, ranges, sums
+from linkloom.arrays import GOLDEN, binaries, bounds_of, mix, ranges, sums
 
 
 def byte_class(pattern: bytes) -> bytes:

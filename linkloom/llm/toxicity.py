@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import bounds_of, distinct_pairs, find, lists, mix, owners, sums
+from linkloom.arrays import bounds_of, distinct_pairs, find, lists, mix, owners, sums
 from linkloom.llm.batches import broadcast, text_results, text_slices
 from linkloom.llm.columns import with_fields
 from linkloom.llm.texts import ALPHANUMERIC, Texts, byte_class, leading_bytes
