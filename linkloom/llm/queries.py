@@ -4,6 +4,8 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (do
 `benchmark` (item_id, text) and `pages` (page_id, url, html), each as `<table>.parquet`.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from linkloom.llm.line_dedup import dedup_lines
 from linkloom.llm.main_text import extract_main_text
 from linkloom.llm.mixing import DomainClassifier, learn_domains, plan_mixture
 from linkloom.llm.near_duplicates import jaccard_classes
+from linkloom.llm.packing import pack_documents
 from linkloom.llm.substring_dedup import dedup_substrings
 from linkloom.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 
@@ -124,3 +127,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that nearly repeat an earlier one."""
     return dedup_lines(read_corpus_table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, and a checksum of its ids.
+
+    The vocabulary is read from `tokenizer_folder`, by default the one that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(read_corpus_table(spark, folder, "documents"), vocabulary, end_id=2)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

@@ -49,15 +49,15 @@ class Texts:
     def __iter__(self) -> Iterator[bytes]:
         return (self.data[start:end].tobytes() for start, end in pairwise(self.bounds.tolist()))
 
-    def words(self, kind: bytes) -> "Words":
-        """The maximal runs of a `byte_class`, with A to Z in lower case."""
-        lowered = self.data.tobytes().lower()
-        inside = np.frombuffer(lowered.translate(kind), bool)
+    def words(self, kind: bytes, lower: bool = True) -> "Words":
+        """The maximal runs of a `byte_class`, by default with A to Z in lower case."""
+        spelled = self.data.tobytes().lower() if lower else self.data.tobytes()
+        inside = np.frombuffer(spelled.translate(kind), bool)
         joined = np.zeros(len(inside) + 1, bool)
         np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
         joined[self.bounds] = False
         starts, ends = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
-        return Words(np.frombuffer(lowered, np.uint8), inside, starts, ends, np.searchsorted(starts, self.bounds))
+        return Words(np.frombuffer(spelled, np.uint8), inside, starts, ends, np.searchsorted(starts, self.bounds))
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,15 @@
 """The corpus queries and the pipeline on the sample tables."""
 
+import os
 import re
 import zlib
 from hashlib import sha256
 from html import unescape
 
 import duckdb
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from linkloom.llm import queries
@@ -123,3 +126,14 @@ def test_the_pipeline_ends_in_an_even_mixture(spark, folder):
     mixture = corpus_pipeline.run(spark, folder).selectExpr("lang", r"regexp_count(text, '\\S+') AS n_tokens")
     totals = [total for _, total in mixture.groupBy("lang").sum().collect()]
     assert totals == pytest.approx([sum(totals) / 4] * 4, rel=0.2)
+
+
+def test_packed_pieces(spark, folder, rows):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = {doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4") for doc_id, text in rows}
+    pieces = queries.packed_pieces(spark, folder).collect()
+    for piece in pieces:
+        own = ids[piece.doc_id]
+        assert (piece.doc_tokens, piece.ids_crc32) == (len(own), zlib.crc32(own[piece.start :][: piece.length]))
+    n_tokens, n_sequences = sum(map(len, ids.values())), len({piece.sequence_id for piece in pieces})
+    assert sum(piece.length for piece in pieces) == n_tokens > 0.99 * 4096 * n_sequences
