@@ -57,6 +57,15 @@ def shared_cosine(x: Column, y: Column) -> Column:
     return cosine(F.sum(x * y), F.sum(x * x), F.sum(y * y))
 
 
+def divergence(x: Column, y: Column) -> Column:
+    """The sum of `x * ln(x / y)`, also where the quotient is too large or too small for a float.
+
+    The quotient is used where it can be, since the difference of two logarithms loses the digits that they share.
+    """
+    log_ratio = F.when((x / y).between(1 / _RESCUE, _RESCUE), F.ln(x / y)).otherwise(F.ln(x) - F.ln(y))
+    return F.sum(x * log_ratio)
+
+
 class Metric(NamedTuple):
     coordinate: str
     """A SQL expression over the columns of normalised vectors."""
@@ -75,4 +84,4 @@ BHATTACHARYYA = Metric("sqrt(share)", unit_dot)
 COSINE = Metric("unit", unit_dot)
 SHARED_COSINE = Metric("unit", shared_cosine)
 SHARED_TERMS = Metric("unit", lambda x, y: F.count("*"))
-KULLBACK_LEIBLER = Metric("weight", lambda x, y: F.sum(x * F.ln(x / y)), symmetric=False)
+KULLBACK_LEIBLER = Metric("weight", divergence, symmetric=False)

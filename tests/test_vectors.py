@@ -2,6 +2,7 @@
 
 import math
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -146,3 +147,12 @@ def test_twenty_hubs_of_like_size_do_not_pair_up_their_friends(spark, monkeypatc
         return work.shuffled
 
     assert shuffled(1200) < 2.5 * shuffled(600)
+
+
+def test_the_divergence_of_extreme_weights_is_right_in_both_orders(spark):
+    vectors = {1: {"x": 9e-170, "y": 1e-170}, 2: {"x": 1e160, "y": 9e160}, 3: {"x": 5e-324, "y": 9.000001e160}}
+    matrix = rows_of(score_matrix(normalize(long_form(spark, vectors)), divergence=KULLBACK_LEIBLER))
+    assert len(matrix) == 9
+    for a, b, divergence in matrix:
+        weights = [(Decimal(vectors[a][term]), Decimal(vectors[b][term])) for term in "xy"]
+        assert divergence == pytest.approx(float(sum(x * (x / y).ln() for x, y in weights)), rel=1e-8, abs=0)
