@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.functions.numbers import comparable
 from linkloom.jobs.output import Output, Results
 from linkloom.operators.summaries import stack
 from linkloom.operators.topics import evolution, model
@@ -19,7 +20,7 @@ from linkloom.operators.topics.similarity import NEAR_IDENTICAL, same_id_or_peri
 from linkloom.operators.vectors.metrics import BHATTACHARYYA, SHARED_COSINE
 from linkloom.operators.vectors.pairs import shared_terms
 from linkloom.operators.vectors.threshold import CloseVectors
-from linkloom.operators.vectors.totals import PairTotals
+from linkloom.operators.vectors.totals import FactoredTotals, ListedTotals, pair_totals
 from linkloom.scratch import stage
 from linkloom.session import side_by_side
 from linkloom.sources.feeds import PAPERS, VOCABULARY, WEIGHTS
@@ -38,25 +39,31 @@ def find_similar_topics(
 ) -> Results:
     """Score all topic pairs that share a term and keep the near-identical ones.
 
-    Writes `similar_pairs` and `mean_cosine`. The matrix is never built: a threshold search finds the
-    pairs, and one pass of totals describes the rest.
+    Writes `similar_pairs` and `mean_cosine`. If no term is hot, the pairs are few enough to be scored once for both.
+    Otherwise the matrix is never built: a threshold search finds the pairs, and factored totals describe the rest.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold lies above 0 and is at most 1.")
     out = Output(spark, output, strict)
     vectors, describe_export = _read_export(out, papers, weights, vocabulary)
 
-    def write_pairs() -> None:
-        close = CloseVectors(BHATTACHARYYA.view(vectors), threshold)
-        links = close.links.toDF("a", "b", "bhattacharyya")
-        cosine = SHARED_COSINE.score(F.col("weight_a"), F.col("weight_b")).alias("cosine")
-        scored = shared_terms(links, SHARED_COSINE.view(vectors)).groupBy(*links.columns).agg(cosine)
-        similar = close.pairs(stage(scored))
-        out.write("similar_pairs", model.flatten_pairs(similar.withColumn("same_id_or_period", same_id_or_period())))
+    def write_pairs(totals: ListedTotals | FactoredTotals) -> None:
+        if isinstance(totals, ListedTotals):
+            similar = totals.matrix.where(comparable(F.col("score")) >= threshold)
+        else:
+            similar = _search_similar(vectors, threshold)
+        similar = similar.toDF("a", "b", "bhattacharyya", "cosine").withColumn("same_id_or_period", same_id_or_period())
+        out.write("similar_pairs", model.flatten_pairs(similar))
 
-    def write_summaries() -> None:
-        summary = stage(PairTotals(vectors).summary())
+    def write_summaries(totals: ListedTotals | FactoredTotals) -> None:
+        summary = stage(totals.summary())
         out.write_all({"mean_cosine": summary.select("mean_cosine"), "distribution": summary.drop("mean_cosine")})
 
-    side_by_side(spark, write_pairs, write_summaries, describe_export)
+    def score_pairs() -> None:
+        totals = pair_totals(vectors, keep_matrix=True)
+        side_by_side(spark, partial(write_pairs, totals), partial(write_summaries, totals))
+
+    side_by_side(spark, score_pairs, describe_export)
     return out.results
 
 
@@ -86,7 +93,7 @@ def trace_topic_lineages(
         out.write("cosine_links", model.flatten_pairs(evolution.successors(vectors, "cosine")))
 
     def write_distribution() -> None:
-        out.write("distribution", PairTotals(vectors).summary().drop("mean_cosine"))
+        out.write("distribution", pair_totals(vectors).summary().drop("mean_cosine"))
 
     side_by_side(spark, write_lineages, write_cosine_links, write_distribution, describe_export)
     return out.results
@@ -106,6 +113,14 @@ def report_coherence(
     return Output(weights.sparkSession, output).write("coherence", scores)
 
 
+def _search_similar(vectors: DataFrame, threshold: float) -> DataFrame:
+    """(a, b, score, cosine) of the pairs that reach the threshold."""
+    close = CloseVectors(BHATTACHARYYA.view(vectors), threshold)
+    cosine = SHARED_COSINE.score(F.col("weight_a"), F.col("weight_b")).alias("cosine")
+    scored = shared_terms(close.links, SHARED_COSINE.view(vectors)).groupBy(*close.links.columns).agg(cosine)
+    return close.pairs(stage(scored))
+
+
 def _read_export(out: Output, papers: str, weights: str, vocabulary: str) -> tuple[DataFrame, Callable[[], None]]:
     """Validate the three feeds. Returns the topic vectors, and the step that describes the export."""
     paths = {PAPERS: papers, WEIGHTS: weights, VOCABULARY: vocabulary}

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.joins import tiled_join
 from linkloom.operators.vectors.pairs import as_side
-from linkloom.operators.vectors.totals import PairTotals
+from linkloom.operators.vectors.totals import pair_totals
 from linkloom.scratch import stage
 
 
 def period_overlap(vectors: DataFrame) -> DataFrame:
     """Per ordered pair of periods: its topic pairs, those that share a term, and their mean cosine."""
-    scored = PairTotals(vectors).cosines(lambda topic: topic["period"])
+    scored = pair_totals(vectors).cosines(lambda topic: topic["period"])
     scored = scored.toDF("period_a", "period_b", "n_scored", "mean_cosine")
     return _period_pairs(vectors).join(scored, ["period_a", "period_b"], "left").fillna({"n_scored": 0})
 

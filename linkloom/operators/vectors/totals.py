@@ -1,200 +1,225 @@
 """Figures over all ordered pairs of vectors that share a term, without listing the pairs of the hot terms.
 
-A sum over the pairs is taken in three parts, each of which corrects the one before:
+A term is hot if it has over `HOT_HOLDERS` holders, and any number of terms may be. A sum over the pairs has three
+parts, of which the last two correct the first:
 
 1. For each hot term, over all pairs of its holders as if they shared nothing else. That factors into sums over
    single holders.
-2. Over the pairs that share several hot terms. A vector carries its hot weights along, so these pairs are scored
-   and added up inside the tiles where they meet.
-3. Over the pairs that share a term which is not hot. Only these are shuffled.
+2. Over the pairs that share several hot terms and no other. A vector carries its sparse set of terms along, so these
+   pairs are scored and added up inside the tiles of `overlaps`. Copies of a vector travel as one.
+3. Over the pairs that share a term which is not hot. Only these are shuffled, under `HOT_HOLDERS` for each weight.
+
+A vector of over `WIDE_TERMS` terms is too large to carry to each of them, so all its pairs belong to part 3.
 """
 
 import itertools
 import math
-from bisect import bisect_left
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.joins import skew_join, tiled_join
-from linkloom.operators.ranking import top_per_group
-from linkloom.operators.summaries import distribution
-from linkloom.operators.vectors.metrics import LIFT, at_most_one, cosine, unit_dot
-from linkloom.operators.vectors.pairs import aligned, as_side, mirrored, shared_terms
-from linkloom.scratch import stage
+from linkloom.operators.ranking import number_rows, top_per_group
+from linkloom.operators.summaries import distribution, with_group_values
+from linkloom.operators.vectors import tallies
+from linkloom.operators.vectors.metrics import BHATTACHARYYA, LIFT, SHARED_COSINE, at_most_one, cosine, unit_dot
+from linkloom.operators.vectors.overlaps import map_tiles
+from linkloom.operators.vectors.pairs import aligned, as_side, mirrored, score_matrix, shared_terms
+from linkloom.scratch import Staged, stage
 
 HOT_HOLDERS = 1024
-MOST_HOT_TERMS = 32
+WIDE_TERMS = 4096
 
 # A quartile's rank is off by at most this share of the pairs, plus one.
 RANK_ERROR = 1e-3
+FIRST_PROBES = 20_000
 
-_FIRST_PROBES = 128
+_QUARTILES = np.array([0.25, 0.5, 0.75])
+_LIGHTEST = 8
 _TIE = 1e-12
 
+Grouping = Callable[[Column], Column]
+
 
-class PairTotals:
+def pair_totals(vectors: DataFrame, keep_matrix: bool = False) -> "ListedTotals | FactoredTotals":
     """Totals of the Bhattacharyya coefficient and of the cosine over shared terms, for staged normalised vectors.
 
-    The hot terms are the commonest `MOST_HOT_TERMS` of those with more than `HOT_HOLDERS` holders.
+    If no term is hot and the matrix will be read more than once, ask to `keep_matrix`: half of it is then staged.
     """
+    if not vectors.groupBy("term").count().where(F.col("count") > HOT_HOLDERS).isEmpty():
+        return FactoredTotals(vectors)
+    matrix = score_matrix(vectors, score=BHATTACHARYYA, cosine=SHARED_COSINE)
+    return ListedTotals(mirrored(stage(matrix.where("a <= b"))) if keep_matrix else matrix)
 
-    def __init__(self, vectors: DataFrame):
-        common = vectors.groupBy("term").count().where(F.col("count") > HOT_HOLDERS).orderBy(F.desc("count"), "term")
-        self._hot = [row.term for row in common.take(MOST_HOT_TERMS)]
-        self._vectors = vectors.select("item", "term", F.sqrt("share").alias("root"), (F.col("unit") * LIFT).alias("x"))
-        self._holders = self._vectors.where(F.col("term").isin(self._hot))
 
-    def cosines(self, group: Callable[[Column], Column]) -> DataFrame:
+class ListedTotals:
+    """Without a hot term only part 3 is left, and that is the whole `matrix` (a, b, score, cosine)."""
+
+    def __init__(self, matrix: DataFrame):
+        self.matrix = matrix
+
+    def cosines(self, group: Grouping) -> DataFrame:
         """(group_a, group_b, n, mean_cosine) of the pairs whose items are in those groups."""
-        parts = self._corrections.select(
-            *(group(F.col(side)).alias(f"group_{side}") for side in "ab"),
-            (1 - F.size("replaced")).cast("long").alias("n"),
-            "shortfall",
-        )
-        if self._hot:
-            sizes = self._holders.groupBy("term", group(F.col("item")).alias("group")).count()
-            products = tiled_join(as_side(sizes, "a"), as_side(sizes, "b"), "term")
-            parts = parts.union(products.selectExpr("group_a", "group_b", "count_a * count_b", "0D"))
+        return self.matrix.groupBy(*_groups(group)).agg(F.count("*").alias("n"), F.avg("cosine").alias("mean_cosine"))
+
+    def summary(self) -> DataFrame:
+        """One row: the `distribution` of the Bhattacharyya `score`, and the `mean_cosine`."""
+        return distribution(self.matrix, "score", mean_cosine=F.avg("cosine"))
+
+
+class FactoredTotals:
+    """The figures of `ListedTotals`, from all three parts."""
+
+    def __init__(self, vectors: DataFrame):
+        postings = vectors.select("item", "term", F.sqrt("share").alias("root"), (F.col("unit") * LIFT).alias("x"))
+        terms = postings.groupBy("term").agg(F.count("*").alias("n_holders"), F.min("root").alias("floor"))
+        terms = Staged(terms, cold=F.count_if(F.col("n_holders") <= HOT_HOLDERS), meetings=F.sum(F.pow("n_holders", 2)))
+        self._first_hot, self._meetings = terms.measured["cold"], terms.measured["meetings"]
+
+        # Terms are numbered from rare to common. No pair meets under its last term, so the commonest are seldom pivots.
+        postings = skew_join(postings, number_rows(terms.rows, ["n_holders", "term"], "number"), "term")
+        postings = with_group_values(postings.withColumn("term", F.col("number")), ["item"], n_terms=F.count("*"))
+        is_wide = F.col("n_terms") > WIDE_TERMS
+        postings = Staged(postings.withColumn("is_wide", is_wide).drop("number", "n_terms"), wide=F.count_if("is_wide"))
+        self._postings, self._has_wide = postings.rows, postings.measured["wide"] > 0
+        self._holders = self._postings.where(f"NOT is_wide AND term >= {self._first_hot}")
+
+        entries = F.sort_array(F.collect_list(F.struct("term", "root", "x", "floor")))
+        arrays = (entries[name].alias(f"{name}s") for name in ("term", "root", "x", "floor"))
+        sets = self._postings.where("NOT is_wide").groupBy("item").agg(*arrays)
+        self._sets = stage(sets.where(F.element_at("terms", -1) >= self._first_hot))
+
+    def cosines(self, group: Grouping) -> DataFrame:
+        sizes = stage(self._holders.groupBy("term", group(F.col("item")).alias("group")).count())
+        factored = tiled_join(as_side(sizes, "a"), as_side(sizes, "b"), "term")
+        factored = factored.selectExpr("group_a", "group_b", "count_a * count_b AS n", "0D AS shortfall")
+        tiled = map_tiles(self._pivots(group), tallies.group_tile, factored.schema.toNullable())
+        listed = mirrored(self._listed).select(*_groups(group), 1 - F.size("products"), 1 - F.col("cosine"))
         mean = 1 - F.sum("shortfall") / F.sum("n")
+        parts = factored.union(tiled).union(listed)
         return parts.groupBy("group_a", "group_b").agg(F.sum("n").alias("n"), mean.alias("mean_cosine"))
 
     def summary(self) -> DataFrame:
-        """One row: the `distribution` of the Bhattacharyya `score`, and the `mean_cosine`."""
-        if not self._hot:
-            return distribution(self._corrections, "score", mean_cosine=1 - F.avg("shortfall"))
-
-        # A pair that shares k hot terms is in the sketches up to 3k + 3 times, so they must be that much finer.
-        most_shared = self._holders.groupBy("item").count().agg(F.max("count")).first()[0]
-        points = math.ceil((4 * most_shared + 4) / RANK_ERROR)
-        terms = _describe(self._holders.groupBy("term"), "root", points)
-        signed = self._corrections.selectExpr("is_final", "shortfall", "posexplode(array_prepend(replaced, score))")
-        signed = signed.groupBy("is_final", F.expr("if(pos = 0, 1, -1) AS sign"))
-        signed = _describe(signed, "col", points, "sum(shortfall) AS shortfall")
-
-        n, total, squares = (
-            sum(term[name] ** 2 for term in terms) + sum(part["sign"] * part[name] for part in signed)
-            for name in ("n", "total", "squares")
-        )
-        added = [part for part in signed if part["sign"] > 0]
-        listed = [part for part in added if part["is_final"]]
-        landmarks = self._landmarks(n, listed, lambda score: _rank(score, terms, signed))
-        stddev = math.sqrt(max(squares - total**2 / n, 0) / (n - 1))
-        row = n, total / n, stddev, *landmarks, 1 - sum(part["shortfall"] or 0 for part in added) / n
-        names = "mean", "stddev", "min_score", "p25", "p50", "p75", "max_score", "mean_cosine"
-        return self._vectors.sparkSession.createDataFrame([row], "n long, " + ", ".join(f"{x} double" for x in names))
+        """A sample of the pairs only proposes scores for the quartiles. Their ranks are counted over all pairs."""
+        sums = self._holders.groupBy("term").agg(*(F.sum(F.pow("root", power)) for power in range(3)))
+        sums = sums.toDF("term", "n", "total", "squares").withColumn("n", F.col("n").cast("long"))
+        factored = sums.selectExpr("NULL", "n * n", "total * total", "squares * squares", "0D", "1D")
+
+        for attempt in itertools.count():
+            scores, shares = self._probe(FIRST_PROBES * 4**attempt, seed=attempt)
+            # The sample's own error shrinks with every attempt, while the span of the proposals grows.
+            wanted = _QUARTILES[:, None] + RANK_ERROR / 2 * np.arange(-40 << attempt, (40 << attempt) + 1)
+            proposed = np.unique(scores.take(np.searchsorted(shares, wanted), mode="clip"))
+            edges = np.unique([proposed * (1 - _TIE), proposed * (1 + _TIE)])
+
+            bound = min(scores[0], self._light_score)
+            bins = self._corrections(edges, bound).union(factored).groupBy("bin")
+            bins = bins.agg(*map(F.sum, ("n", "total", "squares", "shortfall")), F.min("least")).collect()
+            n, total, squares, shortfall = (sum(row[at] for row in bins) for at in range(1, 5))
+
+            points = math.ceil(8 * self._meetings / (RANK_ERROR * n))
+            counts = {row.bin: row[1] for row in bins}
+            ranks = np.cumsum([counts.get(at, 0) for at in range(len(edges))])
+            ranks = ranks + tallies.rank_products(self._holders, edges, points)
+            if (quartiles := _quartiles(proposed, edges, ranks, n)) is not None:
+                break
+
+        least = float(min(bound, *(row[-1] for row in bins)))
+        stddev = min(math.sqrt(max(squares - total**2 / n, 0) / (n - 1)), 1 - least)
+        figures = {"n": F.lit(n).cast("long"), "mean": total / n, "stddev": stddev, "min_score": least}
+        # Each vector scores 1 with itself.
+        figures |= dict(zip(("p25", "p50", "p75"), quartiles, strict=True), max_score=1.0, mean_cosine=1 - shortfall / n)
+        one_row = self._sets.sparkSession.range(1, numPartitions=1)
+        return one_row.select(*(F.lit(value).alias(name) for name, value in figures.items()))
+
+    def _corrections(self, edges: np.ndarray, bound: float) -> DataFrame:
+        """Parts 2 and 3 as `tallies.BINS`, in which `least` is right if some pair scores under `bound`."""
+        pivots = self._pivots(lambda _: F.lit(0), bound * (1 - _TIE))
+        listed = self._listed.selectExpr("*", "posexplode(array_prepend(products, score))")
+        signed = listed.selectExpr("col", "if(pos = 0, 1L, -1L) * if(a = b, 1, 2)", "if(pos = 0, cosine, 1D)")
+        tiled = map_tiles(pivots, partial(tallies.bin_tile, edges=edges), tallies.BINS)
+        return tiled.union(tallies.bin_rows(signed.toDF("score", "weight", "cosine"), edges))
+
+    def _pivots(self, group: Grouping, bound: float = 0.0) -> DataFrame:
+        """Each distinct vector under those hot terms that are not its last, or by which alone it may score under `bound`."""
+        distinct = self._sets.groupBy(group(F.col("item")).alias("group"), "terms", "roots", "xs", "floors")
+        distinct = distinct.agg(F.count("*").alias("copies"), F.min(F.xxhash64("item")).alias("draw"))
+        held = distinct.selectExpr("*", "posexplode(terms) AS (at, pivot)").withColumn("root", F.expr("roots[at]"))
+        matters = F.expr("at < size(terms) - 1") | (F.expr("root * floors[at]") < bound)
+        return held.where((F.col("pivot") >= self._first_hot) & matters).drop("at", "floors")
 
     @cached_property
-    def _corrections(self) -> DataFrame:
-        """The pairs (a, b) of parts 2 and 3, with their `score` and the scores of the part before that it `replaced`.
-
-        `shortfall` is how much lower their cosine now is, and `is_final` marks part 3 if there is a part 2.
-        """
-        products = {"score": ("root_a", "root_b"), "xy": ("x_a", "x_b"), "xx": ("x_a", "x_a"), "yy": ("x_b", "x_b")}
-        rare = {name: F.sum(F.col(x) * F.col(y)) for name, (x, y) in products.items()}
-
-        def outcome(sums: dict[str, Column], replaced: Column, earlier_cosine: Column) -> list[Column]:
-            shortfall = earlier_cosine - cosine(sums["xy"], sums["xx"], sums["yy"])
-            return [at_most_one(sums["score"]).alias("score"), replaced.alias("replaced"), shortfall.alias("shortfall")]
-
-        if not self._hot:
-            return mirrored(aligned(self._vectors).groupBy("a", "b").agg(*outcome(rare, F.array(), F.lit(1.0))))
-
-        slots = range(len(self._hot))
-
-        def by_hot_term(x: str, y: str, absent: str) -> list[str]:
-            return [f"if(getbit(mask_a & mask_b, {at}) = 1, hot_{x}[{at}] * hot_{y}[{at}], {absent})" for at in slots]
-
-        hot = {name: F.expr(" + ".join(by_hot_term(x, y, "0D"))) for name, (x, y) in products.items()}
-        carried = stage(self._hot_weights())
-
-        # Two vectors are scored where they meet under the first two hot terms that they share.
-        bits = F.explode(F.expr(f"filter(array({', '.join(f'{1 << at}L' for at in slots)}), bit -> mask & bit > 0)"))
-        twos = carried.withColumn("low", bits).withColumn("high", bits).where("low < high")
-        twos = twos.select(*carried.columns, F.struct("low", "high").alias("term"))
-        several = aligned(twos).where("mask_a & mask_b & (term.high - 1) = term.low")
-        singly = F.expr(f"array_remove(array({', '.join(by_hot_term(*products['score'], '-1D'))}), -1D)")
-        several = several.select("a", "b", *outcome(hot, singly, F.lit(1.0)), F.lit(False).alias("is_final"))
-
-        others = skew_join(self._vectors.where(~F.col("term").isin(self._hot)), carried, "item", "left")
-        hot = {name: F.nvl(F.max(value), F.lit(0.0)) for name, value in hot.items()}
-        counted = F.expr("max(mask_a & mask_b) > 0")
-        replaced = F.when(counted, F.array(at_most_one(hot["score"]))).otherwise(F.array())
-        earlier_cosine = F.when(counted, cosine(hot["xy"], hot["xx"], hot["yy"])).otherwise(1.0)
-        whole = outcome({name: rare[name] + hot[name] for name in products}, replaced, earlier_cosine)
-        return mirrored(several.union(aligned(others).groupBy("a", "b").agg(*whole, F.lit(True))))
-
-    def _hot_weights(self) -> DataFrame:
-        """Per holder: the bit `mask` of its hot terms, and its coordinates in all of them."""
-
-        def by_term(value: Callable[[int], Column]) -> list[Column]:
-            held = (F.when(F.col("term") == term, value(at)).otherwise(0) for at, term in enumerate(self._hot))
-            return list(map(F.max, held))
-
-        return self._holders.groupBy("item").agg(
-            sum(by_term(lambda at: F.lit(1 << at).cast("long"))).alias("mask"),
-            F.array(by_term(lambda _: F.col("root"))).alias("hot_root"),
-            F.array(by_term(lambda _: F.col("x"))).alias("hot_x"),
+    def _listed(self) -> DataFrame:
+        """Part 3, in one order: (a, b, score, cosine), and the `products` by which part 1 has counted the pair."""
+        hot = f"filter(arrays_zip(terms, roots, xs), entry -> entry.terms >= {self._first_hot})"
+        carried = self._sets.selectExpr("item", f"{hot} AS hot").selectExpr("item", "hot.terms", "hot.roots", "hot.xs")
+        cold = self._postings.where(f"NOT is_wide AND term < {self._first_hot}").select("item", "term", "root", "x")
+
+        def of_both(name: str, side: str) -> Column:
+            """One side's coordinates in the hot terms that both hold."""
+            picked = f"transform(shared, term -> element_at({name}_{side}, int(array_position(terms_{side}, term))))"
+            return F.expr(f"nvl({picked}, array()) AS {name}_{side}")
+
+        met = aligned(stage(skew_join(cold, carried, "item", "left")))
+        met = met.withColumn("shared", F.array_intersect("terms_a", "terms_b"))
+        shared = [of_both(name, side) for name in ("roots", "xs") for side in "ab"]
+        met = met.select("a", "b", "root_a", "root_b", "x_a", "x_b", *shared)
+        if self._has_wide:
+            wide = tiled_join(as_side(self._postings.where("is_wide"), "a"), as_side(self._postings, "b"), "term")
+            met = met.union(wide.where("NOT is_wide_b OR a <= b").select(*met.columns[:6], *[F.array()] * len(shared)))
+
+        def products(name: str, first: str, second: str) -> Column:
+            return F.zip_with(f"{name}s_{first}", f"{name}s_{second}", lambda x, y: x * y)
+
+        def dot(name: str, first: str, second: str) -> Column:
+            listed = F.sum(F.col(f"{name}_{first}") * F.col(f"{name}_{second}"))
+            return F.aggregate(products(name, first, second), listed, lambda total, product: total + product)
+
+        return met.groupBy("a", "b", *met.columns[6:]).agg(
+            at_most_one(dot("root", *"ab")).alias("score"),
+            F.nvl(cosine(*(dot("x", *sides) for sides in ("ab", "aa", "bb"))), F.lit(1.0)).alias("cosine"),
+            products("root", *"ab").alias("products"),
         )
 
-    def _landmarks(self, n: int, listed: list[dict], rank: Callable[[float], float]) -> list[float]:
-        """The least score, the quartiles and the greatest.
-
-        Ranks come from the sketches of all pairs. To find real scores that have the ranks of the quartiles,
-        ever more holders of the hot terms are paired up, beside the `listed` pairs of part 3.
-        """
-        for count in (_FIRST_PROBES * 4**attempt for attempt in itertools.count()):
-            orders = ["root", "item"], [F.xxhash64("item"), "item"]
-            lightest, spread = (top_per_group(self._holders, ["term"], order, count) for order in orders)
-            probes = self._scores(aligned(stage(lightest.union(spread).select("item", "term").distinct())))
-            seen = listed + _describe(probes.groupBy(), "score", math.ceil(16 / RANK_ERROR))
-            scores = np.unique(np.concatenate([part["sketch"] for part in seen]))
-            misses, quartiles = zip(*(_nearest(scores, share * n, rank) for share in (0.25, 0.5, 0.75)), strict=True)
-            if max(misses) <= RANK_ERROR / 4 * n or count**2 >= n:
-                least = self._least(min(part["least"] for part in seen))
-                return [least, *quartiles, max(part["greatest"] for part in seen)]
-
-    def _least(self, bound: float) -> float:
-        """The least score, given one that some pair has. Only holders of very light weights can be under it."""
-        floors = self._holders.groupBy("term").agg(F.min("root").alias("floor"))
-        light = skew_join(self._holders, floors, "term").where(F.col("root") * F.col("floor") < bound * (1 - _TIE))
-        light = stage(light.select("item", "term", "root").join(self._hot_weights(), "item"))
-        pairs = tiled_join(as_side(light.where(F.col("root") < math.sqrt(bound)), "a"), as_side(light, "b"), "term")
-        hot_score = F.expr(" + ".join(f"hot_root_a[{at}] * hot_root_b[{at}]" for at in range(len(self._hot))))
-        under = self._scores(pairs.where(hot_score < bound * (1 - _TIE)))
-        return under.agg(F.least(F.min("score"), F.lit(bound))).first()[0]
-
-    def _scores(self, pairs: DataFrame) -> DataFrame:
-        shared = shared_terms(pairs.select("a", "b").distinct(), self._vectors.withColumnRenamed("root", "weight"))
-        return shared.groupBy("a", "b").agg(unit_dot(F.col("weight_a"), F.col("weight_b")).alias("score"))
-
-
-def _describe(groups: GroupedData, column: str, points: int, *more: str) -> list[dict]:
-    """Per group, the sums and extremes of a column and a `sketch`: its values at the middles of equal parts."""
-    middles = f"from_json('{[(at + 0.5) / points for at in range(points)]}', 'array<double>')"
-    sketch = f"percentile_approx({column}, {middles}, {2 * points}) AS sketch"
-    sums = "count(*) AS n", f"sum({column}) AS total", f"sum({column} * {column}) AS squares"
-    rows = groups.agg(*map(F.expr, (*sums, f"min({column}) AS least", f"max({column}) AS greatest", sketch, *more)))
-    return [row.asDict() | {"sketch": np.array(row.sketch)} for row in rows.collect()]
-
-
-def _rank(score: float, terms: list[dict], signed: list[dict]) -> float:
-    """About how many pairs score at most this, by the sketches."""
-
-    def share(part: dict, limits: np.ndarray | float) -> float:
-        return np.mean(np.searchsorted(part["sketch"], limits, "right")) / len(part["sketch"])
-
-    products = sum(term["n"] ** 2 * share(term, score / term["sketch"].clip(min=1e-300)) for term in terms)
-    return products + sum(part["sign"] * part["n"] * share(part, score) for part in signed)
-
-
-def _nearest(scores: np.ndarray, target: float, rank: Callable[[float], float]) -> tuple[float, float]:
-    """By how much the best of some sorted scores misses a rank, and that score."""
-    at = bisect_left(scores, target, key=lambda score: rank(score * (1 + _TIE)))
-    return min(
-        (max(rank(score * (1 - _TIE)) - target, target - rank(score * (1 + _TIE))), float(score))
-        for score in scores[max(at - 1, 0) : at + 1]
-    )
+    def _probe(self, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted scores of about `size` random pairs, and about what share of all pairs scores up to each."""
+        cells = math.ceil(self._meetings / size)
+
+        def side(name: str) -> DataFrame:
+            cell = F.pmod(F.xxhash64(F.lit(f"{name}{seed}"), "item", "term"), F.lit(cells))
+            return self._postings.select(F.col("item").alias(name), "term", cell.alias("cell"))
+
+        drawn = side("a").join(side("b"), ["term", "cell"]).groupBy("a", "b").count()
+        # A pair can be drawn under each term that it shares. Some pair scores 1, drawn or not.
+        rows = sorted(self._scored(drawn).selectExpr("score", "count / n_shared").collect())
+        scores, weights = np.array([*rows, (1.0, _TIE)]).T
+        return scores, weights.cumsum() / weights.sum()
+
+    @cached_property
+    def _light_score(self) -> float:
+        """The least score among the lightest holders of each hot term. Often no pair has a lower one."""
+        lightest = top_per_group(self._holders, ["term"], ["root", "item"], _LIGHTEST).select("item", "term")
+        pairs = as_side(lightest, "a").join(as_side(lightest, "b"), "term").where("a <= b").select("a", "b").distinct()
+        return self._scored(pairs).agg(F.least(F.min("score"), F.lit(1.0))).first()[0]
+
+    def _scored(self, pairs: DataFrame) -> DataFrame:
+        shared = shared_terms(pairs, self._postings.withColumnRenamed("root", "weight")).groupBy(*pairs.columns)
+        return shared.agg(unit_dot(F.col("weight_a"), F.col("weight_b")).alias("score"), F.count("*").alias("n_shared"))
+
+
+def _groups(group: Grouping) -> list[Column]:
+    return [group(F.col(side)).alias(f"group_{side}") for side in "ab"]
+
+
+def _quartiles(scores: np.ndarray, edges: np.ndarray, ranks: np.ndarray, n: int) -> list[float] | None:
+    """Of sorted scores, whose places lie between the `ranks` of their edges, the best three. None if one is too far off."""
+    below, up_to = (ranks[np.searchsorted(edges, scores * (1 + sign * _TIE))] for sign in (-1, 1))
+    targets = _QUARTILES[:, None] * n
+    misses = np.maximum(below * (scores > 0) + 1 - targets, targets - up_to)
+    # A quarter of the error allowed is left to the sketches.
+    if misses.min(axis=1).max() > 0.75 * RANK_ERROR * n + 1:
+        return None
+    return scores[misses.argmin(axis=1)].tolist()

@@ -12,7 +12,7 @@ from linkloom.operators.topics.overlap import period_overlap
 from linkloom.operators.vectors.metrics import BHATTACHARYYA, COSINE, KULLBACK_LEIBLER, SHARED_COSINE, SHARED_TERMS
 from linkloom.operators.vectors.pairs import score_matrix
 from linkloom.operators.vectors.threshold import CloseVectors
-from linkloom.operators.vectors.totals import PairTotals
+from linkloom.operators.vectors.totals import pair_totals
 from linkloom.scratch import new_folder
 from linkloom.sources.archive import restore_text
 from linkloom.sources.feeds import PAPERS, VOCABULARY, WEIGHTS
@@ -91,7 +91,7 @@ def topic_kl_matrix(spark: SparkSession, tables: str) -> DataFrame:
 
 def similarity_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The distribution of all similarities, to help choose a threshold."""
-    return PairTotals(_vectors(spark, tables)).summary().drop("mean_cosine")
+    return pair_totals(_vectors(spark, tables)).summary().drop("mean_cosine")
 
 
 def period_similarity_means(spark: SparkSession, tables: str) -> DataFrame:
@@ -101,7 +101,7 @@ def period_similarity_means(spark: SparkSession, tables: str) -> DataFrame:
 
 def similarity_mean(spark: SparkSession, tables: str) -> DataFrame:
     """The mean cosine, over shared terms, of all topic pairs that share one."""
-    as_one_group = PairTotals(_vectors(spark, tables)).cosines(lambda _: F.lit(True))
+    as_one_group = pair_totals(_vectors(spark, tables)).cosines(lambda _: F.lit(True))
     return as_one_group.agg(F.max("mean_cosine").alias("mean_cosine"))
 
 

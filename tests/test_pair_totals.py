@@ -8,7 +8,7 @@ from statistics import fmean, stdev
 
 import pytest
 
-from linkloom.operators.vectors import totals
+from linkloom.operators.vectors import overlaps, totals
 from linkloom.operators.vectors.metrics import normalize
 from linkloom.scratch import stage
 from tests import naive
@@ -28,14 +28,12 @@ def sample(count: int, hot_terms: int, chance: float) -> dict[int, naive.Vector]
     return {item: {term: rng.uniform(0.1, 9) for term in [f"t{item // 3}", *held]} for item, held in enumerate(hot)}
 
 
-def totals_of(spark, vectors: dict[int, naive.Vector]) -> totals.PairTotals:
+def totals_of(spark, vectors: dict[int, naive.Vector]):
     rows = [(item, term, weight) for item, vector in vectors.items() for term, weight in vector.items()]
-    return totals.PairTotals(stage(normalize(frame(spark, rows, "item bigint, term string, weight double"))))
+    return totals.pair_totals(stage(normalize(frame(spark, rows, "item bigint, term string, weight double"))))
 
 
-@pytest.mark.parametrize(("hot_terms", "chance"), [(1, 0.9), (2, 1.0), (12, 0.3)])
-def test_totals_equal_brute_force(spark, hot_terms, chance):
-    vectors = sample(400, hot_terms, chance)
+def assert_totals(spark, vectors: dict[int, naive.Vector]) -> None:
     roots = {item: naive.unit({term: math.sqrt(x) for term, x in held.items()}) for item, held in vectors.items()}
     scores = sorted(score for _, _, score in naive.matrix(roots, roots))
     cosines = defaultdict(list)
@@ -50,9 +48,36 @@ def test_totals_equal_brute_force(spark, hot_terms, chance):
     for share, quartile in zip((0.25, 0.5, 0.75), quartiles, strict=True):
         first, last = bisect_left(scores, quartile - 1e-12) + 1, bisect_right(scores, quartile + 1e-12)
         assert first <= last and first - 0.001 * n - 1 <= share * n <= last + 0.001 * n + 1
+    assert [least, *quartiles, greatest] == sorted([least, *quartiles, greatest])
+
+
+@pytest.mark.parametrize(("hot_terms", "chance"), [(0, 0), (1, 0.9), (2, 1.0), (12, 0.3), (200, 0.08), (200, 0.3)])
+def test_totals_equal_brute_force(spark, hot_terms, chance):
+    assert_totals(spark, sample(400, hot_terms, chance))
+
+
+def test_copies_wide_vectors_small_blocks_and_a_poor_first_sample_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(totals, "WIDE_TERMS", 30)
+    monkeypatch.setattr(totals, "FIRST_PROBES", 400)
+    monkeypatch.setattr(overlaps, "BLOCK_ENTRIES", 500)
+    vectors = sample(300, 40, 0.15)
+    vectors |= {1000 + copy: vectors[7] for copy in range(150)}
+    terms = sorted({term for vector in vectors.values() for term in vector})
+    vectors |= {2000 + wide: {term: 1 + (at * wide) % 7 for at, term in enumerate(terms[wide:])} for wide in range(3)}
+    assert_totals(spark, vectors)
+
+
+def test_the_least_score_is_found_when_the_lightest_holders_share_more(spark):
+    vectors = {item: {"hot": 1 + item, f"own{item}": 500} for item in range(400)}
+    vectors |= {1000 + item: {"hot": 0.01 * item, "clique": 500} for item in range(1, 13)}
+    assert_totals(spark, vectors)
+
 
+def test_nothing_but_copies_scores_one_throughout(spark):
+    assert_totals(spark, {item: {"x": 1, "y": 2, "z": 4} for item in range(30)})
 
-@pytest.mark.parametrize(("hot_terms", "chance"), [(2, 1.0), (12, 0.15)])
+
+@pytest.mark.parametrize(("hot_terms", "chance"), [(2, 1.0), (12, 0.15), (200, 0.1)])
 def test_twice_the_holders_shuffle_about_twice_the_rows(spark, hot_terms, chance):
     def shuffled(count: int) -> int:
         found = totals_of(spark, sample(count, hot_terms, chance))
@@ -63,8 +88,23 @@ def test_twice_the_holders_shuffle_about_twice_the_rows(spark, hot_terms, chance
     assert shuffled(1200) < 2.3 * shuffled(600)
 
 
+def test_a_summary_of_twice_the_holders_of_many_hot_terms_shuffles_under_twice_the_rows(spark):
+    def shuffled(count: int) -> int:
+        with measured(spark) as work:
+            totals_of(spark, sample(count, 200, 0.1)).summary().collect()
+        return work.shuffled
+
+    assert shuffled(1200) < 2 * shuffled(600)
+
+
 def test_a_summary_does_not_shuffle_the_pairs_of_a_hot_term(spark):
-    found = totals_of(spark, sample(20_000, 1, 1.0))
+    vectors = sample(20_000, 1, 1.0)
+    found = totals_of(spark, vectors)
     with measured(spark) as work:
-        assert found.summary().first().n == 20_000**2
-    assert work.shuffled < 50 * 20_000
+        summary = found.summary().first()
+    assert summary.n == 20_000**2 and work.shuffled < 50 * 20_000
+
+    # So many holders are sketched. The pairs that share a second term are too few to move a rank by much.
+    roots = sorted(math.sqrt(vector["hot0"] / sum(vector.values())) for vector in vectors.values())
+    ranks = [sum(bisect_right(roots, summary[name] / root) for root in roots) for name in ("p25", "p50", "p75")]
+    assert [rank / summary.n for rank in ranks] == pytest.approx([0.25, 0.5, 0.75], abs=0.001)
