@@ -100,6 +100,11 @@ class CommitTable:
         versions = self._scan(paths)
         return self._merged(versions) if len(paths) > 1 else versions.drop("commit")
 
+    def read_stream(self) -> DataFrame:
+        """A table of one commit as a stream, which brings all its rows in a query's first batch."""
+        (only,) = self.commits()
+        return self.spark.readStream.schema(self.schema).parquet(only.path)
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with some row of `keys` on all its columns. Others are not merged.
 
@@ -154,6 +159,14 @@ class KeyedTable(CommitTable):
         return latest.select(*self.schema.names)
 
 
+class SummedTable(KeyedTable):
+    """A table with one row per key, to whose other columns each commit adds. Changing it needs no read."""
+
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in self.schema.names if name not in self.key)
+        return versions.groupBy(*self.key).agg(*totals).select(*self.schema.names)
+
+
 class PartitionTable(CommitTable):
     """A table in which a commit replaces, whole, the partitions that it holds and no others."""
 

@@ -30,6 +30,7 @@ class LineStream(ABC):
     result_schema: str
     result_key: tuple[str, ...] = ()
     result_order: tuple[str, ...] = ()
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, home: str):
         self.spark = spark
@@ -52,9 +53,8 @@ class LineStream(ABC):
         reader = self.spark.readStream.schema(self.line_schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         # By default Spark would skip a file that is a week older than the newest.
         lines = reader.option("maxFileAge", "36500d").parquet(self.inbox)
-        mode = "update" if self.result_key else "append"
         writers = {
-            "result": self._updates(lines).writeStream.outputMode(mode).foreachBatch(self._apply),
+            "result": self._updates(lines).writeStream.outputMode(self.output_mode).foreachBatch(self._apply),
             "rejected": self.line_format.rejects(lines).writeStream.format("parquet").option("path", self._rejected),
         }
         trigger = {"processingTime": every} if every else {"availableNow": True}

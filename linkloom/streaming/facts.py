@@ -9,36 +9,34 @@ from linkloom.operators.facts.patterns import Pattern, bindings
 from linkloom.sources.commits import CommitTable
 from linkloom.sources.feeds import FACTS
 from linkloom.sources.tables import SCHEMAS
-from linkloom.streaming.base import LineStream
+from linkloom.streaming.base import LineStream, first_sightings
 
 
 class NewFacts(LineStream):
     """Pass on each arriving triple once, and only if the stored facts lack it.
 
-    The stored facts are copied and sorted when the stream first starts, and the result table is itself the
-    memory of what was passed on. A batch looks its triples up in both.
+    The stored facts enter Spark's state store with the first batch. From then on a batch reads no table: it costs a
+    few lookups by key for each of its own triples, however many are known.
     """
 
     line_schema = SCHEMAS["fact_lines"]
     line_format = FACTS
     result_schema = SCHEMAS["facts"]
-    result_order = TRIPLE
 
     def __init__(self, spark: SparkSession, inbox: str, home: str, stored: DataFrame):
         super().__init__(spark, inbox, home)
         self.stored = stored
-        self.known = CommitTable(spark, f"{home}/stored", self.result_schema, sorted_by=TRIPLE)
+        self.known = CommitTable(spark, f"{home}/stored", self.result_schema)
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        self.known.commit(self.stored.select(*TRIPLE).distinct(), number=0)
+        self.known.commit(self.stored.select(*TRIPLE).dropna(), number=0)
         return super().start(every)
 
     def _updates(self, lines: DataFrame) -> DataFrame:
-        return FACTS.records(lines)
-
-    def _changes(self, updates: DataFrame, number: int) -> DataFrame:
-        arrived = self._settle(updates.distinct())
-        return arrived.join(self.known.lookup(arrived).union(self.table.lookup(arrived)), [*TRIPLE], "left_anti")
+        # An aggregate emits a key whenever a row reaches it, and an arriving triple does so only once.
+        arrived = first_sightings(lines, FACTS).withColumn("is_stored", F.lit(False))
+        both = arrived.unionByName(self.known.read_stream().withColumn("is_stored", F.lit(True)))
+        return both.groupBy(*TRIPLE).agg(F.max("is_stored").alias("is_stored")).where("NOT is_stored")
 
 
 class PatternMatches(LineStream):
@@ -51,6 +49,7 @@ class PatternMatches(LineStream):
 
     line_schema = SCHEMAS["fact_lines"]
     line_format = FACTS
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, home: str, first: Pattern, second: Pattern, salts: int = 32):
         super().__init__(spark, inbox, home)

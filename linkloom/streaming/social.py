@@ -1,14 +1,15 @@
 """Streams of contacts."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.numbers import whole_quotient
-from linkloom.operators.graph.edges import nodes
 from linkloom.operators.social.property_graph import PropertyGraph, one_row_per_id
-from linkloom.scratch import stage
-from linkloom.sources.commits import CommitTable
+from linkloom.operators.summaries import stack
+from linkloom.sources.commits import CommitTable, SummedTable
 from linkloom.sources.feeds import CONTACTS
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.base import LineStream, first_sightings
@@ -17,33 +18,39 @@ from linkloom.streaming.base import LineStream, first_sightings
 class NeighborMeanAge(LineStream):
     """Keep each person's mean neighbour age current, counting each distinct contact once.
 
-    The persons' ages are fixed when the stream first starts, so that every batch adds up the same ones.
+    The persons' ages are fixed when the stream first starts, and enter Spark's state store with the first batch.
+    From then on a batch reads no table: it looks the ages of its ends up by key, and adds to the sums of the result.
     """
 
     line_schema = SCHEMAS["social_lines"]
     line_format = CONTACTS
-    result_schema = "person_id bigint, n_ages bigint, age_sum bigint, mean_age bigint"
-    result_key = result_order = ("person_id",)
+    result_schema = "person_id bigint, n_ages bigint, age_sum bigint"
 
     def __init__(self, spark: SparkSession, inbox: str, home: str, persons: DataFrame):
         super().__init__(spark, inbox, home)
         self.persons = persons
-        self.ages = CommitTable(spark, f"{home}/ages", "person_id bigint, age int", sorted_by=["person_id"])
+        self.ages = CommitTable(spark, f"{home}/ages", "person_id bigint, age int")
+
+    @cached_property
+    def table(self) -> CommitTable:
+        return SummedTable(self.spark, f"{self.home}/result", self.result_schema, ["person_id"])
+
+    def result(self) -> DataFrame:
+        return super().result().withColumn("mean_age", whole_quotient(F.col("age_sum"), F.col("n_ages")))
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         self.ages.commit(one_row_per_id(self.persons), number=0)
         return super().start(every)
 
     def _updates(self, lines: DataFrame) -> DataFrame:
-        return first_sightings(lines, CONTACTS)
+        """The new contacts and, in rows of their own, the persons whom the batch names."""
+        named = CONTACTS.records(lines).selectExpr("explode(array(src, dst)) AS person_id", "true AS is_named")
+        persons = stack([named, self.ages.read_stream().withColumn("is_stored", F.lit(True))]).groupBy("person_id")
+        # An aggregate emits just the keys that a batch reaches, with all that it remembers of them.
+        persons = persons.agg(*(F.max(name).alias(name) for name in ("age", "is_named", "is_stored")))
+        return stack([first_sightings(lines, CONTACTS), persons.where("is_named AND is_stored")])
 
     def _changes(self, updates: DataFrame, number: int) -> DataFrame:
-        contacts = self._settle(updates)
-        heard = PropertyGraph(self.ages.lookup(nodes(contacts).toDF("person_id")), contacts).neighbor_statistics("age")
-        added = stage(heard.where("n > 0").selectExpr("person_id", "n AS n_ages", "total AS age_sum"))
-        return (
-            added.union(self.table.lookup(added.select("person_id")).select(*added.columns))
-            .groupBy("person_id")
-            .agg(F.sum("n_ages").alias("n_ages"), F.sum("age_sum").alias("age_sum"))
-            .withColumn("mean_age", whole_quotient(F.col("age_sum"), F.col("n_ages")))
-        )
+        rows = self._settle(updates.select("src", "dst", "person_id", "age"))
+        heard = PropertyGraph(rows.select("person_id", "age"), rows.select("src", "dst")).neighbor_statistics("age")
+        return heard.where("n > 0").selectExpr("person_id", "n AS n_ages", "total AS age_sum")

@@ -161,3 +161,20 @@ def test_a_batch_of_one_line_reads_little_of_a_large_store(spark, feeder, kind):
     finally:
         spark.conf.unset("parquet.page.row.count.limit")
     assert 0 < work.read < STORE_ROWS / 5
+
+
+@pytest.mark.parametrize("kind", [NewFacts, NeighborMeanAge])
+def test_a_batch_of_thousands_of_keys_reads_nothing_of_a_store_a_hundred_times_as_large(spark, feeder, kind):
+    ids, keys = spark.range(500_000), range(0, 500_000, 100)
+    if kind is NewFacts:
+        deliver = feeder(kind, "fact_lines", ids.selectExpr("string(id) AS subject", "'p' AS predicate", "'0' AS object"))
+        lines, expected = [f"{key}\tp\t{key % 200}" for key in keys], [(str(key), "p", "100") for key in keys[1::2]]
+    else:
+        deliver = feeder(kind, "social_lines", ids.selectExpr("id AS person_id", "int(id % 90) AS age"))
+        lines = [("contacts", f"{key},{key},self,1") for key in keys]
+        expected = [(key, 2, 2 * (key % 90), key % 90) for key in keys]
+    deliver(lines[0])
+    with measured(spark) as work:
+        result = deliver(*lines)
+    assert_rows(result, expected)
+    assert 0 < work.read <= 10 * len(keys)
