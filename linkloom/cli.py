@@ -42,13 +42,16 @@ JOBS = {
     "query-people": people_sql.query_people,
     "answer-patterns": knowledge_graph.answer_patterns,
     "encode-facts": knowledge_graph.encode_facts,
+    "discover-schema": knowledge_graph.discover_schema,
     "check-constraints": fact_quality.check_constraints,
     "infer-facts": fact_quality.infer_facts,
     "clean-facts": fact_quality.clean_facts,
     "analyze-links": link_analysis.analyze_links,
     "settle-ranks": link_analysis.settle_ranks,
     "refresh-ranks": link_analysis.refresh_ranks,
+    "map-bowtie": link_analysis.map_bowtie,
     "describe-social-graph": social_graph.describe_social_graph,
+    "extract-backbone": social_graph.extract_backbone,
     "find-similar-topics": topic_reports.find_similar_topics,
     "trace-topic-lineages": topic_reports.trace_topic_lineages,
     "write-catalog": topic_reports.write_catalog,

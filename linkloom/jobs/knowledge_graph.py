@@ -1,4 +1,4 @@
-"""Jobs on triples: answering patterns over a dump, and encoding facts as integers."""
+"""Jobs on triples: answering patterns over a dump, encoding facts as integers, and finding their schema."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -6,8 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs.output import Output, Results
+from linkloom.operators.facts import TRIPLE
 from linkloom.operators.facts.dictionary import build_dictionary, encode
 from linkloom.operators.facts.patterns import Pattern, match
+from linkloom.operators.facts.shapes import find_shapes, summarize_shapes
+from linkloom.scratch import stage
 from linkloom.session import side_by_side
 from linkloom.sources.feeds import FACTS
 
@@ -40,3 +43,17 @@ def encode_facts(facts: DataFrame, output: str) -> Results:
     facts = facts.dropna()
     out.write("triples", encode(facts, out.write("dictionary", build_dictionary(facts))))
     return out.results
+
+
+def discover_schema(facts: DataFrame, output: str) -> Results:
+    """Group subjects into shapes by the predicates that they have, and count the facts between the shapes.
+
+    Writes `shapes`, `subjects` (each with its shape) and `summary`. Facts with a null are left out, and repeated
+    ones count once.
+    """
+    out = Output(facts.sparkSession, output)
+    facts = stage(facts.select(*TRIPLE).dropna().distinct())
+    shapes, subjects = find_shapes(facts)
+    written = out.write_all({"shapes": shapes, "subjects": subjects})
+    out.write("summary", summarize_shapes(facts, written["shapes"], written["subjects"]))
+    return out.results

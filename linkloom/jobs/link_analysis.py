@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom import scratch
 from linkloom.jobs.output import Output, Results, figures
+from linkloom.operators.graph.bowtie import bowtie_regions
 from linkloom.operators.graph.edges import distinct_edges
 from linkloom.operators.graph.hubs import hubs_and_authorities
 from linkloom.operators.graph.pagerank import PageRank, RankHistory, rank_drift
@@ -39,7 +40,7 @@ def analyze_links(
     def rank_sections() -> list[DataFrame]:
         with PageRank(edges) as pagerank:
             history = RankHistory(pagerank, progress, keep=(early, late))
-            updates = history.settle(min_updates=1)
+            updates = history.settle()
             settled = scratch.stage(_section("converged", history.after(updates), "rank", short_list))
             early_ranks, late_ranks = map(history.after, (early, late))
         out.write("summary", figures(spark, n_nodes=history.n_nodes, updates=updates))
@@ -79,6 +80,11 @@ def refresh_ranks(links: DataFrame, output: str, *, updates: int = 5, previous:
         return Output(spark, output).write("ranks", pagerank.ranks(updates, initial))
 
 
+def map_bowtie(links: DataFrame, output: str) -> DataFrame:
+    """Write and return the `regions` through which rank flows: the core, upstream, downstream, beside it or apart."""
+    return Output(links.sparkSession, output).write("regions", bowtie_regions(distinct_edges(links)))
+
+
 def _section(name: str, nodes: DataFrame, score: str, length: int, order: Order | None = None) -> DataFrame:
     scored = nodes.select("node", F.col(score).alias("score")).dropna()
     leaders = top_rows(scored, order or highest_first("score", "node"), length)

@@ -1,9 +1,11 @@
-"""Describe the surroundings of a first name in a social graph."""
+"""Jobs on a social graph: the surroundings of a first name, and the backbone of strongest contacts."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.jobs.output import Output, Results
+from linkloom.operators.graph.forest import spanning_forest
+from linkloom.operators.social.people import contact_strengths
 from linkloom.operators.social.property_graph import PropertyGraph, one_row_per_id
 from linkloom.scratch import stage
 from linkloom.session import side_by_side
@@ -41,3 +43,12 @@ def describe_social_graph(
             "mean_ages": graph.with_neighbor_mean("age"),
         }
     )
+
+
+def extract_backbone(contacts: DataFrame, output: str) -> DataFrame:
+    """Write and return the `backbone`: the strongest pairs that still connect everyone whom interactions connect.
+
+    It is a maximum spanning forest, in which ties go to the lesser ids. A `component` is named by its least id.
+    """
+    forest = spanning_forest(contact_strengths(contacts)).toDF("person_a", "person_b", "strength", "component")
+    return Output(contacts.sparkSession, output).write("backbone", forest)

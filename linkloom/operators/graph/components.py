@@ -20,12 +20,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while graph.count or not merges:
         merges.append(stage(_choose_labels(graph.rows, seed=len(merges))))
         graph = graph.replaced_by(undirected(relabel(graph.rows, merges[-1])))
+    return name_components(follow_merges(merges))
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
+
+def follow_merges(merges: list[DataFrame]) -> DataFrame:
+    """(node, label) for the nodes of the first of some tables (node, label), each of which relabels the one before."""
+    labels = merges[-1]
+    for earlier in reversed(merges[:-1]):
         followed = skew_join(earlier, labels.toDF("label", "later"), "label", "left")
         labels = followed.select("node", F.coalesce("later", "label").alias("label"))
-    return name_components(stage(labels))
+    return stage(labels)
 
 
 def name_components(labels: DataFrame) -> DataFrame:

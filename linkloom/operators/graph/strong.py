@@ -20,17 +20,42 @@ WORTHWHILE_TRIM = 0.1
 def strongly_connected(edges: DataFrame) -> DataFrame:
     """(node, component, n_nodes, closed). A component is closed if no edge leaves it."""
     edges = stage(edges.select("src", "dst"))
+    components = stage(name_components(strong_labels(edges)))
+
+    between = relabel(edges, components.select("node", "component")).where(F.col("src") != F.col("dst"))
+    leaking = between.select(F.col("src").alias("component"), F.lit(False).alias("closed")).distinct()
+    marked = skew_join(components, leaking, "component", "left").fillna({"closed": True})
+    return marked.select("node", "component", "n_nodes", "closed")
+
+
+def strong_labels(edges: DataFrame) -> DataFrame:
+    """(node, label) for staged edges. A component's nodes share a number, which rises with the least of them."""
     numbers = number_rows(nodes(edges), ["node"], "number")
     labels = numbers.select("node", F.col("number").alias("label"))
     if found := _cycle_members(relabel(edges.where("src != dst"), numbers)):
         labels = numbers.join(stack(found).toDF("number", "label"), "number", "left")
         labels = labels.select("node", F.coalesce("label", "number").alias("label"))
-    components = stage(name_components(stage(labels)))
+    return stage(labels)
 
-    between = relabel(edges, components.select("node", "component")).where(F.col("src") != F.col("dst"))
-    leaking = between.select(F.col("src").alias("component"), F.lit(False).alias("closed")).distinct()
-    marked = skew_join(components, leaking, "component", "left").fillna({"closed": True})
-    return marked.select("node", "component", "n_nodes", "closed")
+
+def least_along_paths(edges: DataFrame, lots: DataFrame) -> DataFrame:
+    """(node, behind, ahead): the least `behind` of the nodes that reach a node, and the least `ahead` of those it reaches.
+
+    Nodes are numbers from 0, each has a row of `lots`, and each reaches itself. A reversed copy of the graph, on
+    negative numbers, shares the one loop.
+    """
+    doubled = stage(with_self_loops(edges).selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)"))
+    upstream = F.expr("coalesce(min(nullif(src, dst)), dst) AS upstream")
+    drawn = lots.selectExpr("stack(2, node, behind, ~node, ahead) AS (node, lot)", "true AS is_new")
+    drawn = doubled.groupBy("dst").agg(upstream).withColumnRenamed("dst", "node").join(drawn, "node")
+
+    with EdgeIndex(doubled) as index:
+        state = Staged(_spread(index, drawn), moving=F.count_if("is_new"))
+        while state.measured["moving"]:
+            state = state.replaced_by(_spread(index, _leap(state.rows)), moving=F.count_if("is_new"))
+
+    least = "min(if(node >= 0, lot, NULL)) AS behind", "min(if(node < 0, lot, NULL)) AS ahead"
+    return stage(state.rows.groupBy(F.expr("greatest(node, ~node) AS node")).agg(*map(F.expr, least)))
 
 
 def _cycle_members(edges: DataFrame) -> list[DataFrame]:
@@ -43,7 +68,9 @@ def _cycle_members(edges: DataFrame) -> list[DataFrame]:
     found = []
     graph = _trimmed(Staged(edges))
     while graph.count:
-        lots = _least_lots(graph.rows, seed=len(found))
+        # On a single 64-bit number this hash is one-to-one, so no two nodes draw the same lot.
+        lot = F.xxhash64(F.lit(len(found)), "node")
+        lots = least_along_paths(graph.rows, nodes(graph.rows).withColumns({"behind": lot, "ahead": lot}))
         is_settled = F.col("behind") == F.col("ahead")
         settled = lots.where(is_settled).select("node", F.col("ahead").alias("label"))
         found.append(name_components(settled).select("node", "component"))
@@ -67,26 +94,6 @@ def _trimmed(graph: Staged) -> Staged:
     return graph
 
 
-def _least_lots(edges: DataFrame, seed: int) -> DataFrame:
-    """(node, behind, ahead). A reversed copy of the graph, on negative numbers, shares the one loop."""
-    looped = with_self_loops(edges)
-    doubled = stage(looped.selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)"))
-    node = F.col("node")
-    original = F.greatest(node, F.bitwise_not(node))
-    upstream = F.expr("coalesce(min(nullif(src, dst)), dst) AS upstream")
-    # On a single 64-bit number this hash is one-to-one, so no two nodes draw the same lot.
-    draw = {"lot": F.xxhash64(F.lit(seed), original), "is_new": F.lit(True)}
-    drawn = doubled.groupBy("dst").agg(upstream).withColumnRenamed("dst", "node").withColumns(draw)
-
-    with EdgeIndex(doubled) as index:
-        state = Staged(_spread(index, drawn), moving=F.count_if("is_new"))
-        while state.measured["moving"]:
-            state = state.replaced_by(_spread(index, _leap(state.rows)), moving=F.count_if("is_new"))
-
-    behind, ahead = (F.min(F.when(copy, F.col("lot"))) for copy in (node >= 0, node < 0))
-    return stage(state.rows.groupBy(original.alias("node")).agg(behind.alias("behind"), ahead.alias("ahead")))
-
-
 def _spread(index: EdgeIndex, state: DataFrame) -> DataFrame:
     """Pass lots along a few edges. A node tells its neighbours only a lot that is new to it."""
     least = F.expr("min(lot) AS lot"), F.expr("min(lot) < min(if(src = dst, lot, NULL)) AS is_new")

@@ -95,3 +95,10 @@ def strangers_by_mutual_friends(friends: DataFrame, k: int, minimum: float = 0.0
     excluded = friends.select("src", "dst").union(themselves).toDF("a", "b")
     best = best_overlaps(friends.select("src", "dst", "weight").toDF("item", "term", "weight"), k, minimum, excluded)
     return best.select(F.col("a").alias("person_id"), "position", F.col("b").alias("candidate_id"), "score")
+
+
+def contact_strengths(contacts: DataFrame) -> DataFrame:
+    """(src, dst, weight), the lesser id first: two people's positive interactions, over their distinct contacts."""
+    used = contacts.select("src", "dst", "rel", "interactions").where("src != dst AND interactions > 0").distinct()
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    return used.groupBy(*ends).agg(F.sum("interactions").alias("weight"))

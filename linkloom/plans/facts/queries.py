@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import is_entity
 from linkloom.jobs.fact_quality import check_constraints, clean_facts, infer_facts
-from linkloom.jobs.knowledge_graph import answer_patterns, encode_facts
+from linkloom.jobs.knowledge_graph import answer_patterns, discover_schema, encode_facts
 from linkloom.jobs.loads import merge_facts
 from linkloom.operators.facts import profiles
 from linkloom.operators.facts.patterns import bindings, linked_with_shared_object, match, roll_up_paths
@@ -69,6 +69,11 @@ def fact_rule_inference(spark: SparkSession, tables: str) -> DataFrame:
     return infer_facts(read_table(spark, tables, "facts"), new_folder(spark, "report").path, RULES)
 
 
+def fact_schema_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """The graph's implicit schema: subjects grouped by their predicates, and the facts between the groups."""
+    return discover_schema(read_table(spark, tables, "facts"), new_folder(spark, "report").path)["summary"]
+
+
 def fact_dictionary_encoding(spark: SparkSession, tables: str) -> DataFrame:
     """Store the facts as integer codes that keep the order of their terms, and list the dictionary."""
     return encode_facts(read_table(spark, tables, "facts"), new_folder(spark, "store").path)["dictionary"]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import zero_below
-from linkloom.jobs.link_analysis import analyze_links, refresh_ranks, settle_ranks
+from linkloom.jobs.link_analysis import analyze_links, map_bowtie, refresh_ranks, settle_ranks
 from linkloom.operators.graph import structure
 from linkloom.operators.graph.betweenness import estimate_betweenness
 from linkloom.operators.graph.components import connected_components
@@ -104,6 +104,11 @@ def strong_components(spark: SparkSession, tables: str) -> DataFrame:
     return strongly_connected(_edges(spark, tables))
 
 
+def link_bowtie_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How rank can flow: every node placed in the core, upstream or downstream of it, on a side route or apart."""
+    return map_bowtie(read_table(spark, tables, "links"), new_folder(spark, "report").path)
+
+
 def triangle_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The triangles at every node, and how tightly its neighbours are linked."""
     return structure.triangles(read_table(spark, tables, "links"))

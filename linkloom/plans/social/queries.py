@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.jobs.loads import upsert_persons
 from linkloom.jobs.people_sql import query_people
-from linkloom.jobs.social_graph import describe_social_graph
+from linkloom.jobs.social_graph import describe_social_graph, extract_backbone
 from linkloom.operators.graph.edges import common_nodes, subtract
 from linkloom.operators.graph.pagerank import PageRank
 from linkloom.operators.graph.structure import propagate_labels
@@ -45,6 +45,11 @@ def social_graph_report(spark: SparkSession, tables: str, first_name: str = FIRS
     return stack(rows.select(F.lit(name).alias("section"), "*") for name, rows in sections.items())
 
 
+def contact_backbone_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The social graph thinned to the strongest contacts that still connect everyone whom interactions connect."""
+    return extract_backbone(read_table(spark, tables, "contacts"), new_folder(spark, "report").path)
+
+
 def person_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the delivered persons to a store of the persons, and tell what happened to each."""
     stored, lines = (read_table(spark, tables, name) for name in ("persons", "social_lines"))

@@ -89,9 +89,10 @@ def test_link_report_tells_its_nodes_and_updates(spark, tmp_path, output):
     assert_rows(results["report"].drop("position"), expected, tolerance=1e-6)
 
 
-def test_link_report_makes_an_update_even_if_the_start_is_near_zero(spark, tmp_path, output):
+def test_link_report_stops_before_any_update_if_the_start_is_near_zero(spark, tmp_path, output):
     results = analyze_links(spark, text_file(tmp_path / "edges", [f"a,{at}" for at in range(1500)]), output)
-    assert_rows(results["summary"], [(1501, 3)])
+    assert_rows(results["summary"], [(1501, 0)])
+    assert_rows(results["report"].where("section = 'converged'"), [("converged", 1, "a", 1.0)])
 
 
 def test_the_sql_query_leaves_a_view_of_the_caller_alone(spark):
