@@ -16,7 +16,7 @@ _FRAME = frozenset("html head body".split())
 _BREAKS = frozenset("br hr".split())
 _UNSEEN = "iframe noembed noframes noscript script style textarea title".split()
 _CONTROLS = frozenset("audio button canvas label object select svg template video".split())
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The open elements that a start tag ends, their own end tags being optional.
@@ -31,18 +31,27 @@ _ENDED_BY = {
     "option": ("option",),
 }
 
+# What is left of a path's odds of being content for an element that the markup declares to be furniture or hidden,
+# for one that is named as furniture, and for one whose names only hint at it.
+DECLARED, NAMED, HINTED = 1e-6, 1 / 256, 1 / 3
+
 # Words by which class names, ids and ARIA roles commonly mark what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer "
-    "gdpr masthead menu menubar modal nav navbar navigation newsletter notice pagination popup promo recommended "
-    "related replies reply respond share sharing sidebar signup social sponsor sponsored subnav subscribe toolbar "
-    "topnav widget".split()
+_COMMENT_WORDS = frozenset("comment comments replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads adsbygoogle advert advertisement adverts alertdialog breadcrumb breadcrumbs commentlist contentinfo disqus "
+    "footer masthead menubar nav navbar newsletter pagination popup promo sidebar signup sponsored subnav subscribe "
+    "toolbar topnav widget".split()
+)
+# These are also everyday words. They name furniture only at the end of a name, unlike in `share-price`.
+_EVERYDAY_WORDS = frozenset(
+    "advertising alert aside banner complementary consent cookie cookies copyright dialog foot gdpr menu modal "
+    "navigation notice recommended related respond share sharing social sponsor".split()
 )
 # Words that make a header the article's own, as in `entry-header`.
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 # Class names like these describe a layout, a subject or a state, not the element that carries them.
 _DESCRIPTIVE = re.compile(r"^(?:category|has|layout|no|tag|with)-|-(?:closed|disabled|enabled|open)$", re.I)
+_HEADING_WORD = re.compile(r"[^\W\d]+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _MARKUP = re.compile(
@@ -54,52 +63,77 @@ _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.I) for tag in _UNSEEN}
 
 @dataclass(eq=False)
 class TagPath:
-    """A root-to-leaf path of block elements with their classes. A page has one object for each such path."""
+    """A root-to-leaf path of block elements with their classes, and the `odds` that its names leave it.
+
+    A page has one object for each such path, except that every `article` element starts paths of its own.
+    """
 
     tag: str = ""
     parent: "TagPath | None" = None
     depth: int = 0
-    furniture: int = 0
+    odds: float = 1.0
     article: "TagPath | None" = None
     in_main: bool = False
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
 
     def child(self, tag: str, attributes: str) -> "TagPath":
-        """The path one element further. `furniture` counts the steps marked as menus, adverts and the like."""
-        classes, words, hidden = _describe(tag, attributes)
-        marked = hidden or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words) or self._is_misplaced(tag, words)
-        step = tag, classes, marked
-        if step not in self.children:
+        """The path one element further."""
+        classes, names, hidden = _describe(tag, attributes)
+        odds = DECLARED if hidden or tag in _FURNITURE else self._odds_by_name(tag, names)
+        step = tag, classes, odds
+        if step not in self.children or tag == "article":
             # Whatever holds the `main` element is a layout, however it is named.
-            furniture = int(hidden) if tag == "main" else self.furniture + marked
-            path = TagPath(tag, self, self.depth + 1, furniture, self.article, self.in_main or tag == "main")
+            odds = (DECLARED if hidden else 1.0) if tag == "main" else self.odds * odds
+            path = TagPath(tag, self, self.depth + 1, odds, self.article, self.in_main or tag == "main")
             if tag == "article":
                 path.article = path
             self.children[step] = path
         return self.children[step]
 
-    def _is_misplaced(self, tag: str, words: list[str]) -> bool:
-        """An article inside another is a comment on it, and a header outside any is the site's."""
-        if self.article:
-            return tag == "article"
-        return "header" in (tag, *words) and not self.in_main and _ARTICLE_WORDS.isdisjoint(words)
+    def _odds_by_name(self, tag: str, names: list[list[str]]) -> float:
+        """An article inside another is a comment on it, and a header outside any is the site's.
+
+        Some sites wrap the whole page in a form, or give the content a second name after the sidebar beside it.
+        """
+        words = {word for name in names for word in name}
+        if self.article and tag in ("article", "form"):
+            return NAMED
+        if not (self.article or self.in_main) and "header" in (tag, *words) and _ARTICLE_WORDS.isdisjoint(words):
+            return NAMED
+        if not _FURNITURE_WORDS.isdisjoint(words) or any(name[-1] in _EVERYDAY_WORDS for name in names):
+            return HINTED if any(_ARTICLE_WORDS.issuperset(name) for name in names) else NAMED
+        # A section's name is mostly made from its heading.
+        return HINTED if tag == "form" or tag != "section" and not _EVERYDAY_WORDS.isdisjoint(words) else 1.0
+
+
+@dataclass(eq=False, frozen=True, slots=True)
+class Element:
+    """One of the elements on a path. The reader comments under a heading count as one, and know that `heading`."""
+
+    path: TagPath
+    parent: "Element | None" = None
+    heading: str = ""
 
 
 @dataclass(frozen=True)
 class Block:
     """Text with references decoded and white space collapsed, of which `linked` characters lie in links."""
 
-    path: TagPath
+    element: Element
     text: str
     linked: int
 
+    @property
+    def path(self) -> TagPath:
+        return self.element.path
+
 
 def text_blocks(html: str) -> Iterator[Block]:
     """The non-empty blocks of a page, in order. Scripts, styles, comments, controls and the title are not text."""
     elements = _OpenElements()
     pieces, linked, in_link = [], 0, False
     for text, is_end, tag, attributes in _tokens(html):
-        path = elements.path
+        element = elements.innermost
         if text and not elements.muted:
             pieces.append(unescape(text))
             linked += len(pieces[-1].strip()) if in_link else 0
@@ -107,20 +141,29 @@ def text_blocks(html: str) -> Iterator[Block]:
             in_link = not is_end and "href" in attributes.lower()
 
         if not tag or (elements.end(tag) if is_end else elements.start(tag, attributes)):
-            if collapsed := " ".join("".join(pieces).split()):
-                yield Block(path, collapsed, min(linked, len(collapsed)))
+            collapsed = " ".join("".join(pieces).split())
+            if is_end and tag == element.path.tag and _opens_comments(tag, collapsed):
+                elements.start_comments(tag)
+            elif collapsed:
+                yield Block(element, collapsed, min(linked, len(collapsed)))
             pieces, linked = [], 0
 
 
+def _opens_comments(tag: str, text: str) -> bool:
+    """Whether a block is a subheading such as "12 Comments" or "Leave a reply"."""
+    words = _HEADING_WORD.findall(text.lower()) if tag in HEADINGS and tag != "h1" else []
+    return 0 < len(words) <= 3 and words[-1] in _COMMENT_WORDS
+
+
 class _OpenElements:
-    """The `path` of the open blocks, and below it the `muted` elements, whose text is left out.
+    """The `innermost` open block, and below it the `muted` elements, whose text is left out.
 
     A control, or an inline element that is hidden or named as furniture, is muted without cutting the sentence
-    around it in two. Both methods say whether their tag ends a block of text.
+    around it in two. `start` and `end` say whether their tag ends a block of text.
     """
 
     def __init__(self):
-        self.path = TagPath()
+        self.innermost = Element(TagPath())
         self.muted: list[str] = []
         self._counts = Counter()
 
@@ -131,7 +174,7 @@ class _OpenElements:
         if tag in _BREAKS or _closes_itself(attributes):
             return not is_inline and not self.muted
         if not is_inline and not (self.muted and any(self._counts[control] for control in _CONTROLS)):
-            while self.path.tag == "p" or self.path.tag in _ENDED_BY.get(tag, ()):
+            while self._is_ended_by(tag):
                 self._leave()
 
         if self.muted or tag in _CONTROLS or is_inline and self._is_aside(tag, attributes):
@@ -139,27 +182,36 @@ class _OpenElements:
         elif is_inline:
             return False
         else:
-            self.path = self.path.child(tag, attributes)
+            self.innermost = Element(self.innermost.path.child(tag, attributes), self.innermost)
         self._counts[tag] += 1
         return not self.muted
 
+    def start_comments(self, heading: str) -> None:
+        """They last until their parent ends, or until another heading of at least that rank."""
+        self.innermost = Element(self.innermost.path.child("", "class=comments"), self.innermost, heading)
+
     def end(self, tag: str) -> bool:
-        before = self.path
+        before = self.innermost
         while self._counts[tag] and self._leave() != tag:
             pass
         # Browsers ignore an end tag that closes nothing, except for these two.
-        return self.path is not before or tag in ("p", "br") and not self.muted
+        return self.innermost is not before or tag in ("p", "br") and not self.muted
+
+    def _is_ended_by(self, tag: str) -> bool:
+        own = self.innermost.path.tag
+        return own == "p" or own in _ENDED_BY.get(tag, ()) or tag in HEADINGS and tag <= self.innermost.heading
 
     def _is_aside(self, tag: str, attributes: str) -> bool:
-        """In a listing, a class such as `comment` only colours the code."""
-        _, words, hidden = _describe(tag, attributes)
-        return hidden or not self._counts["pre"] and not _FURNITURE_WORDS.isdisjoint(words)
+        """A phrase goes only if a name means nothing else. In a listing, `comment` only colours the code."""
+        _, names, hidden = _describe(tag, attributes)
+        is_named = any(all(word in _FURNITURE_WORDS or word in _EVERYDAY_WORDS for word in name) for name in names)
+        return hidden or is_named and not self._counts["pre"]
 
     def _leave(self) -> str:
         if self.muted:
             left = self.muted.pop()
         else:
-            left, self.path = self.path.tag, self.path.parent
+            left, self.innermost = self.innermost.path.tag, self.innermost.parent
         self._counts[left] -= 1
         return left
 
@@ -185,16 +237,16 @@ def _closes_itself(attributes: str) -> bool:
     return attributes.endswith("/") and not attributes[-2:-1].strip().strip("\"'")
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, list[str], bool]:
-    """An element's classes without their numbers, the words that name it, and whether it is hidden."""
+def _describe(tag: str, attributes: str) -> tuple[str, list[list[str]], bool]:
+    """An element's classes without their numbers, the words of each of its names, and whether it is hidden."""
     if not attributes:
         return "", [], False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     # The id of a heading or of a phrase is an anchor made from its text.
     naming = ("class", "role") if tag in HEADINGS or tag in _INLINE else ("class", "id", "role")
     names = " ".join(values.get(attribute, "") for attribute in naming).split()
-    words = [word.lower() for name in names if not _DESCRIPTIVE.search(name) for word in _NAME_WORD.findall(name)]
+    words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names if not _DESCRIPTIVE.search(name)]
     style = values.get("style", "").lower().replace(" ", "")
     invisible = "display:none" in style or "visibility:hidden" in style
     hidden = invisible or "hidden" in values or values.get("aria-hidden") == "true"
-    return re.sub(r"\d+", "", values.get("class", "").lower()), words, hidden
+    return re.sub(r"\d+", "", values.get("class", "").lower()), list(filter(None, words)), hidden

@@ -1,21 +1,21 @@
 """The main text of web pages, chosen by tag-path ratios (Wu, Li, Hu and Wu, 2013).
 
 The paragraphs of an article share a path from the root of the page, and are long and punctuated; menus and
-notices lie on other paths and are neither. So paths, not single blocks, are scored, and a one-word paragraph
-stays with its article.
+notices lie on other paths and are neither. So paths, not single blocks, are scored. The best path marks out the
+article's container, and smoothing lends its score to the headings, lists and one-word paragraphs in there.
 """
 
 import math
 import re
 from collections import defaultdict
-from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linkloom.llm.batches import text_results
 from linkloom.llm.columns import with_fields
-from linkloom.llm.html_blocks import HEADINGS, Block, TagPath, text_blocks
+from linkloom.llm.html_blocks import HEADINGS, NAMED, Block, TagPath, text_blocks
 from linkloom.llm.texts import Texts
 
 # Marks that end a clause or a sentence in Latin, Arabic, Devanagari and East Asian scripts.
@@ -24,8 +24,7 @@ _PUNCTUATION = re.compile("[.,;:!?،؟।。，、；：！？]")
 # Gaussian weights of the blocks so many places away.
 _KERNEL = {offset: math.exp(-((offset / 3) ** 2) / 2) for offset in (-4, -3, -2, -1, 1, 2, 3, 4)}
 
-# What is left of a score for each step of a path that is marked as furniture, and away from the best path.
-_FURNITURE_DISCOUNT = 1e-6
+# What is left of a score outside the container.
 _DISTANCE_DISCOUNT = 0.3
 
 # The factor for a path in an `article` element, and again for one beside the page's title.
@@ -37,10 +36,18 @@ _BYLINE_BLOCKS = 3
 _DEEPEST_KIN = 16
 
 
+class _Place(NamedTuple):
+    """The blocks of one path that lie `inside` the container, or those that do not."""
+
+    path: TagPath
+    inside: bool
+
+
 def extract_main_text(pages: DataFrame, threshold: float = 0.2) -> DataFrame:
     """Add `text`: the article in each page's whole `html`, a line for each block; empty for a null or no article.
 
-    A path is content if its smoothed score reaches `threshold` times that of the page's best path.
+    A path is content if its smoothed score reaches `threshold` times that of the page's best path. A page has no
+    article if no path scores as much as one plain character would.
     """
 
     def extract(texts: Texts) -> list[pa.Array]:
@@ -59,22 +66,26 @@ def main_text(html: str, threshold: float) -> str:
     scores = {path: _fused_ratios(own) * _prior(path, title) for path, own in on_path.items()}
 
     best = max(scores, key=scores.get, default=None)
-    # Some pages wrap everything in a form or in a class that names the sidebar. Lone furniture is no article.
-    if best is None or not scores[best] or (best.furniture and not best.article and len(on_path[best]) < 3):
+    if best is None or scores[best] < 1:
         return ""
-    eligible = [block for block in blocks if scores[block.path] and block.path.furniture <= best.furniture]
-    smoothed = _smooth([block.path for block in eligible], scores, best)
-    content = {path for path, score in smoothed.items() if score >= threshold * scores[best]}
-    kept = [at for at, block in enumerate(blocks) if block.path in content]
+    places = _places(blocks, best, scores)
+
+    def own_score(place: _Place) -> float:
+        """Inside the container a path needs blocks as good as the best path's, but not as many."""
+        fewness = math.sqrt(len(on_path[best]) / len(on_path[place.path]))
+        return scores[place.path] * (fewness if place.inside else _DISTANCE_DISCOUNT)
+
+    smoothed = _smooth(places, {place: own_score(place) for place in set(places)}, best)
+    kept = [at for at, place in enumerate(places) if smoothed[place] >= threshold * scores[best]]
     headline = [title.text] if title and kept and _introduces(title, blocks, kept[0], best) else []
     return "\n".join(headline + [blocks[at].text for at in kept])
 
 
 def _title(blocks: list[Block]) -> Block | None:
     """The first top-level heading in an article, else in the main part, else one that is no link to a home page."""
-    headings = (block for block in blocks if block.path.tag == "h1" and not block.path.furniture)
+    headings = (block for block in blocks if block.path.tag == "h1" and (block.path.article or block.path.odds > NAMED))
     own = [block for block in headings if block.path.article or block.path.in_main or not block.linked]
-    return min(own, key=lambda block: (not block.path.article, not block.path.in_main), default=None)
+    return min(own, key=lambda one: (one.path.odds <= NAMED, not one.path.article, not one.path.in_main), default=None)
 
 
 def _introduces(title: Block, blocks: list[Block], first: int, best: TagPath) -> bool:
@@ -98,32 +109,47 @@ def _fused_ratios(blocks: list[Block]) -> float:
 def _prior(path: TagPath, title: Block | None) -> float:
     """What the names on a path say, since a notice or a comment can be longer than a short article."""
     favours = bool(path.article) + bool(title and _is_kin(title.path, path))
-    return _FURNITURE_DISCOUNT**path.furniture * _ARTICLE_FAVOUR**favours
+    return path.odds * _ARTICLE_FAVOUR**favours
+
 
+def _places(blocks: list[Block], best: TagPath, scores: dict[TagPath, float]) -> list[_Place]:
+    """The container is the best path's article or, for want of one, the elements that hold its blocks."""
+    if best.article:
+        return [_Place(block.path, block.path.article is best.article) for block in blocks]
 
-def _smooth(paths: list[TagPath], scores: dict[TagPath, float], best: TagPath) -> dict[TagPath, float]:
-    """Lower the paths away from the best, then raise each to the most that a nearby block of its kin lends it.
+    verdicts = {None: False} | {block.element.parent or block.element: True for block in blocks if block.path is best}
+    places, has_begun = [], False
+    for block in blocks:
+        climbed = [block.element]
+        while climbed[-1] not in verdicts:
+            climbed.append(climbed[-1].parent)
+        verdicts |= dict.fromkeys(climbed, verdicts[climbed[-1]])
+        # Such an element may also hold a menu: links before the first paragraph, or straight in the page's body.
+        has_begun |= block.path is best and best.depth > 1
+        places.append(_Place(block.path, verdicts[block.element] and (has_begun or scores[block.path] > 0)))
+    return places
+
+
+def _smooth(places: list[_Place], own: dict[_Place, float], best: TagPath) -> dict[_Place, float]:
+    """Raise each score to the most that a nearby block of its kin lends it. Nothing is lent to worse names.
 
-    That brings in an article's headings, lists and tables, whose own ratios are low. Within the best path's own
-    article, support passes on from block to block, however many short ones follow each other.
+    That brings in an article's headings, lists and links, whose own ratios are low. Unless the container is the
+    whole page, the best path's support reaches through all of it, however many short blocks follow each other.
     """
-    own = {path: scores[path] * (1 if _is_kin(best, path) else _DISTANCE_DISCOUNT) for path in set(paths)}
     smoothed = dict(own)
-    for at, path in enumerate(paths):
-        for offset, weight in _KERNEL.items():
-            lender = paths[at + offset] if 0 <= at + offset < len(paths) else path
-            if weight * own[lender] > smoothed[path] and _is_kin(lender, path):
-                smoothed[path] = weight * own[lender]
-    inside = {path for path in own if _is_in_article(path, best)}
-    for _, run in groupby(paths, inside.__contains__):
-        if best in (joined := inside.intersection(run)):
-            smoothed |= {path: max(smoothed[path], _KERNEL[1] * own[best]) for path in joined}
-    return smoothed
-
 
-def _is_in_article(path: TagPath, best: TagPath) -> bool:
-    """Whether a path lies in the best path's article or, for want of one, in an element that holds its blocks."""
-    return path.article is best.article if best.article else best.depth > 1 and _is_kin(best, path)
+    def lend(lender: _Place, place: _Place, weight: float) -> None:
+        if weight * own[lender] > smoothed[place] and lender.inside == place.inside:
+            if place.path.odds >= lender.path.odds and _is_kin(lender.path, place.path):
+                smoothed[place] = weight * own[lender]
+
+    for at, place in enumerate(places):
+        if best.depth > 1:
+            lend(_Place(best, True), place, _KERNEL[1])
+        for offset, weight in _KERNEL.items() if place.inside or own[place] else ():
+            if 0 <= at + offset < len(places):
+                lend(places[at + offset], place, weight)
+    return smoothed
 
 
 def _is_kin(lender: TagPath, path: TagPath) -> bool:

@@ -1,5 +1,7 @@
 """All pages here are made up."""
 
+import math
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -54,6 +56,18 @@ LAYOUTS = {
     "teasers": f"<article>{STORY}</article><div class=more>{TEASER * 6}</div>",
     "coloured code": f"<article><h1>Flood</h1><p>{FIRST}<pre><span class=comment>{SECOND}</span></pre></article>",
     "unclosed inline advert": f"<article><h1>Flood</h1><p>{FIRST}<span class=ad>{OTHER}<p>{SECOND}</article>",
+    "content named for its sidebar": f'<div class="content right-sidebar">{STORY}</div>',
+    "such content and a stray line": f'<div class="content right-sidebar"><article>{STORY}</article></div><div>Loading',
+    "form and a stray line": f"<form><article>{STORY}</article></form><div>Loading</div>",
+    "form without an article": f"<form><div><h2>Flood</h2>{BODY}</div></form><div>Loading</div>",
+    "wholly misnamed wrapper": f"<div class=sidebar><article>{STORY}</article></div><div>Loading</div>",
+    "form in the article": f"<article>{STORY}<form><p>{OTHER} {OTHER}</p><input></form></article>",
+    "sibling comments": f"<article>{STORY}</article><h2>Comments</h2><article><p>{FIRST} {OTHER}</p></article>",
+    "sibling comments without a heading": f"<article>{STORY}</article>{f'<article><p>{FIRST} {OTHER}</article>' * 9}",
+    "section of comments": f"<article>{STORY}<section><h2>Comments (2)</h2><p>{OTHER}<p>{FIRST}</section></article>",
+    "named comments in the article": f"<article>{STORY}<div class=comment-list><p>{FIRST} {OTHER}</div></article>",
+    "no names at all": f"<div>{MENU}</div><div>{OTHER}</div><div>{STORY}</div><div>{OTHER}</div>",
+    "menu beside the paragraphs": f"<div>{MENU}{STORY}</div>",
 }
 
 
@@ -94,6 +108,37 @@ def test_what_is_not_text_leaves_the_sentence_around_it_whole(insert):
     assert main_text(f"<p>{FIRST[:9]}{insert}{FIRST[9:]}<p>{SECOND}", 0.2) == f"{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize(
+    ("part", "lines"),
+    [
+        ('<section id="related-work"><h2>Related work</h2><p>None.</p></section>', ["Related work", "None."]),
+        (f'<div id="social-impact"><h2>Impact</h2><p>{SECOND}</p></div>', ["Impact", SECOND]),
+        ('<p>It fell to <span class="share-price">12 dollars</span> on Monday', ["It fell to 12 dollars on Monday"]),
+        ('<h2><a href="#after">Afterwards</a></h2>', ["Afterwards"]),
+        ('<ul><li><a href="/a">The first source</a><li><a href="/b">Another</a></ul>', ["The first source", "Another"]),
+        (f"<h2>Comments</h2><h3>Ann</h3><p>{OTHER}</p><h2>Update</h2><p>Dry again.", ["Update", "Dry again."]),
+        (f'<div class="related-posts"><h3>More</h3>{MENU}</div>', []),
+    ],
+)
+def test_the_parts_of_an_article_stay_whatever_their_names_and_links(box, part, lines):
+    page = f"<nav>{MENU}</nav><{box}>{STORY}{part}</{box}><footer>{OTHER}</footer>"
+    assert main_text(page, 0.2).split("\n") == ["Flood", FIRST, SECOND, *lines]
+
+
+@given(st.lists(st.lists(st.text("ab ,.", min_size=1).map("x{}x".format), min_size=1), min_size=2, max_size=5))
+def test_without_telling_names_the_ratios_alone_choose(boxes):
+    boxes = [[" ".join(text.split()) for text in box] for box in boxes]
+
+    def score(box: list[str]) -> float:
+        length, marks = len("".join(box)), sum(map("".join(box).count, ",."))
+        return math.sqrt(length / len(box) * (1 + marks / len(box)) * length)
+
+    page = "".join(f"<div class={name}><p>{'<p>'.join(box)}</div>" for name, box in zip("vwxyz", boxes, strict=False))
+    kept = [box for box in boxes if 0.3 * score(box) >= 0.2 * max(map(score, boxes))]
+    assert main_text(page, 0.2).split("\n") == sum(kept, [])
+
+
 def test_short_blocks_inside_an_article_stay():
     items = [f"item {at}" for at in range(15)]
     page = f"{MENU}<div><p>{FIRST}</p><ul><li>{'<li>'.join(items)}</ul><p>Yes</p><p><a href=x>More</a></p></div>"
