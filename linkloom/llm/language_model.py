@@ -16,17 +16,16 @@ from pyspark.sql import functions as F
 
 from linkloom.arrays import bounds_of, lists, portions, sums
 from linkloom.llm.batches import SLICE_BYTES, Batches, broadcast, bundles, sum_over_tasks, text_slices
-from linkloom.llm.maxent import CELLS, FAN_OUT, MaxEnt, cut_into_cells, sort_keys, tokens_of
+from linkloom.llm.maxent import MaxEnt
 from linkloom.llm.staging import distilled, workspace
 from linkloom.llm.texts import Texts
+from linkloom.llm.word_classes import FAN_OUT, ClassTree, Outcomes, as_tokens, tokens_of
 from linkloom.operators.joins import skew_join
 from linkloom.scratch import stage
 
 # Each feature starts as if it had been updated so often, which keeps a rare one from leaping.
-_PRIOR_UPDATES = 64
+_PRIOR_UPDATES = 32
 
-# So many of the commonest words decide where cells are cut; the masses of the cells count all words.
-_CELL_WORDS = 1 << 16
 _LONGEST_COMMON_WORD = 64
 
 
@@ -43,33 +42,36 @@ class LanguageModel:
 
 def train_language_model(
     docs: DataFrame,
-    feature_bits: int = 16,
+    feature_bits: int = 17,
     merges: int = 3,
     rate: float = 1.0,
+    outcome_words: int = 1 << 14,
     common_words: int = 1 << 18,
-    task_tokens: int = 1 << 22,
+    task_tokens: int = 1 << 21,
 ) -> LanguageModel:
     """Count every token of the documents, then take one pass of gradient steps over all of them.
 
-    The pass is cut into `merges` parts. In each, every task descends on its own texts from the shared weights,
-    and the changes are averaged by tokens (McDonald, Hall and Mann, 2010). Small tasks are combined until they
-    have about `task_tokens`, or down to an eighth of that if cores would idle.
+    The commonest `outcome_words` are predicted one by one, and the others by their cell and then their count.
+    The pass is cut into `merges` parts. In each, every shard of about `task_tokens` descends from the shared weights,
+    and the changes are averaged by tokens (McDonald, Hall and Mann, 2010). A hash deals the texts to the shards and
+    orders them there, so the model does not depend on partitioning.
     Without documents, every token is unknown and has probability 1.
     """
-    docs = docs.select("text")
-    vocabulary = _count_tokens(docs)
+    vocabulary = _count_tokens(docs.select("text"))
     n_distinct, n_tokens = vocabulary.agg(F.count("*"), F.nvl(F.sum("count"), F.lit(0))).first()
-    common = _commonest(vocabulary, max(common_words, _CELL_WORDS))
-    edges = cut_into_cells(Texts.of(common["token"].combine_chunks()), common["count"].to_numpy())
-    weights = np.zeros((2, 1 << feature_bits, FAN_OUT), np.float32)
-    full_tasks = n_tokens / merges / task_tokens
-    tasks = math.ceil(max(full_tasks, min(8 * full_tasks, docs.sparkSession.sparkContext.defaultParallelism)))
+    common = _commonest(vocabulary, max(common_words, outcome_words))
+    predicted = common[:outcome_words]
+    outcomes = Outcomes.of(as_tokens(Texts.of(predicted["token"].combine_chunks())), predicted["count"].to_numpy())
+    shards = math.ceil(n_tokens / merges / task_tokens)
+    dealt = docs.select("text", F.xxhash64("doc_id", "text").alias("draw"))
 
     with workspace(docs.sparkSession):
-        context = MaxEnt(edges, _cell_masses(vocabulary, edges), weights)
+        tree = ClassTree.of(outcomes, _masses(vocabulary, outcomes))
+        context = MaxEnt(tree, np.zeros((1 << feature_bits, FAN_OUT), np.float32))
         for part in range(merges if n_tokens else 0):
-            texts = docs.where(F.pmod(F.xxhash64("text"), F.lit(merges)) == part)
-            context = _descend(texts.coalesce(tasks), context, rate / (part + 1))
+            texts = dealt.where(F.pmod("draw", F.lit(merges)) == part)
+            texts = texts.repartitionById(shards, F.expr(f"int(pmod(draw div {merges}, {shards}))"))
+            context = _descend(texts.sortWithinPartitions("draw"), context, rate / (part + 1))
     return LanguageModel(vocabulary, n_tokens, n_distinct, common[:common_words], context)
 
 
@@ -77,8 +79,8 @@ def train_language_model(
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `n_known` (seen in training), `base_score` and `score`.
 
-    `score` is the log10 probability of the whole text. Within a cell a token has its count plus one, and all
-    unknown tokens count as one more. `base_score` is the same under a plain add-one unigram model.
+    `score` is the log10 probability of the whole text. Among the rarer words of a cell, a word has its count plus
+    one, and all unknown ones count as one more. `base_score` is the same under a plain add-one unigram model.
     A null or empty text is one token, the end.
     """
     shared = broadcast(docs.sparkSession, (model.context, model.common.combine_chunks()))
@@ -133,20 +135,21 @@ def _commonest(vocabulary: DataFrame, most: int) -> pa.Table:
     for own, size in sorted(vocabulary.groupBy(octave).agg(F.count("*")).collect(), reverse=True):
         if (taken := taken + size) <= most:
             lowest = own
-    return vocabulary.where(octave >= lowest).toArrow().sort_by([("count", "descending")])
+    return vocabulary.where(octave >= lowest).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
 
 
-def _cell_masses(vocabulary: DataFrame, edges: np.ndarray) -> np.ndarray:
+def _masses(vocabulary: DataFrame, outcomes: Outcomes) -> np.ndarray:
+    """The counts plus one of all the words of each outcome, and one more for the unknown words of a cell."""
+    size = len(outcomes.keys)
+
     def add_up(batches: Batches) -> np.ndarray:
-        masses = np.zeros(CELLS)
+        masses = np.zeros(size)
         for batch in batches:
-            tokens = Texts.of(batch["token"])
-            keys = sort_keys(tokens.data, tokens.bounds[:-1], tokens.bounds[1:])
-            masses += np.bincount(np.searchsorted(edges, keys, "right"), batch["count"].to_numpy() + 1, CELLS)
+            tokens = as_tokens(Texts.of(batch["token"]))
+            masses += np.bincount(outcomes.locate(tokens, tokens.hashes())[1], batch["count"].to_numpy() + 1, size)
         return masses
 
-    unknown = np.arange(CELLS) <= len(edges)
-    return sum_over_tasks(vocabulary, add_up, CELLS, np.float64) + unknown
+    return sum_over_tasks(vocabulary, add_up, size, np.float64) + (np.arange(size) < outcomes.n_cells)
 
 
 def _descend(texts: DataFrame, start: MaxEnt, rate: float) -> MaxEnt:
@@ -156,7 +159,7 @@ def _descend(texts: DataFrame, start: MaxEnt, rate: float) -> MaxEnt:
         """The change of the weights times the number of tokens, followed by that number."""
         # A plain copy would keep the unpickled dtype object, with which `np.add.at` is ten times slower.
         own, n_tokens = replace(shared.value, weights=shared.value.weights.astype(np.float32)), 0
-        seen = np.full(own.weights.shape[:2], _PRIOR_UPDATES, np.float32)
+        seen = np.full(len(own.weights), _PRIOR_UPDATES, np.float32)
         for _, some in text_slices(batches):
             tokens = tokens_of(some)
             own.descend(tokens, seen, rate)

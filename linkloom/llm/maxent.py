@@ -1,139 +1,117 @@
-"""The numpy side of a hashed maximum-entropy language model with classes (Goodman, 2001; Mikolov et al., 2011).
+"""The numpy side of a hashed maximum-entropy language model (Mikolov et al., 2011).
 
-All possible tokens, in byte order, are cut into cells of about equal frequency, and neighbouring cells make a
-class. A common word so has a cell to itself, while rare words share one with others that begin alike. Then
-
-    P(token | history) = P(class | history) * P(cell | class, history) * P(token | cell)
-
-where the first two factors are small softmaxes over hashed features of the history. This module has those two.
+A token's probability is the product of small softmaxes, one for each choice on the way to its outcome through the
+classes of `word_classes`. Each adds up the weights of hashed features of the history. The logarithm of a choice's
+mass is its bias, so with zero weights this is a unigram model.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from linkloom.arrays import mix, ranges
-from linkloom.llm.texts import NON_BLANK, Texts, Words, leading_bytes
+from linkloom.arrays import GOLDEN, mix, ranges
+from linkloom.llm.texts import Words, leading_bytes
+from linkloom.llm.word_classes import FAN_OUT, ClassTree, Outcomes
 
-# The number of classes, and of cells in each. A feature's weights for one softmax then fill one cache line.
-FAN_OUT = 16
-CELLS = FAN_OUT * FAN_OUT
+# Skip features tell the kind of word that is due, not the word. Below the top levels only n-grams count.
+N_GRAM_TEMPLATES, SKIP_LEVELS = 3, 2
 
 _BATCH_TOKENS = 4096
 
 
-def tokens_of(texts: Texts) -> Words:
-    """The words of each text and then its end, which is spelled as the empty word."""
-    words = texts.words(NON_BLANK)
-    starts, ends = (np.insert(places, words.bounds[1:], texts.bounds[1:]) for places in (words.starts, words.ends))
-    return replace(words, starts=starts, ends=ends, bounds=words.bounds + np.arange(len(words.bounds)))
-
-
-def sort_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Integers that order spans as their first eight bytes do."""
-    return leading_bytes(data, starts, ends).byteswap()
-
-
-def cut_into_cells(tokens: Texts, counts: np.ndarray) -> np.ndarray:
-    """The sort keys at which the cells after the first begin."""
-    keys, key_of = np.unique(sort_keys(tokens.data, tokens.bounds[:-1], tokens.bounds[1:]), return_inverse=True)
-    masses = np.bincount(key_of, counts, len(keys))
-    quantum = max(masses.sum() / CELLS / 2, 1)
-    while True:
-        is_common = masses >= quantum
-        filled = np.cumsum(np.where(is_common, 0, masses)) // quantum
-        begins = is_common[1:] | is_common[:-1] | (np.diff(filled) > 0)
-        if np.count_nonzero(begins) < CELLS:
-            return keys[1:][begins]
-        quantum *= 1.05
-
-
 @dataclass(frozen=True)
 class Events:
-    """For each token: the hashes of its `features[template, token]`, and the `cell` to be predicted."""
+    """For each token: the hashes of its `features[template, token]`, and the outcome to be predicted.
+
+    The n-gram features are the last word, the last two words, and the last byte with the coarse cells of the last
+    two words. The skip features are the cells of the words two and three back.
+    """
 
     features: np.ndarray
-    cells: np.ndarray
+    outcomes: np.ndarray
 
     @classmethod
-    def of(cls, tokens: Words, edges: np.ndarray) -> "Events":
-        cells = np.searchsorted(edges, sort_keys(tokens.data, tokens.starts, tokens.ends), "right")
-        places = ranges(0, np.diff(tokens.bounds))
+    def of(cls, tokens: Words, known: Outcomes) -> "Events":
+        hashes, places = tokens.hashes(), ranges(0, np.diff(tokens.bounds))
+        cells, outcomes = known.locate(tokens, hashes)
 
         def back(values: np.ndarray, steps: int) -> np.ndarray:
             return np.roll(values, steps) * (places >= steps)
 
-        cell, kind = cells.view(np.uint64) + 1, cells.view(np.uint64) // FAN_OUT + 1
+        cell, coarse = cells.view(np.uint64) + 1, cells.view(np.uint64) // FAN_OUT + 1
         ending = leading_bytes(tokens.data, np.maximum(tokens.ends - 1, tokens.starts), tokens.ends)
-        trigram = back(ending << 16 | kind << 8, 1) | back(kind, 2)
-        templates = [back(tokens.hashes(), 1), trigram, back(cell, 2), back(cell, 3)]
+        last, outline = back(hashes, 1), back(ending << 16 | coarse << 8, 1) | back(coarse, 2)
+        templates = [last, last * GOLDEN + back(hashes, 2), outline, back(cell, 2), back(cell, 3)]
         salts = mix(np.arange(1, len(templates) + 1, dtype=np.uint64))[:, None]
-        return cls((mix(np.array(templates) + salts) >> 34).astype(np.int32), cells)
+        return cls((mix(np.array(templates) + salts) >> 34).astype(np.int32), outcomes)
 
     def batches(self, order: np.ndarray) -> Iterator["Events"]:
         for start in range(0, len(order), _BATCH_TOKENS):
             chosen = order[start : start + _BATCH_TOKENS]
-            yield Events(self.features.take(chosen, axis=1), self.cells[chosen])
+            yield Events(self.features.take(chosen, axis=1), self.outcomes[chosen])
+
+
+class _Choices(NamedTuple):
+    """One level for the `tokens` that reach it: the active `buckets`, `chances[choice, token]` and the `truth`."""
+
+    tokens: np.ndarray
+    buckets: np.ndarray
+    chances: np.ndarray
+    truth: tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """The `edges` and smoothed token counts (`masses`) of the cells, and `weights[softmax, bucket, outcome]`.
-
-    An outcome is a class, or a place within one. The logarithm of its mass is its bias, so with zero weights
-    this is a unigram model. The n-gram features are the last word, and its last byte with the classes of the
-    last two words. The skip features are the cells of the words two and three back.
-    """
+    """`weights[bucket, choice]`, where a bucket is a feature's hash plus the number of a class of the `tree`."""
 
-    edges: np.ndarray
-    masses: np.ndarray
+    tree: ClassTree
     weights: np.ndarray
 
     def log_odds(self, tokens: Words) -> np.ndarray:
-        """For each token, `log(P(cell | history) / mass)`; adding the log of its own count completes its score."""
-        events = Events.of(tokens, self.edges)
-        logs = [
-            sum(np.log(chances[truth, np.arange(len(truth))]) for _, _, chances, truth in self._predict(batch))
-            for batch in events.batches(np.arange(len(events.cells)))
-        ]
-        return np.concatenate(logs) - np.log(self.masses[events.cells])
+        """For each token, `log(P(outcome | history) / mass)`; adding the log of its own count completes its score."""
+        events, logs = Events.of(tokens, self.tree.outcomes), []
+        for batch in events.batches(np.arange(len(events.outcomes))):
+            logs.append(-np.log(self.tree.masses[batch.outcomes]))
+            for level in self._predict(batch):
+                logs[-1][level.tokens] += np.log(level.chances[level.truth])
+        return np.concatenate(logs)
 
     def descend(self, tokens: Words, seen: np.ndarray, rate: float) -> None:
         """Update the weights by gradient steps on shuffled batches.
 
-        `seen[softmax, bucket]` counts the updates so far, and steps shrink with its root as in AdaGrad.
+        `seen[bucket]` counts the updates so far, and steps shrink with its root as in AdaGrad.
         """
-        events = Events.of(tokens, self.edges)
-        for batch in events.batches(np.random.default_rng(0).permutation(len(events.cells))):
-            for (weights, buckets, errors, truth), counts in zip(self._predict(batch), seen, strict=True):
-                errors[truth, np.arange(len(truth))] -= 1
-                before = counts[buckets]
-                np.add.at(counts, buckets.ravel(), np.float32(1))
-                after = counts[buckets]
+        events = Events.of(tokens, self.tree.outcomes)
+        for batch in events.batches(np.random.default_rng(0).permutation(len(events.outcomes))):
+            for _, buckets, errors, truth in self._predict(batch):
+                errors[truth] -= 1
+                before = seen.take(buckets)
+                np.add.at(seen, buckets.ravel(), np.float32(1))
+                after = seen.take(buckets)
                 # A feature that fills much of a batch takes the mean of its gradients rather than their sum.
                 steps = -np.minimum(rate / np.sqrt(after), 2 / np.maximum(after - before, 1))
-                _add_rows(weights, buckets, steps, errors)
-
-    def _predict(self, events: Events) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each softmax: its weights, the active buckets, `chances[outcome, token]` and the true outcomes."""
-        classes, places = np.divmod(events.cells, FAN_OUT)
-        masses = self.masses.reshape(FAN_OUT, FAN_OUT).astype(np.float32) + np.float32(1e-6)
-        softmaxes = (
-            (events.features, np.log(masses.sum(axis=1))[:, None], classes),
-            (events.features + classes, np.log(masses.T).take(classes, axis=1), places),
-        )
-        for weights, (features, bias, truth) in zip(self.weights, softmaxes, strict=True):
-            buckets = features.astype(np.intp) & (len(weights) - 1)
-            odds = np.add(weights.take(buckets, axis=0).sum(axis=0).T, bias, order="C")
+                _add_rows(self.weights, buckets, steps, errors)
+
+    def _predict(self, events: Events) -> Iterator[_Choices]:
+        tokens = np.arange(len(events.outcomes))
+        for level, routes in enumerate(self.tree.routes):
+            routes = routes.take(events.outcomes.take(tokens))
+            tokens, routes = tokens[routes >= 0], routes[routes >= 0]
+            classes, choices = np.divmod(routes.astype(np.intp), FAN_OUT)
+            features = events.features if level < SKIP_LEVELS else events.features[:N_GRAM_TEMPLATES]
+            buckets = (features.take(tokens, axis=1) + classes) & (len(self.weights) - 1)
+            odds = self.tree.biases.take(classes, axis=1)
+            odds += self.weights.take(buckets, axis=0).sum(axis=0).T
             odds -= odds.max(axis=0)
             np.exp(odds.clip(min=-60, out=odds), out=odds)
             odds /= odds.sum(axis=0)
-            yield weights, buckets, odds, truth
+            yield _Choices(tokens, buckets, odds, (choices, np.arange(len(tokens))))
 
 
 def _add_rows(weights: np.ndarray, buckets: np.ndarray, steps: np.ndarray, errors: np.ndarray) -> None:
-    """Add each token's errors, times a step, to its buckets' rows; two outcomes at a time, as complex numbers."""
+    """Add each token's errors, times a step, to its buckets' rows; two choices at a time, as complex numbers."""
     pairs, firsts = weights.view(np.complex64).ravel(), buckets.ravel() * (FAN_OUT // 2)
     steps, error = steps.astype(np.complex64), np.empty(errors.shape[1], np.complex64)
     for at in range(FAN_OUT // 2):

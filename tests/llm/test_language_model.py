@@ -1,12 +1,16 @@
+import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from linkloom.llm.language_model import score_documents, train_language_model
-from linkloom.llm.maxent import Events, tokens_of
+from linkloom.llm.maxent import N_GRAM_TEMPLATES, SKIP_LEVELS, Events
 from linkloom.llm.texts import Texts
+from linkloom.llm.word_classes import FAN_OUT, tokens_of
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support import assert_rows
@@ -33,15 +37,66 @@ def test_counts_are_exact_and_context_helps_on_unseen_texts(spark, common_words)
     assert result.where("doc_id BETWEEN 0 AND 19 AND score - base_score < 0.6 * n_tokens").isEmpty()
 
 
-def test_the_chances_of_the_next_token_add_up_to_one(spark):
+def tokens_in(*texts: str):
+    return tokens_of(Texts.of(pa.array(texts)))
+
+
+def plain_chances(model, counts: Counter, history: list[str]) -> tuple[list[float], Counter]:
+    """The chance of every outcome after a history, softmax by softmax, and the masses of the outcomes."""
+    tree, weights = model.context.tree, model.context.weights
+    masses, vocabulary = Counter(range(tree.outcomes.n_cells)), tokens_in(*counts)
+    outcomes = Events.of(vocabulary, tree.outcomes).outcomes[vocabulary.bounds[:-1]]
+    for outcome, count in zip(outcomes.tolist(), counts.values(), strict=True):
+        masses[outcome] += count + 1
+    features = Events.of(tokens_in(" ".join(history)), tree.outcomes).features[:, -1].tolist()
+
+    chances = [1.0] * len(masses)
+    for level, routes in enumerate(tree.routes.tolist()):
+        odds, totals = Counter(), Counter()
+        for outcome, route in enumerate(routes):
+            group, choice = divmod(route, FAN_OUT)
+            active = features if level < SKIP_LEVELS else features[:N_GRAM_TEMPLATES]
+            own = masses[outcome] * math.exp(sum(weights[(one + group) % len(weights), choice] for one in active))
+            odds[route] += own
+            totals[group] += own
+        for outcome, route in enumerate(routes):
+            chances[outcome] *= odds[route] / totals[route // FAN_OUT]
+    return chances, masses
+
+
+def test_scores_equal_a_plain_scorer_whose_chances_add_up_to_one_and_steps_follow_the_gradient(spark):
     generator = random.Random(6)
-    model = train_language_model(documents(spark, [(at, rhymes(generator)) for at in range(50)]))
-    known = dict(model.vocabulary.selectExpr("string(token)", "count").collect())
-    tokens = tokens_of(Texts.of(pa.array([f"open3 ka {token}" for token in known])))
-    third = tokens.bounds[:-1] + 2
-    odds = np.exp(model.context.log_odds(tokens)[third])
-    _, one_per_cell = np.unique(Events.of(tokens, model.context.edges).cells[third], return_index=True)
-    assert odds @ (np.array([*known.values()]) + 1) + odds[one_per_cell].sum() == pytest.approx(1, abs=1e-4)
+    training, text = [rhymes(generator) for _ in range(50)], "open3 ka shut3 unheard open7 lomitur shut8"
+    model = train_language_model(documents(spark, list(enumerate(training))), outcome_words=300)
+    counts = Counter(token for own in training for token in [*own.split(), ""])
+
+    expected, words = 0.0, text.split()
+    for at, outcome in enumerate(Events.of(tokens_in(text), model.context.tree.outcomes).outcomes):
+        chances, masses = plain_chances(model, counts, words[:at])
+        assert sum(chances) == pytest.approx(1)
+        expected += math.log10(chances[outcome] * (counts[[*words, ""][at]] + 1) / masses[outcome])
+    assert score_documents(documents(spark, [(1, text)]), model).first().score == pytest.approx(expected, rel=1e-5)
+
+    # A step of 0.001 times the gradient raises the log-likelihood by a thousand times its squared length.
+    stepped = replace(model.context, weights=model.context.weights.copy())
+    stepped.descend(tokens_in(text), np.full(len(stepped.weights), 1e6, np.float32), rate=1.0)
+    rise = stepped.log_odds(tokens_in(text)).sum() - model.context.log_odds(tokens_in(text)).sum()
+    assert rise == pytest.approx(1000 * np.sum((stepped.weights - model.context.weights) ** 2), rel=0.02)
+
+
+def test_two_words_together_decide_between_words_that_begin_alike_whatever_the_partitioning(spark):
+    def phrase(first: int, second: int, shift: int = 0) -> str:
+        return f"beforehand{first}x beforehand{second}x consequence{(first + second + shift) % 2}"
+
+    generator = random.Random(1)
+    training = [(at, " ".join(phrase(*generator.choices([0, 1], k=2)) for _ in range(200))) for at in range(200)]
+    cases = documents(spark, [(shift, phrase(a, b, shift)) for shift in (0, 1) for a in (0, 1) for b in (0, 1)])
+    first, second = (
+        score_documents(cases, train_language_model(documents(spark, training).repartition(n), task_tokens=20_000))
+        for n in (1, 4)
+    )
+    assert_rows(first, second, tolerance=1e-5)
+    assert first.selectExpr("sum(if(doc_id = 0, score, -score)) / 4").first()[0] > 0.3
 
 
 def test_empty_tables(spark):

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from linkloom.llm import queries
+from linkloom.llm.main_text import extract_main_text
 from linkloom.plans.catalog import equivalent_sql
 from linkloom.scratch import stage
 from tests.llm import brute_force
@@ -51,6 +52,11 @@ def test_page_texts(spark, folder, table):
     expected = [(page_id, url, article(html), len(article(html))) for page_id, url, html in rows_of(table("pages"))]
     assert_rows(queries.page_texts(spark, folder), expected)
 
+    # With no telling tag or name left, the ratios miss only articles hardly longer than the advert or the footer.
+    plain = "regexp_replace(replace(html, '\"ad\"', '\"qz\"'), '<(/?)(article|nav|footer)>', '<$1div>') AS html"
+    found = extract_main_text(table("pages").selectExpr("page_id", plain)).select("page_id", "text")
+    assert len(set(rows_of(found)) & {(page_id, text) for page_id, _, text, _ in expected}) > 0.93 * len(expected)
+
 
 def test_benchmark_contamination(spark, folder, table, rows):
     expected = [
@@ -81,7 +87,7 @@ def test_language_model_scores(spark, folder, rows):
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 7 != 2]
     counted = result.select("doc_id", "n_tokens", "n_known", "base_score")
     assert_rows(counted, brute_force.unigram_scores(rows, training))
-    assert result.where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.25
+    assert result.where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.3
 
 
 def test_toxicity_scores_on_held_out_labels(spark):
@@ -117,6 +123,13 @@ def test_each_stage_of_the_pipeline_removes_its_own_kind(spark, folder, table):
     assert_untouched(corpus_pipeline.mix_domains(spark, docs, folder))
 
 
+def test_the_two_columns_that_stages_write_replace_any_of_their_names(spark, folder):
+    docs = documents(spark, [(1, "one two\none two")]).selectExpr("*", "'mine' AS n_chars", "'mine' AS copy")
+    assert_rows(corpus_pipeline.remove_repeated_lines(spark, docs, folder).select("n_chars", "copy"), [(7, "mine")])
+    mixed = corpus_pipeline.mix_domains(spark, docs, folder)
+    assert mixed.select("n_chars", "copy").dtypes == [("n_chars", "string"), ("copy", "bigint")]
+
+
 def test_every_stage_takes_an_empty_table(spark, folder, table):
     for _, function in corpus_pipeline.STAGES:
         assert function(spark, stage(table("documents").limit(0)), folder).isEmpty()
