@@ -4,6 +4,9 @@ A sentence is toxic with the probability `sigmoid(bias + weights of its words)`,
 noisy-or of those, `1 - product(1 - p)`. Only documents are labelled; fitting the noisy-or to their labels finds
 the words, and so the sentences, that account for them. The code works with hazards, `-log(1 - p)`, because
 a document's hazard is the plain sum of its sentences'.
+
+Even a harmless sentence has a small hazard, the leak of the noisy-or. Added up, those would condemn any long book.
+So the leak belongs to the document: it is that of `LEAK_SENTENCES` of its average harmless sentences at most.
 """
 
 from dataclasses import dataclass, replace
@@ -25,6 +28,11 @@ FEATURE_BITS = 22
 # Besides the whole word, its first so many bytes are features, so that inflected forms share evidence.
 STEM_BYTES = (5, 7)
 
+LEAK_SENTENCES = 256
+
+# The hazard from which a sentence is more likely toxic than not.
+_OFFENDING = np.log(2)
+
 _FULL_STOP = byte_class(rb"[.!?]")
 
 
@@ -72,6 +80,11 @@ class Sentences:
     def hazards(self, weights: np.ndarray, bias: float) -> np.ndarray:
         return np.logaddexp(0, bias + np.bincount(self.holders, weights[self.features], len(self.starts)))
 
+    def shares(self, hazards: np.ndarray) -> np.ndarray:
+        """How much of each sentence's hazard its text takes on: all if it offends, else a share of the leak."""
+        counts = np.diff(self.bounds)
+        return np.where(hazards >= _OFFENDING, 1, np.repeat(LEAK_SENTENCES / counts.clip(min=LEAK_SENTENCES), counts))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -134,6 +147,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the whole text is toxic, and `offending`, the sentences that likely are.
 
     Each of those has a `start` and an `end` in UTF-8 bytes, and its own `score`. A text without words scores 0.
+    Length alone does not raise a score beyond `LEAK_SENTENCES` sentences, and never dilutes an offending one.
     """
     return with_fields(docs, _judgement(docs.sparkSession, model))
 
@@ -153,12 +167,13 @@ def _judgement(spark: SparkSession, model: ToxicityModel) -> Column:
         sentences = Sentences.of(texts, wanted).indexed_by(model.features)
         hazards = sentences.hazards(model.weights, model.bias)
         chances = -np.expm1(-hazards)
-        likely = chances >= 0.5
+        likely = hazards >= _OFFENDING
         origins = texts.bounds[owners(sentences.bounds)[likely]]
         spans = [sentences.starts[likely] - origins, sentences.ends[likely] - origins, chances[likely]]
         spans = pa.StructArray.from_arrays(spans, ["start", "end", "score"])
         counts = sums(likely, sentences.bounds, np.int64)
-        return [pa.array(0 - np.expm1(-sums(hazards, sentences.bounds))), lists(spans, bounds_of(counts))]
+        totals = sums(hazards * sentences.shares(hazards), sentences.bounds)
+        return [pa.array(0 - np.expm1(-totals)), lists(spans, bounds_of(counts))]
 
     schema = "score double, offending array<struct<start: long, end: long, score: double>>"
     return text_results("text", judge, schema)
@@ -168,8 +183,9 @@ def _gradient(sentences: Sentences, toxic: np.ndarray, parameters: np.ndarray, c
     """The gradient of the log-likelihood of the document labels, by the weights and then the bias."""
     weights, bias = parameters[:-1], parameters[-1]
     hazards = sentences.hazards(weights, bias)
-    by_document = np.where(toxic, 1 / np.expm1(sums(hazards, sentences.bounds).clip(1e-12, 50)), -clean_weight)
-    by_sentence = -np.expm1(-hazards) * np.repeat(by_document, np.diff(sentences.bounds))
+    shares = sentences.shares(hazards)
+    by_document = np.where(toxic, 1 / np.expm1(sums(hazards * shares, sentences.bounds).clip(1e-12, 50)), -clean_weight)
+    by_sentence = -np.expm1(-hazards) * shares * np.repeat(by_document, np.diff(sentences.bounds))
     return np.append(np.bincount(sentences.features, by_sentence[sentences.holders], len(weights)), by_sentence.sum())
 
 

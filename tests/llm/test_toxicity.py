@@ -1,9 +1,12 @@
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from linkloom.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
+from linkloom.llm.texts import Texts
+from linkloom.llm.toxicity import Sentences, drop_toxic, learn_toxicity, score_toxicity
 from tests.llm.corpora import assert_untouched, documents, odd_documents, prose
 from tests.support import assert_rows, frame
 
@@ -50,6 +53,28 @@ def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, training):
     assert_rows(result.select("doc_id", "text"), odd_documents())
 
 
+def test_a_long_clean_text_is_not_flagged_and_one_insult_at_its_end_is(spark, training):
+    generator = random.Random(11)
+    book = ". ".join(prose(generator, 7) for _ in range(20_000))
+    docs = documents(spark, [(1, book), (2, f"{book}. Zork")])
+    clean, rude = score_toxicity(docs, learn_toxicity(*training)).orderBy("doc_id").collect()
+    assert clean.score < 0.5 <= rude.score
+    assert [rude.text.encode()[found.start : found.end] for found in rude.offending] == [b"Zork"]
+
+
+def test_a_score_is_the_noisy_or_of_the_sentences_taken_one_by_one(spark, training):
+    model, generator = learn_toxicity(*training), random.Random(12)
+    weights = dict(zip(model.features.tolist(), model.weights.tolist(), strict=True))
+
+    def innocence(sentence: str) -> float:
+        features = Sentences.of(Texts.of(pa.array([sentence]))).features.tolist()
+        return 1 / (1 + math.exp(model.bias + sum(weights.get(feature, 0) for feature in features)))
+
+    texts = [story(generator, at % 2 == 0)[0] for at in range(10)]
+    expected = [(at, 1 - math.prod(map(innocence, text.split(". ")))) for at, text in enumerate(texts)]
+    assert_rows(score_toxicity(documents(spark, list(enumerate(texts))), model).select("doc_id", "score"), expected)
+
+
 def test_a_bounded_sample_does_not_depend_on_partitioning(training):
     docs, labels = training
     first, second = (learn_toxicity(docs.repartition(n), labels, sample_rows=80, sample_bytes=25_000) for n in (1, 4))
