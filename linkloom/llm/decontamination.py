@@ -8,7 +8,6 @@ the window then fixes where the window would start and end, and the words betwee
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,10 +19,9 @@ from pyspark.sql import functions as F
 
 from linkloom.arrays import bounds_of, distinct_pairs, find, lists, owners, portions, ranges, sums
 from linkloom.llm.batches import Batches, broadcast, sum_over_tasks, text_results, text_slices
-from linkloom.llm.columns import ADDRESS, address, attach, spare_name
+from linkloom.llm.columns import attach, spare_name
 from linkloom.llm.texts import ALPHANUMERIC, Texts, Words, shingle_hashes
-from linkloom.operators.summaries import stack
-from linkloom.scratch import stage
+from linkloom.llm.window_join import join_windows
 
 SHINGLE_WORDS = 3
 
@@ -32,7 +30,7 @@ _CANDIDATES_AT_ONCE = 1 << 16
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, block_bytes: int = 8 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, broadcast_bytes: int = 8 << 20
 ) -> DataFrame:
     """Add what each whole text shares with the items of `benchmark` (item_id, text).
 
@@ -40,20 +38,21 @@ def find_contamination(
     window. `items` has the ids, as sorted strings, of the items whose windows occur; a null id is left out.
     `contaminated` says that some words, and at least `percent` percent, are hit. Items without words match nothing.
 
-    The benchmark is broadcast in blocks of about `block_bytes`, each of which costs two scans of the corpus.
+    A benchmark of up to `broadcast_bytes` is broadcast, and costs two scans of the corpus. A larger one is joined as
+    a table by `window_join`, to the same result, and costs three.
     """
     found = spare_name(docs)
     results = {name: F.col(found)[name] for name in ("n_words", "hit_words", "items")}
-    matched = _with_matches(docs, found, benchmark, window, block_bytes)
+    matched = _with_matches(docs, found, benchmark, window, broadcast_bytes)
     return matched.withColumns({**results, "contaminated": _contaminated(F.col(found), percent)}).drop(found)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, block_bytes: int = 8 << 20
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5, broadcast_bytes: int = 8 << 20
 ) -> DataFrame:
     """The rows that `find_contamination` does not call contaminated, with their own columns only."""
     found = spare_name(docs)
-    matched = _with_matches(docs, found, benchmark, window, block_bytes)
+    matched = _with_matches(docs, found, benchmark, window, broadcast_bytes)
     return matched.where(~_contaminated(F.col(found), percent)).drop(found)
 
 
@@ -62,29 +61,20 @@ def _contaminated(found: Column, percent: int) -> Column:
     return (hit > 0) & (100 * hit >= percent * found["n_words"])
 
 
-def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """Add a struct of `n_words`, `hit_words` and `items`, united over the blocks of the benchmark."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, window: int, broadcast_bytes: int) -> DataFrame:
+    """Add a struct of `n_words`, `hit_words` and `items`."""
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text <> ''").distinct()
+    if (items.agg(F.sum(F.octet_length(F.concat_ws("", *items.columns)))).first()[0] or 0) <= broadcast_bytes:
+        return docs.withColumn(name, _matches(docs, Windows.of(items.toArrow(), window)))
 
-    def matches(block: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).where("text <> ''")
-        return _matches(docs, Windows.of(own.toArrow(), window))
+    counted = text_results("text", lambda texts: [pa.array(np.diff(texts.words(ALPHANUMERIC).bounds))], "n_words long")
 
-    matched = docs.withColumn(name, matches(0))
-    if blocks == 1:
-        return matched
-    parts = ("hit_words", "items")
-    others = (docs.select(*address(), matches(block).alias("found")) for block in range(1, blocks))
-    others = stack(stage(rows.select(*ADDRESS, "found.*").where("size(hit_words) > 0").distinct()) for rows in others)
-    others = others.groupBy(*ADDRESS).agg(*(F.flatten(F.collect_list(part)).alias(part) for part in parts))
+    def completed(found: Column) -> dict[str, Column]:
+        parts = (F.nvl(found[part], F.array()).alias(part) for part in ("hit_words", "items"))
+        return {name: F.struct(counted["n_words"].alias("n_words"), *parts)}
 
-    def united(other: Column) -> dict[str, Column]:
-        own = F.col(name)
-        merged = (F.sort_array(F.array_union(own[part], F.nvl(other[part], own[part]))).alias(part) for part in parts)
-        return {name: F.struct(own["n_words"].alias("n_words"), *merged)}
-
-    return attach(matched, others, united)
+    # The name is taken first, so that the join picks others for its own columns.
+    return attach(docs.withColumn(name, F.lit(None)), join_windows(docs, items, window, SHINGLE_WORDS), completed)
 
 
 def _matches(docs: DataFrame, windows: "Windows") -> Column:
@@ -115,7 +105,7 @@ class Prefixes:
 
 @dataclass(frozen=True)
 class Windows:
-    """The windows of a block of items.
+    """The windows of the items.
 
     Window `k` is `lengths[k]` of the `spellings` from `starts[k]`, and belongs to `item_ids[items[k]]`.
     `shingle_at` gives, for each word, the place in the sorted `shingles` of the one that it begins. `sieve`

@@ -3,15 +3,17 @@ import random
 import pytest
 
 from linkloom.llm.decontamination import drop_contaminated, find_contamination
+from linkloom.scratch import stage
 from tests.llm import brute_force
 from tests.llm.corpora import assert_untouched, documents, odd_documents, prose, reworded
 from tests.support import assert_rows, frame
+from tests.work import measured
 
 ITEMS = "item_id long, text string"
 
 
-@pytest.mark.parametrize("block_bytes", [8 << 20, 400])
-def test_equals_brute_force_in_one_block_or_several(spark, block_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [8 << 20, 16])
+def test_equals_brute_force_whether_broadcast_or_joined(spark, broadcast_bytes):
     generator = random.Random(4)
     passages = [prose(generator, words) for words in (2, 3, 12, 13, 14, 40)]
     items = [*enumerate(passages, 7), (100, passages[-1]), (7, "kalo"), (None, "Tur, en!"), (1, None), (2, "..")]
@@ -23,12 +25,20 @@ def test_equals_brute_force_in_one_block_or_several(spark, block_bytes):
     rows += [(at, passage.replace(" ", " -\n")) for at, passage in enumerate(passages, 70)]
     rows += [(80, "a " * 12), (81, "a " * 500), *odd_documents()]
 
-    result = find_contamination(documents(spark, rows), frame(spark, items, ITEMS), block_bytes=block_bytes)
+    result = find_contamination(documents(spark, rows), frame(spark, items, ITEMS), broadcast_bytes=broadcast_bytes)
     found = result.select("doc_id", "n_words", "hit_words", "items", "contaminated")
     assert_rows(found, brute_force.contamination(rows, items))
     assert_untouched(result)
 
 
+def test_a_benchmark_far_too_large_to_broadcast_costs_three_scans(spark):
+    docs = stage(spark.range(50_000).selectExpr("id AS doc_id", "'this is number ' || id AS text"))
+    items = frame(spark, [(at, f"is number {1000 * at}") for at in range(50)], ITEMS)
+    with measured(spark) as work:
+        assert drop_contaminated(docs, items, broadcast_bytes=16).count() == 49_950
+    assert work.read < 3.1 * 50_000
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     docs = documents(spark, [(1, "red fox " + "x " * 38), (2, "red fox " + "x " * 39), (3, "red"), (4, "fox")])
     result = drop_contaminated(docs, frame(spark, [(1, "Red fox")], ITEMS))
