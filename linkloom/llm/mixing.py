@@ -7,6 +7,7 @@ the non-negative rates to the targets by least squares.
 """
 
 import math
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,13 @@ MOST_DOMAINS = 256
 
 _STEPS_PER_STAGE = 8
 
+# A target counts as met within this share of all the tokens.
+_NEAR_ENOUGH = 0.01
+
+
+class MissedTarget(UserWarning):
+    """The corpus cannot give some domain its share. The message has each domain's target and reached tokens."""
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -74,7 +82,8 @@ def plan_mixture(
     Rates are non-negative. They have no upper bound unless `most_repeats` sets one, and a target beyond that is
     approached, not met. The fit ends when a step moves no domain by more than `tolerance` of the tokens, or after
     `most_steps`. `copies` is the rate rounded up or down at random, repeatably for a `seed`. A text without tokens
-    has rate 0. A classifier without domains gives all other texts the same rate.
+    has rate 0. A classifier without domains gives all other texts the same rate. If a domain ends further from its
+    target than a hundredth of the tokens, a `MissedTarget` warning says so.
     """
     domains = classifier.domains
     weights = dict.fromkeys(domains, 1.0) if weights is None else weights
@@ -106,6 +115,10 @@ def plan_mixture(
         before, reached = reached, rated.agg(totals(F.col("rate"))).first()[0]
         if all(abs(now - earlier) <= tolerance * tokens for now, earlier in zip(reached, before, strict=True)):
             break
+    outcome = dict(zip(domains, zip(targets, reached, strict=False), strict=False))
+    if any(abs(now - wanted) > _NEAR_ENOUGH * tokens for wanted, now in outcome.values()):
+        figures = ", ".join(f"{domain} {now:.0f} of {wanted:.0f}" for domain, (wanted, now) in outcome.items())
+        warnings.warn(f"The mixture misses its targets, in tokens: {figures}.", MissedTarget, stacklevel=3)
 
     draw = F.pmod(F.xxhash64(F.lit(seed), *ADDRESS), F.lit(1 << 32)) / (1 << 32)
     named = F.map_from_arrays(F.lit(domains).cast("array<string>"), "posteriors")

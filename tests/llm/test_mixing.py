@@ -2,9 +2,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from linkloom.llm.mixing import draw_mixture, learn_domains, plan_mixture
+from linkloom.llm.mixing import MissedTarget, draw_mixture, learn_domains, plan_mixture
 from tests.llm.corpora import assert_untouched, documents, odd_documents
 from tests.support import assert_rows, frame
 
@@ -60,6 +61,23 @@ def test_rates_stop_at_their_bounds_when_a_target_is_out_of_reach(spark, classif
     assert plan.where("posteriors.poems < 0.0001 AND rate > 0.001").isEmpty()
 
 
+def test_a_domain_that_the_corpus_lacks_is_reported(spark, classifier):
+    docs = documents(spark, [(at, f"{kind}1 " * 300) for at, kind in enumerate(["news", "code"])])
+    with pytest.warns(MissedTarget, match="code 200 of 200, news 200 of 200, poems 0 of 200"):
+        plan_mixture(docs, classifier)
+
+
+def test_rates_equal_plain_projected_gradient_steps(spark, classifier, rows):
+    with pytest.warns(MissedTarget):
+        plan = plan_mixture(documents(spark, rows), classifier, {"poems": 1}, most_repeats=4, tolerance=0, most_steps=3)
+    plan = plan.collect()
+    posteriors = np.array([[row.posteriors[name] for name in DOMAINS] for row in plan])
+    held, rates = posteriors * [[row.n_tokens] for row in plan], np.ones(len(plan))
+    for _ in range(3):
+        rates = (rates - posteriors @ ((rates @ held - [0, 0, held.sum()]) / held.sum(axis=0))).clip(0, 4)
+    assert [row.rate for row in plan] == pytest.approx(rates.tolist())
+
+
 def test_odd_rows(spark, classifier):
     rows = odd_documents()
     docs = documents(spark, rows)
