@@ -3,8 +3,9 @@
 A trigger is a short string that a rolling hash picks out wherever it occurs. A phrase runs from one trigger to
 the end of the next. No proper suffix of a phrase is a prefix of another, since it would have a trigger in its
 middle. Two suffixes of the corpus are therefore ordered by the rest of the phrases in which they start and,
-if those are equal, by the parse that follows. Bytes are compared only in the dictionary of distinct phrases
-and once for each phrase of the parse; the order of all suffixes is a sort of integer pairs.
+if those are equal, by the parse that follows. So bytes are sorted only in the dictionary of distinct phrases.
+The parse, a sequence of ranks in that dictionary, gets a suffix array of its own by prefix doubling, and the order
+of all suffixes is then a sort of integer pairs.
 """
 
 from dataclasses import dataclass
@@ -53,15 +54,18 @@ class Parsing:
     def width(self) -> int:
         return (self.depth + self._core + 1) // 2
 
-    def phrases(self, texts: Texts) -> Phrases:
+    def _triggers(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The texts and the places of all triggers."""
         hashes = least = rolling_hashes(texts.data, self._core)
         span, covered = self.width - self._core + 1, 1
         while covered < span:
             step = min(covered, span - covered)
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         triggers = np.flatnonzero((least == hashes[: len(least)]) | (least == hashes[span - 1 :]))
+        return owners(np.searchsorted(triggers, texts.bounds)), triggers
 
-        owner = owners(np.searchsorted(triggers, texts.bounds))
+    def phrases(self, texts: Texts) -> Phrases:
+        owner, triggers = self._triggers(texts)
         starts = np.maximum(np.append(0, triggers + 1)[:-1], texts.bounds[owner])
         ends = np.minimum(triggers + self.depth, texts.bounds[owner + 1])
         kept = np.flatnonzero(ends - starts >= self.depth)
@@ -85,9 +89,10 @@ class Parsing:
         _, ranks = np.unique(_fixed_width(contexts.data, *suffixes, self.depth), return_inverse=True)
         in_dictionary = ranks[bounds_of(tails)[entry_of][context] + offset]
 
-        # The suffixes of the parse, by the bytes that they spell. Those in a class of `classes[:, n]` agree on n.
+        # The parse that follows. Of its sorted suffixes, those in a class of `classes[:, n]` spell the same n bytes.
         reach = self.depth - self.width
-        onward, in_parse = np.unique(_fixed_width(contexts.data, phrase_ends, ends, reach), return_inverse=True)
+        _, distinct, in_parse = np.unique(self._rank_parse(contexts), return_index=True, return_inverse=True)
+        onward = _fixed_width(contexts.data, phrase_ends[distinct], ends[distinct], reach)
         onward, in_parse = onward.view(np.uint8).reshape(-1, reach), in_parse[context]
         classes = np.zeros((len(onward), reach + 1), np.int32)
         np.cumsum(np.logical_or.accumulate(onward[1:] != onward[:-1], axis=1), axis=0, out=classes[1:, 1:])
@@ -96,6 +101,22 @@ class Parsing:
         agreement = classes[in_parse, reach - leads[context] + offset]
         return order, run_bounds(in_dictionary[order], agreement[order])
 
+    def _rank_parse(self, contexts: Texts) -> np.ndarray:
+        """For each context, the rank among all suffixes of the parse of the one that begins at its first trigger."""
+        owner, triggers = self._triggers(contexts)
+        fits = triggers + self.width <= contexts.bounds[owner + 1]
+        owner, triggers = owner[fits], triggers[fits]
+        bounds = run_bounds(owner)
+        following = bounds[owner + 1] - np.arange(len(owner)) - 1
+
+        # A context's last phrase runs to its end, and so sorts before every phrase that continues it.
+        ends = np.where(following > 0, np.roll(triggers, -1) + self.width, contexts.bounds[owner + 1])
+        _, ranks = np.unique(_fixed_width(contexts.data, triggers, ends, self.depth), return_inverse=True)
+        for step in 1 << np.arange(int(following.max()).bit_length()):
+            later = (np.roll(ranks, -step) + 1) * (following >= step)
+            _, ranks = np.unique(ranks * (len(ranks) + 1) + later, return_inverse=True)
+        return ranks[bounds[:-1]]
+
 
 def _fixed_width(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
     """Spans as numpy byte strings, filled up with zeros."""
