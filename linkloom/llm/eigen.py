@@ -62,7 +62,7 @@ def refine(matrix: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _solve_cluster(matrix: np.ndarray, basis: np.ndarray, shift: float) -> np.ndarray:
-    """Turn a basis of one cluster's subspace into eigenvectors, by a rotation that is orthogonal in double precision."""
+    """Turn a basis of one cluster's subspace into eigenvectors, by a rotation made orthogonal in double precision."""
     rotation = rough_eigenvectors(_symmetric(basis.T @ (matrix @ basis - shift * basis))).astype(np.float64)
     for _ in range(2):
         rotation += rotation @ (np.eye(len(rotation)) - rotation.T @ rotation) / 2

@@ -110,7 +110,9 @@ class _KnownWords:
             slots[searching] = (slots[searching] + 1) % len(self.table)
         return slots
 
-    def add(self, slots: np.ndarray, hashes: np.ndarray, heads: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
+    def add(
+        self, slots: np.ndarray, hashes: np.ndarray, heads: np.ndarray, ids: np.ndarray, counts: np.ndarray
+    ) -> None:
         starts, end = self._n_ids + bounds_of(counts)[:-1], self._n_ids + len(ids)
         for name, values in zip(self.table.dtype.names, (hashes, heads, starts, counts), strict=True):
             self.table[name][slots] = values

@@ -1,4 +1,5 @@
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -17,6 +18,42 @@ def alone(text: str | None) -> str:
     return fingerprints(Texts.of(pa.array([text], pa.string())))[0]
 
 
+def fingerprinted_plainly(text: str) -> str:
+    """Byte by byte, with the constants of the SplitMix64 generator."""
+    data, golden = text.encode(), 0x9E3779B97F4A7C15
+
+    def mixed(value: int) -> int:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value %= 2**64
+            value = (value ^ value >> shift) * factor
+        return value
+
+    def signature(block: int) -> str:
+        letters, start, latest = "", 0, {}
+        for end in range(1, len(data) + 1):
+            window = data[max(end - 7, 0) : end].rjust(7, b"\0")
+            context = (int.from_bytes(window, "little") + golden) * golden % 2**64 >> 32
+            if end == len(data) or context <= 0xFFFFFFFF // block and end - latest.get(context, -block) >= block:
+                head, *rest = (int.from_bytes(data[at : min(at + 8, end)], "little") for at in range(start, end, 8))
+                piece = head + (end - start) * golden + sum(mixed(part + n * golden) for n, part in enumerate(rest, 1))
+                letters += f"{string.ascii_letters.swapcase()}{string.digits}+/"[mixed(mixed(piece) + context) >> 58]
+                start = latest[context] = end
+        return letters
+
+    block = next(1 << bits for bits in range(64) if PIECES << bits >= len(data))
+    while len(signature(block)) < PIECES // 4 and block > 1:
+        block //= 2
+    while len(signature(block)) > 2 * PIECES:
+        block *= 2
+    return f"{block}:{signature(block)}:{signature(2 * block)}"
+
+
+@given(st.lists(st.builds(lambda text, times: text * times, st.text(), st.integers(1, 40)), min_size=1, max_size=4))
+def test_a_batch_gets_the_fingerprints_of_a_plain_loop(texts):
+    texts.append(prose(random.Random(len(texts)), 150))
+    assert fingerprints(Texts.of(pa.array(texts))) == list(map(fingerprinted_plainly, texts))
+
+
 @given(st.text("abc", max_size=80), st.text("abc", max_size=80))
 def test_edit_distance_equals_the_table(first, second):
     assert edit_distance(first, second) == brute_force.edit_distance(first, second)

@@ -1,6 +1,9 @@
+import math
 import random
+import re
+from collections import Counter
 
-from linkloom.llm.language_id import identify_languages, learn_languages
+from linkloom.llm.language_id import CharacterGrams, identify_languages, learn_languages
 from tests.llm.corpora import assert_untouched, documents, odd_documents, prose
 from tests.support import assert_rows, frame
 
@@ -10,6 +13,26 @@ LABELLED = "text string, lang string"
 LANGUAGES = {"aa": "ab cd ef gh".split(), "bb": "ba dc fe hg".split(), "cc": "жи ра 日 本".split()}
 
 
+def test_posteriors_equal_naive_bayes_over_unhashed_grams(spark):
+    def grams(text: str) -> list[str]:
+        """Separators that lead a run add nothing to its hash, so it counts as the shorter run after them."""
+        padded = f"   {re.sub('[ ,.]', ' ', text.lower())}   "
+        return [gram for n in range(1, 5) for at in range(len(padded) - n + 1) if (gram := padded[at:][:n].lstrip())]
+
+    def likelihood(text: str, seen: Counter) -> float:
+        return math.prod(0.99 * seen[gram] / seen.total() + 0.01 / 2**22 for gram in grams(text))
+
+    labelled = [("abc abd", "x"), ("Cab, жа", "x"), ("bad cab.", "y")]
+    counts = {name: Counter(gram for text, own in labelled if own == name for gram in grams(text)) for name in "xy"}
+    texts, expected = ["cab", "a BAD", "жа d"], []
+    for text in texts:
+        x, y = 2 * likelihood(text, counts["x"]) ** 0.1, likelihood(text, counts["y"]) ** 0.1
+        expected.append((text, "x" if x >= y else "y", max(x, y) / (x + y)))
+    profiles = learn_languages(frame(spark, labelled, LABELLED), CharacterGrams(bits=22))
+    result = identify_languages(documents(spark, list(enumerate(texts))), profiles)
+    assert_rows(result.select("text", "lang_pred", "score"), expected, tolerance=1e-5)
+
+
 def test_unseen_texts_and_odd_rows(spark):
     generator = random.Random(8)
     labelled = [(prose(generator, 30, LANGUAGES[name]), name) for name in ["aa"] * 40 + ["bb", "cc"] * 3]
