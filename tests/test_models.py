@@ -4,15 +4,17 @@ import random
 from collections import Counter, defaultdict
 from statistics import fmean, median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import is_entity
 from linkloom.jobs.topic_reports import trace_topic_lineages
 from linkloom.jobs.training import complete_facts, publish_topic_model
+from linkloom.models import neighbors
 from linkloom.models.ages import predict_ages
 from linkloom.models.categories import predict_categories
-from linkloom.models.completion import suggested_by_rules, suggested_by_vectors
+from linkloom.models.completion import NEIGHBORS, suggested_by_rules, suggested_by_vectors
 from linkloom.models.embeddings import Embeddings
 from linkloom.models.relations import predict_relations
 from linkloom.models.topics import TopicClusters
@@ -165,30 +167,43 @@ def test_the_best_proposals_recover_held_out_facts(spark, tables, tmp_path):
     assert_rows(results["predicate_vectors"].select("predicate"), learned.select("predicate").distinct())
 
 
-@pytest.mark.parametrize("count", [4, 40])
-def test_a_bucket_suggests_every_fact_that_a_member_lacks(spark, count):
+@pytest.mark.parametrize("count", [1, 4, 40])
+def test_each_subject_is_offered_all_that_its_nearest_peers_have(spark, count):
     names = [f"person{number}" for number in range(count)]
     known = [(name, "likes", f"hub{number}") for name in names for number in range(7)]
-    facts = frame(spark, known + [(name, "owns", f"house of {name}") for name in names], "facts")
+    known += [(name, "owns", f"house of {name}") for name in names] + [("baron", "owns", f"{n}") for n in range(500)]
+    facts = frame(spark, known, "facts")
     embeddings = Embeddings(facts, dimensions=2, sweeps=0)
-    embeddings.entities = frame(spark, [(name, [1.0, 0.0]) for name in names], "entity string, vector array<float>")
-    expected = [(name, "owns", f"house of {other}") for name in names for other in names if other != name]
-    assert_rows(suggested_by_vectors(facts, embeddings, 3).drop("votes"), expected)
+    alike = [(name, [1.0, 0.0]) for name in (*names, "baron")]
+    embeddings.entities = frame(spark, alike, "entity string, vector array<float>")
+    offered = rows_of(suggested_by_vectors(facts, embeddings).select("subject", "object"))
+    assert all(house.startswith("house") and house != f"house of {name}" for name, house in offered)
+    assert Counter(name for name, _ in offered) == Counter(dict.fromkeys(names, min(count - 1, NEIGHBORS)))
 
 
-def test_crowded_buckets_are_split_and_lose_no_entity(spark):
-    facts = frame(spark, [(f"person{number}", "owns", f"house{number}") for number in range(100)], "facts")
-    members = rows_of(Embeddings(facts, sweeps=0).buckets(tables=2, bits=1, crowd=8).drop("unsplit"))
-    assert Counter(Counter(entity for entity, _ in members).values()) == {2: 200}
-    assert 1 < max(Counter(bucket for _, bucket in members).values()) <= 8
+def test_the_forest_finds_nine_in_ten_of_the_exact_neighbors(spark, tables, monkeypatch):
+    monkeypatch.setattr(neighbors, "LEAF_SIZE", 100)
+    entities = Embeddings(stage(read_table(spark, tables, "facts").dropna().distinct())).entities
+    names, vectors = zip(*rows_of(entities), strict=True)
+    cosines = np.array(vectors, np.float32) @ np.array(vectors, np.float32).T
+    farthest = dict(zip(names, -np.partition(-cosines, NEIGHBORS, axis=1)[:, NEIGHBORS], strict=True))
 
+    points = entities.selectExpr("entity AS item", "0 AS peers", "vector")
+    found = rows_of(neighbors.nearest_neighbors(points, NEIGHBORS))
+    assert len({(item, other) for item, other, *_ in found if item != other}) == len(found) == NEIGHBORS * len(names)
+    assert fmean(cosine >= farthest[item] - 1e-5 for item, _, cosine, _ in found) >= 0.9
 
-def test_an_entity_that_a_split_leaves_alone_draws_on_its_unsplit_bucket(spark, monkeypatch):
-    facts = frame(spark, [(f"person{number}", "owns", f"house{number}") for number in range(9)], "facts")
-    members = frame(spark, [(f"person{n}", min(n, 1), 2) for n in range(9)], "entity string, bucket long, unsplit long")
-    monkeypatch.setattr(Embeddings, "buckets", lambda *_: members)
-    suggested = suggested_by_vectors(facts, Embeddings(facts, sweeps=0), 3)
-    assert_rows(suggested.groupBy("subject").count(), [(f"person{n}", 7 if n else 8) for n in range(9)])
+
+def test_look_alike_citizens_of_one_country_cost_linear_work(spark):
+    def shuffled(count: int) -> int:
+        citizens = [(f"person{number}", "citizenOf", "land") for number in range(count)]
+        authors = [(f"person{number}", "authorOf", f"book{number}") for number in range(0, count, 20)]
+        facts = stage(frame(spark, citizens + authors, "facts"))
+        with measured(spark) as work:
+            assert 0 < suggested_by_vectors(facts, Embeddings(facts, sweeps=2)).count() <= NEIGHBORS * len(authors)
+        return work.shuffled
+
+    assert shuffled(8000) < 2.4 * shuffled(4000)
 
 
 def test_suggestions_stay_linear_when_one_entity_holds_a_third_of_the_facts(spark):
@@ -196,7 +211,7 @@ def test_suggestions_stay_linear_when_one_entity_holds_a_third_of_the_facts(spar
         ends = "if(id % 6 = 0, 'hub', string(id div 4)) AS subject", "if(id % 6 = 1, 'hub', string(id div 5)) AS object"
         facts = stage(spark.range(count).selectExpr(*ends, "string(id % 4) AS predicate").distinct())
         with measured(spark) as work:
-            suggested_by_rules(facts).union(suggested_by_vectors(facts, Embeddings(facts, sweeps=1), 6)).count()
+            suggested_by_rules(facts).union(suggested_by_vectors(facts, Embeddings(facts, sweeps=1))).count()
         return work.shuffled
 
     assert shuffled(12_000) < 2.4 * shuffled(6000)
