@@ -5,7 +5,11 @@ Each stage takes a session, the documents that the stage before it kept, and the
 
 Every stage passes other columns on and turns an empty table into an empty one. Null and empty texts count as
 clean, and as copies of each other; having no tokens, they are never drawn into the mixture. Repeated rows
-stay until near duplicates are removed, and documents without an id give way to those with one.
+stay until near duplicates are removed, and documents without an id give way to those with one. Two columns are
+written, in place of any that have their names: `n_chars` once lines are cut, and `copy` in the mixture.
+
+Lines are cut before near duplicates are sought. A copy with the same line breaks is thus reduced to the lines that
+differ, or dropped if none does, and the search finds the copies whose lines were broken differently.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
