@@ -1,4 +1,4 @@
-"""The bow-tie of a directed graph (Broder et al., 2000): where each node lies relative to the largest strong component."""
+"""The bow-tie of a directed graph (Broder et al., 2000): how nodes lie around its largest strong component."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -39,7 +39,7 @@ def strong_labels(edges: DataFrame) -> DataFrame:
 
 
 def least_along_paths(edges: DataFrame, lots: DataFrame) -> DataFrame:
-    """(node, behind, ahead): the least `behind` of the nodes that reach a node, and the least `ahead` of those it reaches.
+    """(node, behind, ahead): the least `behind` of all that reach a node, and the least `ahead` of all it reaches.
 
     Nodes are numbers from 0, each has a row of `lots`, and each reaches itself. A reversed copy of the graph, on
     negative numbers, shares the one loop.

@@ -36,8 +36,9 @@ class Block:
 
     def __init__(self, holders: pa.StructArray, pivot: int):
         self.groups, self.copies = holders.field("group"), holders.field("copies").to_numpy()
-        self.terms, self.roots, self.xs = (holders.field(name).flatten().to_numpy() for name in ("terms", "roots", "xs"))
-        self.bounds = bounds_of(holders.field("terms").value_lengths().to_numpy())
+        arrays = [holders.field(name) for name in ("terms", "roots", "xs")]
+        self.terms, self.roots, self.xs = (array.flatten().to_numpy() for array in arrays)
+        self.bounds = bounds_of(arrays[0].value_lengths().to_numpy())
         self.pivots = np.flatnonzero(self.terms == pivot)
 
 

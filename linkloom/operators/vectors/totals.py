@@ -130,8 +130,9 @@ class FactoredTotals:
         least = float(min(bound, *(row[-1] for row in bins)))
         stddev = min(math.sqrt(max(squares - total**2 / n, 0) / (n - 1)), 1 - least)
         figures = {"n": F.lit(n).cast("long"), "mean": total / n, "stddev": stddev, "min_score": least}
+        figures |= zip(("p25", "p50", "p75"), quartiles, strict=True)
         # Each vector scores 1 with itself.
-        figures |= dict(zip(("p25", "p50", "p75"), quartiles, strict=True), max_score=1.0, mean_cosine=1 - shortfall / n)
+        figures |= {"max_score": 1.0, "mean_cosine": 1 - shortfall / n}
         one_row = self._sets.sparkSession.range(1, numPartitions=1)
         return one_row.select(*(F.lit(value).alias(name) for name, value in figures.items()))
 
@@ -144,7 +145,7 @@ class FactoredTotals:
         return tiled.union(tallies.bin_rows(signed.toDF("score", "weight", "cosine"), edges))
 
     def _pivots(self, group: Grouping, bound: float = 0.0) -> DataFrame:
-        """Each distinct vector under those hot terms that are not its last, or by which alone it may score under `bound`."""
+        """Each distinct vector under every hot term that is not its last, or that alone may score under `bound`."""
         distinct = self._sets.groupBy(group(F.col("item")).alias("group"), "terms", "roots", "xs", "floors")
         distinct = distinct.agg(F.count("*").alias("copies"), F.min(F.xxhash64("item")).alias("draw"))
         held = distinct.selectExpr("*", "posexplode(terms) AS (at, pivot)").withColumn("root", F.expr("roots[at]"))
@@ -215,7 +216,7 @@ def _groups(group: Grouping) -> list[Column]:
 
 
 def _quartiles(scores: np.ndarray, edges: np.ndarray, ranks: np.ndarray, n: int) -> list[float] | None:
-    """Of sorted scores, whose places lie between the `ranks` of their edges, the best three. None if one is too far off."""
+    """The best three of sorted scores, by the `ranks` of the edges around each. None if one is too far off."""
     below, up_to = (ranks[np.searchsorted(edges, scores * (1 + sign * _TIE))] for sign in (-1, 1))
     targets = _QUARTILES[:, None] * n
     misses = np.maximum(below * (scores > 0) + 1 - targets, targets - up_to)

@@ -167,7 +167,8 @@ def test_a_batch_of_one_line_reads_little_of_a_large_store(spark, feeder, kind):
 def test_a_batch_of_thousands_of_keys_reads_nothing_of_a_store_a_hundred_times_as_large(spark, feeder, kind):
     ids, keys = spark.range(500_000), range(0, 500_000, 100)
     if kind is NewFacts:
-        deliver = feeder(kind, "fact_lines", ids.selectExpr("string(id) AS subject", "'p' AS predicate", "'0' AS object"))
+        stored = ids.selectExpr("string(id) AS subject", "'p' AS predicate", "'0' AS object")
+        deliver = feeder(kind, "fact_lines", stored)
         lines, expected = [f"{key}\tp\t{key % 200}" for key in keys], [(str(key), "p", "100") for key in keys[1::2]]
     else:
         deliver = feeder(kind, "social_lines", ids.selectExpr("id AS person_id", "int(id % 90) AS age"))

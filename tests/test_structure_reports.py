@@ -1,4 +1,4 @@
-"""The schema of facts, the bow-tie of links and the backbone of contacts, against hand-worked and brute-force results."""
+"""The schema of facts, the bow-tie of links and the backbone of contacts, by hand and by brute force."""
 
 import random
 from collections import Counter
@@ -66,14 +66,16 @@ def test_the_bowtie_of_a_random_graph_equals_brute_force(spark, tmp_path):
             return "tube"
         return "tendril" if piece[node] == piece[leader] else "disconnected"
 
-    assert_rows(map_bowtie(frame(spark, edges, "links"), str(tmp_path)), with_sizes({node: region(node) for node in reach}))
+    expected = with_sizes({node: region(node) for node in reach})
+    assert_rows(map_bowtie(frame(spark, edges, "links"), str(tmp_path)), expected)
 
 
 def test_the_backbone_equals_kruskals_with_ties_a_hub_and_a_long_chain(spark, tmp_path):
     rng = random.Random(2)
     people, counts = [None, *range(-20, 100)], [None, -1, 0, 1, 1, 2, 2, 3, 2**31 - 1]
     rows = [(*rng.choices(people, k=2), rng.choice(["friend", None]), rng.choice(counts)) for _ in range(200)]
-    rows += [(person, 7, "follows", 2) for person in range(60)] + rows[:30] + [(b, a, *rest) for a, b, *rest in rows[:60]]
+    rows += [(person, 7, "follows", 2) for person in range(60)]
+    rows += rows[:30] + [(b, a, *rest) for a, b, *rest in rows[:60]]
     rows += [(step, step + 1, "family", step) for step in range(1000, 1200)]
 
     strengths = Counter()
