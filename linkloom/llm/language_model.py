@@ -88,17 +88,21 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def measure(batches: Batches) -> Batches:
         context, common = shared.value
         log_counts = np.append(np.log10(common["count"].to_numpy() + 1), 0)
-        for rows, texts in text_slices(batches, 8 * SLICE_BYTES):
-            odds, sizes, spellings = [], [], []
+        n_cells = context.tree.outcomes.n_cells
+        # The mass of a word that is an outcome is its count plus one, so only the other words are looked up.
+        log_masses = np.log10(context.tree.masses) * (np.arange(len(context.tree.masses)) >= n_cells)
+        for rows, texts in text_slices(batches, 16 * SLICE_BYTES):
+            totals, spellings = [], []
             for part in portions(texts.bounds, SLICE_BYTES):
-                tokens = tokens_of(texts[part])
-                odds.append(sums(context.log_odds(tokens), tokens.bounds) / math.log(10))
-                sizes.append(np.diff(tokens.bounds))
-                spellings.append(tokens.spellings())
-            bounds, spellings = bounds_of(np.concatenate(sizes)), pa.concat_arrays(spellings)
+                events = context.events(tokens := tokens_of(texts[part]))
+                figures = context.log_odds(events), log_masses.take(events.outcomes), events.outcomes < n_cells
+                totals.append([np.diff(tokens.bounds), *(sums(own, tokens.bounds, np.float64) for own in figures)])
+                spellings.append(tokens.spellings().filter(figures[-1]))
+            sizes, odds, of_outcomes, n_others = map(np.concatenate, zip(*totals, strict=True))
+            bounds, spellings = bounds_of(n_others.astype(np.int64)), pa.concat_arrays(spellings)
             places = pc.index_in(spellings, common["token"]).fill_null(-1).to_numpy()
             rare = lists(spellings.filter(places < 0), bounds_of(sums(places < 0, bounds, np.int64)))
-            columns = [rows["doc_id"], np.diff(bounds), np.concatenate(odds), sums(log_counts[places], bounds), rare]
+            columns = [rows["doc_id"], sizes, odds / math.log(10), of_outcomes + sums(log_counts[places], bounds), rare]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "log_odds", "log_counts", "rare"])
 
     schema = "doc_id long, n_tokens long, log_odds double, log_counts double, rare array<binary>"
@@ -162,7 +166,7 @@ def _descend(texts: DataFrame, start: MaxEnt, rate: float) -> MaxEnt:
         seen = np.full(len(own.weights), _PRIOR_UPDATES, np.float32)
         for _, some in text_slices(batches):
             tokens = tokens_of(some)
-            own.descend(tokens, seen, rate)
+            own.descend(own.events(tokens), seen, rate)
             n_tokens += len(tokens.starts)
         return np.append(own.weights - shared.value.weights, np.float32(1)) * n_tokens
 

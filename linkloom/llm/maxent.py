@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from linkloom.arrays import GOLDEN, mix, ranges
-from linkloom.llm.texts import Words, leading_bytes
+from linkloom.llm.texts import Words
 from linkloom.llm.word_classes import FAN_OUT, ClassTree, Outcomes
 
 # Skip features tell the kind of word that is due, not the word. Below the top levels only n-grams count.
@@ -34,32 +34,38 @@ class Events:
 
     @classmethod
     def of(cls, tokens: Words, known: Outcomes) -> "Events":
-        hashes, places = tokens.hashes(), ranges(0, np.diff(tokens.bounds))
+        hashes, sizes = tokens.hashes(), np.diff(tokens.bounds)
         cells, outcomes = known.locate(tokens, hashes)
 
         def back(values: np.ndarray, steps: int) -> np.ndarray:
-            return np.roll(values, steps) * (places >= steps)
+            earlier = np.roll(values, steps)
+            earlier[ranges(tokens.bounds[:-1], sizes.clip(max=steps))] = 0
+            return earlier
 
         cell, coarse = cells.view(np.uint64) + 1, cells.view(np.uint64) // FAN_OUT + 1
-        ending = leading_bytes(tokens.data, np.maximum(tokens.ends - 1, tokens.starts), tokens.ends)
+        ending = np.append(tokens.data, np.uint8(0)).take(tokens.ends - 1).astype(np.uint64)
         last, outline = back(hashes, 1), back(ending << 16 | coarse << 8, 1) | back(coarse, 2)
         templates = [last, last * GOLDEN + back(hashes, 2), outline, back(cell, 2), back(cell, 3)]
-        salts = mix(np.arange(1, len(templates) + 1, dtype=np.uint64))[:, None]
-        return cls((mix(np.array(templates) + salts) >> 34).astype(np.int32), outcomes)
+        salts = mix(np.arange(1, len(templates) + 1, dtype=np.uint64))
+        features = [(template + salt) * GOLDEN >> 34 for template, salt in zip(templates, salts, strict=True)]
+        return cls(np.array(features, np.int32), outcomes)
 
-    def batches(self, order: np.ndarray) -> Iterator["Events"]:
-        for start in range(0, len(order), _BATCH_TOKENS):
-            chosen = order[start : start + _BATCH_TOKENS]
-            yield Events(self.features.take(chosen, axis=1), self.outcomes[chosen])
+    def shuffled(self) -> "Events":
+        order = np.random.default_rng(0).permutation(len(self.outcomes))
+        return Events(self.features.take(order, axis=1), self.outcomes.take(order))
+
+    def batches(self) -> Iterator["Events"]:
+        for start in range(0, len(self.outcomes), _BATCH_TOKENS):
+            yield Events(self.features[:, start : start + _BATCH_TOKENS], self.outcomes[start : start + _BATCH_TOKENS])
 
 
 class _Choices(NamedTuple):
-    """One level for the `tokens` that reach it: the active `buckets`, `chances[choice, token]` and the `truth`."""
+    """One level for the `tokens` that reach it: `buckets`, `chances[choice, token]`, and where the `truth` is there."""
 
     tokens: np.ndarray
     buckets: np.ndarray
     chances: np.ndarray
-    truth: tuple[np.ndarray, np.ndarray]
+    truth: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -69,24 +75,26 @@ class MaxEnt:
     tree: ClassTree
     weights: np.ndarray
 
-    def log_odds(self, tokens: Words) -> np.ndarray:
+    def events(self, tokens: Words) -> Events:
+        return Events.of(tokens, self.tree.outcomes)
+
+    def log_odds(self, events: Events) -> np.ndarray:
         """For each token, `log(P(outcome | history) / mass)`; adding the log of its own count completes its score."""
-        events, logs = Events.of(tokens, self.tree.outcomes), []
-        for batch in events.batches(np.arange(len(events.outcomes))):
+        logs = []
+        for batch in events.batches():
             logs.append(-np.log(self.tree.masses[batch.outcomes]))
             for level in self._predict(batch):
-                logs[-1][level.tokens] += np.log(level.chances[level.truth])
+                logs[-1][level.tokens] += np.log(level.chances.take(level.truth))
         return np.concatenate(logs)
 
-    def descend(self, tokens: Words, seen: np.ndarray, rate: float) -> None:
+    def descend(self, events: Events, seen: np.ndarray, rate: float) -> None:
         """Update the weights by gradient steps on shuffled batches.
 
         `seen[bucket]` counts the updates so far, and steps shrink with its root as in AdaGrad.
         """
-        events = Events.of(tokens, self.tree.outcomes)
-        for batch in events.batches(np.random.default_rng(0).permutation(len(events.outcomes))):
+        for batch in events.shuffled().batches():
             for _, buckets, errors, truth in self._predict(batch):
-                errors[truth] -= 1
+                errors.ravel()[truth] -= 1
                 before = seen.take(buckets)
                 np.add.at(seen, buckets.ravel(), np.float32(1))
                 after = seen.take(buckets)
@@ -98,16 +106,19 @@ class MaxEnt:
         tokens = np.arange(len(events.outcomes))
         for level, routes in enumerate(self.tree.routes):
             routes = routes.take(events.outcomes.take(tokens))
-            tokens, routes = tokens[routes >= 0], routes[routes >= 0]
-            classes, choices = np.divmod(routes.astype(np.intp), FAN_OUT)
+            going = np.flatnonzero(routes >= 0)
+            tokens, routes = tokens.take(going), routes.take(going).astype(np.intp)
+            classes, choices = routes // FAN_OUT, routes & (FAN_OUT - 1)
             features = events.features if level < SKIP_LEVELS else events.features[:N_GRAM_TEMPLATES]
             buckets = (features.take(tokens, axis=1) + classes) & (len(self.weights) - 1)
-            odds = self.tree.biases.take(classes, axis=1)
-            odds += self.weights.take(buckets, axis=0).sum(axis=0).T
+            odds = self.tree.biases.take(classes, axis=0)
+            for template in buckets:
+                odds += self.weights.take(template, axis=0)
+            odds = odds.T.copy()
             odds -= odds.max(axis=0)
             np.exp(odds.clip(min=-60, out=odds), out=odds)
             odds /= odds.sum(axis=0)
-            yield _Choices(tokens, buckets, odds, (choices, np.arange(len(tokens))))
+            yield _Choices(tokens, buckets, odds, choices * len(tokens) + np.arange(len(tokens)))
 
 
 def _add_rows(weights: np.ndarray, buckets: np.ndarray, steps: np.ndarray, errors: np.ndarray) -> None:

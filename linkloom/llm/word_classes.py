@@ -6,17 +6,19 @@ turn until each outcome stands alone. The commoner a word, the fewer choices lea
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 
-from linkloom.arrays import find
 from linkloom.llm.texts import NON_BLANK, Texts, Words, leading_bytes
 
 # The number of choices in a class. A feature's weights for one softmax then fill one cache line.
 FAN_OUT = 16
 CELLS = 256
 
+_INDEX_BITS = 17
+
 
 def tokens_of(texts: Texts) -> Words:
     """The words of each text and then its end, which is spelled as the empty word."""
@@ -48,9 +50,26 @@ class Outcomes:
 
     def locate(self, tokens: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cell in which each token lies, and its outcome."""
-        cells = np.searchsorted(self.keys[1 : self.n_cells], _sort_keys(tokens), "right")
-        words = find(self.hashes, hashes)
-        return cells, np.where(words < 0, cells, self.n_cells + words)
+        firsts, padded, word_cells = self._index
+        words = firsts.take((hashes >> (64 - _INDEX_BITS)).view(np.int64)).astype(np.intp)
+        further = np.flatnonzero(padded.take(words) < hashes)
+        words[further] = np.searchsorted(self.hashes, hashes[further])
+
+        cells, outcomes = word_cells.take(words), self.n_cells + words
+        rare = np.flatnonzero((padded.take(words) != hashes) | (words == len(self.hashes)))
+        rare_tokens = replace(tokens, starts=tokens.starts[rare], ends=tokens.ends[rare])
+        cells[rare] = outcomes[rare] = self._cells(_sort_keys(rare_tokens))
+        return cells, outcomes
+
+    def _cells(self, keys: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.keys[1 : self.n_cells], keys, "right")
+
+    @cached_property
+    def _index(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word for each value of a hash's top bits, which spares most searches; all hashes; all cells."""
+        firsts = np.searchsorted(self.hashes, np.arange(1 << _INDEX_BITS, dtype=np.uint64) << (64 - _INDEX_BITS))
+        padded, cells = np.append(self.hashes, ~np.uint64(0)), np.append(self._cells(self.keys[self.n_cells :]), 0)
+        return firsts.astype(np.min_scalar_type(len(self.hashes))), padded, cells
 
 
 @dataclass(frozen=True)
@@ -58,7 +77,7 @@ class ClassTree:
     """The `outcomes` with their smoothed counts, `masses`, and the classes above them, numbered from the top.
 
     `routes[level, outcome]` is a class times `FAN_OUT` plus the choice in it, or -1 once the outcome stands alone.
-    `biases[choice, class]` is the logarithm of the mass behind a choice.
+    `biases[class, choice]` is the logarithm of the mass behind a choice.
     """
 
     outcomes: Outcomes
@@ -79,7 +98,7 @@ class ClassTree:
                 biases[-1][choice] = np.log(masses[members[start:end]].sum())
                 if end - start > 1:
                     classes.append((level + 1, members[start:end]))
-        return cls(outcomes, masses, np.array(routes), np.array(biases).T.copy())
+        return cls(outcomes, masses, np.array(routes), np.array(biases))
 
 
 def _sort_keys(tokens: Words) -> np.ndarray:

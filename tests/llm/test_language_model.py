@@ -79,8 +79,9 @@ def test_scores_equal_a_plain_scorer_whose_chances_add_up_to_one_and_steps_follo
 
     # A step of 0.001 times the gradient raises the log-likelihood by a thousand times its squared length.
     stepped = replace(model.context, weights=model.context.weights.copy())
-    stepped.descend(tokens_in(text), np.full(len(stepped.weights), 1e6, np.float32), rate=1.0)
-    rise = stepped.log_odds(tokens_in(text)).sum() - model.context.log_odds(tokens_in(text)).sum()
+    events = stepped.events(tokens_in(text))
+    stepped.descend(events, np.full(len(stepped.weights), 1e6, np.float32), rate=1.0)
+    rise = stepped.log_odds(events).sum() - model.context.log_odds(events).sum()
     assert rise == pytest.approx(1000 * np.sum((stepped.weights - model.context.weights) ** 2), rel=0.02)
 
 
