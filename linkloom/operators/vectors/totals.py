@@ -12,7 +12,6 @@ parts, of which the last two correct the first:
 A vector of over `WIDE_TERMS` terms is too large to carry to each of them, so all its pairs belong to part 3.
 """
 
-import itertools
 import math
 from collections.abc import Callable
 from functools import cached_property, partial
@@ -38,6 +37,7 @@ RANK_ERROR = 1e-3
 FIRST_PROBES = 20_000
 
 _QUARTILES = np.array([0.25, 0.5, 0.75])
+_MOST_ATTEMPTS = 6
 _LIGHTEST = 8
 _TIE = 1e-12
 
@@ -108,7 +108,7 @@ class FactoredTotals:
         sums = sums.toDF("term", "n", "total", "squares").withColumn("n", F.col("n").cast("long"))
         factored = sums.selectExpr("NULL", "n * n", "total * total", "squares * squares", "0D", "1D")
 
-        for attempt in itertools.count():
+        for attempt in range(_MOST_ATTEMPTS):
             scores, shares = self._probe(FIRST_PROBES * 4**attempt, seed=attempt)
             # The sample's own error shrinks with every attempt, while the span of the proposals grows.
             wanted = _QUARTILES[:, None] + RANK_ERROR / 2 * np.arange(-40 << attempt, (40 << attempt) + 1)
@@ -126,6 +126,8 @@ class FactoredTotals:
             ranks = ranks + tallies.rank_products(self._holders, edges, points)
             if (quartiles := _quartiles(proposed, edges, ranks, n)) is not None:
                 break
+        else:
+            raise ArithmeticError("No sampled score lies close enough to a quartile.")
 
         least = float(min(bound, *(row[-1] for row in bins)))
         stddev = min(math.sqrt(max(squares - total**2 / n, 0) / (n - 1)), 1 - least)
@@ -195,8 +197,8 @@ class FactoredTotals:
 
         drawn = side("a").join(side("b"), ["term", "cell"]).groupBy("a", "b").count()
         # A pair can be drawn under each term that it shares. Some pair scores 1, drawn or not.
-        rows = sorted(self._scored(drawn).selectExpr("score", "count / n_shared").collect())
-        scores, weights = np.array([*rows, (1.0, _TIE)]).T
+        sample = self._scored(drawn).selectExpr("score", "count / n_shared AS weight").toArrow().sort_by("score")
+        scores, weights = np.append(sample["score"], 1.0), np.append(sample["weight"], _TIE)
         return scores, weights.cumsum() / weights.sum()
 
     @cached_property

@@ -25,12 +25,12 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def equivalent_sql(query: Query) -> str | None:
-    """The DuckDB statement beside a query, over views named after the stored tables.
+def equivalent_sql(query: Query, name: str | None = None) -> str | None:
+    """The DuckDB statement beside a query, under its own or another `name`, over views of the stored tables.
 
     A first line such as `-- uses: stored_edges AS edges, ranks` brings in files from `views/`.
     """
-    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    path = Path(inspect.getfile(query)).with_name(f"{name or query.__name__}.sql")
     if not path.exists():
         return None
     text = path.read_text(encoding="utf-8")

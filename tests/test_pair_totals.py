@@ -10,9 +10,11 @@ import pytest
 
 from linkloom.operators.vectors import overlaps, totals
 from linkloom.operators.vectors.metrics import normalize
+from linkloom.plans.catalog import equivalent_sql
+from linkloom.plans.topics import queries
 from linkloom.scratch import stage
 from tests import naive
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, connect, data_folder, frame
 from tests.work import measured
 
 
@@ -73,6 +75,23 @@ def test_the_least_score_is_found_when_the_lightest_holders_share_more(spark):
     assert_totals(spark, vectors)
 
 
+@pytest.mark.parametrize("name", ["similarity_mean", "period_similarity_means", "topic_similarity_report"])
+def test_queries_equal_their_sql_when_many_terms_of_the_sample_are_hot(spark, name):
+    query, tables = getattr(queries, name), data_folder("sf0.01")
+    with connect(tables) as connection:
+        assert_rows(query(spark, tables), connection.sql(equivalent_sql(query)).fetchall())
+
+
+@pytest.mark.parametrize("hot_holders", [20, 10**6])
+def test_the_summary_of_the_sample_lies_within_the_bounds_that_sql_gives(spark, monkeypatch, hot_holders):
+    monkeypatch.setattr(totals, "HOT_HOLDERS", hot_holders)
+    with connect(data_folder("sf0.01")) as connection:
+        bounds = connection.sql(equivalent_sql(queries.similarity_summary, "similarity_summary_bounds")).fetchall()
+    summary = queries.similarity_summary(spark, data_folder("sf0.01")).first()
+    for found, *limits in zip(summary, *bounds, strict=True):
+        assert min(limits) - 1e-9 <= found <= max(limits) + 1e-9
+
+
 def test_nothing_but_copies_scores_one_throughout(spark):
     assert_totals(spark, {item: {"x": 1, "y": 2, "z": 4} for item in range(30)})
 
