@@ -15,7 +15,7 @@ def roll_up_hits(spark: SparkSession, log: str, output: str, *, strict: bool = F
     Writes `sites` and `prefixes`. The second is derived from the first, not from the log.
     """
     out = Output(spark, output, strict)
-    sites = out.write("sites", hits.site_totals(out.load(HITS, log)))
+    sites = out.write("sites", hits.site_totals(out.load(HITS, log, "site", "hits")))
     out.write("prefixes", hits.prefix_totals(sites))
     return out.results
 

@@ -23,9 +23,10 @@ class Output:
     strict: bool = False
     results: Results = field(default_factory=dict)
 
-    def load(self, line_format: LineFormat, path: str) -> DataFrame:
-        """Read a feed, setting its malformed lines aside or, if strict, stopping at the first."""
-        return line_format.load(self.spark, path, None if self.strict else f"{self.path}/rejected/{line_format.feed}")
+    def load(self, line_format: LineFormat, path: str, *only: str) -> DataFrame:
+        """Read a feed, or `only` some fields, setting malformed lines aside or, if strict, stopping at the first."""
+        quarantine = None if self.strict else f"{self.path}/rejected/{line_format.feed}"
+        return line_format.load(self.spark, path, quarantine, only)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write one table. Later steps should build on the returned copy rather than recompute it."""

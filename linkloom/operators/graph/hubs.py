@@ -15,7 +15,7 @@ HALF_STEPS_PER_SAVE = 5
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = 10, scaling: str = "sqrt_ratio") -> DataFrame:
-    """(node, hub, authority) over distinct edges; a score is null without an edge of its direction.
+    """(node, hub, authority) over staged distinct edges; a score is null without an edge of its direction.
 
     'l2' is the usual `x / sqrt(sum(x^2))`. 'sqrt_ratio' is `sqrt(x / sum(x^2))`, which narrows the
     lead of the densest community and can change the order.
@@ -26,7 +26,6 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10, scaling: str =
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
     power = SCALINGS[scaling]
-    edges = stage(edges)
     numbers = stage(nodes(edges).withColumn("number", F.monotonically_increasing_id()))
     edges = stage(relabel(edges, numbers))
 

@@ -78,12 +78,12 @@ def pagerank_all_nodes(spark: SparkSession, tables: str) -> DataFrame:
 
 def hub_authority_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Hub and authority scores after ten iterations, scaled by the square root of a ratio."""
-    return hubs_and_authorities(_edges(spark, tables), iterations=10, scaling="sqrt_ratio")
+    return hubs_and_authorities(stage(_edges(spark, tables)), iterations=10, scaling="sqrt_ratio")
 
 
 def hub_authority_scores_l2(spark: SparkSession, tables: str) -> DataFrame:
     """Hub and authority scores after ten iterations, scaled to length 1."""
-    return hubs_and_authorities(_edges(spark, tables), iterations=10, scaling="l2")
+    return hubs_and_authorities(stage(_edges(spark, tables)), iterations=10, scaling="l2")
 
 
 def link_components(spark: SparkSession, tables: str) -> DataFrame:

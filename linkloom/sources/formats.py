@@ -1,6 +1,7 @@
 """Line formats: how a column `line` becomes typed records, in a batch or in a stream."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -52,20 +53,23 @@ class LineFormat(ABC):
         """The other lines, unchanged, each with its `reason`."""
         return self.parse(lines).where(F.col("reason").isNotNull()).drop(*self.names)
 
-    def load(self, spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    def load(
+        self, spark: SparkSession, path: str, quarantine: str | None = None, only: Sequence[str] = ()
+    ) -> DataFrame:
         """Read headerless text files as records. They are parsed once, into a columnar copy in scratch.
 
         Malformed lines are written to the new folder `quarantine`. Without one the load is strict
-        and raises `MalformedLine` before any record is used.
+        and raises `MalformedLine` before any record is used. All fields are checked, even if `only` some are kept.
         """
-        is_rejected = F.col("reason").isNotNull()
-        parsed = stage(self.parse(read_lines(spark, path)).withColumn("line", F.when(is_rejected, F.col("line"))))
-        rejects = parsed.where(is_rejected).drop(*self.names)
+        is_rejected, kept = F.col("reason").isNotNull(), only or self.names
+        parsed = self.parse(read_lines(spark, path))
+        parsed = stage(parsed.select(F.when(is_rejected, F.col("line")).alias("line"), *kept, "reason"))
+        rejects = parsed.where(is_rejected).drop(*kept)
         if quarantine is not None:
             rejects.write.parquet(quarantine)
         elif (reject := rejects.first()) is not None:
             raise MalformedLine(f"Feed {self.feed} in {path}: {reject.reason}: {reject.line!r}")
-        return parsed.where(~is_rejected).select(*self.names)
+        return parsed.where(~is_rejected).select(*kept)
 
     @abstractmethod
     def _parse(self, lines: DataFrame) -> DataFrame:
