@@ -20,6 +20,7 @@ from linkloom.models.relations import predict_relations
 from linkloom.models.topics import TopicClusters
 from linkloom.operators.ranking import highest_first, top_per_group
 from linkloom.operators.social.people import RELATIONS, friendships
+from linkloom.operators.summaries import stack
 from linkloom.plans.models import queries
 from linkloom.scratch import stage
 from linkloom.sources.tables import read_table
@@ -200,7 +201,7 @@ def test_look_alike_citizens_of_one_country_cost_linear_work(spark):
         authors = [(f"person{number}", "authorOf", f"book{number}") for number in range(0, count, 20)]
         facts = stage(frame(spark, citizens + authors, "facts"))
         with measured(spark) as work:
-            assert 0 < suggested_by_vectors(facts, Embeddings(facts, sweeps=2)).count() <= NEIGHBORS * len(authors)
+            assert 0 < suggested_by_vectors(facts, Embeddings(facts)).count() <= NEIGHBORS * len(authors)
         return work.shuffled
 
     assert shuffled(8000) < 2.4 * shuffled(4000)
@@ -211,7 +212,7 @@ def test_suggestions_stay_linear_when_one_entity_holds_a_third_of_the_facts(spar
         ends = "if(id % 6 = 0, 'hub', string(id div 4)) AS subject", "if(id % 6 = 1, 'hub', string(id div 5)) AS object"
         facts = stage(spark.range(count).selectExpr(*ends, "string(id % 4) AS predicate").distinct())
         with measured(spark) as work:
-            suggested_by_rules(facts).union(suggested_by_vectors(facts, Embeddings(facts, sweeps=1))).count()
+            stack([suggested_by_rules(facts), suggested_by_vectors(facts, Embeddings(facts, sweeps=1))]).count()
         return work.shuffled
 
     assert shuffled(12_000) < 2.4 * shuffled(6000)
