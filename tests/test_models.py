@@ -195,7 +195,10 @@ def test_the_forest_finds_nine_in_ten_of_the_exact_neighbors(spark, tables, monk
     assert fmean(cosine >= farthest[item] - 1e-5 for item, _, cosine, _ in found) >= 0.9
 
 
-def test_look_alike_citizens_of_one_country_cost_linear_work(spark):
+def test_look_alike_citizens_of_one_country_cost_linear_work(spark, configure):
+    # Spark would broadcast the vectors at the smaller size only, which hides their rows there.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
     def shuffled(count: int) -> int:
         citizens = [(f"person{number}", "citizenOf", "land") for number in range(count)]
         authors = [(f"person{number}", "authorOf", f"book{number}") for number in range(0, count, 20)]
