@@ -8,7 +8,8 @@ from linkloom import scratch
 from linkloom.operators.graph.components import connected_components, relabel
 from linkloom.operators.graph.edges import degrees, distinct_edges, nodes
 from linkloom.operators.joins import skew_join
-from linkloom.sources.commits import KeyedTable
+from linkloom.operators.summaries import stack
+from linkloom.sources.commits import CommitTable, KeyedTable
 from linkloom.sources.feeds import LINKS
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.base import LineStream, first_sightings
@@ -29,9 +30,10 @@ class LinkDegrees(LineStream):
 class LinkComponents(LineStream):
     """Keep the connected components of a stored graph current as links arrive.
 
-    A batch is solved on the graph of the components it joins, which is no larger than the batch. Only
-    new nodes and the members of absorbed components are read and written: a second copy of the result, sorted
-    by component, finds those members.
+    The stored graph's components, the `origins`, are written once and enter Spark's state store with the first batch.
+    There each arriving end is replaced by its origin, so the stream sees a stored component as a single node, and a
+    batch neither reads nor rewrites its members. The tables that change hold only the origins and new nodes that
+    links have named. They are kept twice, sorted by node and by component, to find what an absorbed component held.
     """
 
     line_schema = SCHEMAS["link_lines"]
@@ -42,24 +44,38 @@ class LinkComponents(LineStream):
     def __init__(self, spark: SparkSession, inbox: str, home: str, stored: DataFrame):
         super().__init__(spark, inbox, home)
         self.stored = stored
+        self.origins = CommitTable(spark, f"{home}/origins", "node string, origin string")
         self.members = KeyedTable(spark, f"{home}/members", self.result_schema, ["node"], ["component", "node"])
 
+    def result(self) -> DataFrame:
+        origins, named = self.origins.read(), super().result()
+        followed = skew_join(origins, named.toDF("origin", "component"), "origin", "left")
+        stored = followed.select("node", F.coalesce("component", "origin").alias("component"))
+        return stored.union(named.join(origins.where("node = origin"), "node", "left_anti"))
+
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        if not self.table.commits():
+        if not self.origins.commits():
             with scratch.scope():
-                self.table.commit(connected_components(distinct_edges(self.stored)), number=0)
-        self.members.commit(self.table.read(), number=0)
+                components = connected_components(distinct_edges(self.stored))
+                self.origins.commit(components.withColumnRenamed("component", "origin"))
         return super().start(every)
 
     def _updates(self, lines: DataFrame) -> DataFrame:
-        return LINKS.records(lines)
+        """The batch's links and, in rows of their own, the origins of those ends that are stored."""
+        links = LINKS.records(lines)
+        named = links.selectExpr("explode(array(src, dst)) AS node", "true AS is_named")
+        ends = stack([named, self.origins.read_stream()]).groupBy("node")
+        # An aggregate emits just the keys that a batch reaches, with all that it remembers of them.
+        ends = ends.agg(*(F.max(name).alias(name) for name in ("origin", "is_named")))
+        return stack([links, ends.where("is_named AND origin IS NOT NULL")])
 
     def _changes(self, updates: DataFrame, number: int) -> DataFrame:
-        edges = self._settle(updates)
+        rows = self._settle(updates.select("src", "dst", "node", "origin"))
+        edges = scratch.stage(relabel(distinct_edges(rows), rows.select("node", "origin").dropna()).distinct())
         touched = scratch.stage(self.table.lookup(nodes(edges)))
         merged = scratch.stage(connected_components(relabel(edges, touched).distinct()).select("node", "component"))
 
-        # What stands for no stored component is a new node.
+        # What stands for no known component is named for the first time.
         absorbed = touched.select(F.col("component").alias("node")).distinct()
         added = merged.join(absorbed, "node", "left_anti")
         renamed = merged.where("node != component").toDF("component", "new_component")

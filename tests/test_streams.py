@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkloom import filesystem
+from linkloom.sources.commits import PUSHED_KEYS
 from linkloom.streaming.facts import NewFacts, PatternMatches
 from linkloom.streaming.hits import HourlyHits, SiteTotals
 from linkloom.streaming.links import LinkComponents, LinkDegrees
@@ -110,6 +111,21 @@ def test_components_merge_and_take_a_lesser_name(spark, feeder):
     assert_rows(deliver("e,a", "b,c"), zip("abcdexys", "aaaaaxxs", strict=True))
 
 
+def test_a_merge_of_merged_components_survives_a_stop(spark, feeder, crash):
+    deliver = feeder(LinkComponents, "link_lines", frame(spark, [tuple("bc"), tuple("de"), tuple("xy")], "links"))
+    deliver("y,e", "y,s")
+    crash(deliver, "s,c", "t,u")
+    assert_rows(deliver("u,d", ",t"), [(node, "") for node in ["", *"bcdexystu"]])
+
+
+def test_a_lesser_name_for_a_giant_component_rewrites_none_of_its_members(spark, tmp_path):
+    star = spark.range(1, 3001).selectExpr("string(id) AS src", "'1' AS dst")
+    stream = LinkComponents(spark, str(tmp_path / "inbox"), str(tmp_path / "home"), star)
+    components = stream.replay([archived(spark, "link_lines", ["77,0"])])
+    assert_rows(components, [(str(node), "0") for node in range(3001)])
+    assert_rows(stream.table.read(), [("0", "0"), ("1", "0")])
+
+
 def test_neighbor_ages_add_each_contact_once(spark, feeder, crash):
     persons = frame(spark, [(1, "a", "a", 10), (2, "b", "b", 21), (3, "c", "c", None)], "persons")
     deliver = feeder(NeighborMeanAge, "social_lines", persons)
@@ -179,3 +195,22 @@ def test_a_batch_of_thousands_of_keys_reads_nothing_of_a_store_a_hundred_times_a
         result = deliver(*lines)
     assert_rows(result, expected)
     assert 0 < work.read <= 10 * len(keys)
+
+
+def test_a_batch_of_links_reads_the_same_rows_whatever_the_size_of_the_stored_graph(spark, tmp_path):
+    reach = 4 * PUSHED_KEYS
+    lines = [f"{node + 1:06d},{node + 3:06d}" for node in range(0, reach, 4)]
+
+    def rows_read(n_nodes: int) -> int:
+        def each_node_with(other: str):
+            return spark.range(n_nodes).selectExpr("format_string('%06d', id)", f"format_string('%06d', {other})")
+
+        folders = (str(tmp_path / f"{name}{n_nodes}") for name in ("inbox", "home"))
+        stream = LinkComponents(spark, *folders, each_node_with("id - id % 2").toDF("src", "dst"))
+        stream.replay([archived(spark, "link_lines", lines[:1])])
+        with measured(spark) as work:
+            components = stream.replay([archived(spark, "link_lines", lines, 1)])
+        assert_rows(components, each_node_with(f"id - id % if(id < {reach}, 4, 2)").toDF("node", "component"))
+        return work.read
+
+    assert 0 < rows_read(reach) == rows_read(25 * reach)
