@@ -5,6 +5,8 @@ They take documents as a DataFrame with `doc_id` (an integer) and `text`. Unless
 - It returns one row for each input row, repeated rows included, and an empty table for an empty one.
 - Other columns pass through. One that has the name of a result column is replaced by the result.
 - A null text counts as empty. Where order matters, documents without an id come last.
+- A text is never shortened. A task may hold it whole, with working arrays tens of times its size, so the longest
+  text sets the memory that a Python worker needs.
 """
 
 import sys

@@ -27,6 +27,8 @@ class Banding:
     `threshold`. A pair right at the threshold is found with probability `recall`, and closer pairs more
     surely. A bucket of more than `crowd_rows` texts is cut into tiles, and a side of a tile holds no more than
     about `tile_rows` texts or `tile_bytes`.
+
+    Words are split at white space and keep their punctuation; A to Z count as lower case.
     """
 
     shingle_words: int = 5
