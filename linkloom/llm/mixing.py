@@ -3,7 +3,8 @@
 Nobody knows the domain of most documents, and some lie between domains. A naive Bayes classifier, learned from
 a labelled table, therefore gives each document a posterior `p` over the domains. A document of `n` tokens that
 is drawn at rate `r` then adds `r * n * p[d]` expected tokens to domain `d`, and projected gradient descent fits
-the non-negative rates to the targets by least squares.
+the non-negative rates to the targets by least squares. Every step is a pass over the corpus's posteriors, so each
+pass tries several step lengths, with and without momentum, and the best is taken.
 """
 
 import math
@@ -21,6 +22,9 @@ from linkloom.scratch import Staged, stage
 WORD_BUCKETS = 1 << 15
 MOST_DOMAINS = 256
 
+# The (step length, share of the last step that is added) that a pass tries. The first is the plain step.
+MOVES = [(4.0**power, momentum) for momentum in (0.0, 1.0, 4.0) for power in range(6)]
+
 _STEPS_PER_STAGE = 8
 
 # A target counts as met within this share of all the tokens.
@@ -80,10 +84,10 @@ def plan_mixture(
     the corpus. Tokens are runs of letters and digits. Repeated rows are one document.
 
     Rates are non-negative. They have no upper bound unless `most_repeats` sets one, and a target beyond that is
-    approached, not met. The fit ends when a step moves no domain by more than `tolerance` of the tokens, or after
-    `most_steps`. `copies` is the rate rounded up or down at random, repeatably for a `seed`. A text without tokens
-    has rate 0. A classifier without domains gives all other texts the same rate. If a domain ends further from its
-    target than a hundredth of the tokens, a `MissedTarget` warning says so.
+    approached, not met. The fit ends when a plain step moves no domain by more than `tolerance` of the tokens, or
+    after `most_steps`. `copies` is the rate rounded up or down at random, repeatably for a `seed`. A text without
+    tokens has rate 0. A classifier without domains gives all other texts the same rate. If a domain ends further
+    from its target than a hundredth of the tokens, a `MissedTarget` warning says so.
     """
     domains = classifier.domains
     weights = dict.fromkeys(domains, 1.0) if weights is None else weights
@@ -92,29 +96,15 @@ def plan_mixture(
     if domains and not sum(weights.values()):
         raise ValueError("Some domain needs a positive weight.")
 
-    def totals(rate: Column) -> Column:
-        expected = (F.sum(rate * F.col("n_tokens") * F.col("posteriors")[at]) for at in range(len(domains)))
-        return F.array(*expected).cast("array<double>")
-
-    state = Staged(_classify(docs, classifier), n_tokens=F.sum("n_tokens"), supply=totals(F.lit(1.0)))
-    available, supply = state.measured["n_tokens"] or 0, state.measured["supply"]
+    state = Staged(_classify(docs, classifier), n_tokens=F.sum("n_tokens"), supply=_totals("1D", len(domains)))
+    available = state.measured["n_tokens"] or 0
     tokens = available if tokens is None else tokens
     targets = [tokens * weights.get(domain, 0) / sum(weights.values()) for domain in domains]
     rated = state.rows.withColumn("rate", F.when(F.col("n_tokens") > 0, tokens / max(available, 1)).otherwise(0.0))
 
-    # The loss is the sum of (total - target)^2 / supply over the domains, and distances between rates are
-    # weighted by tokens. Posteriors add up to 1, so its curvature is at most 1 and a step of 1 never overshoots.
-    reached = [tokens / available * own for own in supply] if available else []
-    for step in range(1, most_steps + 1 if reached else 0):
-        excess = [(now - wanted) / max(own, 1.0) for now, wanted, own in zip(reached, targets, supply, strict=True)]
-        moved = F.col("rate") - F.signum("n_tokens") * _dot(F.col("posteriors"), excess)
-        rated = rated.withColumn("rate", F.least(F.greatest(moved, F.lit(0.0)), F.lit(most_repeats)))
-        if step % _STEPS_PER_STAGE == 0:
-            state = state.replaced_by(rated)
-            rated = state.rows
-        before, reached = reached, rated.agg(totals(F.col("rate"))).first()[0]
-        if all(abs(now - earlier) <= tolerance * tokens for now, earlier in zip(reached, before, strict=True)):
-            break
+    reached = [tokens / available * own for own in state.measured["supply"]] if available else []
+    if reached:
+        rated, reached = _fit_rates(state, rated, reached, targets, most_repeats, tolerance * tokens, most_steps)
     outcome = dict(zip(domains, zip(targets, reached, strict=False), strict=False))
     if any(abs(now - wanted) > _NEAR_ENOUGH * tokens for wanted, now in outcome.values()):
         figures = ", ".join(f"{domain} {now:.0f} of {wanted:.0f}" for domain, (wanted, now) in outcome.items())
@@ -131,6 +121,57 @@ def draw_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
 
 
+def _fit_rates(
+    state: Staged,
+    rated: DataFrame,
+    reached: list[float],
+    targets: list[float],
+    most_repeats: float,
+    least_move: float,
+    most_steps: int,
+) -> tuple[DataFrame, list[float]]:
+    """Improve the `rate` of the rows of `state`. Returns them, and the tokens that each domain has then reached.
+
+    The loss is the sum of (total - target)^2 / supply over the domains, and distances between rates are weighted
+    by tokens. Posteriors add up to 1, so its curvature is at most 1 and the plain step never overshoots. But where
+    domains overlap, plain steps alone would need hundreds of passes.
+    """
+    supply = [max(own, 1.0) for own in state.measured["supply"]]
+
+    def excess(totals: list[float]) -> list[float]:
+        return [(now - wanted) / own for now, wanted, own in zip(totals, targets, supply, strict=True)]
+
+    def loss(totals: list[float]) -> float:
+        return sum(own * over**2 for own, over in zip(supply, excess(totals), strict=True))
+
+    def moved(length: Column | float, momentum: Column | float) -> Column:
+        free = F.col("rate") - length * F.col("slope") + momentum * (F.col("rate") - F.col("last_rate"))
+        return F.least(F.greatest(free, F.lit(0.0)), F.lit(most_repeats))
+
+    every_move = F.posexplode(F.lit(list(map(list, MOVES)))).alias("choice", "move")
+    tried_rate, totals = moved(F.col("move")[0], F.col("move")[1]), _totals("rate", len(targets))
+    rated = rated.withColumn("last_rate", F.col("rate"))
+    for step in range(1, most_steps + 1):
+        rated = rated.withColumn("slope", F.signum("n_tokens") * _dot(F.col("posteriors"), excess(reached)))
+        trials = rated.select("*", every_move).withColumn("rate", tried_rate)
+        tried = dict(trials.groupBy("choice").agg(totals).collect())
+        _, best = min((loss(outcome), choice) for choice, outcome in tried.items())
+        settled = all(abs(plain - now) <= least_move for plain, now in zip(tried[0], reached, strict=True))
+        rated, reached = rated.withColumns({"rate": moved(*MOVES[best]), "last_rate": F.col("rate")}), tried[best]
+        if settled:
+            break
+        if step % _STEPS_PER_STAGE == 0:
+            state = state.replaced_by(rated.drop("slope"))
+            rated = state.rows
+    return rated.drop("slope", "last_rate"), reached
+
+
+def _totals(rate: str, n_domains: int) -> Column:
+    """The expected tokens of each domain, if documents are drawn at the rate that a SQL expression gives."""
+    sums = ", ".join(f"sum({rate} * n_tokens * posteriors[{at}])" for at in range(n_domains))
+    return F.expr(f"array({sums})").cast("array<double>")
+
+
 def _classify(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     """(doc, version, doc_id, n_tokens, posteriors). Words are summed in the task that reads their text."""
     tokens = docs.select(*address(), "doc_id", _words().alias("words"))

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from linkloom.llm import mixing
 from linkloom.llm.mixing import MissedTarget, draw_mixture, learn_domains, plan_mixture
 from tests.llm.corpora import assert_untouched, documents, odd_documents
 from tests.support import assert_rows, frame
@@ -67,17 +68,33 @@ def test_a_domain_that_the_corpus_lacks_is_reported(spark, classifier):
         plan_mixture(docs, classifier)
 
 
-def test_rates_equal_plain_projected_gradient_steps(spark, classifier, rows):
+@pytest.mark.parametrize("moves", [[(1.0, 0.0)], mixing.MOVES], ids=["plain", "searched"])
+def test_rates_equal_projected_gradient_steps_in_numpy(spark, classifier, rows, monkeypatch, moves):
+    monkeypatch.setattr(mixing, "MOVES", moves)
     with pytest.warns(MissedTarget):
         plan = plan_mixture(documents(spark, rows), classifier, {"poems": 1}, most_repeats=4, tolerance=0, most_steps=3)
     plan = plan.collect()
     posteriors = np.array([[row.posteriors[name] for name in DOMAINS] for row in plan])
     held, rates = posteriors * [[row.n_tokens] for row in plan], np.ones(len(plan))
+    targets, supply, last = [0, 0, held.sum()], held.sum(axis=0), rates
     for _ in range(3):
-        rates = (rates - posteriors @ ((rates @ held - [0, 0, held.sum()]) / held.sum(axis=0))).clip(0, 4)
+        slope = posteriors @ ((rates @ held - targets) / supply)
+        tried = [(rates - length * slope + momentum * (rates - last)).clip(0, 4) for length, momentum in moves]
+        last, rates = rates, min(tried, key=lambda some: ((some @ held - targets) ** 2 / supply).sum())
     assert [row.rate for row in plan] == pytest.approx(rates.tolist())
 
 
+def test_domains_that_overlap_in_every_text_meet_their_targets_in_a_few_passes(spark, classifier, monkeypatch):
+    shared = "code1 news1 poems1 " * 30
+    docs = documents(spark, [(at, f"{shared}{kind}1") for at, kind in enumerate(["news"] * 8 + ["code", "poems"])])
+    targets = [910 / 3] * 3
+    assert expected_tokens(plan_mixture(docs, classifier, most_steps=12), "rate") == pytest.approx(targets, rel=0.01)
+
+    monkeypatch.setattr(mixing, "MOVES", mixing.MOVES[:1])
+    with pytest.warns(MissedTarget):
+        plan_mixture(docs, classifier, most_steps=12)
+
+
 def test_odd_rows(spark, classifier):
     rows = odd_documents()
     docs = documents(spark, rows)
