@@ -1,10 +1,12 @@
 """The models beat simple guesses on held-out rows, and never see the values they are measured on."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from statistics import fmean, median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -219,3 +221,22 @@ def test_suggestions_stay_linear_when_one_entity_holds_a_third_of_the_facts(spar
         return work.shuffled
 
     assert shuffled(12_000) < 2.4 * shuffled(6000)
+
+
+def test_a_leaf_is_searched_without_its_whole_matrix_of_cosines():
+    vectors = np.random.default_rng(0).normal(size=(2048, 4)).astype(np.float32)
+    numbers = dict.fromkeys(("item", "point", "number"), range(2048))
+    leaf = pa.table({**numbers, "tree": [0] * 2048, "vector": list(vectors)})
+    tracemalloc.start()
+    try:
+        assert len(neighbors._search_leaf(leaf, NEIGHBORS)) == 2048
+        assert tracemalloc.get_traced_memory()[1] < 8 * 2048**2 / 2
+    finally:
+        tracemalloc.stop()
+
+
+def test_details_of_the_ends_come_with_their_vectors(spark):
+    facts = frame(spark, [("a", "p", "b"), ("a", "q", "c")], "facts")
+    rooms = frame(spark, [("a", "p", 0.5), ("b", "q", 0.25)], "subject string, predicate string, room double")
+    described = Embeddings(facts, dimensions=2, sweeps=0).distances(facts, subject=rooms)
+    assert_rows(described.drop("distance"), [("a", "p", "b", 0.5), ("a", "q", "c", None)])
