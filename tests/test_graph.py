@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkloom.jobs.link_analysis import settle_ranks
 from linkloom.operators.graph import edges as edge_tables
-from linkloom.operators.graph import cores, index
+from linkloom.operators.graph import betweenness, cores, index
 from linkloom.operators.graph.betweenness import estimate_betweenness
 from linkloom.operators.graph.components import connected_components
 from linkloom.operators.graph.hubs import hubs_and_authorities
@@ -18,6 +18,7 @@ from linkloom.operators.graph.structure import adjacency_pages
 from linkloom.operators.graph.traversal import breadth_first, path_ends, transitive_closure
 from tests import naive
 from tests.support import assert_rows, final_plan, frame, rows_of
+from tests.work import measured
 
 SMALL = [tuple(edge) for edge in ("ab", "ac", "bc", "ca", "ce", "dc")]
 
@@ -185,3 +186,18 @@ def test_betweenness_is_exact_from_all_sources(spark):
     edges = sorted({(rng.randrange(40), rng.randrange(44)) for _ in range(200)})
     exact = naive.betweenness(edges)
     assert_rows(estimate_betweenness(graph(spark, edges)), exact.items())
+
+
+def thicket(seed: int) -> list[tuple[int, int]]:
+    """Many more edges than nodes, beside a `tangle`."""
+    rng = random.Random(seed)
+    return sorted({(rng.randrange(300, 450), rng.randrange(300, 450)) for _ in range(3000)} | {(300, 0), *tangle(seed)})
+
+
+def test_betweenness_shuffles_no_row_for_each_source_and_node(spark, monkeypatch):
+    monkeypatch.setattr(betweenness, "BLOCK_EDGES", 1000)
+    monkeypatch.setattr(betweenness, "_SMALL_GRAPH", 1)
+    edges = thicket(8)
+    with measured(spark) as work:
+        assert_rows(estimate_betweenness(graph(spark, edges)), naive.betweenness(edges).items())
+    assert work.shuffled < 20 * len(edges)
