@@ -4,15 +4,26 @@ Topics stay sparse tables throughout, so the vocabulary can grow with the papers
 topic-by-word matrix per year in one process.
 """
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.arrays import run_bounds
+from linkloom.functions.numbers import TIE_SCALE
 from linkloom.functions.periods import is_year
-from linkloom.models.texts import group_vectors, nearest_groups, word_vectors
+from linkloom.models.texts import word_vectors
 from linkloom.operators.joins import skew_join
 from linkloom.operators.ranking import first_per_group
-from linkloom.operators.topics.similarity import within
-from linkloom.scratch import Staged
+from linkloom.scratch import Staged, stage
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK_WORDS = 1_000_000
 
 # How much more its founder counts in a new topic than all its other papers together.
 FOUNDER_WEIGHT = 10.0
@@ -25,25 +36,85 @@ class TopicClusters:
     In every iteration all papers go to the closest topic of their year, and a topic becomes the sum of its papers.
     A topic keeps all its words, so a paper always shares one with some topic. The work is the words of all
     papers times the number of topics. `members` holds (item, group): each paper and its topic.
+
+    A year's papers lie in blocks of about `BLOCK_WORDS` words. A block is sent the topics' weights for just its own
+    words, and returns its part of the new topics, so no product of a paper's word and a topic is ever shuffled.
     """
 
     def __init__(self, papers: DataFrame, topics_per_year: int = 24, iterations: int = 3):
         dated = papers.where(F.col("paper_id").isNotNull() & is_year(F.col("period")))
-        self._vectors = within(word_vectors(dated, F.struct("paper_id", "period")), F.col("item.period"))
+        vectors = word_vectors(dated, F.struct("paper_id", "period"))
+        topic = F.pmod(F.xxhash64("item"), F.lit(topics_per_year)).alias("topic_id")
+        self._parts = vectors.select("item.*", topic, "term", "weight")
 
-        topic = F.struct(F.pmod(F.xxhash64("item"), F.lit(topics_per_year)).alias("topic_id"), "item.period")
-        members = Staged(self._vectors.select("item", topic.alias("group")).distinct())
+        lists = _word_lists(self._parts)
+        state = Staged(self._parts.select("paper_id", "period", "topic_id").distinct())
         for iteration in range(iterations):
-            vectors = self._vectors if iteration else self._favouring_founders(members.rows)
-            members = members.replaced_by(nearest_groups(self._vectors, group_vectors(vectors, members.rows)))
-        self.members = members.rows
+            parts = self._parts if iteration else _favouring_founders(self._parts, state.rows)
+            state = state.replaced_by(_regrouped(lists, parts))
+            self._parts = state.rows.where("term IS NOT NULL")
+        members = state.rows.where("paper_id IS NOT NULL")
+        self.members = members.selectExpr("struct(paper_id, period) AS item", "struct(topic_id, period) AS `group`")
 
     def weights(self) -> DataFrame:
         """(period, topic_id, term, weight) for every word of every topic."""
-        return group_vectors(self._vectors, self.members).select("item.period", "item.topic_id", "term.term", "weight")
+        return _summed(self._parts)
+
+
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("period", "topic_id", "term").agg(F.sum("weight").alias("weight"))
+
+
+def _favouring_founders(words: DataFrame, members: DataFrame) -> DataFrame:
+    topic, paper = ["period", "topic_id"], ["paper_id", "period"]
+    founders = first_per_group(members, topic, [F.hash(*paper), "paper_id"])
+    founders = stage(founders.join(members.groupBy(*topic).count(), topic).select(*paper, "count"))
+    weight = F.col("weight") * F.nvl(F.col("count") * FOUNDER_WEIGHT, F.lit(1.0))
+    return skew_join(words, founders, paper, "left").withColumn("weight", weight)
+
+
+def _word_lists(words: DataFrame) -> DataFrame:
+    """Staged (period, block, term, holders): the papers of a block that have a word, with their weights."""
+    sizes = stage(words.groupBy("period").agg(F.ceil(F.count("*") / BLOCK_WORDS).alias("blocks")))
+    dealt = skew_join(words, sizes, "period").withColumn("block", F.pmod(F.hash("paper_id"), "blocks"))
+    holders = F.collect_list(F.struct("paper_id", "weight")).alias("holders")
+    return stage(dealt.groupBy("period", "block", "term").agg(holders))
+
+
+def _regrouped(lists: DataFrame, parts: DataFrame) -> DataFrame:
+    """Rows with a `paper_id` and its closest topic, and rows with a `term` and a part of its weight in a new topic."""
+    # A word has at most a row for each block and topic, so even the commonest makes no hot key.
+    topics = _summed(parts.repartition("period", "term"))
+    lengths = topics.groupBy("period", "topic_id").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    units = topics.join(F.broadcast(lengths), ["period", "topic_id"]).withColumn("unit", F.expr("weight / length"))
+    offers = units.drop("weight", "length").join(lists.select("period", "term", "block"), ["period", "term"])
+    blocks = lists.groupBy("period", "block").cogroup(offers.toDF(*offers.columns).groupBy("period", "block"))
+    period, paper = lists.schema["period"].dataType, lists.schema["holders"].dataType.elementType["paper_id"].dataType
+    schema = f"topic_id long, paper_id {paper.simpleString()}, term string, weight double"
+    return blocks.applyInArrow(_regroup_block, f"{schema}, period {period.simpleString()}")
+
+
+def _regroup_block(lists: pa.Table, offers: pa.Table) -> pa.Table:
+    terms, holders = lists["term"].combine_chunks(), lists["holders"].combine_chunks()
+    term, entries = holders.value_parent_indices().to_numpy(), holders.flatten()
+    papers, weights = entries.field("paper_id").dictionary_encode(), entries.field("weight").to_numpy()
+    paper = papers.indices.to_numpy().astype(np.int64)
+
+    offers = offers.sort_by("topic_id")
+    topics, units = offers["topic_id"].to_numpy(), offers["unit"].to_numpy()
+    offered, bounds = pc.index_in(offers["term"], terms).to_numpy(), run_bounds(topics)
+    best, closest = np.full(len(papers.dictionary), -1.0), np.zeros(len(papers.dictionary), np.int64)
+    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+        direction = np.zeros(len(terms))
+        direction[offered[start:end]] = units[start:end]
+        scores = np.bincount(paper, weights * direction[term])
+        rounded = np.where(scores > 0, np.rint(scores * TIE_SCALE), -1)
+        closest[rounded > best] = topics[start]
+        best = np.maximum(best, rounded)
 
-    def _favouring_founders(self, members: DataFrame) -> DataFrame:
-        founders = first_per_group(members, ["group"], [F.hash("item"), "item"])
-        founders = founders.join(members.groupBy("group").count(), "group").select("item", "count")
-        weight = F.col("weight") * F.nvl(F.col("count") * FOUNDER_WEIGHT, F.lit(1.0))
-        return skew_join(self._vectors, founders, "item", "left").select("item", "term", weight.alias("weight"))
+    cells, cell = np.unique(closest[paper] * len(terms) + term, return_inverse=True)
+    topics, held = np.divmod(cells, len(terms))
+    sums = {"topic_id": topics, "term": terms.take(held), "weight": np.bincount(cell, weights)}
+    members = pa.table({"topic_id": closest, "paper_id": papers.dictionary})
+    rows = pa.concat_tables([members, pa.table(sums)], promote_options="default")
+    return rows.append_column("period", pa.repeat(lists["period"][0], len(rows)))

@@ -240,3 +240,14 @@ def test_details_of_the_ends_come_with_their_vectors(spark):
     rooms = frame(spark, [("a", "p", 0.5), ("b", "q", 0.25)], "subject string, predicate string, room double")
     described = Embeddings(facts, dimensions=2, sweeps=0).distances(facts, subject=rooms)
     assert_rows(described.drop("distance"), [("a", "p", "b", 0.5), ("a", "q", "c", None)])
+
+
+def test_more_topics_shuffle_no_row_for_each_paper_and_blocks_change_nothing(spark, monkeypatch):
+    rng = random.Random(2)
+    texts = (" ".join(f"word{at}" for at in rng.sample(range(12), 4)) for _ in range(1000))
+    papers = frame(spark, [(number, "2018", "the", text, None) for number, text in enumerate(texts)], "papers")
+    with measured(spark) as work:
+        whole = rows_of(TopicClusters(papers, topics_per_year=60, iterations=2).weights())
+    assert work.shuffled < 1000 * 60
+    monkeypatch.setattr("linkloom.models.topics.BLOCK_WORDS", 1000)
+    assert_rows(TopicClusters(papers, topics_per_year=60, iterations=2).weights(), whole)
