@@ -12,6 +12,10 @@ from linkloom.operators.vectors.pairs import as_side, fingerprints, mirrored, sh
 from linkloom.scratch import stage
 
 BUCKETS_PER_BAND = 16
+OUTLINE_CELLS = 48
+
+# The lengths in an outline are rounded up to this many steps, so that each fits a byte.
+_STEPS = 126
 
 
 class CloseVectors:
@@ -61,18 +65,28 @@ def _close_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     Terms are put in buckets from rare to common. From a pair's first shared bucket onwards, the
     lengths of what remains of the two vectors bound their dot product. So only a vector's first few
     buckets can start a close pair, and the common terms, which come last, pair up almost nothing.
+
+    Terms are also hashed into cells, and a vector's outline is its length in each. The dot product of two outlines
+    bounds that of the vectors, so most pairs are dismissed where they meet, before any shuffle.
     """
     needed = max(threshold - 2 / TIE_SCALE, 0.0) ** 2
     bucket = F.floor(2 * F.log2(F.count("*"))) * BUCKETS_PER_BAND + F.pmod(F.hash("term"), BUCKETS_PER_BAND)
     vectors = stage(with_group_values(vectors, ["term"], bucket=bucket))
 
-    # The window holds one row per bucket, however many terms a vector has.
-    rest = F.sum(F.sum(F.col("weight") * F.col("weight"))).over(Window.partitionBy("item").orderBy(F.desc("bucket")))
-    openings = vectors.groupBy("item", "bucket").agg(rest.alias("rest")).where(F.col("rest") >= needed)
-    prefixes = stage(skew_join(vectors, openings, ["item", "bucket"]).select("item", "term", "rest"))
-
+    # The window holds one row per bucket and cell, however many terms a vector has.
+    cell = F.pmod(F.hash("term"), OUTLINE_CELLS).alias("cell")
+    squares = vectors.groupBy("item", "bucket", cell).agg(F.sum(F.col("weight") * F.col("weight")).alias("square"))
+    squares = squares.withColumn("rest", F.sum("square").over(Window.partitionBy("item").orderBy(F.desc("bucket"))))
+    lengths = (f"tinyint(ceil({_STEPS} * sqrt(sum(if(cell = {at}, square, 0)))))" for at in range(OUTLINE_CELLS))
+    opening = F.when(F.col("rest") >= needed, F.struct("bucket", "rest"))
+    outlined = squares.groupBy("item").agg(F.expr(f"array({', '.join(lengths)})"), F.collect_set(opening))
+    openings = outlined.toDF("item", "outline", "openings").select("item", "outline", F.inline("openings"))
+    prefixes = stage(skew_join(vectors, openings, ["item", "bucket"]).select("item", "term", "rest", "outline"))
+
+    bound = F.expr("aggregate(zip_with(outline_a, outline_b, (x, y) -> int(x) * y), 0, (total, xy) -> total + xy)")
     candidates = tiled_join(as_side(prefixes, "a"), as_side(prefixes, "b"), "term")
     candidates = candidates.where((F.col("a") < F.col("b")) & (F.col("rest_a") * F.col("rest_b") >= needed))
+    candidates = candidates.where(bound >= needed**0.5 * _STEPS**2)
     return (
         shared_terms(candidates.select("a", "b").distinct(), vectors)
         .groupBy("a", "b")
