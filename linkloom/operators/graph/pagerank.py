@@ -5,7 +5,7 @@ from collections.abc import Container
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph.edges import nodes
+from linkloom.operators.graph.fixed_point import solve_ranks
 from linkloom.operators.graph.index import EdgeIndex
 from linkloom.operators.summaries import with_group_values
 from linkloom.scratch import Staged, stage
@@ -70,20 +70,7 @@ class PageRank(EdgeIndex):
         `floor` over all later blocks, just as the error adds up a block's change. So once no node
         changes by more than `accuracy * floor`, none is off by more than `accuracy` of its true rank.
         """
-        everyone = stage(nodes(self.shares))
-        floor = self.ranks(UPDATES_PER_SAVE - 1, everyone.withColumn("rank", F.lit(1 - self.damping)), everyone)
-        guess = floor.withColumn("rank", F.col("rank") / (1 - self.damping**UPDATES_PER_SAVE))
-
-        def after_block(ranks: DataFrame) -> DataFrame:
-            ranks = ranks.select("node", "rank")
-            updated = self.update(ranks, everyone, UPDATES_PER_SAVE)
-            return updated.join(ranks.toDF("node", "before"), "node").join(floor.toDF("node", "floor"), "node")
-
-        error = F.coalesce(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("floor")), F.lit(0.0))
-        state = Staged(after_block(guess), error=error)
-        while state.measured["error"] > accuracy:
-            state = state.replaced_by(after_block(state.rows), error=error)
-        return state.rows.select("node", "rank")
+        return solve_ranks(self.shares, self.damping, accuracy, UPDATES_PER_SAVE)
 
 
 class RankHistory:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkloom.jobs.link_analysis import settle_ranks
 from linkloom.operators.graph import edges as edge_tables
-from linkloom.operators.graph import betweenness, cores, index
+from linkloom.operators.graph import betweenness, cores, fixed_point, index
 from linkloom.operators.graph.betweenness import estimate_betweenness
 from linkloom.operators.graph.components import connected_components
 from linkloom.operators.graph.hubs import hubs_and_authorities
@@ -201,3 +201,13 @@ def test_betweenness_shuffles_no_row_for_each_source_and_node(spark, monkeypatch
     with measured(spark) as work:
         assert_rows(estimate_betweenness(graph(spark, edges)), naive.betweenness(edges).items())
     assert work.shuffled < 20 * len(edges)
+
+
+def test_solving_shuffles_no_row_for_each_node_and_update_and_splits_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(fixed_point, "BLOCK_EDGES", 600)
+    edges = [(0, node) for node in range(1, 2000)] + [(node, node + 1) for node in range(1, 5)] + [(-1, 0)]
+    everyone = set(range(-1, 2000))
+    with measured(spark) as work, PageRank(graph(spark, edges)) as pagerank:
+        found = rows_of(pagerank.solve())
+    assert_rows(found, naive.pagerank(edges, 20, dict.fromkeys(everyone, 1.0), restart=everyone).items())
+    assert work.shuffled < 12 * len(edges)
