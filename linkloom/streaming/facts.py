@@ -1,42 +1,87 @@
 """Streams of triples."""
 
+import pickle
+import sys
+import zlib
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from linkloom.operators.facts import TRIPLE
 from linkloom.operators.facts.patterns import Pattern, bindings
 from linkloom.sources.commits import CommitTable
 from linkloom.sources.feeds import FACTS
 from linkloom.sources.tables import SCHEMAS
-from linkloom.streaming.base import LineStream, first_sightings
+from linkloom.streaming.base import LineStream
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+FACTS_PER_BUCKET = 2000
 
 
 class NewFacts(LineStream):
     """Pass on each arriving triple once, and only if the stored facts lack it.
 
-    The stored facts enter Spark's state store with the first batch. From then on a batch reads no table: it costs a
-    few lookups by key for each of its own triples, however many are known.
+    The stored facts enter Spark's state store with the first batch, hashed into buckets of about `FACTS_PER_BUCKET`
+    that each make one compressed entry. From then on a batch reads no table, only the buckets of its own triples.
+    The number of buckets is fixed at the first start, so name the facts `expected` if they will far outgrow the store.
     """
 
     line_schema = SCHEMAS["fact_lines"]
     line_format = FACTS
     result_schema = SCHEMAS["facts"]
 
-    def __init__(self, spark: SparkSession, inbox: str, home: str, stored: DataFrame):
+    def __init__(self, spark: SparkSession, inbox: str, home: str, stored: DataFrame, expected: int = 2_000_000):
         super().__init__(spark, inbox, home)
-        self.stored = stored
+        self.stored, self.expected = stored, expected
         self.known = CommitTable(spark, f"{home}/stored", self.result_schema)
+        self.layout = CommitTable(spark, f"{home}/layout", "buckets bigint")
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         self.known.commit(self.stored.select(*TRIPLE).dropna(), number=0)
+        buckets = f"greatest(count(*), {self.expected}) div {FACTS_PER_BUCKET} + 1 AS buckets"
+        self.layout.commit(self.known.read().selectExpr(buckets), number=0)
         return super().start(every)
 
     def _updates(self, lines: DataFrame) -> DataFrame:
-        # An aggregate emits a key whenever a row reaches it, and an arriving triple does so only once.
-        arrived = first_sightings(lines, FACTS).withColumn("is_stored", F.lit(False))
-        both = arrived.unionByName(self.known.read_stream().withColumn("is_stored", F.lit(True)))
-        return both.groupBy(*TRIPLE).agg(F.max("is_stored").alias("is_stored")).where("NOT is_stored")
+        # No arriving term holds a tab, so an arriving triple's text equals that of no other triple.
+        triple = F.concat_ws("\t", *TRIPLE).cast("binary").alias("triple")
+        arrived = FACTS.records(lines).select(triple).mapInArrow(_without_repeats, "triple binary")
+        stored = self.known.read_stream().select(triple, F.lit(True).alias("is_stored"))
+        both = stored.union(arrived.withColumn("is_stored", F.lit(False)))
+        buckets = both.withColumn("bucket", F.pmod(F.xxhash64("triple"), F.lit(self.layout.read().first().buckets)))
+        new = buckets.groupBy("bucket").applyInPandasWithState(
+            _unknown_triples, "triple binary", "known binary", self.output_mode, "NoTimeout"
+        )
+        terms = new.select(F.split(F.col("triple").cast("string"), "\t").alias("terms"))
+        return terms.select(*(F.col("terms")[at].alias(name) for at, name in enumerate(TRIPLE)))
+
+
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out a much-repeated triple ahead of the shuffle, which sends all its copies to one task."""
+    for batch in batches:
+        yield pa.record_batch({"triple": batch["triple"].unique()})
+
+
+def _unknown_triples(bucket: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    known, arrived = pickle.loads(zlib.decompress(state.get[0])) if state.exists else set(), set()
+    n_before = len(known)
+    for chunk in chunks:
+        triples, is_stored = chunk["triple"].to_numpy(), chunk["is_stored"].to_numpy(bool)
+        known.update(triples[is_stored])
+        arrived.update(triples[~is_stored])
+    new = arrived - known
+    known |= new
+    if len(known) > n_before:
+        state.update((zlib.compress(pickle.dumps(known), 1),))
+    if new:
+        yield pd.DataFrame({"triple": list(new)})
 
 
 class PatternMatches(LineStream):

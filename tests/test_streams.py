@@ -214,3 +214,14 @@ def test_a_batch_of_links_reads_the_same_rows_whatever_the_size_of_the_stored_gr
         return work.read
 
     assert 0 < rows_read(reach) == rows_read(25 * reach)
+
+
+def test_stored_facts_take_few_entries_of_state(spark, tmp_path):
+    stored = spark.range(STORE_ROWS).selectExpr("string(id) AS subject", "'p' AS predicate", "'old' AS object")
+    stream = NewFacts(spark, str(tmp_path / "inbox"), str(tmp_path / "home"), stored, expected=0)
+    archived(spark, "fact_lines", ["7\tp\told", "7\tp\tnew", "\t\té"], 0).write.parquet(stream.inbox)
+    result, rejected = stream.start()
+    result.awaitTermination()
+    rejected.awaitTermination()
+    assert_rows(stream.result(), [("7", "p", "new"), ("", "", "é")])
+    assert 0 < sum(operator.numRowsTotal for operator in result.lastProgress.stateOperators) < STORE_ROWS / 100
