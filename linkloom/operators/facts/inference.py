@@ -1,12 +1,13 @@
 """Applying rules to a knowledge graph until nothing new follows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.facts import TRIPLE
 from linkloom.operators.facts.patterns import Pattern, bindings, join_bindings
+from linkloom.operators.joins import sieved
 from linkloom.operators.summaries import stack
 from linkloom.scratch import Staged, read_together
 
@@ -18,7 +19,8 @@ def infer(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """(subject, predicate, object, depth) for each triple that follows from the facts and is not among them.
 
     Given facts have depth 0, and a derived one is 1 deeper than its deepest premise, by its shortest derivation.
-    Each pass tries only the derivations that use a fact of the pass before (semi-naive evaluation).
+    Each pass tries only the derivations that use a fact of the pass before (semi-naive evaluation), and compares
+    what it derives only with the known facts that a sieve lets through.
     """
     if not rules:
         raise ValueError("At least one rule is needed.")
@@ -29,19 +31,32 @@ def infer(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     predicates = [pattern[1] for premises, conclusion in rules for pattern in (*premises, conclusion)]
     if not any(predicate.startswith("?") for predicate in predicates):
         facts = facts.where(F.col("predicate").isin(predicates))
-    levels = [Staged(facts.select(*TRIPLE, F.lit(0).alias("depth")).distinct())]
-    while levels[-1].count:
-        known = read_together(levels)
-        derived = stack(rows for rule in rules for rows in _conclusions(rule, levels[-1].rows, known, len(levels) - 1))
-        new = derived.distinct().join(known, [*TRIPLE], "left_anti")
-        levels.append(Staged(new.withColumn("depth", F.lit(len(levels)))))
-    return read_together(levels).where("depth > 0")
-
-
-def _conclusions(rule: Rule, newest: DataFrame, known: DataFrame, depth: int) -> Iterator[DataFrame]:
-    """For each premise, what follows when it is the first to match one of the newest facts."""
+    ways = [(rule, first) for rule in rules for first in range(len(rule[0]))]
+    matches = {f"way{at}": _count_fitting(premises[first]) for at, ((premises, _), first) in enumerate(ways)}
+    levels = [Staged(facts.select(*TRIPLE, F.lit(0).alias("depth")).distinct(), **matches)]
+    while True:
+        known, newest, depth = read_together(levels), levels[-1], len(levels) - 1
+        usable = [(rule, first) for at, (rule, first) in enumerate(ways) if newest.measured[f"way{at}"]]
+        usable = [(rule, first) for rule, first in usable if depth or not first]
+        if not usable:
+            return known.where("depth > 0")
+        derived = Staged(stack(_conclusions(*way, newest.rows, known, depth) for way in usable).distinct())
+        new = derived.rows.join(sieved(known, derived.rows, TRIPLE), [*TRIPLE], "left_anti")
+        levels.append(derived.replaced_by(new.withColumn("depth", F.lit(depth + 1)), **matches))
+
+
+def _count_fitting(pattern: Pattern) -> Column:
+    """The number of facts that have a pattern's constants."""
+    fits = F.lit(True)
+    for position, term in zip(TRIPLE, pattern, strict=True):
+        if not term.startswith("?"):
+            fits &= F.col(position) == term
+    return F.count_if(fits)
+
+
+def _conclusions(rule: Rule, first: int, newest: DataFrame, known: DataFrame, depth: int) -> DataFrame:
+    """What follows when the premise at `first` is the first to match one of the newest facts."""
     premises, conclusion = rule
     terms = [F.col(term[1:]) if term.startswith("?") else F.lit(term) for term in conclusion]
-    for first in range(len(premises) if depth else 1):
-        sources = [known.where(F.col("depth") < depth)] * first + [newest] + [known] * (len(premises) - first - 1)
-        yield join_bindings(map(bindings, sources, premises)).select(*terms).toDF(*TRIPLE)
+    sources = [known.where(F.col("depth") < depth)] * first + [newest] + [known] * (len(premises) - first - 1)
+    return join_bindings(map(bindings, sources, premises)).select(*terms).toDF(*TRIPLE)

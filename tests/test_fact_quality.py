@@ -5,6 +5,7 @@ import pytest
 from linkloom.jobs.fact_quality import check_constraints, clean_facts
 from linkloom.operators.facts.inference import infer
 from tests.support import assert_rows, frame
+from tests.work import measured
 
 
 def facts_of(spark, text: str):
@@ -46,3 +47,13 @@ def test_cleaning_writes_its_changes_and_what_it_set_aside(spark, tmp_path):
     assert_rows(results["facts"], [("<Ann>", "<in>", "<rome>", 2, 1), ("<Ann>", "<in>", "<Ann>", 1, 1)])
     assert_rows(results["respellings"], [("Rome", "<rome>"), ("ann ", "<Ann>"), ("<IN>", "<in>")])
     assert_rows(results["quarantine"], unusable)
+
+
+def test_a_pass_that_derives_little_does_not_shuffle_all_known_facts(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settled = [(f"person{at}", "home", "island") for at in range(5000)]
+    facts = frame(spark, [*settled, ("ann", "home", "0"), *((f"{at}", "in", f"{at + 1}") for at in range(5))], "facts")
+    with measured(spark) as work:
+        derived = infer(facts, [([("?a", "home", "?b"), ("?b", "in", "?c")], ("?a", "home", "?c"))])
+    assert_rows(derived, [("ann", "home", str(depth), depth) for depth in range(1, 6)])
+    assert work.shuffled < 3 * len(settled)
