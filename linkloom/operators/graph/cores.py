@@ -1,18 +1,36 @@
-"""Core numbers by repeated h-indexes (Montresor, De Pellegrini and Miorandi, 2013)."""
+"""Core numbers by repeated h-indexes (Montresor, De Pellegrini and Miorandi, 2013).
+
+A block of nodes keeps its packed lists of neighbours in the cache. In a step it sends each other block one row, with
+the estimates of those of its nodes that have a neighbour there.
+"""
 
 import itertools
+import sys
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.arrays import bounds_of, distinct_pairs, owners, ranges, run_bounds, sums
+from linkloom.operators.graph.blocks import NodeBlocks, pack, unpack
 from linkloom.operators.graph.components import connected_components
 from linkloom.operators.graph.edges import both_ways, undirected
 from linkloom.operators.graph.index import EdgeIndex
 from linkloom.operators.joins import skew_join
 from linkloom.scratch import Staged, stage
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK_EDGES = 500_000
+STEPS_PER_SAVE = 5
 STEPS_PER_COLLAPSE = 16
 
+# The `origin` of the row in which a block hands all its estimates on to itself.
+_OWN = -1
+
 
 def core_numbers(links: DataFrame) -> DataFrame:
     """(node, degree, core) for each node with a neighbour. Direction, repeats and self-loops are ignored.
@@ -20,27 +38,104 @@ def core_numbers(links: DataFrame) -> DataFrame:
     The k-core is the largest set of nodes that each have k neighbours in it. A node's estimate starts at its
     degree and falls to the greatest k that k of its neighbours' estimates reach, until none changes.
     """
-    edges = stage(both_ways(undirected(links)))
-    degrees = stage(edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")))
-    state = Staged(degrees.toDF("node", "core"), total=F.sum("core"))
-    with EdgeIndex(edges) as index:
-        for step in itertools.count(1):
-            before, lowered = state.measured["total"], _h_indexes(index, state.rows)
-            if step % STEPS_PER_COLLAPSE == 0:
-                lowered = _collapse_chains(index, state.rows, lowered)
-            state = state.replaced_by(lowered, total=F.sum("core"))
-            if state.measured["total"] == before:
-                return degrees.join(state.rows, "node")
-
-
-def _h_indexes(index: EdgeIndex, estimates: DataFrame) -> DataFrame:
-    # The window holds a row for each different estimate, not for each neighbour.
-    at_least = F.sum(F.count("*")).over(Window.partitionBy("dst").orderBy(F.desc("core")))
-    heard = index.send(estimates).groupBy("dst", "core").agg(at_least.alias("at_least"))
-    return heard.groupBy(F.col("dst").alias("node")).agg(F.max(F.least("core", "at_least")).alias("core"))
-
-
-def _collapse_chains(index: EdgeIndex, estimates: DataFrame, lowered: DataFrame) -> DataFrame:
+    graph = NodeBlocks(stage(undirected(links)), BLOCK_EDGES)
+    edges = both_ways(graph.edges)
+    degrees = stage(edges.groupBy("src").count().toDF("number", "degree"))
+    ends = edges.select(graph.block("src"), graph.slot("src"), graph.block("dst"), graph.slot("dst"))
+    lists = ends.toDF("block", "slot", "partner", "far_slot").groupBy("block")
+    lists = lists.applyInArrow(_list_block, "block int, degrees binary, neighbors binary, partners binary, told binary")
+    lists = lists.repartition(2 * graph.count, "block").persist()
+    try:
+        cores = _settle(graph, lists, degrees.toDF("node", "core"))
+    finally:
+        lists.unpersist()
+    return graph.numbers.join(degrees, "number").join(cores.toDF("number", "core"), "number").drop("number")
+
+
+def _settle(graph: NodeBlocks, lists: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Lower the estimates (node, core) of numbered nodes until none falls."""
+
+    def announced(rows: DataFrame) -> DataFrame:
+        return _by_block(lists, rows.withColumn("block", graph.block("node")), _announce_block)
+
+    fallen, fallen_before = F.sum("fallen"), 0
+    state = Staged(announced(estimates))
+    for steps in itertools.count(STEPS_PER_SAVE, STEPS_PER_SAVE):
+        news = state.rows
+        for _ in range(STEPS_PER_SAVE):
+            news = _h_indexes(lists, news)
+        state = state.replaced_by(news, fallen=fallen)
+        if not state.measured["fallen"]:
+            return _estimates(state.rows, graph.count)
+        if steps % STEPS_PER_COLLAPSE < STEPS_PER_SAVE:
+            # A fall that keeps halving soon ends by itself.
+            is_slow, fallen_before = 2 * state.measured["fallen"] > fallen_before, state.measured["fallen"]
+            if is_slow:
+                with EdgeIndex(both_ways(graph.edges)) as index:
+                    lowered = _collapse_chains(index, stage(_estimates(state.rows, graph.count)))
+                    state = state.replaced_by(announced(lowered))
+
+
+def _h_indexes(lists: DataFrame, news: DataFrame) -> DataFrame:
+    return _by_block(lists, news, _lower_block)
+
+
+def _by_block(lists: DataFrame, rows: DataFrame, function: Callable) -> DataFrame:
+    blocks = lists.groupBy("block").cogroup(rows.groupBy("block"))
+    return blocks.applyInArrow(function, "block int, origin int, cores binary, fallen long")
+
+
+def _estimates(news: DataFrame, n_blocks: int) -> DataFrame:
+    def listed(own: pa.Table) -> pa.Table:
+        cores = unpack(own["cores"][0].as_py()).astype(np.int64)
+        return pa.table({"node": own["block"][0].as_py() + n_blocks * np.arange(len(cores)), "core": cores})
+
+    return news.where(F.col("origin") == _OWN).groupBy("block").applyInArrow(listed, "node long, core long")
+
+
+def _list_block(edges: pa.Table) -> pa.Table:
+    """`neighbors` are places among all the estimates that the block hears. Slot `told[i]` goes to `partners[i]`."""
+    edges = edges.sort_by("slot")
+    slots, partners, far_slots = (edges[name].to_numpy() for name in ("slot", "partner", "far_slot"))
+    _, neighbors = np.unique(partners.astype(np.int64) << 32 | far_slots, return_inverse=True)
+    partners, told = distinct_pairs(partners, slots)
+    arrays = {"degrees": np.bincount(slots), "neighbors": neighbors, "partners": partners, "told": told}
+    return pa.table({"block": edges["block"][:1]} | {name: [pack(array)] for name, array in arrays.items()})
+
+
+def _announce_block(lists: pa.Table, estimates: pa.Table) -> pa.Table:
+    return _news(lists, estimates.sort_by("node")["core"].to_numpy(), fallen=0)
+
+
+def _lower_block(lists: pa.Table, news: pa.Table) -> pa.Table:
+    cores, *heard = map(unpack, news.sort_by("origin")["cores"].to_pylist())
+    degrees = unpack(lists["degrees"][0].as_py()).astype(np.int64)
+    around, bounds = np.concatenate(heard)[unpack(lists["neighbors"][0].as_py())], bounds_of(degrees)
+    falling = np.flatnonzero(sums(around >= np.repeat(cores, degrees), bounds, np.int64) < cores)
+
+    around, bounds = around[ranges(bounds[falling], degrees[falling])], bounds_of(degrees[falling])
+    offsets = owners(bounds) << 32
+    descending = offsets - np.sort(offsets - around)
+    cores = cores.copy()
+    cores[falling] = sums(descending >= ranges(1, degrees[falling]), bounds, np.int64)
+    return _news(lists, cores, len(falling))
+
+
+def _news(lists: pa.Table, cores: np.ndarray, fallen: int) -> pa.Table:
+    block = lists["block"][0].as_py()
+    partners, told = (unpack(lists[name][0].as_py()) for name in ("partners", "told"))
+    starts = run_bounds(partners)[:-1]
+    return pa.table(
+        {
+            "block": pa.array([block, *partners[starts].tolist()], pa.int32()),
+            "origin": pa.array([_OWN] + [block] * len(starts), pa.int32()),
+            "cores": [pack(part) for part in (cores, *np.split(cores[told], starts[1:]))],
+            "fallen": [fallen] + [0] * len(starts),
+        }
+    )
+
+
+def _collapse_chains(index: EdgeIndex, estimates: DataFrame) -> DataFrame:
     """Lower at once what would fall node by node, so that a long chain does not take a step for each link.
 
     A node without a neighbour to spare falls as soon as one of its own estimate does. So a connected set of such
@@ -52,4 +147,4 @@ def _collapse_chains(index: EdgeIndex, estimates: DataFrame, lowered: DataFrame)
     ties = skew_join(index.send(fragile), fragile.selectExpr("node AS dst", "own"), ["dst", "own"], "left_semi")
     members = connected_components(ties).join(fragile, "node")
     falling = skew_join(members, members.where("support < own").select("component").distinct(), "component")
-    return lowered.union(falling.selectExpr("node", "own - 1")).groupBy("node").agg(F.min("core").alias("core"))
+    return estimates.union(falling.selectExpr("node", "own - 1")).groupBy("node").agg(F.min("core").alias("core"))

@@ -211,3 +211,12 @@ def test_solving_shuffles_no_row_for_each_node_and_update_and_splits_a_hub(spark
         found = rows_of(pagerank.solve())
     assert_rows(found, naive.pagerank(edges, 20, dict.fromkeys(everyone, 1.0), restart=everyone).items())
     assert work.shuffled < 12 * len(edges)
+
+
+def test_core_numbers_shuffle_no_row_for_each_node_and_step(spark, monkeypatch):
+    monkeypatch.setattr(cores, "BLOCK_EDGES", 2000)
+    rng = random.Random(9)
+    edges = [(rng.randrange(1000), rng.randrange(1000)) for _ in range(3000)]
+    with measured(spark) as work:
+        assert_rows(cores.core_numbers(graph(spark, edges)), naive.core_numbers(edges))
+    assert work.shuffled < 10 * len(edges)
