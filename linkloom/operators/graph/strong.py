@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from linkloom.operators.graph.components import name_components, relabel
 from linkloom.operators.graph.edges import degrees, nodes, with_self_loops
 from linkloom.operators.graph.index import EdgeIndex
-from linkloom.operators.joins import skew_join
+from linkloom.operators.joins import sieved, skew_join
 from linkloom.operators.ranking import number_rows
 from linkloom.operators.summaries import stack
 from linkloom.scratch import Staged, stage
 
 STEPS_PER_SAVE = 4
 WORTHWHILE_TRIM = 0.1
+LEAST_FLOODED_EDGES = 200_000
+EBB = 0.1
 
 
 def strongly_connected(edges: DataFrame) -> DataFrame:
@@ -44,18 +46,23 @@ def least_along_paths(edges: DataFrame, lots: DataFrame) -> DataFrame:
     Nodes are numbers from 0, each has a row of `lots`, and each reaches itself. A reversed copy of the graph, on
     negative numbers, shares the one loop.
     """
-    doubled = stage(with_self_loops(edges).selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)"))
-    upstream = F.expr("coalesce(min(nullif(src, dst)), dst) AS upstream")
-    drawn = lots.selectExpr("stack(2, node, behind, ~node, ahead) AS (node, lot)", "true AS is_new")
-    drawn = doubled.groupBy("dst").agg(upstream).withColumnRenamed("dst", "node").join(drawn, "node")
+    doubled = Staged(with_self_loops(edges).selectExpr("stack(2, src, dst, ~dst, ~src) AS (src, dst)"))
+    edges, lots, flooded = doubled.rows, lots.selectExpr("stack(2, node, behind, ~node, ahead) AS (node, lot)"), []
+    if doubled.count >= 2 * LEAST_FLOODED_EDGES:
+        lots = _flood(edges, lots)
+        flooded, lots = [lots.where("is_done").drop("is_done")], lots.where("NOT is_done").drop("is_done")
+        edges = stage(_among(edges, lots.select("node")))
 
-    with EdgeIndex(doubled) as index:
-        state = Staged(_spread(index, drawn), moving=F.count_if("is_new"))
+    upstream = F.expr("coalesce(min(nullif(src, dst)), dst) AS upstream")
+    drawn = edges.groupBy("dst").agg(upstream).withColumnRenamed("dst", "node").join(lots, "node")
+    with EdgeIndex(edges) as index:
+        state = Staged(_spread(index, drawn.withColumn("is_new", F.lit(True))), moving=F.count_if("is_new"))
         while state.measured["moving"]:
             state = state.replaced_by(_spread(index, _leap(state.rows)), moving=F.count_if("is_new"))
 
+    lots = stack([state.rows.select("node", "lot"), *flooded])
     least = "min(if(node >= 0, lot, NULL)) AS behind", "min(if(node < 0, lot, NULL)) AS ahead"
-    return stage(state.rows.groupBy(F.expr("greatest(node, ~node) AS node")).agg(*map(F.expr, least)))
+    return stage(lots.groupBy(F.expr("greatest(node, ~node) AS node")).agg(*map(F.expr, least)))
 
 
 def _cycle_members(edges: DataFrame) -> list[DataFrame]:
@@ -68,20 +75,50 @@ def _cycle_members(edges: DataFrame) -> list[DataFrame]:
     found = []
     graph = _trimmed(Staged(edges))
     while graph.count:
-        # On a single 64-bit number this hash is one-to-one, so no two nodes draw the same lot.
-        lot = F.xxhash64(F.lit(len(found)), "node")
-        lots = least_along_paths(graph.rows, nodes(graph.rows).withColumns({"behind": lot, "ahead": lot}))
+        lots = least_along_paths(graph.rows, _draw_lots(graph.rows, seed=len(found)))
         is_settled = F.col("behind") == F.col("ahead")
         settled = lots.where(is_settled).select("node", F.col("ahead").alias("label"))
         found.append(name_components(settled).select("node", "component"))
 
         sides = lots.where(~is_settled).select("node", F.struct("behind", "ahead"))
-        inside = skew_join(graph.rows, sides.toDF("src", "src_side"), "src")
+        starts = sides.toDF("src", "src_side")
+        inside = skew_join(sieved(graph.rows, starts, "src"), starts, "src")
         inside = skew_join(inside, sides.toDF("dst", "dst_side"), "dst").where(F.col("src_side") == F.col("dst_side"))
         graph = _trimmed(graph.replaced_by(inside.select("src", "dst")))
     return found
 
 
+def _draw_lots(edges: DataFrame, seed: int) -> DataFrame:
+    """(node, behind, ahead) with one lot in both. The busiest node, likely in the largest component, gets the least."""
+    ends = Staged(degrees(edges), busiest=F.expr("max(struct(double(in_degree) * out_degree, node)).node"))
+    # On a single 64-bit number this hash is one-to-one, and so is flipping bits, so no two nodes draw the same lot.
+    flips = f"xxhash64({seed}, {ends.measured['busiest']}L) ^ shiftleft(1L, 63)"
+    return ends.rows.selectExpr("node", *(f"xxhash64({seed}, node) ^ {flips} AS {way}" for way in ("behind", "ahead")))
+
+
+def _flood(edges: DataFrame, lots: DataFrame) -> DataFrame:
+    """(node, lot, is_done) after passing on the least lot alone, until under `EBB` of its holders are new.
+
+    It crosses each edge once, and a node that has passed it on is done: it has nothing more to hear or to tell.
+    """
+    state = Staged(lots, least=F.min("lot"))
+    is_least = F.col("lot").eqNullSafe(state.measured["least"])
+    counts = {"moving": F.count_if("is_new"), "reached": F.count_if(is_least)}
+    with EdgeIndex(edges) as index:
+        state = state.replaced_by(_pass_on(index, state.rows.withColumn("is_new", is_least)), **counts)
+        while state.measured["moving"] > EBB * state.measured["reached"]:
+            state = state.replaced_by(_pass_on(index, state.rows), **counts)
+    return state.rows.select("node", "lot", (is_least & ~F.col("is_new")).eqNullSafe(True).alias("is_done"))
+
+
+def _among(edges: DataFrame, kept: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        edges = sieved(edges, kept.toDF(end), end)
+    for end in ("src", "dst"):
+        edges = skew_join(edges, kept.toDF(end), end, "left_semi")
+    return edges
+
+
 def _trimmed(graph: Staged) -> Staged:
     """Drop the edges of nodes that lack a way in or a way out, for as long as that shrinks the graph well."""
     before = math.inf
@@ -95,12 +132,15 @@ def _trimmed(graph: Staged) -> Staged:
 
 
 def _spread(index: EdgeIndex, state: DataFrame) -> DataFrame:
+    return _pass_on(index, state.drop("upstream")).join(state.select("node", "upstream"), "node")
+
+
+def _pass_on(index: EdgeIndex, lots: DataFrame) -> DataFrame:
     """Pass lots along a few edges. A node tells its neighbours only a lot that is new to it."""
     least = F.expr("min(lot) AS lot"), F.expr("min(lot) < min(if(src = dst, lot, NULL)) AS is_new")
-    lots = state.drop("upstream")
     for _ in range(STEPS_PER_SAVE):
         lots = index.send(lots).where("is_new OR src = dst").groupBy(F.col("dst").alias("node")).agg(*least)
-    return lots.join(state.select("node", "upstream"), "node")
+    return lots
 
 
 def _leap(state: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkloom.jobs.link_analysis import settle_ranks
 from linkloom.operators.graph import edges as edge_tables
-from linkloom.operators.graph import betweenness, cores, fixed_point, index
+from linkloom.operators.graph import betweenness, cores, fixed_point, index, strong
 from linkloom.operators.graph.betweenness import estimate_betweenness
 from linkloom.operators.graph.components import connected_components
 from linkloom.operators.graph.hubs import hubs_and_authorities
@@ -220,3 +220,16 @@ def test_core_numbers_shuffle_no_row_for_each_node_and_step(spark, monkeypatch):
     with measured(spark) as work:
         assert_rows(cores.core_numbers(graph(spark, edges)), naive.core_numbers(edges))
     assert work.shuffled < 10 * len(edges)
+
+
+def test_a_flooded_component_leaves_the_loop_early(spark, monkeypatch):
+    sizes, spread = [], strong._spread
+    monkeypatch.setattr(strong, "LEAST_FLOODED_EDGES", 1000)
+    monkeypatch.setattr(strong, "_spread", lambda edges, state: sizes.append(state.count()) or spread(edges, state))
+    edges = [*thicket(10), (301, 500), *((node, node + 1) for node in range(500, 520)), (520, 302)]
+    reached = naive.distances(edges)
+    mutual = {node: {other for other in others if node in reached[other]} for node, others in reached.items()}
+    expected = [(node, min(group), len(group), len(group) == len(reached[node])) for node, group in mutual.items()]
+    assert_rows(strongly_connected(graph(spark, edges)), expected)
+    # The loop has two rows for each node that is left in it.
+    assert max(sizes) < len(reached)
