@@ -8,6 +8,7 @@ parts, of which the last two correct the first:
 2. Over the pairs that share several hot terms and no other. A vector carries its sparse set of terms along, so these
    pairs are scored and added up inside the tiles of `overlaps`. Copies of a vector travel as one.
 3. Over the pairs that share a term which is not hot. Only these are shuffled, under `HOT_HOLDERS` for each weight.
+   Unless both vectors hold a hot term, they travel as one list of partners for each weight, not as rows.
 
 A vector of over `WIDE_TERMS` terms is too large to carry to each of them, so all its pairs belong to part 3.
 """
@@ -20,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.joins import skew_join, tiled_join
+from linkloom.operators.joins import sieved, skew_join, tiled_join
 from linkloom.operators.ranking import number_rows, top_per_group
 from linkloom.operators.summaries import distribution, with_group_values
 from linkloom.operators.vectors import tallies
@@ -28,9 +29,11 @@ from linkloom.operators.vectors.metrics import BHATTACHARYYA, LIFT, SHARED_COSIN
 from linkloom.operators.vectors.overlaps import map_tiles
 from linkloom.operators.vectors.pairs import aligned, as_side, mirrored, score_matrix, shared_terms
 from linkloom.scratch import Staged, stage
+from linkloom.session import shuffle_partitions
 
 HOT_HOLDERS = 1024
 WIDE_TERMS = 4096
+MEETINGS_PER_TASK = 4_000_000
 
 # A quartile's rank is off by at most this share of the pairs, plus one.
 RANK_ERROR = 1e-3
@@ -76,8 +79,11 @@ class FactoredTotals:
     def __init__(self, vectors: DataFrame):
         postings = vectors.select("item", "term", F.sqrt("share").alias("root"), (F.col("unit") * LIFT).alias("x"))
         terms = postings.groupBy("term").agg(F.count("*").alias("n_holders"), F.min("root").alias("floor"))
-        terms = Staged(terms, cold=F.count_if(F.col("n_holders") <= HOT_HOLDERS), meetings=F.sum(F.pow("n_holders", 2)))
-        self._first_hot, self._meetings = terms.measured["cold"], terms.measured["meetings"]
+        is_cold, meetings = F.col("n_holders") <= HOT_HOLDERS, F.pow("n_holders", 2)
+        terms = Staged(terms, cold=F.count_if(is_cold), all=F.sum(meetings), listed=F.sum(F.when(is_cold, meetings)))
+        self._first_hot, self._meetings = terms.measured["cold"], terms.measured["all"]
+        tasks = math.ceil((terms.measured["listed"] or 0) / MEETINGS_PER_TASK)
+        self._tasks = max(tasks, shuffle_partitions(vectors.sparkSession))
 
         # Terms are numbered from rare to common. No pair meets under its last term, so the commonest are seldom pivots.
         postings = skew_join(postings, number_rows(terms.rows, ["n_holders", "term"], "number"), "term")
@@ -166,7 +172,8 @@ class FactoredTotals:
             picked = f"transform(shared, term -> element_at({name}_{side}, int(array_position(terms_{side}, term))))"
             return F.expr(f"nvl({picked}, array()) AS {name}_{side}")
 
-        met = aligned(stage(skew_join(cold, carried, "item", "left")))
+        cold = stage(skew_join(cold, carried, "item", "left"))
+        met = aligned(cold.where("terms IS NOT NULL"))
         met = met.withColumn("shared", F.array_intersect("terms_a", "terms_b"))
         shared = [of_both(name, side) for name in ("roots", "xs") for side in "ab"]
         met = met.select("a", "b", "root_a", "root_b", "x_a", "x_b", *shared)
@@ -181,11 +188,25 @@ class FactoredTotals:
             listed = F.sum(F.col(f"{name}_{first}") * F.col(f"{name}_{second}"))
             return F.aggregate(products(name, first, second), listed, lambda total, product: total + product)
 
-        return met.groupBy("a", "b", *met.columns[6:]).agg(
+        with_hot_terms = met.groupBy("a", "b", *met.columns[6:]).agg(
             at_most_one(dot("root", *"ab")).alias("score"),
             F.nvl(cosine(*(dot("x", *sides) for sides in ("ab", "aa", "bb"))), F.lit(1.0)).alias("cosine"),
             products("root", *"ab").alias("products"),
         )
+        return with_hot_terms.drop(*met.columns[6:]).union(self._cold_pairs(cold))
+
+    def _cold_pairs(self, cold: DataFrame) -> DataFrame:
+        """The rows of `_listed` whose `a` holds no hot term. A task adds up all the pairs of its own vectors."""
+        holder = F.struct(F.col("terms").isNotNull().alias("is_hot"), "item", "root", "x")
+        lists = cold.groupBy("term").agg(F.sort_array(F.collect_list(holder)).alias("holders"))
+        lists = lists.select("holders", F.posexplode("holders").alias("at", "own")).where("NOT own.is_hot")
+        later = (f"slice(holders.{name}, at + 1, size(holders)) AS {name}" for name in ("item", "root", "x"))
+        partners = lists.selectExpr("own.item AS a", "own.root AS root_a", "own.x AS x_a", *later)
+        met = partners.repartition(self._tasks, "a")
+        met = met.selectExpr("a", "root_a", "x_a", "inline(arrays_zip(item, root, x)) AS (b, root_b, x_b)")
+        sums = (F.expr(f"sum(x_{first} * x_{second})") for first, second in ("ab", "aa", "bb"))
+        scores = met.groupBy("a", "b").agg(unit_dot(F.col("root_a"), F.col("root_b")), F.nvl(cosine(*sums), F.lit(1.0)))
+        return scores.withColumn("products", F.array())
 
     def _probe(self, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted scores of about `size` random pairs, and about what share of all pairs scores up to each."""
@@ -209,7 +230,9 @@ class FactoredTotals:
         return self._scored(pairs).agg(F.least(F.min("score"), F.lit(1.0))).first()[0]
 
     def _scored(self, pairs: DataFrame) -> DataFrame:
-        shared = shared_terms(pairs, self._postings.withColumnRenamed("root", "weight")).groupBy(*pairs.columns)
+        pairs = stage(pairs)
+        postings = sieved(self._postings, pairs.select(F.explode(F.array("a", "b")).alias("item")), "item")
+        shared = shared_terms(pairs, postings.withColumnRenamed("root", "weight")).groupBy(*pairs.columns)
         return shared.agg(unit_dot(F.col("weight_a"), F.col("weight_b")).alias("score"), F.count("*").alias("n_shared"))
 
 

@@ -127,3 +127,13 @@ def test_a_summary_does_not_shuffle_the_pairs_of_a_hot_term(spark):
     roots = sorted(math.sqrt(vector["hot0"] / sum(vector.values())) for vector in vectors.values())
     ranks = [sum(bisect_right(roots, summary[name] / root) for root in roots) for name in ("p25", "p50", "p75")]
     assert [rank / summary.n for rank in ranks] == pytest.approx([0.25, 0.5, 0.75], abs=0.001)
+
+
+def test_pairs_of_terms_that_are_not_hot_are_not_shuffled_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(totals, "HOT_HOLDERS", 300)
+    rng = random.Random(3)
+    vectors = {item: {f"t{min(item // 300, 4)}": rng.uniform(1, 9), f"own{item}": 1.0} for item in range(1520)}
+    found = totals_of(spark, vectors)
+    with measured(spark) as work:
+        assert found.summary().first().n == 4 * 300**2 + 320**2
+    assert work.shuffled < 4 * 300**2 / 2
