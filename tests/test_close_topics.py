@@ -25,6 +25,7 @@ def tables(spark, tmp_path_factory) -> str:
     ("name", "n_rows"),
     [
         ("similar_topics_approx", 1),
+        ("similar_topic_groups", TOPICS + 1),
     ],
 )
 def test_only_close_pairs_are_scored(spark, configure, tables, name, n_rows):
