@@ -27,6 +27,7 @@ def tables(spark, tmp_path_factory) -> str:
         ("similar_topics_approx", 1),
         ("similar_topic_groups", TOPICS + 1),
         ("similar_same_id_or_period", TOPICS + 3),
+        ("similar_topic_pairs", TOPICS + 3),
     ],
 )
 def test_only_close_pairs_are_scored(spark, configure, tables, name, n_rows):
