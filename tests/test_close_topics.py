@@ -28,6 +28,7 @@ def tables(spark, tmp_path_factory) -> str:
         ("similar_topic_groups", TOPICS + 1),
         ("similar_same_id_or_period", TOPICS + 3),
         ("similar_topic_pairs", TOPICS + 3),
+        ("topic_evolution_events", TOPICS + 1),
     ],
 )
 def test_only_close_pairs_are_scored(spark, configure, tables, name, n_rows):
