@@ -1,6 +1,6 @@
 """Cleaning, checking and describing a topic model."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import is_finite
@@ -11,6 +11,7 @@ from linkloom.operators.vectors.metrics import normalize
 from linkloom.scratch import stage
 
 WEIGHT_KEY = ("period", "topic_id", "term_id")
+WINDOW_ROWS = 1 << 14
 
 
 def _is_usable() -> Column:
@@ -37,8 +38,16 @@ def weights_as_vectors(weights: DataFrame) -> DataFrame:
     return normalize(clean_weights(weights).select(topic_key(), "term_id", "weight").toDF("item", "term", "weight"))
 
 
-def topic_vectors(weights: DataFrame) -> DataFrame:
-    """`weights_as_vectors`, staged for operators that read them more than once."""
+def topic_vectors(weights: DataFrame, stored: bool = False) -> DataFrame:
+    """`weights_as_vectors`, staged for operators that read them more than once.
+
+    Weights that are `stored`, and so cheap to read twice, are counted first. If no topic has over `WINDOW_ROWS` of
+    them, one shuffle by topic serves both to clean and to normalise them.
+    """
+    topic = ["period", "topic_id"]
+    if stored and weights.dropna(subset=topic).groupBy(topic).count().where(F.col("count") > WINDOW_ROWS).isEmpty():
+        vectors = clean_weights(weights.repartition(*topic)).withColumn("item", topic_key())
+        return stage(normalize(vectors.withColumnRenamed("term_id", "term"), Window.partitionBy(topic)))
     return stage(weights_as_vectors(weights))
 
 

@@ -1,5 +1,5 @@
 """Operators on sparse vectors in long form: one row (item, term, weight) per positive weight.
 
 Items and terms may be of any type that sorts, structs included. Pairs of items are columns `a` and
-`b`. Vectors are never gathered into arrays, so one of them may be as long as the table.
+`b`. Only vectors of bounded length are gathered into one row, so a vector may be as long as the table.
 """

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from linkloom.operators.summaries import with_group_values
@@ -15,19 +15,26 @@ _EXTREME, _RESCUE = 2.0**400, 2.0**600
 LIFT = 2.0**500
 
 
-def normalize(vectors: DataFrame) -> DataFrame:
+def normalize(vectors: DataFrame, window: WindowSpec | None = None) -> DataFrame:
     """Add each weight's `share` of its vector's total, and its `unit` value at Euclidean length 1.
 
     Both are right for any finite weights: the sums are taken at three scales, and the greatest weight picks one.
+    If each vector fits a task, pass a `window` that partitions the rows by vector, which spares a join.
     """
     weight = F.col("weight")
 
+    def whole(aggregate: Column) -> Column:
+        return aggregate.over(window) if window else aggregate
+
     def sums(scale: float) -> Column:
         x = weight * scale
-        return F.struct(F.lit(scale).alias("scale"), F.sum(x).alias("total"), F.sqrt(F.sum(x * x)).alias("length"))
+        total, length = whole(F.sum(x)), F.sqrt(whole(F.sum(x * x)))
+        return F.struct(F.lit(scale).alias("scale"), total.alias("total"), length.alias("length"))
 
-    fitting = F.when(F.max(weight) > _EXTREME, sums(1 / _RESCUE)).when(F.max(weight) < 1 / _EXTREME, sums(_RESCUE))
-    return with_group_values(vectors, ["item"], sums=fitting.otherwise(sums(1.0))).selectExpr(
+    peak = whole(F.max(weight))
+    fitting = F.when(peak > _EXTREME, sums(1 / _RESCUE)).when(peak < 1 / _EXTREME, sums(_RESCUE)).otherwise(sums(1.0))
+    summed = vectors.withColumn("sums", fitting) if window else with_group_values(vectors, ["item"], sums=fitting)
+    return summed.selectExpr(
         "item",
         "term",
         "weight",

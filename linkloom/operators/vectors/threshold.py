@@ -1,18 +1,20 @@
 """Exact search for all pairs of unit vectors whose dot product reaches a threshold."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import TIE_SCALE, comparable
 from linkloom.operators.graph.components import connected_components, name_components
-from linkloom.operators.joins import many_to_many_join, skew_join, tiled_join
+from linkloom.operators.joins import many_to_many_join, sieved, skew_join, tiled_join
 from linkloom.operators.summaries import with_group_values
 from linkloom.operators.vectors.metrics import unit_dot
 from linkloom.operators.vectors.pairs import as_side, fingerprints, mirrored, shared_terms
-from linkloom.scratch import stage
+from linkloom.scratch import Staged, stage
 
 BUCKETS_PER_BAND = 16
 OUTLINE_CELLS = 48
+RARE_HOLDERS = 64
+PACKED_TERMS = 1024
 
 # The lengths in an outline are rounded up to this many steps, so that each fits a byte.
 _STEPS = 126
@@ -31,7 +33,7 @@ class CloseVectors:
         grouped = with_group_values(fingerprints(vectors), ["fingerprint"], original=F.min("item"))
         self.members = stage(grouped.select("item", "original"))
         self._originals = self.members.where("item = original").select("item")
-        self.links = stage(_close_pairs(skew_join(vectors, self._originals, "item", "left_semi"), threshold))
+        self.links = stage(_close_pairs(vectors, self._originals, threshold))
 
     def original_pairs(self) -> DataFrame:
         """(a, b, score) over the originals, in both orders and with each beside itself."""
@@ -59,37 +61,108 @@ class CloseVectors:
         return mirrored(links).union(self._originals.select("item", "item", *perfect))
 
 
-def _close_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
-    """Prefix filtering (Bayardo, Ma and Srikant, 2007), then an exact score for each pair left.
+def _close_pairs(vectors: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """Prefix filtering (Bayardo, Ma and Srikant, 2007) among the `items`, then an exact score for each pair left.
 
-    Terms are put in buckets from rare to common. From a pair's first shared bucket onwards, the
+    Terms are put in buckets from rare to common. From a pair's first shared term onwards, the
     lengths of what remains of the two vectors bound their dot product. So only a vector's first few
-    buckets can start a close pair, and the common terms, which come last, pair up almost nothing.
+    terms can start a close pair, and the common terms, which come last, pair up almost nothing.
 
     Terms are also hashed into cells, and a vector's outline is its length in each. The dot product of two outlines
     bounds that of the vectors, so most pairs are dismissed where they meet, before any shuffle.
+
+    A vector of up to `PACKED_TERMS` terms travels as one row, and so does a pair of them. A wider one stays spread
+    over the tasks, and its pairs are scored term by term.
     """
     needed = max(threshold - 2 / TIE_SCALE, 0.0) ** 2
-    bucket = F.floor(2 * F.log2(F.count("*"))) * BUCKETS_PER_BAND + F.pmod(F.hash("term"), BUCKETS_PER_BAND)
-    vectors = stage(with_group_values(vectors, ["term"], bucket=bucket))
-
-    # The window holds one row per bucket and cell, however many terms a vector has.
-    cell = F.pmod(F.hash("term"), OUTLINE_CELLS).alias("cell")
-    squares = vectors.groupBy("item", "bucket", cell).agg(F.sum(F.col("weight") * F.col("weight")).alias("square"))
-    squares = squares.withColumn("rest", F.sum("square").over(Window.partitionBy("item").orderBy(F.desc("bucket"))))
-    lengths = (f"tinyint(ceil({_STEPS} * sqrt(sum(if(cell = {at}, square, 0)))))" for at in range(OUTLINE_CELLS))
-    opening = F.when(F.col("rest") >= needed, F.struct("bucket", "rest"))
-    outlined = squares.groupBy("item").agg(F.expr(f"array({', '.join(lengths)})"), F.collect_set(opening))
-    openings = outlined.toDF("item", "outline", "openings").select("item", "outline", F.inline("openings"))
-    prefixes = stage(skew_join(vectors, openings, ["item", "bucket"]).select("item", "term", "rest", "outline"))
+    bucketed = _with_buckets(vectors)
+    wide = vectors.groupBy("item").count().where(F.col("count") > PACKED_TERMS).select("item")
+    wide = Staged(wide.join(items, "item", "left_semi"))
+    narrow = skew_join(bucketed, wide.rows, "item", "left_anti") if wide.count else bucketed
+    packed = stage(_packed(narrow.join(items, "item", "left_semi"), needed))
+    prefixes = packed.select("item", "outline", F.inline("openings"), F.lit(False).alias("is_wide"))
+
+    if wide.count:
+        wide_prefixes = stage(_wide_prefixes(stage(skew_join(bucketed, wide.rows, "item", "left_semi")), needed))
+        candidates = stage(_candidates(prefixes.unionByName(wide_prefixes), needed))
+        scores = _packed_scores(candidates.where("NOT is_wide"), packed)
+        scores = scores.union(_spread_scores(candidates.where("is_wide"), vectors))
+    else:
+        scores = _packed_scores(_candidates(prefixes, needed), packed)
+    return scores.where(comparable(F.col("score")) >= threshold)
+
+
+def _with_buckets(vectors: DataFrame) -> DataFrame:
+    """Add each term's `bucket`. All rare terms share the first band, so only the others have to be looked up."""
+    common = vectors.groupBy("term").count().where(F.col("count") > RARE_HOLDERS)
+    bands = stage(common.select("term", F.floor(2 * F.log2("count")).alias("band")))
+    bucket = F.coalesce("band", F.lit(0)) * BUCKETS_PER_BAND + F.pmod(F.hash("term"), BUCKETS_PER_BAND)
+    return skew_join(vectors.where("term IS NOT NULL"), bands, "term", "left").withColumn("bucket", bucket).drop("band")
+
+
+def _packed(vectors: DataFrame, needed: float) -> DataFrame:
+    """(item, weights, openings, outline): a row per vector, with a map from term to weight."""
+    parts = vectors.repartition("item").withColumns({"cell": _cell(), "square": F.col("weight") * F.col("weight")})
+    weights = F.map_from_entries(F.collect_list(F.struct("term", "weight")))
+    return _outlined(parts, ["bucket", "term"], needed, weights.alias("weights"))
+
+
+def _wide_prefixes(vectors: DataFrame, needed: float) -> DataFrame:
+    """The terms of each vector's first buckets. A task holds one row per bucket and cell, however wide the vector."""
+    square = F.sum(F.col("weight") * F.col("weight")).alias("square")
+    outlined = _outlined(vectors.groupBy("item", "bucket", _cell().alias("cell")).agg(square), ["bucket"], needed)
+    prefixes = skew_join(vectors, outlined.select("item", "outline", F.inline("openings")), ["item", "bucket"])
+    return prefixes.select("item", "outline", "bucket", "term", "rest", F.lit(True).alias("is_wide"))
+
+
+def _outlined(parts: DataFrame, order: list[str], needed: float, *more: Column) -> DataFrame:
+    """Gather rows (item, cell, square, ...) into each vector's `outline`, its `openings` and any `more` aggregates.
+
+    An opening is a place in the `order` from which the `rest` of the squared length is still as much as needed.
+    """
+    from_the_end = Window.partitionBy("item").orderBy(*map(F.desc, order))
+    openings = F.collect_set(F.when(F.col("rest") >= needed, F.struct(*order, "rest")))
+    length = "sqrt(aggregate(filter(parts, part -> part.cell = at), 0D, (total, part) -> total + part.square))"
+    outline = f"transform(sequence(0, {OUTLINE_CELLS - 1}), at -> tinyint(ceil({_STEPS} * {length})))"
+    return (
+        parts.withColumn("rest", F.sum("square").over(from_the_end))
+        .groupBy("item")
+        .agg(*more, F.collect_list(F.struct("cell", "square")).alias("parts"), openings.alias("openings"))
+        .withColumn("outline", F.expr(outline))
+        .drop("parts")
+    )
+
+
+def _cell() -> Column:
+    return F.pmod(F.hash("term"), OUTLINE_CELLS)
+
 
+def _candidates(prefixes: DataFrame, needed: float) -> DataFrame:
+    """(a, b, is_wide): the pairs that no bound dismisses. A rare term has too few holders to need tiles."""
+
+    def sides(chosen: Column) -> list[DataFrame]:
+        return [as_side(prefixes.where(chosen).drop("bucket"), side) for side in ("a", "b")]
+
+    is_rare = F.col("bucket") < BUCKETS_PER_BAND
     bound = F.expr("aggregate(zip_with(outline_a, outline_b, (x, y) -> int(x) * y), 0, (total, xy) -> total + xy)")
-    candidates = tiled_join(as_side(prefixes, "a"), as_side(prefixes, "b"), "term")
-    candidates = candidates.where((F.col("a") < F.col("b")) & (F.col("rest_a") * F.col("rest_b") >= needed))
-    candidates = candidates.where(bound >= needed**0.5 * _STEPS**2)
     return (
-        shared_terms(candidates.select("a", "b").distinct(), vectors)
-        .groupBy("a", "b")
-        .agg(unit_dot(F.col("weight_a"), F.col("weight_b")).alias("score"))
-        .where(comparable(F.col("score")) >= threshold)
+        skew_join(*sides(is_rare), "term")
+        .unionByName(tiled_join(*sides(~is_rare), "term"))
+        .where((F.col("a") < F.col("b")) & (F.col("rest_a") * F.col("rest_b") >= needed))
+        .where(bound >= needed**0.5 * _STEPS**2)
+        .selectExpr("a", "b", "is_wide_a OR is_wide_b AS is_wide")
+        .distinct()
     )
+
+
+def _packed_scores(pairs: DataFrame, packed: DataFrame) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = skew_join(pairs, as_side(packed.select("item", "weights"), side), side)
+    products = "map_values(map_zip_with(weights_a, weights_b, (term, x, y) -> nvl(x * y, 0D)))"
+    return pairs.selectExpr("a", "b", f"least(aggregate({products}, 0D, (total, xy) -> total + xy), 1D) AS score")
+
+
+def _spread_scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    paired = sieved(vectors, pairs.select(F.explode(F.array("a", "b")).alias("item")), "item")
+    score = unit_dot(F.col("weight_a"), F.col("weight_b"))
+    return shared_terms(pairs.select("a", "b"), paired).groupBy("a", "b").agg(score.alias("score"))

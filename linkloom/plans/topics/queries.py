@@ -176,7 +176,7 @@ def paper_topic_assignment(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, tables: str) -> DataFrame:
-    return model.topic_vectors(read_table(spark, tables, "topic_weights"))
+    return model.topic_vectors(read_table(spark, tables, "topic_weights"), stored=True)
 
 
 def _near_identical(spark: SparkSession, tables: str) -> DataFrame:

@@ -47,3 +47,15 @@ def test_events_count_every_copy(model, vectors):
     close = Counter((a, int(b[1]) - int(a[1])) for a, b, score in naive.matrix(roots, roots) if round(score, 9) >= 0.9)
     expected = [(*topic, close[topic, -1], close[topic, 1]) for topic in model]
     assert_rows(events(vectors).drop("origin", "fate"), expected)
+
+
+@pytest.mark.parametrize("window_rows", [2, 100])
+def test_stored_weights_give_the_same_vectors(spark, monkeypatch, window_rows):
+    monkeypatch.setattr("linkloom.operators.topics.model.WINDOW_ROWS", window_rows)
+    terms = [("x", 1.0), ("x", 2.0), ("y", 4.0), ("y", math.nan), ("z", -1.0), (None, 1.0)]
+    scales = dict(enumerate([1e-300, 1.0, 1e307]))
+    rows = [(year, term, at, x * scales[at]) for year in ("2015", None) for at in scales for term, x in terms]
+    kept = [("x", 3), ("y", 4)]
+    expected = [(at, "2015", term, x * scales[at], x / 7, x / 5) for at in scales for term, x in kept]
+    vectors = topic_vectors(frame(spark, rows, "topic_weights"), stored=True)
+    assert_rows(vectors.select("item.*", "term", "weight", "share", "unit"), expected)

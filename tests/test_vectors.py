@@ -104,6 +104,15 @@ def test_close_vectors_are_exact(spark, threshold):
     assert_rows(close.groups(), naive.components([row[:2] for row in expected]))
 
 
+@pytest.mark.parametrize(("threshold", "packed_terms"), [(0.5, 3), (0.9, 3), (0.9, 0)])
+def test_close_vectors_are_exact_with_wide_vectors_and_common_terms(spark, monkeypatch, threshold, packed_terms):
+    monkeypatch.setattr("linkloom.operators.vectors.threshold.PACKED_TERMS", packed_terms)
+    monkeypatch.setattr("linkloom.operators.vectors.threshold.RARE_HOLDERS", 5)
+    units = {item: naive.unit(vector) for item, vector in sample(10, count=200).items()}
+    expected = [row for row in naive.matrix(units, units) if round(row[2], 9) >= threshold]
+    assert_rows(CloseVectors(long_form(spark, units), threshold).pairs(), expected)
+
+
 def test_the_scale_of_a_vector_changes_no_cosine(spark):
     scales = [1e-300, 1e-170, 1.0, 1e160, 1e307]
     vectors = {item: {"x": 9 * scale, "y": scale} for item, scale in enumerate(scales)}
