@@ -41,3 +41,12 @@ def run_with_few_shuffles(spark, configure, topics, tmp_path):
 def test_each_theme_is_one_group(run_with_few_shuffles, topics):
     expected = [(theme, year, theme, "2010", len(YEARS)) for theme, year in topics]
     assert_rows(run_with_few_shuffles(queries.similar_topic_groups), expected)
+
+
+def pairs_within_themes(topics) -> list[tuple]:
+    roots = {topic: naive.unit({term: weight**0.5 for term, weight in held.items()}) for topic, held in topics.items()}
+    return [(*a, *b, score) for a, b, score in naive.matrix(roots, roots)]
+
+
+def test_the_pairs_of_a_theme_keep_their_id(run_with_few_shuffles, topics):
+    assert_rows(run_with_few_shuffles(queries.similar_same_id_or_period), pairs_within_themes(topics))
