@@ -50,3 +50,7 @@ def pairs_within_themes(topics) -> list[tuple]:
 
 def test_the_pairs_of_a_theme_keep_their_id(run_with_few_shuffles, topics):
     assert_rows(run_with_few_shuffles(queries.similar_same_id_or_period), pairs_within_themes(topics))
+
+
+def test_all_the_years_of_a_theme_pair_up(run_with_few_shuffles, topics):
+    assert_rows(run_with_few_shuffles(queries.similar_topic_pairs), pairs_within_themes(topics))
