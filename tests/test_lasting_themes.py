@@ -54,3 +54,9 @@ def test_the_pairs_of_a_theme_keep_their_id(run_with_few_shuffles, topics):
 
 def test_all_the_years_of_a_theme_pair_up(run_with_few_shuffles, topics):
     assert_rows(run_with_few_shuffles(queries.similar_topic_pairs), pairs_within_themes(topics))
+
+
+def test_a_theme_continues_from_its_first_year_to_its_last(run_with_few_shuffles, topics):
+    ends = {"2010": (0, 1, "born", "continues"), "2019": (1, 0, "continued", "ends")}
+    expected = [(theme, year, *ends.get(year, (1, 1, "continued", "continues"))) for theme, year in topics]
+    assert_rows(run_with_few_shuffles(queries.topic_evolution_events), expected)
