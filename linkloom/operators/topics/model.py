@@ -38,17 +38,21 @@ def weights_as_vectors(weights: DataFrame) -> DataFrame:
     return normalize(clean_weights(weights).select(topic_key(), "term_id", "weight").toDF("item", "term", "weight"))
 
 
-def topic_vectors(weights: DataFrame, stored: bool = False) -> DataFrame:
-    """`weights_as_vectors`, staged for operators that read them more than once.
+def stored_weights_as_vectors(weights: DataFrame) -> DataFrame:
+    """`weights_as_vectors` for weights that are cheap to read twice, and so are counted first.
 
-    Weights that are `stored`, and so cheap to read twice, are counted first. If no topic has over `WINDOW_ROWS` of
-    them, one shuffle by topic serves both to clean and to normalise them.
+    If no topic has over `WINDOW_ROWS` of them, one shuffle by topic serves both to clean and to normalise them.
     """
     topic = ["period", "topic_id"]
-    if stored and weights.dropna(subset=topic).groupBy(topic).count().where(F.col("count") > WINDOW_ROWS).isEmpty():
+    if weights.dropna(subset=topic).groupBy(topic).count().where(F.col("count") > WINDOW_ROWS).isEmpty():
         vectors = clean_weights(weights.repartition(*topic)).withColumn("item", topic_key())
-        return stage(normalize(vectors.withColumnRenamed("term_id", "term"), Window.partitionBy(topic)))
-    return stage(weights_as_vectors(weights))
+        return normalize(vectors.withColumnRenamed("term_id", "term"), Window.partitionBy(topic))
+    return weights_as_vectors(weights)
+
+
+def topic_vectors(weights: DataFrame, stored: bool = False) -> DataFrame:
+    """The vectors of any weights, or of `stored` ones, staged for operators that read them more than once."""
+    return stage(stored_weights_as_vectors(weights) if stored else weights_as_vectors(weights))
 
 
 def flatten_pairs(pairs: DataFrame) -> DataFrame:

@@ -1,39 +1,58 @@
 """Exact search for all pairs of unit vectors whose dot product reaches a threshold."""
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from linkloom import arrays
 from linkloom.functions.numbers import TIE_SCALE, comparable
 from linkloom.operators.graph.components import connected_components, name_components
 from linkloom.operators.joins import many_to_many_join, sieved, skew_join, tiled_join
 from linkloom.operators.summaries import with_group_values
 from linkloom.operators.vectors.metrics import unit_dot
+from linkloom.operators.vectors.packed import PackedVectors
 from linkloom.operators.vectors.pairs import as_side, fingerprints, mirrored, shared_terms
-from linkloom.scratch import Staged, stage
+from linkloom.scratch import stage
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUCKETS_PER_BAND = 16
 OUTLINE_CELLS = 48
 RARE_HOLDERS = 64
 PACKED_TERMS = 1024
+BANDED_TERMS = 1 << 20
+WEIGHTS_AT_ONCE = 1 << 18
 
 # The lengths in an outline are rounded up to this many steps, so that each fits a byte.
 _STEPS = 126
 
+# Squares are rounded up to whole grains, so that a running sum over many vectors is exact.
+_GRAIN = 2.0**-40
+
 
 class CloseVectors:
     """Which vectors of length 1 score at least `threshold` with each other, at nine decimals.
 
     Copies of a vector are compared only through the least of them, their original. `members` holds
     (item, original), and `links` holds (a, b, score) for the close originals with a before b.
+    The vectors are read once, so they need not be staged.
     """
 
     def __init__(self, vectors: DataFrame, threshold: float):
         if not 0 < threshold <= 1:
             raise ValueError("The threshold lies above 0 and is at most 1.")
-        grouped = with_group_values(fingerprints(vectors), ["fingerprint"], original=F.min("item"))
+        packed = PackedVectors(vectors, PACKED_TERMS)
+        grouped = with_group_values(fingerprints(packed.rows), ["fingerprint"], original=F.min("item"))
         self.members = stage(grouped.select("item", "original"))
         self._originals = self.members.where("item = original").select("item")
-        self.links = stage(_close_pairs(vectors, self._originals, threshold))
+        copies = self.members.where("item != original").select("item")
+        self.links = stage(_close_pairs(packed, copies, threshold))
 
     def original_pairs(self) -> DataFrame:
         """(a, b, score) over the originals, in both orders and with each beside itself."""
@@ -61,80 +80,109 @@ class CloseVectors:
         return mirrored(links).union(self._originals.select("item", "item", *perfect))
 
 
-def _close_pairs(vectors: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    """Prefix filtering (Bayardo, Ma and Srikant, 2007) among the `items`, then an exact score for each pair left.
+def _close_pairs(vectors: PackedVectors, copies: DataFrame, threshold: float) -> DataFrame:
+    """Prefix filtering (Bayardo, Ma and Srikant, 2007) without the `copies`, then an exact score for each pair left.
 
     Terms are put in buckets from rare to common. From a pair's first shared term onwards, the
     lengths of what remains of the two vectors bound their dot product. So only a vector's first few
     terms can start a close pair, and the common terms, which come last, pair up almost nothing.
 
     Terms are also hashed into cells, and a vector's outline is its length in each. The dot product of two outlines
-    bounds that of the vectors, so most pairs are dismissed where they meet, before any shuffle.
+    bounds that of the vectors, so most pairs are dismissed where they meet, before any shuffle. The bounds know
+    a term only by its hash: terms that collide can add candidates, but lose none, and are told apart in the score.
 
     A vector of up to `PACKED_TERMS` terms travels as one row, and so does a pair of them. A wider one stays spread
     over the tasks, and its pairs are scored term by term.
     """
     needed = max(threshold - 2 / TIE_SCALE, 0.0) ** 2
-    bucketed = _with_buckets(vectors)
-    wide = vectors.groupBy("item").count().where(F.col("count") > PACKED_TERMS).select("item")
-    wide = Staged(wide.join(items, "item", "left_semi"))
-    narrow = skew_join(bucketed, wide.rows, "item", "left_anti") if wide.count else bucketed
-    packed = stage(_packed(narrow.join(items, "item", "left_semi"), needed))
-    prefixes = packed.select("item", "outline", F.inline("openings"), F.lit(False).alias("is_wide"))
-
-    if wide.count:
-        wide_prefixes = stage(_wide_prefixes(stage(skew_join(bucketed, wide.rows, "item", "left_semi")), needed))
-        candidates = stage(_candidates(prefixes.unionByName(wide_prefixes), needed))
+    bands = stage(_bands(vectors.rows))
+    known = F.filter("entries", lambda entry: entry["term"].isNotNull())
+    packed = vectors.narrow.where("item IS NOT NULL").withColumn("entries", known)
+    outlined = stage(skew_join(_outlined(packed, bands, needed), copies, "item", "left_anti"))
+    prefixes = outlined.select("item", "outline", F.inline("openings"), F.lit(False).alias("is_wide"))
+
+    if vectors.wide is not None:
+        wide = stage(_with_buckets(skew_join(vectors.wide, copies, "item", "left_anti"), bands))
+        candidates = stage(_candidates(prefixes.unionByName(stage(_wide_prefixes(wide, needed))), needed))
         scores = _packed_scores(candidates.where("NOT is_wide"), packed)
-        scores = scores.union(_spread_scores(candidates.where("is_wide"), vectors))
+        scores = scores.union(_spread_scores(candidates.where("is_wide"), vectors.rows))
     else:
         scores = _packed_scores(_candidates(prefixes, needed), packed)
     return scores.where(comparable(F.col("score")) >= threshold)
 
 
-def _with_buckets(vectors: DataFrame) -> DataFrame:
-    """Add each term's `bucket`. All rare terms share the first band, so only the others have to be looked up."""
-    common = vectors.groupBy("term").count().where(F.col("count") > RARE_HOLDERS)
-    bands = stage(common.select("term", F.floor(2 * F.log2("count")).alias("band")))
-    bucket = F.coalesce("band", F.lit(0)) * BUCKETS_PER_BAND + F.pmod(F.hash("term"), BUCKETS_PER_BAND)
-    return skew_join(vectors.where("term IS NOT NULL"), bands, "term", "left").withColumn("bucket", bucket).drop("band")
+def _hashed(vectors: DataFrame) -> DataFrame:
+    return vectors.where("term IS NOT NULL").withColumn("term", F.hash("term"))
 
 
-def _packed(vectors: DataFrame, needed: float) -> DataFrame:
-    """(item, weights, openings, outline): a row per vector, with a map from term to weight."""
-    parts = vectors.repartition("item").withColumns({"cell": _cell(), "square": F.col("weight") * F.col("weight")})
-    weights = F.map_from_entries(F.collect_list(F.struct("term", "weight")))
-    return _outlined(parts, ["bucket", "term"], needed, weights.alias("weights"))
+def _bands(vectors: DataFrame) -> DataFrame:
+    """(term, band) for the hashes of the commonest terms. All others share the first band.
 
+    Any order of the terms finds every pair, so the bound on this table's size costs no result.
+    """
+    common = _hashed(vectors).groupBy("term").count().where(F.col("count") > RARE_HOLDERS)
+    commonest = common.orderBy(F.desc("count"), "term").limit(BANDED_TERMS)
+    return commonest.select("term", F.floor(2 * F.log2("count")).cast("int").alias("band"))
 
-def _wide_prefixes(vectors: DataFrame, needed: float) -> DataFrame:
-    """The terms of each vector's first buckets. A task holds one row per bucket and cell, however wide the vector."""
-    square = F.sum(F.col("weight") * F.col("weight")).alias("square")
-    outlined = _outlined(vectors.groupBy("item", "bucket", _cell().alias("cell")).agg(square), ["bucket"], needed)
-    prefixes = skew_join(vectors, outlined.select("item", "outline", F.inline("openings")), ["item", "bucket"])
-    return prefixes.select("item", "outline", "bucket", "term", "rest", F.lit(True).alias("is_wide"))
+
+def _with_buckets(vectors: DataFrame, bands: DataFrame) -> DataFrame:
+    """Hash each term, and add its `bucket`."""
+    bucket = F.coalesce("band", F.lit(0)) * BUCKETS_PER_BAND + F.pmod("term", BUCKETS_PER_BAND)
+    return skew_join(_hashed(vectors), bands, "term", "left").withColumn("bucket", bucket).drop("band")
 
 
-def _outlined(parts: DataFrame, order: list[str], needed: float, *more: Column) -> DataFrame:
-    """Gather rows (item, cell, square, ...) into each vector's `outline`, its `openings` and any `more` aggregates.
+def _outlined(packed: DataFrame, bands: DataFrame, needed: float) -> DataFrame:
+    """(item, outline, openings) for each packed vector, worked out where it lies.
 
-    An opening is a place in the `order` from which the `rest` of the squared length is still as much as needed.
+    An opening is a term from which on, in the order of the buckets, the `rest` of the squared length is still as much
+    as needed.
     """
-    from_the_end = Window.partitionBy("item").orderBy(*map(F.desc, order))
-    openings = F.collect_set(F.when(F.col("rest") >= needed, F.struct(*order, "rest")))
+    listed = bands.toArrow().sort_by("term")
+    lookup = listed["term"].to_numpy(), np.append(listed["band"].to_numpy(), np.int32(0))
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in arrays.portions(batch["terms"].offsets.to_numpy(), WEIGHTS_AT_ONCE):
+                yield _outline_batch(batch[portion], *lookup, needed)
+
+    added = "outline array<tinyint>, openings array<struct<bucket int, term int, rest double>>"
+    hashed = packed.selectExpr("item", "transform(entries, e -> hash(e.term)) AS terms", "entries.weight AS weights")
+    return hashed.mapInArrow(outline, StructType([packed.schema["item"], *StructType.fromDDL(added)]))
+
+
+def _outline_batch(batch: pa.RecordBatch, common: np.ndarray, bands: np.ndarray, needed: float) -> pa.RecordBatch:
+    """`bands` holds the band of each of the sorted `common` terms, and last that of all others."""
+    bounds = arrays.bounds_of(batch["terms"].value_lengths().to_numpy())
+    owners, terms = arrays.owners(bounds), batch["terms"].flatten().to_numpy()
+    squares = np.nan_to_num(batch["weights"].flatten().to_numpy(zero_copy_only=False).astype(float)) ** 2
+    cells = np.bincount(owners * OUTLINE_CELLS + terms % OUTLINE_CELLS, squares, len(batch) * OUTLINE_CELLS)
+    outlines = arrays.lists(np.ceil(_STEPS * np.sqrt(cells)).astype(np.int8), np.arange(len(bounds)) * OUTLINE_CELLS)
+
+    buckets = bands[arrays.find(common, terms)] * BUCKETS_PER_BAND + terms % BUCKETS_PER_BAND
+    order = np.lexsort((terms, buckets, owners))
+    totals = arrays.bounds_of(np.ceil(squares[order] / _GRAIN).astype(np.int64))
+    rests = (totals[bounds[owners + 1]] - totals[:-1]) * _GRAIN
+    opens = rests >= needed
+    fields = {"bucket": buckets[order[opens]], "term": terms[order[opens]], "rest": rests[opens]}
+    openings = arrays.lists(pa.record_batch(fields).to_struct_array(), arrays.bounds_of(opens)[bounds])
+    return pa.record_batch({"item": batch["item"], "outline": outlines, "openings": openings})
+
+
+def _wide_prefixes(vectors: DataFrame, needed: float) -> DataFrame:
+    """The terms of each vector's first buckets. A task holds one row per bucket and cell, however wide the vector."""
+    square = F.sum(F.col("weight") * F.col("weight")).alias("square")
+    parts = vectors.groupBy("item", "bucket", F.pmod("term", OUTLINE_CELLS).alias("cell")).agg(square)
+    openings = F.collect_set(F.when(F.col("rest") >= needed, F.struct("bucket", "rest")))
     length = "sqrt(aggregate(filter(parts, part -> part.cell = at), 0D, (total, part) -> total + part.square))"
     outline = f"transform(sequence(0, {OUTLINE_CELLS - 1}), at -> tinyint(ceil({_STEPS} * {length})))"
-    return (
-        parts.withColumn("rest", F.sum("square").over(from_the_end))
+    outlined = (
+        parts.withColumn("rest", F.sum("square").over(Window.partitionBy("item").orderBy(F.desc("bucket"))))
         .groupBy("item")
-        .agg(*more, F.collect_list(F.struct("cell", "square")).alias("parts"), openings.alias("openings"))
+        .agg(F.collect_list(F.struct("cell", "square")).alias("parts"), openings.alias("openings"))
         .withColumn("outline", F.expr(outline))
-        .drop("parts")
     )
-
-
-def _cell() -> Column:
-    return F.pmod(F.hash("term"), OUTLINE_CELLS)
+    prefixes = skew_join(vectors, outlined.select("item", "outline", F.inline("openings")), ["item", "bucket"])
+    return prefixes.select("item", "outline", "bucket", "term", "rest", F.lit(True).alias("is_wide"))
 
 
 def _candidates(prefixes: DataFrame, needed: float) -> DataFrame:
@@ -156,8 +204,9 @@ def _candidates(prefixes: DataFrame, needed: float) -> DataFrame:
 
 
 def _packed_scores(pairs: DataFrame, packed: DataFrame) -> DataFrame:
+    weights = packed.select("item", F.map_from_entries(F.sort_array("entries")).alias("weights"))
     for side in ("a", "b"):
-        pairs = skew_join(pairs, as_side(packed.select("item", "weights"), side), side)
+        pairs = skew_join(pairs, as_side(weights, side), side)
     products = "map_values(map_zip_with(weights_a, weights_b, (term, x, y) -> nvl(x * y, 0D)))"
     return pairs.selectExpr("a", "b", f"least(aggregate({products}, 0D, (total, xy) -> total + xy), 1D) AS score")
 

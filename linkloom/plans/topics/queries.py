@@ -122,12 +122,12 @@ def similar_same_id_or_period(spark: SparkSession, tables: str) -> DataFrame:
 
 def similar_topic_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Near-identical topics of all periods, collapsed into themes."""
-    return similarity.themes(_vectors(spark, tables))
+    return similarity.themes(_unstaged_vectors(spark, tables))
 
 
 def similar_topics_approx(spark: SparkSession, tables: str) -> DataFrame:
     """The topic pairs with a cosine of at least 0.9, found without the matrix. None is missed."""
-    close = CloseVectors(COSINE.view(_vectors(spark, tables)), similarity.NEAR_IDENTICAL)
+    close = CloseVectors(COSINE.view(_unstaged_vectors(spark, tables)), similarity.NEAR_IDENTICAL)
     return flatten_pairs(close.pairs().where("a < b")).withColumnRenamed("score", "cosine")
 
 
@@ -179,8 +179,12 @@ def _vectors(spark: SparkSession, tables: str) -> DataFrame:
     return model.topic_vectors(read_table(spark, tables, "topic_weights"), stored=True)
 
 
+def _unstaged_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    return model.stored_weights_as_vectors(read_table(spark, tables, "topic_weights"))
+
+
 def _near_identical(spark: SparkSession, tables: str) -> DataFrame:
-    return CloseVectors(BHATTACHARYYA.view(_vectors(spark, tables)), similarity.NEAR_IDENTICAL).pairs()
+    return CloseVectors(BHATTACHARYYA.view(_unstaged_vectors(spark, tables)), similarity.NEAR_IDENTICAL).pairs()
 
 
 def _weights_and_vocabulary(spark: SparkSession, tables: str) -> list[DataFrame]:
