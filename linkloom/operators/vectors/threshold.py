@@ -185,6 +185,11 @@ def _wide_prefixes(vectors: DataFrame, needed: float) -> DataFrame:
     return prefixes.select("item", "outline", "bucket", "term", "rest", F.lit(True).alias("is_wide"))
 
 
+def _unbroadcast(rows: DataFrame) -> DataFrame:
+    """Spark sizes packed rows by their compressed files, and would send a whole model through the driver."""
+    return rows.hint("merge")
+
+
 def _candidates(prefixes: DataFrame, needed: float) -> DataFrame:
     """(a, b, is_wide): the pairs that no bound dismisses. A rare term has too few holders to need tiles."""
 
@@ -194,7 +199,7 @@ def _candidates(prefixes: DataFrame, needed: float) -> DataFrame:
     is_rare = F.col("bucket") < BUCKETS_PER_BAND
     bound = F.expr("aggregate(zip_with(outline_a, outline_b, (x, y) -> int(x) * y), 0, (total, xy) -> total + xy)")
     return (
-        skew_join(*sides(is_rare), "term")
+        skew_join(*map(_unbroadcast, sides(is_rare)), "term")
         .unionByName(tiled_join(*sides(~is_rare), "term"))
         .where((F.col("a") < F.col("b")) & (F.col("rest_a") * F.col("rest_b") >= needed))
         .where(bound >= needed**0.5 * _STEPS**2)
@@ -204,7 +209,7 @@ def _candidates(prefixes: DataFrame, needed: float) -> DataFrame:
 
 
 def _packed_scores(pairs: DataFrame, packed: DataFrame) -> DataFrame:
-    weights = packed.select("item", F.map_from_entries(F.sort_array("entries")).alias("weights"))
+    weights = _unbroadcast(packed.select("item", F.map_from_entries(F.sort_array("entries")).alias("weights")))
     for side in ("a", "b"):
         pairs = skew_join(pairs, as_side(weights, side), side)
     products = "map_values(map_zip_with(weights_a, weights_b, (term, x, y) -> nvl(x * y, 0D)))"

@@ -44,3 +44,8 @@ def work_for(spark, configure, topics, tmp_path):
 
 def test_pairs_that_keep_their_id_take_one_shuffle_of_the_weights(work_for, close_pairs):
     assert work_for(queries.similar_same_id_or_period, close_pairs).shuffled < 2 * WEIGHTS
+
+
+def test_shuffles_do_not_jump_when_a_model_outgrows_broadcasts(work_for, close_pairs):
+    small, large = (work_for(queries.similar_topic_pairs, close_pairs, limit) for limit in ("10m", "-1"))
+    assert large.shuffled_bytes < 1.25 * small.shuffled_bytes

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 class Work:
     read: int = 0
     shuffled: int = 0
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -38,3 +39,4 @@ def measured(spark: SparkSession) -> Iterator[Work]:
                 if task := event.get("Task Metrics"):
                     work.read += task["Input Metrics"]["Records Read"]
                     work.shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                    work.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
