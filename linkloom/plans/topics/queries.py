@@ -161,7 +161,7 @@ def lineage_summaries(spark: SparkSession, tables: str) -> DataFrame:
 
 def topic_evolution_events(spark: SparkSession, tables: str) -> DataFrame:
     """Which topics are born, continue, merge, split or end."""
-    return evolution.events(_vectors(spark, tables))
+    return evolution.events(_unstaged_vectors(spark, tables))
 
 
 def paper_category_counts(spark: SparkSession, tables: str) -> DataFrame:

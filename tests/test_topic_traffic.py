@@ -49,3 +49,10 @@ def test_pairs_that_keep_their_id_take_one_shuffle_of_the_weights(work_for, clos
 def test_shuffles_do_not_jump_when_a_model_outgrows_broadcasts(work_for, close_pairs):
     small, large = (work_for(queries.similar_topic_pairs, close_pairs, limit) for limit in ("10m", "-1"))
     assert large.shuffled_bytes < 1.25 * small.shuffled_bytes
+
+
+def test_events_take_one_shuffle_of_the_weights_and_stage_none_singly(work_for, topics):
+    events = {"2017": (0, 1, "born", "continues"), "2018": (1, 0, "continued", "ends")}
+    work = work_for(queries.topic_evolution_events, [(theme, year, *events[year]) for theme, year in topics])
+    assert work.shuffled < 2 * WEIGHTS
+    assert work.read < 3 * WEIGHTS
