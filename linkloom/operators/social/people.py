@@ -91,7 +91,7 @@ def strangers_by_mutual_friends(friends: DataFrame, k: int, minimum: float = 0.0
     paired with one another: see `best_overlaps`.
     """
     friends = stage(friends)
-    themselves = friends.select("src", F.col("src").alias("dst")).distinct()
+    themselves = stage(friends.select("src").distinct()).withColumn("dst", F.col("src"))
     excluded = friends.select("src", "dst").union(themselves).toDF("a", "b")
     best = best_overlaps(friends.select("src", "dst", "weight").toDF("item", "term", "weight"), k, minimum, excluded)
     return best.select(F.col("a").alias("person_id"), "position", F.col("b").alias("candidate_id"), "score")

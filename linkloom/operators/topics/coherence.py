@@ -1,14 +1,17 @@
 """How much the leading words of a topic occur together in the papers (Bouma, 2009; Lau et al., 2014)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import zero_below
 from linkloom.functions.text import words
-from linkloom.operators.joins import skew_join
+from linkloom.operators.joins import sieved, skew_join
 from linkloom.operators.ranking import highest_first, top_per_group
+from linkloom.operators.summaries import stack
 from linkloom.operators.vectors.pairs import shared_terms
-from linkloom.scratch import stage
+from linkloom.scratch import Staged, stage
+
+BLOCK_PAPERS = 1024
 
 
 def topic_coherence(vectors: DataFrame, vocabulary: DataFrame, papers: DataFrame, n_leading: int = 10) -> DataFrame:
@@ -19,26 +22,58 @@ def topic_coherence(vectors: DataFrame, vocabulary: DataFrame, papers: DataFrame
     """
     labels = vocabulary.groupBy("id").agg(F.lower(F.min("term"))).toDF("term", "word")
     leading = top_per_group(vectors, ["item"], highest_first("weight", "term"), n_leading)
-    topics = stage(skew_join(leading, labels, "term", "left").groupBy("item").agg(F.collect_set("word").alias("words")))
-    pairs = topics.withColumn("a", F.explode("words")).withColumn("b", F.explode("words")).where("a < b")
+    topics = skew_join(leading, labels, "term", "left").groupBy("item").agg(F.collect_set("word").alias("words"))
+    topics = stage(topics.withColumn("topic_no", F.monotonically_increasing_id()))
 
-    scores = _pair_scores(pairs.select("a", "b").distinct(), topics.select(F.explode("words")), papers)
-    means = skew_join(pairs, scores, ["a", "b"], "left").groupBy("item")
-    means = means.agg(zero_below(F.avg(F.nvl("score", F.lit(-1.0))), 1e-9).alias("coherence"))
-    n_words = F.size("words").alias("n_words")
-    return topics.join(means, "item", "left").select("item.period", "item.topic_id", n_words, "coherence")
+    scores = _pair_scores(topics.select("topic_no", F.explode("words").alias("word")), papers)
+    sums = scores.groupBy("topic_no").agg(F.sum("score").alias("total"), F.count("*").alias("n_scored"))
+    topics = topics.withColumn("n_words", F.size("words")).join(sums, "topic_no", "left")
+    n_pairs = F.col("n_words") / 2 * (F.col("n_words") - 1)
+    never_together = n_pairs - F.col("n_scored")
+    coherence = zero_below(F.try_divide(F.col("total") - never_together, n_pairs), 1e-9).alias("coherence")
+    return topics.fillna(0, ["total", "n_scored"]).select("item.period", "item.topic_id", "n_words", coherence)
 
 
-def _pair_scores(pairs: DataFrame, wanted: DataFrame, papers: DataFrame) -> DataFrame:
-    """(a, b, score) for the pairs that some paper holds. Only the papers of a pair's rarer word are read."""
+def _pair_scores(wanted: DataFrame, papers: DataFrame) -> DataFrame:
+    """(topic_no, score) for each pair of a topic's `wanted` words that some paper holds."""
     papers = papers.where(F.col("paper_id").isNotNull())
     n_papers = float(papers.select("paper_id").distinct().count())
-    held = papers.select(F.explode(words(F.concat_ws(" ", "title", "abstract"))), "paper_id").toDF("item", "term")
-    held = stage(skew_join(held, wanted.toDF("item").distinct(), "item", "left_semi").distinct())
+    numbers = stage(wanted.select("word").distinct().withColumn("word_no", F.monotonically_increasing_id()))
+    word = F.explode(F.array_distinct(words(F.concat_ws(" ", "title", "abstract")))).alias("word")
+    held = sieved(papers.select(word, "paper_id"), numbers, "word")
+    held = stage(skew_join(held, numbers, "word").select("word_no", "paper_id").distinct())
+    counts = numbers.join(held.groupBy("word_no").agg(F.count("*").alias("n")), "word_no")
 
-    counted = shared_terms(pairs, held.withColumn("weight", F.lit(1))).groupBy("a", "b").count()
-    for side in ("a", "b"):
-        counted = skew_join(counted, held.groupBy("item").count().toDF(side, f"n_{side}"), side)
-    both = F.col("count")
+    pairs = _word_pairs(skew_join(wanted, counts, "word"))
+    counted = _count_together(pairs.drop("topic_no").distinct(), held)
+    both = F.col("both")
     information = F.ln(n_papers * both / F.col("n_a") / F.col("n_b")) / F.ln(n_papers / both)
-    return counted.select("a", "b", F.when(both == n_papers, 1.0).otherwise(information).alias("score"))
+    score = F.when(both == n_papers, 1.0).otherwise(information).alias("score")
+    return skew_join(pairs.select("topic_no", "a", "b"), counted, ["a", "b"]).select("topic_no", score)
+
+
+def _word_pairs(leaders: DataFrame) -> DataFrame:
+    """(topic_no, a, b, n_a, n_b): each two words of a topic by number, the rarer first, and their counts of papers."""
+    topics = stage(leaders.groupBy("topic_no").agg(F.collect_list(F.struct("n", "word_no")).alias("words")))
+    pairs = topics.withColumn("x", F.explode("words")).withColumn("y", F.explode("words")).where("x < y")
+    return pairs.selectExpr("topic_no", "x.word_no AS a", "y.word_no AS b", "x.n AS n_a", "y.n AS n_b")
+
+
+def _count_together(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    """The pairs (a, b, n_a, n_b) that some paper holds, with the number of papers that hold `both` words.
+
+    A word's papers travel as lists, and only those of the rarer word are copied for a pair. The papers of a pair
+    are dealt into blocks, so that a list of its commoner word has no more than about `BLOCK_PAPERS`. The number of
+    blocks is a power of 8, so a word is listed in only a few ways.
+    """
+    n_blocks = F.pow(8, F.ceil(F.log(8.0, F.ceil(F.col("n_b") / BLOCK_PAPERS)))).cast("bigint").alias("n_blocks")
+    staged = Staged(pairs, ways=F.collect_set(n_blocks))
+    needed = staged.rows.select(F.explode(F.array("a", "b")).alias("word_no"), n_blocks).distinct()
+    block = F.pmod(F.xxhash64("paper_id"), "n_blocks")
+    lists = skew_join(held, needed, "word_no").groupBy("n_blocks", "word_no", block).agg(F.collect_list("paper_id"))
+    lists = stage(lists.toDF("n_blocks", "item", "term", "weight"))
+
+    ways = staged.measured["ways"] or [1]
+    shared = stack(shared_terms(staged.rows.where(n_blocks == n), lists.where(F.col("n_blocks") == n)) for n in ways)
+    both = F.sum(F.size(F.array_intersect("weight_b", "weight_a"))).alias("both")
+    return shared.groupBy(*pairs.columns).agg(both).where(F.col("both") > 0)

@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.joins import skew_join
+from linkloom.operators.topics.model import number_topics
 from linkloom.operators.vectors.metrics import BHATTACHARYYA
 from linkloom.operators.vectors.search import best_matches
 from linkloom.operators.vectors.threshold import CloseVectors
+from linkloom.scratch import Staged
 
 NEAR_IDENTICAL = 0.9
+GATHERED_TERMS = 1024
 
 
 def within(vectors: DataFrame, block: Column) -> DataFrame:
@@ -21,11 +25,25 @@ def same_id_or_period() -> Column:
 
 
 def nearest_topics(vectors: DataFrame, k: int) -> DataFrame:
-    """(a, position, b, score): each topic's `k` closest other topics by Bhattacharyya coefficient."""
-    roots = BHATTACHARYYA.view(vectors)
-    others = best_matches(roots, roots, k + 1).where("a != b")
+    """(a, position, b, score): each topic's `k` closest other topics by Bhattacharyya coefficient.
+
+    The search knows topics by numbers, which sort as they do and are cheaper to move. A topic of up to
+    `GATHERED_TERMS` terms is scored in one task; the pairs of a wider one stay spread.
+    """
+    numbers = number_topics(vectors).select("item", "topic_no", (F.col("n_terms") > GATHERED_TERMS).alias("is_wide"))
+    numbered = skew_join(BHATTACHARYYA.view(vectors), numbers, "item")
+    roots = Staged(numbered.selectExpr("topic_no AS item", "term", "weight", "is_wide"), wide=F.count_if("is_wide"))
+
+    candidates = roots.rows.drop("is_wide")
+    best = best_matches(roots.rows.where("NOT is_wide").drop("is_wide"), candidates, k + 1, gather=True)
+    if roots.measured["wide"]:
+        best = best.union(best_matches(roots.rows.where("is_wide").drop("is_wide"), candidates, k + 1))
+    others = best.where("a != b")
     ranked = others.withColumn("position", F.row_number().over(Window.partitionBy("a").orderBy("position")))
-    return ranked.where(F.col("position") <= k).select("a", "position", "b", "score")
+    nearest = ranked.where(F.col("position") <= k)
+    for side in ("a", "b"):
+        nearest = skew_join(nearest, numbers.select("topic_no", "item").toDF(side, f"item_{side}"), side)
+    return nearest.selectExpr("item_a AS a", "position", "item_b AS b", "score")
 
 
 def themes(vectors: DataFrame, threshold: float = NEAR_IDENTICAL) -> DataFrame:

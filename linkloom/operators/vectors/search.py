@@ -14,26 +14,35 @@ from linkloom.operators.joins import skew_join, tiled_join
 from linkloom.operators.ranking import Order, first_per_group, highest_first, top_per_group
 from linkloom.operators.vectors.metrics import shared_cosine
 from linkloom.operators.vectors.pairs import as_side, fingerprints
-from linkloom.scratch import stage
+from linkloom.scratch import Staged, stage
+from linkloom.session import shuffle_partitions
 
 HEAD_LENGTH = 128
 
 
 def best_matches(
-    queries: DataFrame, candidates: DataFrame, k: int = 1, *, minimum: float = 0.0, excluded: DataFrame | None = None
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 1,
+    *,
+    minimum: float = 0.0,
+    excluded: DataFrame | None = None,
+    gather: bool = False,
 ) -> DataFrame:
     """(a, b, score, position): each query's `k` candidates of highest dot product.
 
     Ties at nine decimals go to the least candidate. A match shares a term, scores at least `minimum`
     and is not among the distinct `excluded` pairs (a, b).
+
+    If each query fits a task, `gather` sends it its lists whole, which spares the shuffle of a row per pair.
     """
     asks = as_side(queries, "a")
-    if (pairs := _whole_lists(asks, as_side(candidates, "b"))) is not None:
+    if (pairs := _whole_lists(asks, as_side(candidates, "b"), gather)) is not None:
         scores = _sum_scores(pairs.selectExpr("a", "b", "weight_a * weight_b AS score"), excluded)
     else:
         if excluded is None:
             candidates = _first_copies(candidates, k)
-        scores = _contending_scores(asks, as_side(candidates, "b"), k, minimum, excluded)
+        scores = _contending_scores(asks, as_side(candidates, "b"), k, minimum, excluded, gather)
     return top_per_group(scores.where(comparable(F.col("score")) >= minimum), ["a"], highest_first("score", "b"), k)
 
 
@@ -65,11 +74,11 @@ def best_by_shared_cosine(queries: DataFrame, candidates: DataFrame) -> DataFram
 
 
 def _contending_scores(
-    asks: DataFrame, offers: DataFrame, k: int, minimum: float, excluded: DataFrame | None
+    asks: DataFrame, offers: DataFrame, k: int, minimum: float, excluded: DataFrame | None, gather: bool
 ) -> DataFrame:
     """Whole scores (a, b, score) of a set of pairs that holds every query's best `k`."""
     heads, tails = _cut_lists(offers, [F.desc("weight_b"), "b"])
-    from_heads = stage(_sum_scores(_products(asks, heads), excluded))
+    from_heads = stage(_sum_scores(_products(asks, heads, gather), excluded))
     kth_best = top_per_group(from_heads, ["a"], highest_first("score", "b"), k).where(F.col("position") == k)
 
     band = F.floor(4 * F.log2(F.count("*"))).alias("band")
@@ -114,7 +123,7 @@ def _skippable_tails(tail_asks: DataFrame, kth_best: DataFrame, minimum: float)
     )
 
 
-def _whole_lists(asks: DataFrame, offers: DataFrame) -> DataFrame | None:
+def _whole_lists(asks: DataFrame, offers: DataFrame, gather: bool = False) -> DataFrame | None:
     """The asks joined to whole lists, unless that would make over twice the pairs that their heads make.
 
     The same count shows whether any term has pairs enough to need tiles.
@@ -124,7 +133,31 @@ def _whole_lists(asks: DataFrame, offers: DataFrame) -> DataFrame | None:
     tails_dominate, is_crowded = lists.selectExpr(
         f"sum(asks * offers) > 2 * sum(asks * least(offers, {HEAD_LENGTH}))", f"max(asks * offers) > {HEAD_LENGTH**2}"
     ).first()
-    return None if tails_dominate else (tiled_join if is_crowded else skew_join)(asks, offers, "term")
+    if tails_dominate:
+        return None
+    return _gathered(asks, offers) if gather else (tiled_join if is_crowded else skew_join)(asks, offers, "term")
+
+
+def _gathered(asks: DataFrame, offers: DataFrame) -> DataFrame:
+    """(a, weight_a, b, weight_b) for each shared term, partitioned by `a`, so that sums and ranks need no shuffle.
+
+    A list travels as one row and is unpacked in the query's task. A long one travels in pieces, which meet their
+    queries in tiles.
+    """
+    lengths = offers.groupBy("term").agg(F.ceil(F.count("*") / HEAD_LENGTH).alias("n_pieces"))
+    long = Staged(lengths.where("n_pieces > 1"))
+    piece = F.pmod(F.xxhash64("b"), "n_pieces")
+    pieces = skew_join(offers, long.rows, "term", "left").withColumn("piece", piece).repartition("term", "piece")
+    lists = pieces.groupBy("term", "piece").agg(F.collect_list(F.struct("b", "weight_b")).alias("list"))
+    lists = stage(lists.select("term", "piece", "list.b", "list.weight_b"))
+
+    # Spark sizes lists by their compressed files, and might broadcast far more than it reckons.
+    met = skew_join(asks, lists.where("piece IS NULL").hint("merge"), "term")
+    if long.count:
+        long_asks = skew_join(asks, long.rows, "term", "left_semi")
+        met = met.unionByName(tiled_join(long_asks, lists.where("piece IS NOT NULL"), "term"))
+    gathered = met.repartition(shuffle_partitions(asks.sparkSession), "a")
+    return gathered.select("a", "weight_a", F.inline(F.arrays_zip("b", "weight_b")))
 
 
 def _first_copies(vectors: DataFrame, k: int) -> DataFrame:
@@ -138,8 +171,9 @@ def _cut_lists(offers: DataFrame, order: Order) -> tuple[DataFrame, DataFrame]:
     return heads, stage(offers.join(heads, ["term", "b"], "left_anti"))
 
 
-def _products(asks: DataFrame, offers: DataFrame) -> DataFrame:
-    return tiled_join(asks, offers, "term").selectExpr("a", "b", "weight_a * weight_b AS score")
+def _products(asks: DataFrame, offers: DataFrame, gather: bool = False) -> DataFrame:
+    pairs = _gathered(asks, offers) if gather else tiled_join(asks, offers, "term")
+    return pairs.selectExpr("a", "b", "weight_a * weight_b AS score")
 
 
 def _sum_scores(parts: DataFrame, excluded: DataFrame | None = None) -> DataFrame:

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import comparable
-from linkloom.operators.joins import skew_join
+from linkloom.operators.joins import sieved, skew_join
 from linkloom.operators.ranking import highest_first, top_per_group
 from linkloom.operators.summaries import stack, with_group_values
 from linkloom.operators.vectors.search import best_matches
 from linkloom.scratch import Staged, stage
+from linkloom.session import shuffle_partitions
 
 HUB_HOLDERS = 128
 MOST_COMBINED_HUBS = 8
+TASK_PAIRS = 1 << 19
 
 
 def best_overlaps(sets: DataFrame, k: int, minimum: float, excluded: DataFrame) -> DataFrame:
@@ -25,40 +27,73 @@ def best_overlaps(sets: DataFrame, k: int, minimum: float, excluded: DataFrame)
     Ties, `minimum` and `excluded` are as in `best_matches`. That search also takes the pairs of the busy items:
     those with more than `MOST_COMBINED_HUBS` hubs, or with more than `HUB_HOLDERS` excluded partners.
     """
-    sets = stage(with_group_values(sets, ["term"], is_hub=F.count("*") > HUB_HOLDERS))
-    n_excluded = excluded.groupBy("a").count().toDF("item", "n_excluded")
-    items = sets.groupBy("item").agg(F.count_if("is_hub").alias("n_hubs")).join(n_excluded, "item", "left").fillna(0)
-    is_busy = (F.col("n_hubs") > MOST_COMBINED_HUBS) | (F.col("n_excluded") > HUB_HOLDERS)
-    marked = Staged(skew_join(sets, items.withColumn("is_busy", is_busy), "item"), busy=F.count_if("is_busy"))
+    is_hub = F.col("n_holders") > HUB_HOLDERS
+    n_pairs = F.sum(F.when(~is_hub, F.col("n_holders")))
+    counted = Staged(with_group_values(sets, ["term"], n_holders=F.count("*")), n_pairs=n_pairs)
+    sets = counted.rows.where("item IS NOT NULL").select("item", "term", "weight", is_hub.alias("is_hub"))
+    excluded = excluded.select(*(F.col(side).try_cast(sets.schema["item"].dataType) for side in ("a", "b")))
+    items = Staged(_notable_items(sets, excluded), busy=F.count_if("is_busy"))
+    marked = stage(skew_join(sets, items.rows.drop("n_excluded"), "item", "left").fillna({"is_busy": False}))
 
-    scores = _contenders(marked.rows.where("NOT is_busy"), k).groupBy("a", "b")
-    scores = scores.agg((F.sum("plain") + F.max("by_hubs")).alias("score")).join(excluded, ["a", "b"], "left_anti")
+    by_plain_terms = _by_plain_terms(marked.where("NOT is_busy AND NOT is_hub"))
+    by_hubs = _by_hubs(items.rows.where("NOT is_busy"), k, minimum)
+    busy = stage(items.rows.where("is_busy").select(F.col("item").alias("a")))
+    barred = skew_join(excluded, busy, "a", "left_anti")
+    scores = _sum_lists(by_plain_terms.union(by_hubs), barred, counted.measured["n_pairs"] or 0)
     found = [scores.where(comparable(F.col("score")) >= minimum)]
-    if marked.measured["busy"]:
-        for asking, offering in (("is_busy", "true"), ("NOT is_busy", "is_busy")):
-            queries = marked.rows.where(asking).select("item", "term", "weight")
-            candidates = marked.rows.where(offering).selectExpr("item", "term", "1D AS weight")
-            found.append(best_matches(queries, candidates, k, minimum=minimum, excluded=excluded).drop("position"))
+    if items.measured["busy"]:
+        near = stage(sieved(marked.drop("hubs"), marked.where("is_busy"), "term"))
+        for side, asking, offering in (("a", "is_busy", "true"), ("b", "NOT is_busy", "is_busy")):
+            queries = near.where(asking).select("item", "term", "weight")
+            candidates = near.where(offering).selectExpr("item", "term", "1D AS weight")
+            barred = sieved(excluded, busy.toDF(side), side)
+            found.append(best_matches(queries, candidates, k, minimum=minimum, excluded=barred).drop("position"))
     return top_per_group(stack(found), ["a"], highest_first("score", "b"), k)
 
 
-def _contenders(sets: DataFrame, k: int) -> DataFrame:
-    """Rows (a, b, plain, by_hubs). A pair scores the sum of its `plain` and the greatest of its `by_hubs`."""
-    hubs = sets.where("is_hub").groupBy("item", "n_excluded")
-    hubs = stage(hubs.agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("hubs")))
+def _notable_items(sets: DataFrame, excluded: DataFrame) -> DataFrame:
+    """(item, hubs, n_excluded, is_busy) for the items that hold a hub or are busy. Busy ones may hold more hubs."""
+    hubs = top_per_group(sets.where("is_hub"), ["item"], ["term"], MOST_COMBINED_HUBS + 1).groupBy("item")
+    hubs = hubs.agg(F.expr("sort_array(collect_list(struct(term, weight))) AS hubs"), F.count("*").alias("n_hubs"))
+    n_excluded = excluded.groupBy("a").count().toDF("item", "n_excluded")
+    items = hubs.join(n_excluded, "item", "full").fillna(0, ["n_hubs", "n_excluded"])
+    is_busy = (F.col("n_hubs") > MOST_COMBINED_HUBS) | (F.col("n_excluded") > HUB_HOLDERS)
+    return items.withColumn("is_busy", is_busy).where("is_busy OR n_hubs > 0").drop("n_hubs")
+
 
-    def weight_of(chosen: str) -> str:
-        return f"nvl(aggregate({chosen}, 0D, (total, hub) -> total + hub.weight), 0D) AS by_hubs"
+def _by_plain_terms(plain: DataFrame) -> DataFrame:
+    """(a, partners, plain, by_hubs): the holders of each term of `a` that is no hub, in a list if alike in hubs."""
+    plain = plain.repartition("term")
+    others = plain.groupBy("term", F.col("hubs.term").alias("held")).agg(F.collect_list("item").alias("partners"))
+    both = _weight_of("filter(hubs, hub -> array_contains(held, hub.term))")
+    return plain.join(others, "term").selectExpr("item AS a", "partners", "weight AS plain", both)
 
-    plain = skew_join(sets.where("NOT is_hub"), hubs.select("item", "hubs"), "item", "left")
-    others = plain.selectExpr("term", "item AS b", "hubs.term AS held")
-    both = weight_of("filter(hubs, hub -> array_contains(held, hub.term))")
-    by_plain_terms = plain.join(others, "term").selectExpr("item AS a", "b", "weight AS plain", both)
 
-    chosen = hubs.withColumn("choice", F.expr("explode(sequence(1, shiftleft(1, size(hubs)) - 1))"))
+def _by_hubs(items: DataFrame, k: int, minimum: float) -> DataFrame:
+    """(a, partners, plain, by_hubs): the first holders of each combination of the hubs of `a` that weighs enough."""
+    chosen = items.withColumn("choice", F.expr("explode(sequence(1, shiftleft(1, size(hubs)) - 1))"))
     chosen = chosen.withColumn("hubs", F.expr("filter(hubs, (hub, at) -> getbit(choice, at) = 1)"))
-    chosen = stage(chosen.selectExpr("item", "n_excluded", "hubs.term AS combination", weight_of("hubs")))
+    chosen = stage(chosen.selectExpr("item", "n_excluded", "hubs.term AS combination", _weight_of("hubs")))
     heads = top_per_group(chosen, ["combination"], ["item"], k + HUB_HOLDERS).groupBy("combination")
     heads = heads.agg(F.sort_array(F.collect_list("item")).alias("head"))
-    first = f"explode(slice(head, 1, int({k} + n_excluded)))"
-    return by_plain_terms.union(skew_join(chosen, heads, "combination").selectExpr("item", first, "0D", "by_hubs"))
+    asking = chosen.where(comparable(F.col("by_hubs")) >= minimum)
+    first = f"slice(head, 1, int({k} + n_excluded)) AS partners"
+    return skew_join(asking, heads, "combination").selectExpr("item AS a", first, "0D AS plain", "by_hubs")
+
+
+def _weight_of(hubs: str) -> str:
+    return f"nvl(aggregate({hubs}, 0D, (total, hub) -> total + hub.weight), 0D) AS by_hubs"
+
+
+def _sum_lists(lists: DataFrame, excluded: DataFrame, n_pairs: int) -> DataFrame:
+    """(a, b, score) of the pairs not `excluded`: the sum of their `plain` and the greatest of their `by_hubs`.
+
+    The lists go to the task of `a` whole, so pairs are made and added up there, and none is shuffled.
+    """
+    barred = excluded.selectExpr("a", "array(b) AS partners", "true AS is_excluded")
+    usual = shuffle_partitions(lists.sparkSession)
+    # A task holds both the partial and the final sums of its pairs, so it takes half the usual share at most.
+    tasks = min(max(n_pairs // TASK_PAIRS, 2 * usual), 32 * usual)
+    pairs = stack([lists, barred]).repartition(tasks, "a").withColumn("b", F.explode("partners")).groupBy("a", "b")
+    scores = pairs.agg((F.sum("plain") + F.max("by_hubs")).alias("score"), F.max("is_excluded").alias("is_excluded"))
+    return scores.where("is_excluded IS NULL").drop("is_excluded")
