friend_suggestions: shuffle friendships by mutual friend only once

Symptom: Ten times the contacts took the shuffle from 7 MB to 88 MB.
Evidence: All friendships were shuffled by mutual friend three times: once to mark the hubs, a join that only small inputs can broadcast, and twice to join them to their own lists.
Fix: Sieve out the few rows of hubs instead of marking every row, and build the lists of the other friends with bounded windows behind one shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 825 -> 666 s, shuffle 2.13 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.87 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 503 -> 168 MB; at 6 GB of input CPU 2691 -> 1504 s, shuffle 12.60 -> 5.38 GB, spill 3.68 -> 0.04 GB, read 4.66 -> 5.32 GB, longest task 50 -> 20 s, peak JVM execution memory of a task 1577 -> 1007 MB; with hot keys, at 1 GB of input CPU 904 -> 858 s, shuffle 2.51 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.56 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 445 -> 252 MB.

@@ -5,7 +5,7 @@ holders can be grouped instead: all that hold some combination of a set's hubs s
 combination's weight with it, so only the first few of them can be among its best, unless they share more.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import comparable
@@ -26,16 +26,21 @@ def best_overlaps(sets: DataFrame, k: int, minimum: float, excluded: DataFrame)
 
     Ties, `minimum` and `excluded` are as in `best_matches`. That search also takes the pairs of the busy items:
     those with more than `MOST_COMBINED_HUBS` hubs, or with more than `HUB_HOLDERS` excluded partners.
+    Inputs are read several times, so pass staged frames.
     """
+    sets = sets.select("item", "term", "weight").where("item IS NOT NULL AND term IS NOT NULL")
     is_hub = F.col("n_holders") > HUB_HOLDERS
-    n_pairs = F.sum(F.when(~is_hub, F.col("n_holders")))
-    counted = Staged(with_group_values(sets, ["term"], n_holders=F.count("*")), n_pairs=n_pairs)
-    sets = counted.rows.where("item IS NOT NULL").select("item", "term", "weight", is_hub.alias("is_hub"))
+    n_pairs = F.sum(F.when(~is_hub, F.col("n_holders") * F.col("n_holders")))
+    counted = Staged(sets.groupBy("term").agg(F.count("*").alias("n_holders")), n_pairs=n_pairs)
+    # The sieve keeps or drops all rows of a term, so their count tells the hubs from the others that slip through.
+    suspects = sieved(sets, counted.rows.where(is_hub), "term")
+    held_hubs = with_group_values(suspects, ["term"], n_holders=F.count("*")).where(is_hub)
     excluded = excluded.select(*(F.col(side).try_cast(sets.schema["item"].dataType) for side in ("a", "b")))
-    items = Staged(_notable_items(sets, excluded), busy=F.count_if("is_busy"))
+    items = Staged(_notable_items(held_hubs, excluded), busy=F.count_if("is_busy"))
     marked = stage(skew_join(sets, items.rows.drop("n_excluded"), "item", "left").fillna({"is_busy": False}))
 
-    by_plain_terms = _by_plain_terms(marked.where("NOT is_busy AND NOT is_hub"))
+    plain = marked.where("NOT is_busy AND (hubs IS NULL OR NOT array_contains(hubs.term, term))")
+    by_plain_terms = _by_plain_terms(plain)
     by_hubs = _by_hubs(items.rows.where("NOT is_busy"), k, minimum)
     busy = stage(items.rows.where("is_busy").select(F.col("item").alias("a")))
     barred = skew_join(excluded, busy, "a", "left_anti")
@@ -51,9 +56,9 @@ def best_overlaps(sets: DataFrame, k: int, minimum: float, excluded: DataFrame)
     return top_per_group(stack(found), ["a"], highest_first("score", "b"), k)
 
 
-def _notable_items(sets: DataFrame, excluded: DataFrame) -> DataFrame:
+def _notable_items(held_hubs: DataFrame, excluded: DataFrame) -> DataFrame:
     """(item, hubs, n_excluded, is_busy) for the items that hold a hub or are busy. Busy ones may hold more hubs."""
-    hubs = top_per_group(sets.where("is_hub"), ["item"], ["term"], MOST_COMBINED_HUBS + 1).groupBy("item")
+    hubs = top_per_group(held_hubs, ["item"], ["term"], MOST_COMBINED_HUBS + 1).groupBy("item")
     hubs = hubs.agg(F.expr("sort_array(collect_list(struct(term, weight))) AS hubs"), F.count("*").alias("n_hubs"))
     n_excluded = excluded.groupBy("a").count().toDF("item", "n_excluded")
     items = hubs.join(n_excluded, "item", "full").fillna(0, ["n_hubs", "n_excluded"])
@@ -62,11 +67,18 @@ def _notable_items(sets: DataFrame, excluded: DataFrame) -> DataFrame:
 
 
 def _by_plain_terms(plain: DataFrame) -> DataFrame:
-    """(a, partners, plain, by_hubs): the holders of each term of `a` that is no hub, in a list if alike in hubs."""
-    plain = plain.repartition("term")
-    others = plain.groupBy("term", F.col("hubs.term").alias("held")).agg(F.collect_list("item").alias("partners"))
+    """(a, partners, plain, by_hubs): the holders of each term of `a` that is no hub, in a list if alike in hubs.
+
+    Such a term has at most `HUB_HOLDERS` rows, so its windows are small, and one shuffle and sort serve them all.
+    """
+    alike = Window.partitionBy("term", "held").orderBy("item")
+    partners = F.collect_list("item").over(alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    plain = plain.repartition("term").withColumn("held", F.col("hubs.term"))
+    plain = plain.withColumns({"partners": partners, "is_first": F.row_number().over(alike) == 1})
+    lists = F.collect_list(F.when(F.col("is_first"), F.struct("held", "partners"))).over(Window.partitionBy("term"))
+    met = plain.withColumn("lists", lists).select("item", "weight", "hubs", F.inline("lists"))
     both = _weight_of("filter(hubs, hub -> array_contains(held, hub.term))")
-    return plain.join(others, "term").selectExpr("item AS a", "partners", "weight AS plain", both)
+    return met.selectExpr("item AS a", "partners", "weight AS plain", both)
 
 
 def _by_hubs(items: DataFrame, k: int, minimum: float) -> DataFrame:
