@@ -26,7 +26,7 @@ def topic_coherence(vectors: DataFrame, vocabulary: DataFrame, papers: DataFrame
     topics = stage(topics.withColumn("topic_no", F.monotonically_increasing_id()))
 
     scores = _pair_scores(topics.select("topic_no", F.explode("words").alias("word")), papers)
-    sums = scores.groupBy("topic_no").agg(F.sum("score").alias("total"), F.count("*").alias("n_scored"))
+    sums = scores.groupBy("topic_no").agg(F.sum("score").alias("total"), F.count("score").alias("n_scored"))
     topics = topics.withColumn("n_words", F.size("words")).join(sums, "topic_no", "left")
     n_pairs = F.col("n_words") / 2 * (F.col("n_words") - 1)
     never_together = n_pairs - F.col("n_scored")
@@ -35,7 +35,7 @@ def topic_coherence(vectors: DataFrame, vocabulary: DataFrame, papers: DataFrame
 
 
 def _pair_scores(wanted: DataFrame, papers: DataFrame) -> DataFrame:
-    """(topic_no, score) for each pair of a topic's `wanted` words that some paper holds."""
+    """(topic_no, score) for pairs of a topic's `wanted` words. One that no paper holds has no row, or no score."""
     papers = papers.where(F.col("paper_id").isNotNull())
     n_papers = float(papers.select("paper_id").distinct().count())
     numbers = stage(wanted.select("word").distinct().withColumn("word_no", F.monotonically_increasing_id()))
@@ -48,7 +48,7 @@ def _pair_scores(wanted: DataFrame, papers: DataFrame) -> DataFrame:
     counted = _count_together(pairs.drop("topic_no").distinct(), held)
     both = F.col("both")
     information = F.ln(n_papers * both / F.col("n_a") / F.col("n_b")) / F.ln(n_papers / both)
-    score = F.when(both == n_papers, 1.0).otherwise(information).alias("score")
+    score = F.when(both == n_papers, 1.0).when(both > 0, information).alias("score")
     return skew_join(pairs.select("topic_no", "a", "b"), counted, ["a", "b"]).select("topic_no", score)
 
 
@@ -60,7 +60,7 @@ def _word_pairs(leaders: DataFrame) -> DataFrame:
 
 
 def _count_together(pairs: DataFrame, held: DataFrame) -> DataFrame:
-    """The pairs (a, b, n_a, n_b) that some paper holds, with the number of papers that hold `both` words.
+    """The pairs (a, b, n_a, n_b) with the number of papers that hold `both` words. Those with none may be missing.
 
     A word's papers travel as lists, and only those of the rarer word are copied for a pair. The papers of a pair
     are dealt into blocks, so that a list of its commoner word has no more than about `BLOCK_PAPERS`. The number of
@@ -73,7 +73,12 @@ def _count_together(pairs: DataFrame, held: DataFrame) -> DataFrame:
     lists = skew_join(held, needed, "word_no").groupBy("n_blocks", "word_no", block).agg(F.collect_list("paper_id"))
     lists = stage(lists.toDF("n_blocks", "item", "term", "weight"))
 
-    ways = staged.measured["ways"] or [1]
-    shared = stack(shared_terms(staged.rows.where(n_blocks == n), lists.where(F.col("n_blocks") == n)) for n in ways)
-    both = F.sum(F.size(F.array_intersect("weight_b", "weight_a"))).alias("both")
-    return shared.groupBy(*pairs.columns).agg(both).where(F.col("both") > 0)
+    def counted_in(n: int) -> DataFrame:
+        blocks = lists.where(F.col("n_blocks") == n)
+        shared = shared_terms(staged.rows.where(n_blocks == n), blocks, shorter_first=True)
+        both = F.size(F.array_intersect("weight_b", "weight_a"))
+        if n == 1:
+            return shared.select(*pairs.columns, both.alias("both"))
+        return shared.groupBy(*pairs.columns).agg(F.sum(both).alias("both")).where(F.col("both") > 0)
+
+    return stack(counted_in(n) for n in staged.measured["ways"] or [1])

@@ -35,7 +35,8 @@ def nearest_topics(vectors: DataFrame, k: int) -> DataFrame:
     roots = Staged(numbered.selectExpr("topic_no AS item", "term", "weight", "is_wide"), wide=F.count_if("is_wide"))
 
     candidates = roots.rows.drop("is_wide")
-    best = best_matches(roots.rows.where("NOT is_wide").drop("is_wide"), candidates, k + 1, gather=True)
+    narrow = roots.rows.where("NOT is_wide").drop("is_wide") if roots.measured["wide"] else candidates
+    best = best_matches(narrow, candidates, k + 1, gather=True)
     if roots.measured["wide"]:
         best = best.union(best_matches(roots.rows.where("is_wide").drop("is_wide"), candidates, k + 1))
     others = best.where("a != b")

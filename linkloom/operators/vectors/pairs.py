@@ -55,12 +55,17 @@ def mirrored(pairs: DataFrame, **backwards: str) -> DataFrame:
     return pairs.withColumn("_flipped", F.explode(flips)).withColumns(swapped).drop("_flipped")
 
 
-def shared_terms(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+def shared_terms(pairs: DataFrame, vectors: DataFrame, *, shorter_first: bool = False) -> DataFrame:
     """Each given pair (a, b, ...) once per term that both hold, with `weight_a` and `weight_b`.
 
     The terms of the shorter vector are looked up in the longer, so a huge vector is not expanded
-    for each of its partners.
+    for each of its partners. If `a` is known to be the shorter, `shorter_first` spares the joins that find out.
     """
+    if shorter_first:
+        first, second = (as_side(vectors.select("item", "term", "weight"), side) for side in ("a", "b"))
+        shared = skew_join(skew_join(pairs, first, "a"), second, ["b", "term"])
+        return shared.select(*pairs.columns, "term", "weight_a", "weight_b")
+
     lengths = vectors.groupBy("item").count()
     sized = pairs
     for side in ("a", "b"):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import TIE_SCALE, comparable
-from linkloom.operators.joins import skew_join, tiled_join
+from linkloom.operators.joins import sieved, skew_join, tiled_join
 from linkloom.operators.ranking import Order, first_per_group, highest_first, top_per_group
 from linkloom.operators.vectors.metrics import shared_cosine
 from linkloom.operators.vectors.pairs import as_side, fingerprints
@@ -142,24 +142,32 @@ def _gathered(asks: DataFrame, offers: DataFrame) -> DataFrame:
     """(a, weight_a, b, weight_b) for each shared term, partitioned by `a`, so that sums and ranks need no shuffle.
 
     A list travels as one row and is unpacked in the query's task. A long one travels in pieces, which meet their
-    queries in tiles.
+    queries in tiles. If the queries are the candidates themselves, a short list already names those that ask for it.
     """
     lengths = offers.groupBy("term").agg(F.ceil(F.count("*") / HEAD_LENGTH).alias("n_pieces"))
     long = Staged(lengths.where("n_pieces > 1"))
     piece = F.pmod(F.xxhash64("b"), "n_pieces")
-    pieces = skew_join(offers, long.rows, "term", "left").withColumn("piece", piece).repartition("term", "piece")
-    lists = pieces.groupBy("term", "piece").agg(F.collect_list(F.struct("b", "weight_b")).alias("list"))
-    lists = stage(lists.select("term", "piece", "list.b", "list.weight_b"))
-
-    # Spark sizes lists by their compressed files, and might broadcast far more than it reckons.
-    met = skew_join(asks, lists.where("piece IS NULL").hint("merge"), "term")
+    short = _as_lists(skew_join(offers.where("term IS NOT NULL"), long.rows, "term", "left_anti"), "term")
+    if asks.sameSemantics(offers):
+        holders = F.arrays_zip(F.col("b").alias("a"), F.col("weight_b").alias("weight_a"))
+        met = short.select("*", F.inline(holders))
+    else:
+        # Spark sizes lists by their compressed bytes, and might broadcast far more than it reckons.
+        met = skew_join(asks, short.hint("merge"), "term")
     if long.count:
-        long_asks = skew_join(asks, long.rows, "term", "left_semi")
-        met = met.unionByName(tiled_join(long_asks, lists.where("piece IS NOT NULL"), "term"))
+        long_asks = skew_join(sieved(asks, long.rows, "term"), long.rows, "term", "left_semi")
+        pieces = skew_join(sieved(offers, long.rows, "term"), long.rows, "term").withColumn("piece", piece)
+        met = met.unionByName(tiled_join(long_asks, stage(_as_lists(pieces, "term", "piece")), "term").drop("piece"))
     gathered = met.repartition(shuffle_partitions(asks.sparkSession), "a")
     return gathered.select("a", "weight_a", F.inline(F.arrays_zip("b", "weight_b")))
 
 
+def _as_lists(offers: DataFrame, *keys: str) -> DataFrame:
+    """A row for each value of the `keys`, with its `b` and `weight_b` as arrays."""
+    lists = offers.repartition(*keys).groupBy(*keys).agg(F.collect_list(F.struct("b", "weight_b")).alias("list"))
+    return lists.select(*keys, "list.b", "list.weight_b")
+
+
 def _first_copies(vectors: DataFrame, k: int) -> DataFrame:
     """Copies of a vector tie with one another, so only the least `k` of them can be among the best."""
     kept = top_per_group(fingerprints(vectors), ["fingerprint"], ["item"], k).select("item")

@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from linkloom.operators.topics import model, similarity
+from linkloom.operators.vectors import search
 from linkloom.plans.topics import queries
 from tests import naive
 from tests.support import assert_rows, frame, rows_of
@@ -56,3 +58,21 @@ def test_events_take_one_shuffle_of_the_weights_and_stage_none_singly(work_for,
     work = work_for(queries.topic_evolution_events, [(theme, year, *events[year]) for theme, year in topics])
     assert work.shuffled < 2 * WEIGHTS
     assert work.read < 3 * WEIGHTS
+
+
+def test_nearest_topics_shuffle_the_weights_by_term_only_once(work_for, topics):
+    roots = {topic: naive.unit({term: weight**0.5 for term, weight in held.items()}) for topic, held in topics.items()}
+    best = naive.best([(a, b, score) for a, b, score in naive.matrix(roots, roots) if a != b], 5)
+    work = work_for(queries.topic_nearest_neighbors, [(*a, position, *b, score) for a, b, score, position in best])
+    assert work.shuffled < 6 * WEIGHTS
+
+
+@pytest.mark.parametrize("gathered_terms", [1, 1024])
+def test_nearest_topics_of_odd_rows_with_short_and_long_lists(spark, monkeypatch, gathered_terms):
+    monkeypatch.setattr(search, "HEAD_LENGTH", 2)
+    monkeypatch.setattr(similarity, "GATHERED_TERMS", gathered_terms)
+    held = [("x", 1), ("x", 1), ("y", 1), ("y", 1), ("x", 2), ("x", 3), ("y", 4), ("z", 5), (None, 5), (None, 1)]
+    weights = frame(spark, [("2017", *row, 1.0) for row in [*held, ("x", None)]], "topic_weights")
+    nearest = similarity.nearest_topics(model.topic_vectors(weights), k=1)
+    expected = [(1, 2, 0.5**0.5), (2, 3, 1.0), (3, 2, 1.0), (4, 1, 0.5**0.5)]
+    assert_rows(nearest.selectExpr("a.topic_id AS a", "b.topic_id AS b", "score"), expected)
